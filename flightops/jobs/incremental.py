@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +17,11 @@ from flightops.sources import tables
 from flightops.sources.warehouse import ParquetWarehouse
 
 
-def reload_months(raw: DataFrame, warehouse: ParquetWarehouse) -> DataFrame:
+def reload_months(raw: DataFrame, warehouse: ParquetWarehouse, months: Collection[int] | None = None) -> DataFrame:
     """Replace each calendar month of the fact table that ``raw`` has flights of, and report on every month.
 
-    A month is replaced whole, so a delivery must hold all of every month it touches: one late
-    report of an old month would become that month's only row.
+    A month is replaced whole, so one late report of an old month would become that month's only
+    row. ``months``, such as ``[202512]``, names the ones that the delivery holds in full.
     """
     table = warehouse.table(tables.FLIGHTS)
     table.create_if_missing()
@@ -28,8 +30,11 @@ def reload_months(raw: DataFrame, warehouse: ParquetWarehouse) -> DataFrame:
         return count_flights(table.read(), month_start("flightdate").alias("month_start"))
 
     before = checkpoint(monthly_counts().select("month_start", F.col("total_flights").alias("rows_before")))
-    written = table.replace_partitions(clean_flights(raw))
-    delivered = tables.FLIGHTS.partitioning.transform(F.col("month_start")).isin(list(written.partitions))
+    flights, by_month = clean_flights(raw), tables.FLIGHTS.partitioning
+    if months is not None:
+        flights = flights.where(by_month.of_rows().isin(list(months)))
+    written = table.replace_partitions(flights)
+    delivered = by_month.transform(F.col("month_start")).isin(list(written.partitions))
     action = F.when(F.col("rows_before").isNull(), "added").when(delivered, "replaced").otherwise("kept")
     return (
         monthly_counts()

@@ -12,18 +12,18 @@ from flightops.ml.models import delay_predictions, split_by_date, train_classifi
 from flightops.ml.store import load_model, save_model
 from flightops.ml.tuning import search_delay_model
 from flightops.sources import tables
-from flightops.sources.warehouse import Warehouse, open_warehouse, read_table
+from flightops.sources.warehouse import Source, open_warehouse, read_table
 
 log = logging.getLogger(__name__)
 
 
-def train_delay_model(spark: SparkSession, source: str | Warehouse, models: str) -> str:
+def train_delay_model(spark: SparkSession, source: Source, models: str) -> str:
     """Train on the whole fact table and store the model in the folder ``models``, for live scoring."""
     return save_model(spark, train_classifier(read_table(spark, source, tables.FLIGHTS)), models)
 
 
 def predict_delays(
-    spark: SparkSession, source: str | Warehouse, target: str | Warehouse, models: str, split: date
+    spark: SparkSession, source: Source, target: Source, models: str, split: date
 ) -> int:
     """Train on the flights before ``split``, store the model, and replace the predictions with the later flights."""
     earlier, later = split_by_date(read_table(spark, source, tables.FLIGHTS), split)
@@ -33,7 +33,7 @@ def predict_delays(
 
 
 def rescore_flights(
-    spark: SparkSession, source: str | Warehouse, target: str | Warehouse, models: str, since: date
+    spark: SparkSession, source: Source, target: Source, models: str, since: date
 ) -> int:
     """Replace the predictions with the flights from ``since`` on, scored by the newest stored model."""
     _, later = split_by_date(read_table(spark, source, tables.FLIGHTS), since)
@@ -41,7 +41,7 @@ def rescore_flights(
     return open_warehouse(spark, target).table(tables.PREDICTIONS).replace(predictions)
 
 
-def backtest_delay_model(spark: SparkSession, source: str | Warehouse, target: str | Warehouse, year: int) -> DataFrame:
+def backtest_delay_model(spark: SparkSession, source: Source, target: Source, year: int) -> DataFrame:
     """Store the scores of a quarterly backtest of ``year`` and report on them."""
     backtest = quarterly_backtest(read_table(spark, source, tables.FLIGHTS), year)
     scores = open_warehouse(spark, target).table(tables.BACKTEST_SCORES)
@@ -49,7 +49,7 @@ def backtest_delay_model(spark: SparkSession, source: str | Warehouse, target: s
     return backtest_report(scores.read(), backtest.training)
 
 
-def tune_delay_model(spark: SparkSession, source: str | Warehouse, models: str) -> DataFrame:
+def tune_delay_model(spark: SparkSession, source: Source, models: str) -> DataFrame:
     """Store the best of the candidate models in the folder ``models`` and return the leaderboard."""
     tuned = search_delay_model(read_table(spark, source, tables.FLIGHTS))
     log.info("stored the tuned model as %s", save_model(spark, tuned.model, models))

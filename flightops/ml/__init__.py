@@ -1 +1 @@
-"""Models of delay and cancellation on Spark MLlib, and the means to judge them."""
+"""Models of delay and cancellation on Spark MLlib, and the means to evaluate them."""

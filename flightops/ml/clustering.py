@@ -34,7 +34,8 @@ def cluster_routes_by_cause(flights: DataFrame, clusters: int = 5, starts: int =
     if routes.isEmpty():
         return routes.withColumn("cluster", F.lit(0))
     points = VectorAssembler(inputCols=list(SHARE_OF.values()), outputCol="features").transform(routes)
+    attempts = [KMeans(k=clusters, seed=seed, predictionCol="cluster") for seed in range(starts)]
     with ThreadPoolExecutor(starts) as pool:
-        models = pool.map(lambda seed: KMeans(k=clusters, seed=seed, predictionCol="cluster").fit(points), range(starts))
+        models = pool.map(lambda attempt: attempt.fit(points), attempts)
         tightest = min(models, key=lambda model: model.summary.trainingCost)
     return tightest.transform(points).drop("features")

@@ -27,7 +27,9 @@ def _scores_with_groups_hidden(model: PipelineModel, flights: DataFrame) -> Data
     """Every cell scored in ``full``, and again with each feature group, and with nothing, withheld."""
     cells = score_features(model, outcome_cells(flights, "arrdel15"), "full")
     group = F.col("feature_group")
-    values = [F.when((group == name) & all_present(*own), F.concat_ws("/", *own)) for name, own in FEATURE_GROUPS.items()]
+    values = [
+        F.when((group == name) & all_present(*own), F.concat_ws("/", *own)) for name, own in FEATURE_GROUPS.items()
+    ]
     kept = {feature: F.when(group != name, F.col(feature)) for name, own in FEATURE_GROUPS.items() for feature in own}
     variants = cells.withColumn("feature_group", F.explode(F.lit([*FEATURE_GROUPS, _NOTHING])))
     scored = score_features(model, variants.withColumns({"value": F.coalesce(*values), **kept}), "delay_probability")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightops.functions.aggregates import all_present
+from flightops.functions.aggregates import all_present, percent
+from flightops.operators.kpis import count_flights
 from flightops.session import checkpoint
 
 _PASSES_PER_CHECKPOINT = 10
@@ -44,3 +45,43 @@ def adjusted_airline_delay(flights: DataFrame, passes: int = 10) -> DataFrame:
             airlines = checkpoint(airlines)
         levelled = cells.join(airlines.select("airline", "adjusted_delay"), "airline")
     return airlines
+
+
+def delay_change_attribution(flights: DataFrame) -> DataFrame:
+    """Why each airline's share of delayed flights differs from that of the calendar year before.
+
+    ``mix_points`` is the part that comes from flying from other airports, ``performance_points``
+    the part from doing better or worse at the same ones, and they add up to the change. An airport
+    served in only one of the two years counts as mix.
+    """
+    years = count_flights(flights, "reporting_airline", "origin", F.year("flightdate").alias("flown_in"))
+
+    def summed(counter: str, age: int) -> Column:
+        return F.sum(F.when(F.col("age") == age, F.col(counter)).otherwise(0))
+
+    airports = (
+        years.withColumn("age", F.explode(F.lit([0, 1])))
+        .withColumns({"airline": F.col("reporting_airline"), "year": F.col("flown_in") + F.col("age")})
+        .groupBy("airline", "year", "origin")
+        .agg(
+            *(summed("total_flights", age).alias(f"flights_{age}") for age in (0, 1)),
+            *(percent(summed("delayed", age), summed("total_flights", age)).alias(f"rate_{age}") for age in (0, 1)),
+        )
+    )
+    airline_year = Window.partitionBy("airline", "year")
+    weights = {
+        f"weight_{age}": F.try_divide(f"flights_{age}", F.sum(f"flights_{age}").over(airline_year)) for age in (0, 1)
+    }
+    weight, prior_weight = map(F.col, weights)
+    rate, prior_rate = F.coalesce("rate_0", "rate_1"), F.coalesce("rate_1", "rate_0")
+    return (
+        airports.withColumns(weights)
+        .where(all_present(*weights))
+        .groupBy("airline", "year")
+        .agg(
+            F.sum(weight * rate).alias("delayed_pct"),
+            F.sum(prior_weight * prior_rate).alias("prior_delayed_pct"),
+            F.sum((weight - prior_weight) * (rate + prior_rate) / 2).alias("mix_points"),
+            F.sum((rate - prior_rate) * (weight + prior_weight) / 2).alias("performance_points"),
+        )
+    )

@@ -1,21 +1,24 @@
-"""The high-delay alert: one evaluation, its state minute by minute, and its episodes."""
+"""The high-delay alert: one evaluation, its state minute by minute, its episodes, and how to tune it."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from flightops.functions.aggregates import merged, percent
+from flightops.functions.aggregates import merged, percent, rows_of
 from flightops.functions.clock import DAY, MINUTE, bucket_start, interval_text, micros, shifted, trailing, utc_moment
 from flightops.operators.live import live_counters, live_delay_rate
 from flightops.operators.runs import join_spans
 
-# The grid of ticks is laid out in pieces of this many, so that no row holds the whole span.
+# The grid of ticks is laid out in pieces of this many, so that no row and no task holds the whole span.
 _TICKS_PER_PIECE = 10_000
 
+SWEPT_THRESHOLDS = (25.0, 30.0, 35.0, 40.0, 45.0, 50.0)
+
 
 @dataclass(frozen=True)
 class AlertRule:
@@ -77,26 +80,30 @@ def _ticks(live: DataFrame, every: timedelta) -> DataFrame:
         F.explode(F.sequence("first", "last", F.lit(piece))).alias("start"), "last"
     )
     ticks = F.sequence("start", F.least(F.col("start") + (piece - step), "last"), F.lit(step))
-    return pieces.select(F.explode(ticks).alias("tick")).select(F.timestamp_micros("tick").alias("time"))
+    numbered = pieces.repartition("start").select(F.explode(ticks).alias("tick"))
+    return numbered.select(F.timestamp_micros("tick").alias("time"))
 
 
-def alert_states(live: DataFrame, rule: AlertRule = HIGH_DELAY) -> DataFrame:
-    """The rule's state at every tick, silences included: NoData, Normal, Pending or Alerting.
+def _recent_rates(live: DataFrame, rule: AlertRule, back: int) -> GroupedData:
+    """For each tick, its own rate and those of ``back`` ticks before it, told apart by ``age``.
 
-    Each tick hands its verdict forward to the ticks within the hold, so no task has to see the
-    whole series in order.
+    Each tick hands its rate forward, so no task has to see the whole series in order.
     """
-    held = rule.hold // rule.every
-    own = F.col("ahead") == 0
-    verdicts = (
+    return (
         tick_rates(slot_counts(live, rule), rule)
-        .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(held))))
-        .groupBy(shifted("time", rule.every, F.col("ahead")).alias("time"))
-        .agg(
-            F.max(F.when(own, F.col("flights"))).alias("flights"),
-            F.max(F.when(own, F.col("delay_rate"))).alias("delay_rate"),
-            F.count_if(rule.breached()).alias("breaches"),
-        )
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(back))))
+        .groupBy(shifted("time", rule.every, F.col("age")).alias("time"))
+    )
+
+
+def alert_states(live: DataFrame, rule: AlertRule = HIGH_DELAY) -> DataFrame:
+    """The rule's state at every tick, silences included: NoData, Normal, Pending or Alerting."""
+    held = rule.hold // rule.every
+    own = F.col("age") == 0
+    verdicts = _recent_rates(live, rule, held).agg(
+        F.max(F.when(own, F.col("flights"))).alias("flights"),
+        F.max(F.when(own, F.col("delay_rate"))).alias("delay_rate"),
+        F.count_if(rule.breached()).alias("breaches"),
     )
     state = (
         F.when(F.col("delay_rate").isNull(), "NoData")
@@ -125,8 +132,39 @@ def alert_episodes(slots: DataFrame, rule: AlertRule = HIGH_DELAY) -> DataFrame:
     before, after = shifted("first_tick", rule.every, -1), shifted("last_tick", rule.every)
     inside_its_day = bucket_start(before, DAY) == bucket_start(after, DAY)
     daily_runs = join_spans(breaches, ["day"], bounds, rule.every, peak)
-    runs = join_spans(daily_runs.withColumn("day", F.when(inside_its_day, F.col("day"))), ["day"], bounds, rule.every, peak)
+    regrouped = daily_runs.withColumn("day", F.when(inside_its_day, F.col("day")))
+    runs = join_spans(regrouped, ["day"], bounds, rule.every, peak)
     fired_at = shifted("first_tick", rule.hold)
     return runs.where(fired_at <= F.col("last_tick")).select(
         fired_at.alias("fired_at"), after.alias("resolved_at"), "peak_rate"
     )
+
+
+def alert_threshold_sweep(
+    live: DataFrame, thresholds: Sequence[float] = SWEPT_THRESHOLDS, rule: AlertRule = HIGH_DELAY
+) -> DataFrame:
+    """How noisy the rule would have been at each threshold: ticks that breach, ticks that alert, and episodes."""
+    held = rule.hold // rule.every
+
+    def lowest_rate(back: int) -> Column:
+        """What a threshold must be under for this tick and ``back`` before it all to breach."""
+        rate = F.when(F.col("age") <= back, F.col("delay_rate"))
+        return F.when(F.count(rate) > back, F.min(rate))
+
+    def ticks_above(name: str, threshold: float) -> Column:
+        return F.count_if(F.col(name) > threshold)
+
+    ticks = _recent_rates(live, rule, held + 1).agg(
+        lowest_rate(0).alias("now"), lowest_rate(held).alias("held"), lowest_rate(held + 1).alias("held_longer")
+    )
+    return ticks.select(
+        rows_of(
+            {
+                "threshold": F.lit(float(threshold)),
+                "breaching_ticks": ticks_above("now", threshold),
+                "alerting_ticks": ticks_above("held", threshold),
+                "episodes": ticks_above("held", threshold) - ticks_above("held_longer", threshold),
+            }
+            for threshold in thresholds
+        )
+    )

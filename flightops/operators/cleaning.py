@@ -12,7 +12,8 @@ from flightops.functions.parsing import parse_as, to_date, to_number, to_text
 # What a flight is taken to say when these fields are missing. Delays stay null.
 FLIGHT_DEFAULTS = {"cancelled": 0, "cancellationcode": "", "diverted": 0}
 
-# Of two reports of one flight the later file wins, then the longer delays.
+# Reports that agree in these fields are of one flight. The later file wins, then the longer delays.
+FLIGHT_IDENTITY = ("flightdate", "reporting_airline", "flight_number", "origin")
 REPORT_PRECEDENCE = ("file_month", "arrdelay", "depdelay")
 
 _YEAR_AND_MONTH = r"(\d{4})_(\d\d?)\.csv\z"

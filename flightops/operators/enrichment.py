@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightops.functions import ColumnOrName, as_column
+from flightops.functions.aggregates import all_present, rows_of
 from flightops.functions.clock import iso_weekday
 from flightops.functions.flights import departure_hour, is_delayed, is_operated, route, season
 from flightops.functions.labels import airline_label, weekday_name
@@ -37,3 +38,31 @@ def enrich_flights(flights: DataFrame, airlines: DataFrame) -> DataFrame:
             "airline_label": airline_label("airline_name", "reporting_airline"),
         }
     )
+
+
+def airport_directory(flights: DataFrame) -> DataFrame:
+    """One row per airport with its most used city and state, for reports that the spellings would split.
+
+    Codes are compared without case and surrounding spaces. Of equally used spellings the first in
+    text order wins.
+    """
+    ends = rows_of(
+        {"code": F.col(end), "city": F.col(f"{end}cityname"), "state": F.col(f"{end}state")}
+        for end in ("origin", "dest")
+    )
+    spellings = (
+        flights.select("flightdate", ends)
+        .groupBy(F.upper(F.trim("code")).alias("airport"), "city", "state")
+        .agg(F.count("*").alias("uses"), F.min("flightdate").alias("first_day"), F.max("flightdate").alias("last_day"))
+        .where(F.col("airport") != "")
+    )
+    named = all_present("city", "state")
+    favourite = F.min(F.when(named, F.struct(-F.col("uses"), "city", "state")))
+    return spellings.groupBy("airport").agg(
+        favourite["city"].alias("city"),
+        favourite["state"].alias("state"),
+        F.count_if(named).alias("spellings"),
+        F.sum("uses").alias("movements"),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+    )

@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from flightops import schemas
 from flightops.functions.aggregates import all_present, merged, percent, total
@@ -35,11 +35,15 @@ RAW_FIELD_OF = {
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Other ways to write a time and a date whose meaning is certain: ISO 8601 in UTC, and US order.
+_ISO_TIME = r"^(\d{4}-\d\d-\d\d)[ T](\d\d:\d\d:\d\d)(?:\.\d+)?Z?\z"
+_MONTH_DAY_YEAR = r"^(\d\d?)/(\d\d?)/(\d{4})(?: .*)?\z"
+
 
 def flights_to_events(raw: DataFrame, published_at: datetime | None = None) -> DataFrame:
     """One event per raw row, stamped with ``published_at`` or else the current time.
 
-    Dates and codes are sent as reported; judging them is the receiver's job.
+    Dates and codes are sent as reported; checking them is the receiver's job.
     """
     stamp = F.current_timestamp() if published_at is None else F.lit(utc_moment(published_at))
     fields = [parse_as(raw_field, schemas.EVENT[name].dataType).alias(name) for name, raw_field in RAW_FIELD_OF.items()]
@@ -57,13 +61,13 @@ def _evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def _with_event(records: DataFrame) -> DataFrame:
-    """Add ``event``, which is null unless ``value`` is exactly one JSON object."""
+def with_json_object(records: DataFrame, name: str = "event", fields: StructType = schemas.EVENT) -> DataFrame:
+    """Add the struct ``name``, which is null unless ``value`` is exactly one JSON object."""
     # The JSON reader stops after the first value, so text behind it would go unnoticed. As the
     # first of two array items, the whole text has to be well formed.
     pair = F.concat(F.lit("["), "value", F.lit(",{}]"))
-    parsed = _evaluated_once(records, "event", F.from_json(pair, ArrayType(schemas.EVENT), _STRICT_JSON))
-    return parsed.withColumn("event", F.when(F.array_size("event") == 2, F.get("event", 0)))
+    parsed = _evaluated_once(records, name, F.from_json(pair, ArrayType(fields), _STRICT_JSON))
+    return parsed.withColumn(name, F.when(F.array_size(name) == 2, F.get(name, 0)))
 
 
 def parse_events(records: DataFrame) -> DataFrame:
@@ -75,7 +79,7 @@ def parse_events(records: DataFrame) -> DataFrame:
         field.name: (finite if field.dataType == schemas.DOUBLE else F.col)(f"event.{field.name}")
         for field in schemas.EVENT
     }
-    return _with_event(records).withColumns(fields).drop("event")
+    return with_json_object(records).withColumns(fields).drop("event")
 
 
 def validate_events(events: DataFrame) -> DataFrame:
@@ -111,7 +115,22 @@ def rejected_records(records: DataFrame) -> DataFrame:
         .when(to_utc_time("event.event_time").isNull(), "bad_event_time")
         .when(to_date("event.flight_date").isNull(), "bad_flight_date")
     )
-    return _with_event(records).withColumn("reason", reason).drop("event").where(all_present("reason"))
+    return with_json_object(records).withColumn("reason", reason).drop("event").where(all_present("reason"))
+
+
+def repaired_events(rejected: DataFrame) -> DataFrame:
+    """The rejected events that are valid once their time and date are rewritten in the topic's notation."""
+    rewritten = parse_events(rejected).withColumns(
+        {
+            "event_time": F.regexp_replace("event_time", _ISO_TIME, "$1 $2"),
+            "flight_date": F.regexp_replace("flight_date", _MONTH_DAY_YEAR, "$3-$1-$2"),
+        }
+    )
+    return rewritten.where(_is_valid())
+
+
+def _is_valid() -> Column:
+    return to_utc_time("event_time").isNotNull() & to_date("flight_date").isNotNull()
 
 
 def _batch_time(interval: timedelta) -> Column:
@@ -137,11 +156,10 @@ def airline_batch_stats(accepted: DataFrame, interval: timedelta = BATCH_INTERVA
 
 def batch_audit(records: DataFrame, interval: timedelta = BATCH_INTERVAL) -> DataFrame:
     """Per slot of arrival: records in, valid flights, and counter rows that they give."""
-    valid = to_utc_time("event_time").isNotNull() & to_date("flight_date").isNotNull()
     airline = F.col("airline")
     return (
         parse_events(records)
-        .groupBy(_batch_time(interval), F.when(valid, airline_code("airline")).alias("airline"))
+        .groupBy(_batch_time(interval), F.when(_is_valid(), airline_code("airline")).alias("airline"))
         .count()
         .groupBy("batch_time")
         .agg(

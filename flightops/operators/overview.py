@@ -11,7 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightops.functions.aggregates import all_present, percent
+from flightops.functions.aggregates import all_of, all_present, percent
 from flightops.functions.labels import (
     STANDARD_BLOCKS,
     airline_label,
@@ -49,6 +49,12 @@ def outlook_summary(predictions: DataFrame) -> DataFrame:
     )
 
 
+def matching_stats(predictions: DataFrame, **filters: str | int | None) -> DataFrame:
+    """One row of ``n``, ``p`` and ``a`` for any choice of airline, origin, dest, block and dow. None means any."""
+    chosen = all_of(F.col(name) == value for name, value in filters.items() if value is not None)
+    return score_sums(with_itinerary(predictions).where(chosen)).agg(*score_means())
+
+
 def dimension_values(predictions: DataFrame, airlines: DataFrame) -> DataFrame:
     """The numbered, labelled choices of a search form: origins, destinations, airlines and blocks."""
     dimension = F.col("dimension")
@@ -67,24 +73,25 @@ def dimension_values(predictions: DataFrame, airlines: DataFrame) -> DataFrame:
     return airline_names(values, airlines, "value").select(dimension, "value", "position", label.alias("label"))
 
 
-def _risk_by(predictions: DataFrame, *keys: str) -> DataFrame:
-    # Every chart starts from the same sums, so charts shown together share one scan and one shuffle.
-    return score_sums(predictions, *_CHART_KEYS).groupBy(*keys).agg(*score_means()).drop("a")
+def _chart(sums: DataFrame, *keys: str) -> DataFrame:
+    return sums.groupBy(*keys).agg(*score_means()).drop("a")
 
 
-def _busiest(predictions: DataFrame, count: int) -> DataFrame:
-    return _risk_by(predictions, "origin").orderBy(F.desc("n"), F.asc_nulls_last("origin")).limit(count)
+def _risk_by(predictions: DataFrame, *keys: str) -> DataFrame:
+    return _chart(score_sums(predictions, *keys), *keys)
 
 
-def _large_airlines(predictions: DataFrame, min_flights: int) -> DataFrame:
-    return _risk_by(predictions, "airline").where(F.col("n") >= min_flights)
+def _busiest(origins: DataFrame, count: int) -> DataFrame:
+    return origins.orderBy(F.desc("n"), F.asc_nulls_last("origin")).limit(count)
 
 
 def risk_by_block(predictions: DataFrame) -> DataFrame:
+    """Risk of each departure block, in the order of the day."""
     return _risk_by(predictions, "block").orderBy("block")
 
 
 def risk_by_weekday(predictions: DataFrame) -> DataFrame:
+    """Risk of each weekday, from Monday on."""
     return _risk_by(predictions, "dow").orderBy("dow")
 
 
@@ -95,12 +102,12 @@ def risk_heatmap(predictions: DataFrame) -> DataFrame:
 
 def busiest_airports(predictions: DataFrame, count: int = BUSIEST_AIRPORTS) -> DataFrame:
     """The origins with most flights, lowest risk first."""
-    return _busiest(predictions, count).orderBy("p", "origin")
+    return _busiest(_risk_by(predictions, "origin"), count).orderBy("p", "origin")
 
 
 def risk_by_airline(predictions: DataFrame, min_flights: int = LARGE_AIRLINE_FLIGHTS) -> DataFrame:
     """The airlines with ``min_flights`` flights, lowest risk first."""
-    return _large_airlines(predictions, min_flights).orderBy("p", "airline")
+    return _risk_by(predictions, "airline").where(F.col("n") >= min_flights).orderBy("p", "airline")
 
 
 def outlook_overview(
@@ -109,15 +116,18 @@ def outlook_overview(
     airports: int = BUSIEST_AIRPORTS,
     min_flights: int = LARGE_AIRLINE_FLIGHTS,
 ) -> DataFrame:
-    """The labelled points of all five charts, told apart by ``panel``."""
+    """The labelled points of all five charts, told apart by ``panel``.
+
+    Every chart is rolled up from the same sums, so together they need one scan.
+    """
+    sums = score_sums(predictions, *_CHART_KEYS)
+    large_airlines = _chart(sums, "airline").where(F.col("n") >= min_flights)
     charts = {
-        "block": _risk_by(predictions, "block").withColumn("label", block_hour_label("block")),
-        "weekday": _risk_by(predictions, "dow").withColumn("label", weekday_name("dow")),
-        "heatmap": risk_heatmap(predictions),
-        "airport": _busiest(predictions, airports).withColumn("label", F.col("origin")),
-        "airline": airline_names(_large_airlines(predictions, min_flights), airlines).withColumnRenamed(
-            "airline_name", "label"
-        ),
+        "block": _chart(sums, "block").withColumn("label", block_hour_label("block")),
+        "weekday": _chart(sums, "dow").withColumn("label", weekday_name("dow")),
+        "heatmap": _chart(sums, "dow", "block"),
+        "airport": _busiest(_chart(sums, "origin"), airports).withColumn("label", F.col("origin")),
+        "airline": airline_names(large_airlines, airlines).withColumnRenamed("airline_name", "label"),
     }
     named = [points.withColumn("panel", F.lit(panel)) for panel, points in charts.items()]
     points = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightops.functions.aggregates import all_present
-from flightops.functions.parsing import to_date, to_number
+from flightops.functions.aggregates import all_present, percent
+from flightops.functions.flights import DELAY_MINUTES, left_late
+from flightops.functions.parsing import to_date, to_number, to_text
 
 _AIRCRAFT_DAY = ("tail_number", "flightdate")
 
@@ -17,7 +18,8 @@ def aircraft_legs(raw: DataFrame) -> DataFrame:
         raw.where((F.col("tail_number") != "") & F.col("crsdeptime").rlike(r"^\d{4}\z"))
         .groupBy("tail_number", to_date("flightdate").alias("flightdate"), "crsdeptime")
         .agg(
-            F.max(to_number("arrdelay")).alias("arrdelay"),
+            *(F.max(to_text(end)).alias(end) for end in ("origin", "dest")),
+            *(F.max(to_number(delay)).alias(delay) for delay in ("depdelay", "arrdelay")),
             F.max(to_number("lateaircraftdelay")).alias("inherited"),
         )
         .where(all_present("flightdate"))
@@ -46,3 +48,25 @@ def delay_propagation_chains(raw: DataFrame) -> DataFrame:
         .where(F.col("legs") > 1)
         .drop("chain")
     )
+
+
+def turnaround_recovery(raw: DataFrame) -> DataFrame:
+    """Per airport, how much of a late aircraft's delay is made up on the ground.
+
+    A turn counts if the aircraft came in 15 or more minutes late and its next leg of the day left
+    from where it landed. ``recovered_pct`` of those legs left on time all the same.
+    """
+    in_order = Window.partitionBy(*_AIRCRAFT_DAY).orderBy("crsdeptime")
+    late_turn = (F.col("landed_at") == F.col("origin")) & (F.col("inbound_delay") >= DELAY_MINUTES)
+    return (
+        aircraft_legs(raw)
+        .withColumns({"landed_at": F.lag("dest").over(in_order), "inbound_delay": F.lag("arrdelay").over(in_order)})
+        .where(late_turn & all_present("depdelay"))
+        .groupBy(F.col("origin").alias("airport"))
+        .agg(
+            F.count("*").alias("late_turns"),
+            F.avg("inbound_delay").alias("avg_inbound_delay"),
+            F.avg("depdelay").alias("avg_outbound_delay"),
+            percent(F.count_if(~left_late("depdelay")), F.count("*")).alias("recovered_pct"),
+        )
+    )

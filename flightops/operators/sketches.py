@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightops.functions.aggregates import all_present
@@ -22,7 +22,7 @@ PERCENTILE_ACCURACY = 10_000
 # 2^14 registers: at most 16 KB per summary and a standard error of 0.8%.
 HLL_PRECISION = 14
 
-# Route summaries are merged in this many tasks.
+# Route summaries are merged in this many tasks, each of which hands on a list of fixed length.
 _ROUTE_SHARDS = 16
 
 
@@ -80,7 +80,7 @@ def heavy_delay_routes(flights: DataFrame, share: float = 0.002) -> DataFrame:
     )
     ends = F.from_json("item", "array<string>")
     return (
-        shards.select(F.sum("delayed").over(Window.partitionBy()).alias("all_delayed"), "frequent")
+        shards.agg(F.sum("delayed").alias("all_delayed"), F.flatten(F.collect_list("frequent")).alias("frequent"))
         .select("all_delayed", F.inline("frequent"))
         .where(F.col("count") >= cut * F.col("all_delayed"))
         .select(ends[0].alias("origin"), ends[1].alias("dest"), F.col("count").alias("delayed_flights"))

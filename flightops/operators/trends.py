@@ -16,7 +16,7 @@ from flightops.operators.kpis import count_flights
 
 
 def worst_routes_by_airline(flights: DataFrame, top: int = 5, min_operated: int = 30) -> DataFrame:
-    """Each airline's ``top`` routes by delay rate, among those with enough flights to judge."""
+    """Each airline's ``top`` routes by delay rate, among those with ``min_operated`` operated flights."""
     routes = count_flights(
         flights.where(all_present("reporting_airline", "origin", "dest")),
         F.col("reporting_airline").alias("airline"),

@@ -8,30 +8,30 @@ from flightops import schemas
 from flightops.jobs import retention
 from flightops.operators import events, sketches
 from flightops.sources.tables import AIRLINE_MINUTE_STATS, FLIGHT_EVENTS, LIVE_AIRLINE_STATS
-from flightops.sources.warehouse import read_table, scratch_warehouse
+from flightops.sources.warehouse import Source, read_table, scratch_warehouse
 
 
-def parse_events(spark: SparkSession, source: str) -> DataFrame:
+def parse_events(spark: SparkSession, source: Source) -> DataFrame:
     """Every record decoded into the eleven event fields; a broken one gives nulls."""
     return events.parse_events(read_table(spark, source, FLIGHT_EVENTS)).select("record_id", *schemas.EVENT.names)
 
 
-def airline_batch_stats(spark: SparkSession, source: str) -> DataFrame:
+def airline_batch_stats(spark: SparkSession, source: Source) -> DataFrame:
     """The airline counters of every five-second batch, rebuilt from the topic."""
     return events.airline_batch_stats(events.accepted_events(read_table(spark, source, FLIGHT_EVENTS)))
 
 
-def batch_audit(spark: SparkSession, source: str) -> DataFrame:
+def batch_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Records in, valid flights and counter rows of every five-second batch."""
     return events.batch_audit(read_table(spark, source, FLIGHT_EVENTS))
 
 
-def approx_event_lag(spark: SparkSession, source: str) -> DataFrame:
+def approx_event_lag(spark: SparkSession, source: Source) -> DataFrame:
     """Hourly percentiles of how late events reach the topic, to choose a lateness limit by."""
     return sketches.event_lag_percentiles(events.accepted_events(read_table(spark, source, FLIGHT_EVENTS)))
 
 
-def compact_airline_counters(spark: SparkSession, source: str) -> DataFrame:
+def compact_airline_counters(spark: SparkSession, source: Source) -> DataFrame:
     """The per-batch airline counters, stored as one row per minute and airline."""
     warehouse = scratch_warehouse(spark, "counters")
     retention.compact_airline_counters(read_table(spark, source, LIVE_AIRLINE_STATS), warehouse)

@@ -10,65 +10,100 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightops.functions.clock import utc_moment
 from flightops.operators import alerts, dashboards, live
-from flightops.operators.dashboards import RANGE, time_scopes
-from flightops.sources.tables import FLIGHTS_LIVE, LIVE_AIRLINE_STATS
-from flightops.sources.warehouse import read_table
+from flightops.operators.dashboards import LAST_5_MINUTES, RANGE, time_scopes
+from flightops.sources.tables import FLIGHTS_LIVE, LIVE_AIRLINE_STATS, TableSpec
+from flightops.sources.warehouse import Source, read_table
 
 SNAPSHOT_TIME = datetime(2026, 1, 16, 12, tzinfo=timezone.utc)
 
 
-def live_dashboard_recent(spark: SparkSession, source: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def _recent(spark: SparkSession, source: Source, now: datetime, spec: TableSpec = FLIGHTS_LIVE) -> DataFrame:
+    return read_table(spark, source, spec, since=utc_moment(now) - live.LONG_SPAN)
+
+
+def live_dashboard_recent(spark: SparkSession, source: Source, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The recent-traffic dashboard: flight count, delay rate, status mix, volume and delay rate by airline."""
-    flights, stats = read_table(spark, source, FLIGHTS_LIVE), read_table(spark, source, LIVE_AIRLINE_STATS)
+    flights, stats = _recent(spark, source, now), _recent(spark, source, now, LIVE_AIRLINE_STATS)
     return dashboards.recent_dashboard(flights, stats, now)
 
 
-def live_dashboard_totals(spark: SparkSession, source: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def live_dashboard_totals(spark: SparkSession, source: Source, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The operations dashboard's eight charts; its ninth panel is ``live_latest_events``."""
     return dashboards.totals_dashboard(read_table(spark, source, FLIGHTS_LIVE), end=now).points
 
 
-def live_latest_events(spark: SparkSession, source: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def live_latest_events(spark: SparkSession, source: Source, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The 50 newest events of the half hour up to ``now``."""
-    return live.live_latest_events(read_table(spark, source, FLIGHTS_LIVE), time_scopes(now)[RANGE])
+    return live.live_latest_events(_recent(spark, source, now), time_scopes(now)[RANGE])
 
 
-def live_headline_metrics(spark: SparkSession, source: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def live_headline_metrics(spark: SparkSession, source: Source, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Counts, rates and their colour bands, side by side for each time scope."""
     return dashboards.headline_metrics(read_table(spark, source, FLIGHTS_LIVE), now)
 
 
-def live_status_mix(spark: SparkSession, source: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def live_status_mix(spark: SparkSession, source: Source, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The share of each status, overall and in the last half hour."""
     return dashboards.status_shares(read_table(spark, source, FLIGHTS_LIVE), now)
 
 
-def live_volume(spark: SparkSession, source: str) -> DataFrame:
+def live_flight_count(spark: SparkSession, source: Source, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """The flights of the last five minutes."""
+    return live.live_flight_count(_recent(spark, source, now), time_scopes(now)[LAST_5_MINUTES])
+
+
+def live_delay_rate(spark: SparkSession, source: Source) -> DataFrame:
+    """The percent of all live flights, cancelled ones aside, that are not on time."""
+    return live.live_delay_rate(read_table(spark, source, FLIGHTS_LIVE))
+
+
+def live_delayed_count(spark: SparkSession, source: Source, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """The flights of the half hour up to ``now`` that arrived more than 15 minutes late."""
+    return live.live_delayed_count(_recent(spark, source, now), time_scopes(now)[RANGE])
+
+
+def live_cancel_rate(spark: SparkSession, source: Source, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """The percent of the flights of the half hour up to ``now`` that were cancelled."""
+    return live.live_cancel_rate(_recent(spark, source, now), time_scopes(now)[RANGE])
+
+
+def live_volume(spark: SparkSession, source: Source) -> DataFrame:
     """Flights per ten seconds, in time order."""
     return live.live_volume(read_table(spark, source, FLIGHTS_LIVE))
 
 
-def live_airline_delay_rate(spark: SparkSession, source: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def live_airline_delay_rate(spark: SparkSession, source: Source, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Airlines ranked by their delay rate in the last half hour, from the counters alone."""
-    return live.live_airline_delay_rate(read_table(spark, source, LIVE_AIRLINE_STATS), now)
+    return live.live_airline_delay_rate(_recent(spark, source, now, LIVE_AIRLINE_STATS), now)
 
 
-def live_airline_avg_delay(spark: SparkSession, source: str) -> DataFrame:
+def live_airline_avg_delay(spark: SparkSession, source: Source) -> DataFrame:
     """Airlines ranked by their mean arrival delay in minutes."""
     return live.live_airline_avg_delay(read_table(spark, source, FLIGHTS_LIVE))
 
 
-def live_airline_cancel_rate(spark: SparkSession, source: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def live_airline_cancel_rate(spark: SparkSession, source: Source, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Airlines ranked by their cancellation rate in the half hour up to ``now``."""
-    return live.live_airline_cancel_rate(read_table(spark, source, FLIGHTS_LIVE), time_scopes(now)[RANGE])
+    return live.live_airline_cancel_rate(_recent(spark, source, now), time_scopes(now)[RANGE])
 
 
-def delay_alert(spark: SparkSession, source: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def delay_alert(spark: SparkSession, source: Source, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Whether the delay rate of the last five minutes is above 35 percent."""
-    return alerts.delay_alert(read_table(spark, source, FLIGHTS_LIVE), now)
+    return alerts.delay_alert(_recent(spark, source, now), now)
 
 
-def alert_states(spark: SparkSession, source: str) -> DataFrame:
+def alert_states(spark: SparkSession, source: Source) -> DataFrame:
     """The high-delay alert's state for every minute of the live table."""
     return alerts.alert_states(read_table(spark, source, FLIGHTS_LIVE))
+
+
+def alert_episodes(spark: SparkSession, source: Source) -> DataFrame:
+    """When the high-delay alert fired and cleared, according to the live table."""
+    return alerts.alert_episodes(alerts.slot_counts(read_table(spark, source, FLIGHTS_LIVE)))
+
+
+def alert_threshold_sweep(spark: SparkSession, source: Source) -> DataFrame:
+    """How often and how long the alert would have fired at thresholds from 25 to 50 percent."""
+    return alerts.alert_threshold_sweep(read_table(spark, source, FLIGHTS_LIVE))

@@ -17,6 +17,14 @@ _DELAY_RATE = half_even(percent_of("cancelled = 0 AND delay_category <> 'On time
 _CANCELLATION_RATE = half_even(percent_of("cancelled = 1"), 2)
 _BUCKET = "time_bucket(INTERVAL 10 SECOND, event_time)"
 
+LIVE_FLIGHT_COUNT = f"WITH {_SCOPES} SELECT count(*) AS flights FROM last_5_minutes"
+
+LIVE_DELAY_RATE = f"SELECT {_DELAY_RATE} AS delay_rate FROM flights_live"
+
+LIVE_DELAYED_COUNT = f"WITH {_SCOPES} SELECT count(*) AS delayed_flights FROM in_range WHERE arr_delay > 15"
+
+LIVE_CANCEL_RATE = f"WITH {_SCOPES} SELECT {_CANCELLATION_RATE} AS cancellation_rate FROM in_range"
+
 LIVE_VOLUME = f"WITH {_SCOPES} SELECT {_BUCKET} AS time, count(*) AS flights FROM live GROUP BY ALL ORDER BY 1"
 
 LIVE_AIRLINE_DELAY_RATE = f"""
@@ -101,17 +109,43 @@ SELECT {NOW} AS time, delay_rate, coalesce(delay_rate > 35, false) AS breached
 FROM (SELECT {_DELAY_RATE} AS delay_rate FROM last_5_minutes)
 """
 
-ALERT_STATES = f"""
-WITH {_SCOPES},
+_TICK_RATES = f"""{_SCOPES},
 ticks AS (
-    SELECT unnest(generate_series(date_trunc('minute', min(event_time)), date_trunc('minute', max(event_time)),
-                                  INTERVAL 1 MINUTE)) + INTERVAL 1 MINUTE AS time
+    SELECT unnest(generate_series(date_trunc('minute', min(event_time)) + INTERVAL 1 MINUTE,
+                                  date_trunc('minute', max(event_time)) + INTERVAL 5 MINUTE, INTERVAL 1 MINUTE)) AS time
     FROM live),
 rates AS (
     SELECT time, count(*) FILTER (cancelled = 0) AS flights, {_DELAY_RATE} AS delay_rate
     FROM ticks LEFT JOIN live ON event_time >= time - INTERVAL 5 MINUTE AND event_time < time
-    GROUP BY time)
+    GROUP BY time)"""
+
+ALERT_STATES = f"""
+WITH {_TICK_RATES}
 SELECT *, CASE WHEN delay_rate IS NULL THEN 'NoData' WHEN delay_rate <= 35 THEN 'Normal'
                WHEN lag(delay_rate) OVER (ORDER BY time) > 35 THEN 'Alerting' ELSE 'Pending' END AS state
 FROM rates
+WHERE time - INTERVAL 1 MINUTE <= (SELECT max(event_time) FROM live)
+"""
+
+# Needs the relation ``rates`` (time, delay_rate).
+EPISODES_OF_RATES = """
+SELECT min(time) + INTERVAL 1 MINUTE AS fired_at, max(time) + INTERVAL 1 MINUTE AS resolved_at,
+       max(delay_rate) AS peak_rate
+FROM (SELECT *, time - to_minutes(row_number() OVER (ORDER BY time)) AS run FROM rates WHERE delay_rate > 35)
+GROUP BY run
+HAVING count(*) >= 2
+"""
+
+ALERT_EPISODES = f"WITH {_TICK_RATES} {EPISODES_OF_RATES}"
+
+ALERT_THRESHOLD_SWEEP = f"""
+WITH {_TICK_RATES},
+series AS (
+    SELECT delay_rate, lag(delay_rate) OVER (ORDER BY time) AS previous,
+           lag(delay_rate, 2) OVER (ORDER BY time) AS before_that
+    FROM rates)
+SELECT threshold, count(delay_rate) AS breaching_ticks, count(*) FILTER (previous > threshold) AS alerting_ticks,
+       count(*) FILTER (previous > threshold AND (before_that > threshold) IS NOT TRUE) AS episodes
+FROM (SELECT unnest(range(25, 55, 5))::DOUBLE AS threshold) LEFT JOIN series ON delay_rate > threshold
+GROUP BY ALL
 """

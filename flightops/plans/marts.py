@@ -7,66 +7,72 @@ from pyspark.sql import DataFrame, SparkSession
 from flightops import schemas
 from flightops.jobs import history
 from flightops.operators import enrichment, kpis, marts
-from flightops.sources.tables import AIRLINES, FLIGHTS
-from flightops.sources.warehouse import read_table, scratch_warehouse
+from flightops.sources.airlines import read_airlines
+from flightops.sources.tables import FLIGHTS
+from flightops.sources.warehouse import Source, read_table, scratch_warehouse
 
 
-def agg_airline(spark: SparkSession, source: str) -> DataFrame:
+def agg_airline(spark: SparkSession, source: Source) -> DataFrame:
     """Which airlines are delayed and cancelled most."""
     return marts.kpi_mart(read_table(spark, source, FLIGHTS), "agg_airline")
 
 
-def agg_airport(spark: SparkSession, source: str) -> DataFrame:
+def agg_airport(spark: SparkSession, source: Source) -> DataFrame:
     """KPIs by departure airport; two spellings of its city give two rows."""
     return marts.kpi_mart(read_table(spark, source, FLIGHTS), "agg_airport")
 
 
-def agg_hour(spark: SparkSession, source: str) -> DataFrame:
+def agg_hour(spark: SparkSession, source: Source) -> DataFrame:
     """KPIs by scheduled departure hour."""
     return marts.kpi_mart(read_table(spark, source, FLIGHTS), "agg_hour")
 
 
-def agg_month(spark: SparkSession, source: str) -> DataFrame:
+def agg_month(spark: SparkSession, source: Source) -> DataFrame:
     """KPIs by reported year and month, with the season."""
     return marts.kpi_mart(read_table(spark, source, FLIGHTS), "agg_month")
 
 
-def agg_dayofweek(spark: SparkSession, source: str) -> DataFrame:
+def agg_dayofweek(spark: SparkSession, source: Source) -> DataFrame:
     """KPIs by reported day of the week."""
     return marts.kpi_mart(read_table(spark, source, FLIGHTS), "agg_dayofweek")
 
 
-def agg_route(spark: SparkSession, source: str) -> DataFrame:
+def agg_route(spark: SparkSession, source: Source) -> DataFrame:
     """KPIs by directed airport pair."""
     return marts.kpi_mart(read_table(spark, source, FLIGHTS), "agg_route")
 
 
-def agg_delay_cause(spark: SparkSession, source: str) -> DataFrame:
+def agg_delay_cause(spark: SparkSession, source: Source) -> DataFrame:
     """Delay minutes and share of each of the five reported causes."""
     return marts.cause_mart(read_table(spark, source, FLIGHTS))
 
 
-def refresh_marts(spark: SparkSession, source: str) -> DataFrame:
+def refresh_marts(spark: SparkSession, source: Source) -> DataFrame:
     """Store all seven marts from one scan, and return the six KPI marts stacked."""
     warehouse = scratch_warehouse(spark, "marts")
     history.refresh_marts(spark, source, warehouse)
     return history.read_kpi_marts(spark, warehouse)
 
 
-def delay_kpi_cube(spark: SparkSession, source: str) -> DataFrame:
+def delay_kpi_cube(spark: SparkSession, source: Source) -> DataFrame:
     """KPIs for every combination of airline, departure airport and month, for drilling down."""
     flights = read_table(spark, source, FLIGHTS).withColumnRenamed("reporting_airline", "airline")
     return kpis.kpi_cube(flights, "airline", "origin", "month")
 
 
-def delay_causes_by_airport(spark: SparkSession, source: str) -> DataFrame:
+def delay_causes_by_airport(spark: SparkSession, source: Source) -> DataFrame:
     """Each airline's delay minutes at each departure airport, by cause."""
     flights = read_table(spark, source, FLIGHTS).withColumnRenamed("reporting_airline", "airline")
     return marts.delay_causes(flights, "airline", "origin")
 
 
-def enrich_flights(spark: SparkSession, source: str) -> DataFrame:
+def enrich_flights(spark: SparkSession, source: Source) -> DataFrame:
     """Every flight with the derived fields and display names that marts and reports use."""
-    enriched = enrichment.enrich_flights(read_table(spark, source, FLIGHTS), read_table(spark, source, AIRLINES))
+    enriched = enrichment.enrich_flights(read_table(spark, source, FLIGHTS), read_airlines(spark, source))
     derived = ("is_delayed", "is_operated", "dep_hour", "route", "season", "weekday_name", "airline_label")
     return enriched.select(*schemas.SCORED_FLIGHT, *derived)
+
+
+def airport_directory(spark: SparkSession, source: Source) -> DataFrame:
+    """Every airport once, with its most used city and state."""
+    return enrichment.airport_directory(read_table(spark, source, FLIGHTS))

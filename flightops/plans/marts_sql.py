@@ -85,3 +85,19 @@ SELECT flightdate, reporting_airline, origin, dest, deptimeblk,
        coalesce(airline_name, reporting_airline) || ' (' || reporting_airline || ')' AS airline_label
 FROM flights LEFT JOIN airlines ON airline = reporting_airline
 """
+
+AIRPORT_DIRECTORY = """
+WITH ends AS (
+    SELECT upper(trim(origin, ' ')) AS airport, origincityname AS city, originstate AS state, flightdate FROM flights
+    UNION ALL SELECT upper(trim(dest, ' ')), destcityname, deststate, flightdate FROM flights),
+favourites AS (
+    SELECT airport, city, state, count(*) OVER (PARTITION BY airport) AS spellings
+    FROM ends WHERE city IS NOT NULL AND state IS NOT NULL
+    GROUP BY airport, city, state
+    QUALIFY row_number() OVER (PARTITION BY airport ORDER BY count(*) DESC, city, state) = 1)
+SELECT airport, favourites.city, favourites.state, coalesce(spellings, 0) AS spellings, count(*) AS movements,
+       min(flightdate) AS first_day, max(flightdate) AS last_day
+FROM ends LEFT JOIN favourites USING (airport)
+WHERE airport <> ''
+GROUP BY ALL
+"""

@@ -9,94 +9,99 @@ from pyspark.sql import DataFrame, SparkSession
 from flightops.jobs.outlook import answer_requests, refresh_outlook_levels
 from flightops.ml.models import split_by_date
 from flightops.operators import network, outlook, overview
-from flightops.sources.tables import AIRLINES, OUTLOOK_LEVELS, OUTLOOK_REQUESTS, PREDICTIONS
-from flightops.sources.warehouse import open_warehouse, read_table, scratch_warehouse
+from flightops.sources.airlines import read_airlines
+from flightops.sources.tables import OUTLOOK_LEVELS, OUTLOOK_REQUESTS, PREDICTIONS
+from flightops.sources.warehouse import Source, open_warehouse, read_table, scratch_warehouse
 
 LOOKUP_TEST_START = date(2025, 10, 1)
 
 
-def _scores_and_requests(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
+def _scores_and_requests(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, source, PREDICTIONS), read_table(spark, source, OUTLOOK_REQUESTS)
 
 
-def itinerary_outlook(spark: SparkSession, source: str) -> DataFrame:
+def itinerary_outlook(spark: SparkSession, source: Source) -> DataFrame:
     """The delay risk of every request, from the narrowest group of comparable flights that is large enough."""
-    requests = read_table(spark, source, OUTLOOK_REQUESTS)
-    return answer_requests(requests, open_warehouse(spark, source), csv_copy=f"{source}/predictions.csv")
+    return answer_requests(read_table(spark, source, OUTLOOK_REQUESTS), open_warehouse(spark, source))
 
 
-def outlook_cards(spark: SparkSession, source: str) -> DataFrame:
+def outlook_cards(spark: SparkSession, source: Source) -> DataFrame:
     """Every request's answer as text for a traveller: the trip, the verdict and what it rests on."""
     return outlook.outlook_cards(outlook.itinerary_outlook(*_scores_and_requests(spark, source)))
 
 
-def day_curve(spark: SparkSession, source: str) -> DataFrame:
+def day_curve(spark: SparkSession, source: Source) -> DataFrame:
     """Delay risk across the day for every requested route, or for its airport if the route is thin."""
     return outlook.day_curve(*_scores_and_requests(spark, source))
 
 
-def segment_stats(spark: SparkSession, source: str) -> DataFrame:
+def segment_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Predicted and observed late share of the flights that match all filters of each request."""
     return outlook.segment_stats(*_scores_and_requests(spark, source))
 
 
-def lowest_risk_connections(spark: SparkSession, source: str) -> DataFrame:
+def lowest_risk_connections(spark: SparkSession, source: Source) -> DataFrame:
     """For every requested airport pair, the fewest legs and the best chance that all legs are on time."""
     return network.lowest_risk_connections(*_scores_and_requests(spark, source))
 
 
-def outlook_level_stats(spark: SparkSession, source: str) -> DataFrame:
+def outlook_level_stats(spark: SparkSession, source: Source) -> DataFrame:
     """The stored figures of every comparison group, from which lookups need no scan of the predictions."""
     warehouse = scratch_warehouse(spark, "outlook")
     refresh_outlook_levels(read_table(spark, source, PREDICTIONS), warehouse)
     return warehouse.read(OUTLOOK_LEVELS)
 
 
-def outlook_backtest(spark: SparkSession, source: str, split: date = LOOKUP_TEST_START) -> DataFrame:
+def outlook_backtest(spark: SparkSession, source: Source, split: date = LOOKUP_TEST_START) -> DataFrame:
     """The error of each lookup level when the flights from ``split`` on are answered from earlier ones."""
     return outlook.lookup_errors(*split_by_date(read_table(spark, source, PREDICTIONS), split))
 
 
-def outlook_summary(spark: SparkSession, source: str) -> DataFrame:
+def outlook_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Headline totals of the scored flights."""
     return overview.outlook_summary(read_table(spark, source, PREDICTIONS))
 
 
-def outlook_overview(spark: SparkSession, source: str) -> DataFrame:
+def outlook_overview(spark: SparkSession, source: Source) -> DataFrame:
     """All overview charts: risk by block, by weekday, by both, at the busiest airports and of large airlines."""
-    return overview.outlook_overview(read_table(spark, source, PREDICTIONS), read_table(spark, source, AIRLINES))
+    return overview.outlook_overview(read_table(spark, source, PREDICTIONS), read_airlines(spark, source))
 
 
-def dimension_values(spark: SparkSession, source: str) -> DataFrame:
+def dimension_values(spark: SparkSession, source: Source) -> DataFrame:
     """The sorted, labelled choices of a search form."""
-    return overview.dimension_values(read_table(spark, source, PREDICTIONS), read_table(spark, source, AIRLINES))
+    return overview.dimension_values(read_table(spark, source, PREDICTIONS), read_airlines(spark, source))
 
 
-def risk_by_block(spark: SparkSession, source: str) -> DataFrame:
+def risk_by_block(spark: SparkSession, source: Source) -> DataFrame:
     """Mean delay probability by departure block, in the order of the day."""
     return overview.risk_by_block(read_table(spark, source, PREDICTIONS))
 
 
-def risk_by_weekday(spark: SparkSession, source: str) -> DataFrame:
+def risk_by_weekday(spark: SparkSession, source: Source) -> DataFrame:
     """Mean delay probability by weekday, from Monday on."""
     return overview.risk_by_weekday(read_table(spark, source, PREDICTIONS))
 
 
-def risk_by_airline(spark: SparkSession, source: str) -> DataFrame:
+def risk_by_airline(spark: SparkSession, source: Source) -> DataFrame:
     """The airlines with 5,000 scored flights, lowest risk first."""
     return overview.risk_by_airline(read_table(spark, source, PREDICTIONS))
 
 
-def busiest_airports(spark: SparkSession, source: str) -> DataFrame:
+def busiest_airports(spark: SparkSession, source: Source) -> DataFrame:
     """The twelve airports with most scored flights, lowest risk first."""
     return overview.busiest_airports(read_table(spark, source, PREDICTIONS))
 
 
-def risk_heatmap_grid(spark: SparkSession, source: str) -> DataFrame:
+def risk_heatmap(spark: SparkSession, source: Source) -> DataFrame:
+    """Mean delay probability of each weekday and departure block that occur together."""
+    return overview.risk_heatmap(read_table(spark, source, PREDICTIONS))
+
+
+def risk_heatmap_grid(spark: SparkSession, source: Source) -> DataFrame:
     """Mean delay probability as a grid of weekdays by departure blocks."""
     return overview.risk_heatmap_grid(read_table(spark, source, PREDICTIONS))
 
 
-def risk_band_calibration(spark: SparkSession, source: str) -> DataFrame:
+def risk_band_calibration(spark: SparkSession, source: Source) -> DataFrame:
     """Per airline and risk band, the predicted against the observed late share."""
     return overview.risk_band_calibration(read_table(spark, source, PREDICTIONS))

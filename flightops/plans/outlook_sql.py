@@ -11,7 +11,8 @@ _LEVEL_KEYS = ("airline origin dest block", "origin dest block", "origin dest",
 
 
 def risk(p: str) -> str:
-    return f"CASE WHEN {p} < 0.20 THEN 'Low risk' WHEN {p} < 0.35 THEN 'Moderate risk' WHEN {p} >= 0.35 THEN 'High risk' END"
+    return f"""CASE WHEN {p} < 0.20 THEN 'Low risk' WHEN {p} < 0.35 THEN 'Moderate risk'
+                    WHEN {p} >= 0.35 THEN 'High risk' END"""
 
 
 def _block_range(block: str) -> str:
@@ -119,6 +120,8 @@ RISK_BY_BLOCK = f"SELECT block, {_RISK_FIGURES} FROM ({SCORED}) GROUP BY ALL ORD
 
 RISK_BY_WEEKDAY = f"SELECT dow, {_RISK_FIGURES} FROM ({SCORED}) GROUP BY ALL ORDER BY dow NULLS FIRST"
 
+RISK_HEATMAP = f"SELECT dow, block, {_RISK_FIGURES} FROM ({SCORED}) GROUP BY ALL"
+
 RISK_BY_AIRLINE = f"SELECT airline, {_RISK_FIGURES} FROM ({SCORED}) GROUP BY ALL HAVING n >= 5000 ORDER BY p"
 
 BUSIEST_AIRPORTS = f"""
@@ -132,7 +135,7 @@ FROM (SELECT 'block' AS panel, *, block[1:2] || ':00' AS label FROM ({RISK_BY_BL
       UNION ALL BY NAME
       SELECT 'weekday' AS panel, *, dayname(DATE '2023-12-31' + dow) AS label FROM ({RISK_BY_WEEKDAY})
       UNION ALL BY NAME
-      SELECT 'heatmap' AS panel, dow, block, {_RISK_FIGURES} FROM ({SCORED}) GROUP BY dow, block
+      SELECT 'heatmap' AS panel, * FROM ({RISK_HEATMAP})
       UNION ALL BY NAME
       SELECT 'airport' AS panel, *, origin AS label FROM ({BUSIEST_AIRPORTS})
       UNION ALL BY NAME

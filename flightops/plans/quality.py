@@ -1,4 +1,4 @@
-"""Data quality of the raw files and the fact table."""
+"""Data quality of the raw files, the fact table and the event topic."""
 
 from __future__ import annotations
 
@@ -6,25 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightops.jobs import publishing
 from flightops.operators import quality
-from flightops.sources.tables import FLIGHTS, RAW_FLIGHTS
-from flightops.sources.warehouse import read_table
+from flightops.sources.tables import FLIGHT_EVENTS, FLIGHTS, RAW_FLIGHTS
+from flightops.sources.warehouse import Source, read_table
 
 
-def check_row_count(spark: SparkSession, source: str) -> DataFrame:
+def check_row_count(spark: SparkSession, source: Source) -> DataFrame:
     """Which raw files lose rows on the way into the fact table."""
     return quality.check_row_count(read_table(spark, source, RAW_FLIGHTS))
 
 
-def raw_column_quality(spark: SparkSession, source: str) -> DataFrame:
+def raw_column_quality(spark: SparkSession, source: Source) -> DataFrame:
     """How many values of each raw file and typed field are missing, readable or junk."""
     return quality.raw_column_quality(read_table(spark, source, RAW_FLIGHTS))
 
 
-def flight_consistency_audit(spark: SparkSession, source: str) -> DataFrame:
+def report_timeliness(spark: SparkSession, source: Source) -> DataFrame:
+    """How many of each month's flights are reported late or again, which tells when a month is final."""
+    return quality.report_timeliness(read_table(spark, source, RAW_FLIGHTS))
+
+
+def event_field_quality(spark: SparkSession, source: Source) -> DataFrame:
+    """How many values of each typed event field are missing, readable or junk, hour by hour."""
+    return quality.event_field_quality(read_table(spark, source, FLIGHT_EVENTS))
+
+
+def flight_consistency_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The faults in the fact table that pass the row-count gate and distort the marts."""
     return quality.flight_consistency_audit(read_table(spark, source, FLIGHTS))
 
 
-def replay_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+def replay_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """The raw reports sent down both the batch and the live path, reconciled by airline."""
     return publishing.replay_reconciliation(read_table(spark, source, RAW_FLIGHTS))

@@ -1,6 +1,6 @@
 """The results of ``plans.quality`` in DuckDB's SQL."""
 
-from flightops.plans.inputs_sql import CLEANED_FLIGHTS, day, number
+from flightops.plans.inputs_sql import CLEANED_FLIGHTS, DECODED_RECORDS, EVENT_TIME, FLIGHT_REPORTS, day, number
 
 ROW_COUNT_CHECK = f"""
 SELECT source_file, count(*) AS expected, count({day("flightdate")}) AS actual, expected = actual AS ok
@@ -52,3 +52,26 @@ SELECT coalesce(nullif(trim(reporting_airline, ' '), ''), 'UNKNOWN') AS airline,
 FROM ({CLEANED_FLIGHTS})
 GROUP BY ALL
 """
+
+REPORT_TIMELINESS = f"""
+SELECT date_trunc('month', flightdate)::DATE AS month_start, count(*) AS flights,
+       count(*) FILTER (NOT on_time) AS reported_late, count(*) FILTER (files > 1) AS reported_again,
+       100.0 * count(*) FILTER (on_time) / count(*) AS complete_pct, max(last_file) AS last_file_month
+FROM (SELECT flightdate, bool_or(file_month <= year(flightdate) * 100 + month(flightdate)) AS on_time,
+             count(DISTINCT file_month) AS files, max(file_month) AS last_file
+      FROM ({FLIGHT_REPORTS})
+      GROUP BY flightdate, reporting_airline, flight_number, origin)
+GROUP BY ALL
+"""
+
+EVENT_FIELD_QUALITY = f"""
+SELECT hour_start, field, count(*) FILTER (NOT filled) AS n_missing, count(*) FILTER (readable) AS n_readable,
+       count(*) FILTER (filled AND NOT readable) AS n_junk
+FROM (SELECT *, json_extract_string(value, '$.' || field) IS NOT NULL AS filled
+      FROM (SELECT date_trunc('hour', received_at) AS hour_start, value,
+                   unnest(['event_time', 'flight_date', 'dep_delay', 'arr_delay', 'cancelled', 'distance']) AS field,
+                   unnest([{EVENT_TIME} IS NOT NULL, {day("flight_date")} IS NOT NULL, dep_delay IS NOT NULL,
+                           arr_delay IS NOT NULL, cancelled IS NOT NULL, distance IS NOT NULL]) AS readable
+            FROM ({DECODED_RECORDS}) WHERE is_object))
+GROUP BY ALL
+"""

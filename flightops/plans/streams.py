@@ -9,75 +9,89 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from flightops.jobs.outlook import refresh_outlook_levels
+from flightops.jobs.publishing import republish_quarantined
 from flightops.jobs.training import train_delay_model
 from flightops.operators.runs import feed_sessions
 from flightops.sources import tables
-from flightops.sources.topics import ArchivedTopic
-from flightops.sources.warehouse import ParquetWarehouse, read_table, scratch_warehouse
+from flightops.sources.topics import ArchivedTopic, FolderTopic
+from flightops.sources.warehouse import ParquetWarehouse, Source, open_warehouse, read_table, scratch_warehouse
 from flightops.streaming import ingest, monitors, scoring
 from flightops.streaming.runner import StreamSettings
 
 
-def _backfill(warehouse: ParquetWarehouse, source: str, start: Callable[..., StreamingQuery]) -> ParquetWarehouse:
-    topic = ArchivedTopic(str(ParquetWarehouse(warehouse.spark, source).locate(tables.FLIGHT_EVENTS)))
+def _backfill(warehouse: ParquetWarehouse, source: Source, start: Callable[..., StreamingQuery]) -> ParquetWarehouse:
+    archive = open_warehouse(warehouse.spark, source)
+    if not isinstance(archive, ParquetWarehouse):
+        raise ValueError("only a folder of archived records can be read as a stream")
+    topic = ArchivedTopic(str(archive.locate(tables.FLIGHT_EVENTS)))
     start(topic, warehouse, StreamSettings.backfill(warehouse.root / "checkpoint")).awaitTermination()
     return warehouse
 
 
-def live_ingest(spark: SparkSession, source: str) -> DataFrame:
+def live_ingest(spark: SparkSession, source: Source) -> DataFrame:
     """The live detail table: every valid event, classified. The airline counters are written beside it."""
     return _backfill(scratch_warehouse(spark, "live"), source, ingest.start_live_ingest).read(tables.FLIGHTS_LIVE)
 
 
-def quarantine_events(spark: SparkSession, source: str) -> DataFrame:
+def quarantine_events(spark: SparkSession, source: Source) -> DataFrame:
     """The records that live validation rejects, with the reason."""
     warehouse = _backfill(scratch_warehouse(spark, "quarantine"), source, ingest.start_quarantine)
     return warehouse.read(tables.QUARANTINED_EVENTS)
 
 
-def stream_dedup_events(spark: SparkSession, source: str) -> DataFrame:
+def replay_quarantined_events(spark: SparkSession, source: Source) -> DataFrame:
+    """The live flights that are won back by repairing quarantined records and sending them in again."""
+    warehouse = _backfill(scratch_warehouse(spark, "repair"), source, ingest.start_quarantine)
+    repaired = FolderTopic(str(warehouse.root / "repaired"))
+    republish_quarantined(warehouse, repaired)
+    settings = StreamSettings.backfill(warehouse.root / "replay-checkpoint")
+    ingest.start_live_ingest(repaired, warehouse, settings).awaitTermination()
+    return warehouse.read(tables.FLIGHTS_LIVE)
+
+
+def stream_dedup_events(spark: SparkSession, source: Source) -> DataFrame:
     """The valid events without the copies that delivery retries create."""
     warehouse = _backfill(scratch_warehouse(spark, "distinct"), source, ingest.start_deduplicated_ingest)
     return warehouse.read(tables.DISTINCT_EVENTS).drop("route", "cancellation_code", "distance", "delay_category")
 
 
-def stream_volume(spark: SparkSession, source: str) -> DataFrame:
+def stream_volume(spark: SparkSession, source: Source) -> DataFrame:
     """Flights per ten seconds, late events included."""
     return _backfill(scratch_warehouse(spark, "volume"), source, monitors.start_volume).read(tables.VOLUME)
 
 
-def stream_airline_delay_rate(spark: SparkSession, source: str) -> DataFrame:
+def stream_airline_delay_rate(spark: SparkSession, source: Source) -> DataFrame:
     """Each airline's five-minute delay rate, advanced every minute."""
     warehouse = _backfill(scratch_warehouse(spark, "rates"), source, monitors.start_airline_delay_rate)
     return warehouse.read(tables.AIRLINE_DELAY_WINDOWS)
 
 
-def stream_alert_episodes(spark: SparkSession, source: str) -> DataFrame:
+def stream_alert_episodes(spark: SparkSession, source: Source) -> DataFrame:
     """When the high-delay alert fired and cleared."""
     warehouse = _backfill(scratch_warehouse(spark, "alert"), source, monitors.start_alert_episodes)
     return warehouse.read(tables.ALERT_EPISODES)
 
 
-def stream_feed_sessions(spark: SparkSession, source: str) -> DataFrame:
+def stream_feed_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Each airport's unbroken stretches of reporting; the silences between them blind the alert."""
     warehouse = _backfill(scratch_warehouse(spark, "feed"), source, monitors.start_feed_spans)
     return feed_sessions(warehouse.read(tables.FEED_SPANS))
 
 
-def stream_route_status(spark: SparkSession, source: str) -> DataFrame:
+def stream_route_status(spark: SparkSession, source: Source) -> DataFrame:
     """The latest status of each airline on each route."""
     warehouse = _backfill(scratch_warehouse(spark, "board"), source, monitors.start_route_status)
     return warehouse.read(tables.ROUTE_STATUS)
 
 
-def stream_event_outlook(spark: SparkSession, source: str) -> DataFrame:
+def stream_event_outlook(spark: SparkSession, source: Source) -> DataFrame:
     """Each event with the delay risk of comparable scored flights."""
     warehouse = scratch_warehouse(spark, "event-outlook")
     refresh_outlook_levels(read_table(spark, source, tables.PREDICTIONS), warehouse, weekdays=False)
     return _backfill(warehouse, source, scoring.start_event_outlook).read(tables.EVENT_OUTLOOK).drop("event_time")
 
 
-def stream_score_events(spark: SparkSession, source: str) -> DataFrame:
+def stream_score_events(spark: SparkSession, source: Source) -> DataFrame:
     """Each event scored by a stored delay model that was trained on the whole fact table."""
     warehouse = scratch_warehouse(spark, "event-scores")
     models = str(warehouse.root / "models")

@@ -1,6 +1,7 @@
 """The results of ``plans.streams`` in DuckDB's SQL, as far as they involve no training."""
 
 from flightops.plans.inputs_sql import DECODED_RECORDS, EVENT_TIME, VALID_EVENTS, day, half_even, percent_of
+from flightops.plans.live_sql import EPISODES_OF_RATES
 from flightops.plans.outlook_sql import SCORED, WIDENED_ANSWERS, risk
 
 LIVE_FLIGHTS = f"SELECT * EXCLUDE (record_id, received_at, value) FROM ({VALID_EVENTS})"
@@ -13,6 +14,17 @@ FROM ({DECODED_RECORDS})
 WHERE reason IS NOT NULL
 """
 
+REPAIRED_FLIGHTS = f"""
+WITH rejected AS MATERIALIZED (FROM ({QUARANTINED_EVENTS}) WHERE reason <> 'malformed'),
+flight_events AS MATERIALIZED (
+    SELECT record_id, received_at, json_merge_patch(value, json_object(
+        'event_time', regexp_replace(value ->> 'event_time', '^(.{{10}})[ T](.{{8}})([.][0-9]+)?Z?$', '\\1 \\2'),
+        'flight_date', regexp_replace(value ->> 'flight_date', '^([0-9]+)/([0-9]+)/([0-9]+)( .*)?$', '\\3-\\1-\\2')
+    ))::VARCHAR AS value
+    FROM rejected)
+{LIVE_FLIGHTS}
+"""
+
 DISTINCT_EVENTS = f"""
 SELECT DISTINCT ON (value)
        event_time, flight_date, airline, origin, dest, dep_time_blk, dep_delay, arr_delay, cancelled
@@ -39,12 +51,8 @@ GROUP BY ALL
 """
 
 ALERT_EPISODES = f"""
-SELECT min(tick) + INTERVAL 1 MINUTE AS fired_at, max(tick) + INTERVAL 1 MINUTE AS resolved_at, max(rate) AS peak_rate
-FROM (SELECT *, tick - to_minutes(row_number() OVER (ORDER BY tick)) AS run
-      FROM (SELECT window_end AS tick, {_WINDOW_RATE} AS rate FROM ({_IN_WINDOWS}) GROUP BY ALL)
-      WHERE rate > 35)
-GROUP BY run
-HAVING count(*) >= 2
+WITH rates AS (SELECT window_end AS time, {_WINDOW_RATE} AS delay_rate FROM ({_IN_WINDOWS}) GROUP BY ALL)
+{EPISODES_OF_RATES}
 """
 
 FEED_SESSIONS = f"""

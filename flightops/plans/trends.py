@@ -5,67 +5,87 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flightops.jobs.incremental import update_aircraft_sketches
-from flightops.operators import adjustment, network, propagation, sketches, trends
+from flightops.operators import adjustment, disruptions, network, propagation, sketches, trends
 from flightops.sources.tables import AIRCRAFT_SKETCHES, FLIGHTS, FLIGHTS_LIVE, RAW_FLIGHTS
-from flightops.sources.warehouse import read_table, scratch_warehouse
+from flightops.sources.warehouse import Source, read_table, scratch_warehouse
 
 
-def worst_routes_by_airline(spark: SparkSession, source: str) -> DataFrame:
+def worst_routes_by_airline(spark: SparkSession, source: Source) -> DataFrame:
     """Each airline's five most delayed routes among those with 30 operated flights."""
     return trends.worst_routes_by_airline(read_table(spark, source, FLIGHTS))
 
 
-def year_over_year_kpis(spark: SparkSession, source: str) -> DataFrame:
+def year_over_year_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """Each airport's monthly traffic and delay rate against the same month a year earlier."""
     return trends.year_over_year_kpis(read_table(spark, source, FLIGHTS))
 
 
-def rolling_airport_kpis(spark: SparkSession, source: str) -> DataFrame:
+def rolling_airport_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """Each airport's seven-day delay and cancellation rates, day by day, to follow disruptions."""
     return trends.rolling_airport_kpis(read_table(spark, source, FLIGHTS))
 
 
-def cancellation_reasons(spark: SparkSession, source: str) -> DataFrame:
+def cancellation_reasons(spark: SparkSession, source: Source) -> DataFrame:
     """Why each airline cancels, month by month."""
     return trends.cancellation_reasons(read_table(spark, source, FLIGHTS))
 
 
-def delay_definition_comparison(spark: SparkSession, source: str) -> DataFrame:
+def delay_definition_comparison(spark: SparkSession, source: Source) -> DataFrame:
     """How the four definitions of delayed differ on the same flights, per airline."""
     return trends.delay_definition_comparison(read_table(spark, source, FLIGHTS))
 
 
-def live_vs_history(spark: SparkSession, source: str) -> DataFrame:
+def live_vs_history(spark: SparkSession, source: Source) -> DataFrame:
     """Each route's live delay rate against its historical one."""
     return trends.live_vs_history(read_table(spark, source, FLIGHTS_LIVE), read_table(spark, source, FLIGHTS))
 
 
-def adjusted_airline_delay(spark: SparkSession, source: str) -> DataFrame:
+def adjusted_airline_delay(spark: SparkSession, source: Source) -> DataFrame:
     """Each airline's own arrival delay, apart from that of the airports and days it flies from."""
     return adjustment.adjusted_airline_delay(read_table(spark, source, FLIGHTS))
 
 
-def airport_centrality(spark: SparkSession, source: str) -> DataFrame:
+def delay_change_attribution(spark: SparkSession, source: Source) -> DataFrame:
+    """How much of each airline's yearly change in delays is due to where it flies, and how much to how it flies."""
+    return adjustment.delay_change_attribution(read_table(spark, source, FLIGHTS))
+
+
+def airport_disruptions(spark: SparkSession, source: Source) -> DataFrame:
+    """The runs of days on which an airport had far more delays and cancellations than in the four weeks before."""
+    return disruptions.airport_disruptions(read_table(spark, source, FLIGHTS))
+
+
+def missed_connection_risk(spark: SparkSession, source: Source) -> DataFrame:
+    """The chance of missing a connection at each airport, by the minutes there are to spare."""
+    return disruptions.missed_connection_risk(read_table(spark, source, FLIGHTS))
+
+
+def airport_centrality(spark: SparkSession, source: Source) -> DataFrame:
     """How central each airport is to the flow of flights, which is how far its disruptions spread."""
     return network.airport_centrality(read_table(spark, source, FLIGHTS))
 
 
-def delay_propagation_chains(spark: SparkSession, source: str) -> DataFrame:
+def delay_propagation_chains(spark: SparkSession, source: Source) -> DataFrame:
     """Late-aircraft delay traced back along each aircraft's day to the flight that started it."""
     return propagation.delay_propagation_chains(read_table(spark, source, RAW_FLIGHTS))
 
 
-def approx_delay_percentiles(spark: SparkSession, source: str) -> DataFrame:
+def turnaround_recovery(spark: SparkSession, source: Source) -> DataFrame:
+    """How much of a late aircraft's delay each airport makes up before its next departure."""
+    return propagation.turnaround_recovery(read_table(spark, source, RAW_FLIGHTS))
+
+
+def approx_delay_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Median and tail arrival delay of each departure airport, which means hide."""
     return sketches.delay_percentiles(read_table(spark, source, FLIGHTS))
 
 
-def approx_heavy_delay_routes(spark: SparkSession, source: str) -> DataFrame:
+def approx_heavy_delay_routes(spark: SparkSession, source: Source) -> DataFrame:
     """The routes that account for most delayed departures, found with bounded memory."""
     return sketches.heavy_delay_routes(read_table(spark, source, FLIGHTS))
 
 
-def approx_distinct_aircraft(spark: SparkSession, source: str) -> DataFrame:
+def approx_distinct_aircraft(spark: SparkSession, source: Source) -> DataFrame:
     """How many aircraft serve each airport, from stored per-file summaries."""
     warehouse = scratch_warehouse(spark, "aircraft")
     update_aircraft_sketches(read_table(spark, source, RAW_FLIGHTS), warehouse)

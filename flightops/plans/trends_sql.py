@@ -120,3 +120,71 @@ SELECT airline, count(*) AS n, avg(arrdelay) AS raw_delay, any_value(overall + e
 FROM arrivals JOIN airlines_10 USING (airline)
 GROUP BY ALL
 """
+
+DELAY_CHANGE_ATTRIBUTION = f"""
+WITH airports AS (
+    SELECT *, flights / sum(flights) OVER (PARTITION BY airline, flown_in) AS weight
+    FROM (SELECT reporting_airline AS airline, year(flightdate) AS flown_in, origin, count(*) AS flights,
+                 {percent_of("depdel15 = 1")} AS rate
+          FROM flights GROUP BY ALL)),
+years AS (SELECT airline, flown_in, sum(weight * rate) AS rate FROM airports GROUP BY ALL),
+changes AS (
+    SELECT this.airline, this.flown_in::INTEGER AS year, this.rate AS delayed_pct, prior.rate AS prior_delayed_pct,
+           (SELECT coalesce(sum((later.rate - earlier.rate) * (later.weight + earlier.weight) / 2), 0)
+            FROM airports later JOIN airports earlier
+              ON earlier.airline IS NOT DISTINCT FROM later.airline AND earlier.origin IS NOT DISTINCT FROM later.origin
+             AND earlier.flown_in = later.flown_in - 1
+            WHERE later.airline IS NOT DISTINCT FROM this.airline AND later.flown_in = this.flown_in) AS performance
+    FROM years this JOIN years prior
+      ON prior.airline IS NOT DISTINCT FROM this.airline AND prior.flown_in = this.flown_in - 1)
+SELECT airline, year, delayed_pct, prior_delayed_pct, delayed_pct - prior_delayed_pct - performance AS mix_points,
+       performance AS performance_points
+FROM changes
+"""
+
+AIRPORT_DISRUPTIONS = """
+WITH days AS (
+    SELECT origin, flightdate, count(*) AS flights, count(*) FILTER (depdel15 = 1 OR cancelled = 1) AS hit
+    FROM flights GROUP BY ALL),
+compared AS (
+    SELECT today.*, (sum(earlier.hit) + 1) / (sum(earlier.flights) + 2) AS usual
+    FROM days today JOIN days earlier
+      ON earlier.origin = today.origin AND earlier.flightdate BETWEEN today.flightdate - 28 AND today.flightdate - 1
+    GROUP BY ALL HAVING sum(earlier.flights) >= 30),
+disrupted AS (
+    SELECT *, hit - flights * usual AS excess, excess / sqrt(flights * usual * (1 - usual)) AS z
+    FROM compared WHERE z >= 3 AND excess * 100 / flights >= 10)
+SELECT origin, min(flightdate) AS first_day, max(flightdate) AS last_day, sum(flights)::BIGINT AS flights,
+       sum(hit)::BIGINT AS hit, sum(excess) AS excess, max(z) AS peak_z
+FROM (SELECT *, flightdate - row_number() OVER (PARTITION BY origin ORDER BY flightdate)::INTEGER AS run FROM disrupted)
+GROUP BY origin, run
+"""
+
+MISSED_CONNECTION_RISK = """
+SELECT airport, count(*) AS arrivals, slack_minutes, 100 * avg(missed) AS missed_pct
+FROM (SELECT inbound.id, inbound.dest AS airport, slack_minutes,
+             avg((floor(inbound.arrdelay) - floor(onward.depdelay) > slack_minutes)::INTEGER) AS missed
+      FROM (SELECT *, unnest([0, 15, 30, 60, 90]) AS slack_minutes
+            FROM (SELECT row_number() OVER () AS id, * FROM flights WHERE arrdelay IS NOT NULL)) inbound
+      JOIN flights onward USING (reporting_airline, flightdate)
+      WHERE onward.origin = inbound.dest AND onward.depdelay IS NOT NULL
+      GROUP BY ALL)
+GROUP BY ALL
+"""
+
+TURNAROUND_RECOVERY = f"""
+WITH legs AS (
+    SELECT tail_number, {day("flightdate")} AS flown_on, crsdeptime::INTEGER AS departure,
+           max(nullif(origin, '')) AS left_from, max(nullif(dest, '')) AS landed_at,
+           max({number("depdelay")}) AS left_late_by, max({number("arrdelay")}) AS landed_late_by
+    FROM raw_flights
+    WHERE tail_number <> '' AND regexp_full_match(crsdeptime, '[0-9]{{4}}')
+    GROUP BY ALL)
+SELECT outbound.left_from AS airport, count(*) AS late_turns, avg(inbound.landed_late_by) AS avg_inbound_delay,
+       avg(outbound.left_late_by) AS avg_outbound_delay, {percent_of("outbound.left_late_by < 15")} AS recovered_pct
+FROM legs outbound ASOF JOIN legs inbound
+  ON outbound.tail_number = inbound.tail_number AND outbound.flown_on = inbound.flown_on
+ AND outbound.departure > inbound.departure
+WHERE inbound.landed_at = outbound.left_from AND inbound.landed_late_by >= 15 AND outbound.left_late_by IS NOT NULL
+GROUP BY ALL
+"""

@@ -23,15 +23,19 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.ui.enabled": "false",
 }
 
+# These cannot be changed once Spark is running.
+_STARTUP_SETTINGS = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true", "spark.ui.enabled": "false"}
+
 
 def build_session(name: str = "flightops", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session with the recommended settings, overridden by ``settings``."""
-    chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    """Start or join a session. The recommended settings apply unless ``settings`` or the cluster has its own."""
+    spark = SparkSession.builder.appName(name).config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -84,12 +84,7 @@ class JdbcTable:
                 upperBound=split.upper,
                 numPartitions=split.parts,
             )
-        rows = self._typed(reader.load())
-        if since is not None:
-            rows = rows.where(F.col(self.spec.partitioning.column) >= F.lit(since))
-        if until is not None:
-            rows = rows.where(F.col(self.spec.partitioning.column) <= F.lit(until))
-        return rows
+        return self.spec.bounded(self.spec.conform(reader.load()), since, until)
 
     def append(self, rows: DataFrame) -> int:
         return self._insert(rows, "append", self._connection.batch_rows, self._connection.writers)
@@ -103,11 +98,8 @@ class JdbcTable:
         """Empty the table, keeping its definition, and load ``rows``."""
         return self._insert(rows, "overwrite", self._connection.batch_rows, self._connection.writers)
 
-    def _typed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.spec.columns).to(self.spec.schema)
-
     def _insert(self, rows: DataFrame, mode: str, batch_rows: int, writers: int) -> int:
-        rows = self._typed(rows)
+        rows = self.spec.conform(rows)
         if self.spec.sort_by:
             rows = rows.sortWithinPartitions(*self.spec.sort_by)
         # The whole cluster computes the rows first; only the inserts are narrowed to the few

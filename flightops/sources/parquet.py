@@ -32,10 +32,11 @@ class ParquetTable:
         self.spark = spark
         self.spec = spec
         self.folder = warehouse / spec.name
+        self._schema_record = warehouse / f"_schemas/{spec.name}"
         self._warehouse = warehouse
 
     def exists(self) -> bool:
-        return self.folder.exists()
+        return self._schema_record.exists() and self.folder.exists()
 
     def create_if_missing(self) -> None:
         """Create the empty table and record its schema.
@@ -43,26 +44,21 @@ class ParquetTable:
         A folder with another schema, or with files that were not written as this table, is
         refused: a mistyped location must not get its contents replaced.
         """
-        record = self._warehouse / f"_schemas/{self.spec.name}"
         schema = self.spec.schema.simpleString()
-        if not record.exists():
+        if not self._schema_record.exists():
             if self.folder.glob("*"):
                 raise FileExistsError(f"{self.folder} holds files but is not a table of this warehouse")
-            record.create_text(schema)
-        elif (recorded := record.read_text()) != schema:
+            self._schema_record.create_text(schema)
+        elif (recorded := self._schema_record.read_text()) != schema:
             raise ValueError(f"{self.folder} was created as {recorded}, not as {schema}")
         self.folder.make_folder()
 
     def read(self, since: date | None = None, until: date | None = None) -> DataFrame:
         """The rows, optionally within inclusive bounds on the date or time that partitions the table."""
-        rows, split = self._scan(), self.spec.partitioning
-        if since is not None:
-            bound = F.lit(since)
-            rows = rows.where((F.col(split.name) >= split.transform(bound)) & (F.col(split.column) >= bound))
-        if until is not None:
-            bound = F.lit(until)
-            rows = rows.where((F.col(split.name) <= split.transform(bound)) & (F.col(split.column) <= bound))
-        return rows.select(*self.spec.columns)
+        rows = self._scan()
+        if self.spec.partitioning:
+            rows = rows.where(self.spec.partitioning.folders_within(since, until))
+        return self.spec.bounded(rows, since, until).select(*self.spec.columns)
 
     def read_partitions(self, partitions: Collection[int]) -> DataFrame:
         rows = self._scan().where(F.col(self.spec.partitioning.name).isin(list(partitions)))
@@ -111,7 +107,7 @@ class ParquetTable:
         written = self._write(rows, self.folder, "overwrite", overwrite_scope="dynamic")
         for number in set(partitions) - written.partitions:
             folder = self.folder / f"{self.spec.partitioning.name}={number}"
-            self._typed(rows).limit(0).write.mode("overwrite").parquet(str(folder))
+            self.spec.conform(rows).limit(0).write.mode("overwrite").parquet(str(folder))
         return written
 
     def upsert(self, rows: DataFrame, precedence: Sequence[str] = ()) -> None:
@@ -123,7 +119,7 @@ class ParquetTable:
         self.create_if_missing()
         key = self.spec.key
         rest = [name for name in self.spec.columns if name not in (*key, *precedence)]
-        with cached(self._typed(rows)) as incoming:
+        with cached(self.spec.conform(rows)) as incoming:
             touched = self.partitions_of(incoming)
             if not touched:
                 return
@@ -141,13 +137,8 @@ class ParquetTable:
             schema.add(self.spec.partitioning.name, LONG)
         return self.spark.read.schema(schema).parquet(self.folder.pattern)
 
-    def _typed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.spec.columns).to(self.spec.schema)
-
-    def _write(
-        self, rows: DataFrame, folder: StoragePath, mode: str, overwrite_scope: str = "static"
-    ) -> Written:
-        rows, split = self._typed(rows), self.spec.partitioning
+    def _write(self, rows: DataFrame, folder: StoragePath, mode: str, overwrite_scope: str = "static") -> Written:
+        rows, split = self.spec.conform(rows), self.spec.partitioning
         folders, partition = [], F.lit(0)
         if split:
             # Rebalancing splits a crowded partition among tasks and merges thin ones.

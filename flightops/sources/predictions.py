@@ -12,7 +12,7 @@ from flightops.functions.parsing import parse_as
 from flightops.sources import tables
 from flightops.sources.raw_csv import csv_options
 from flightops.sources.storage import StoragePath
-from flightops.sources.warehouse import Warehouse
+from flightops.sources.warehouse import ParquetWarehouse, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -30,12 +30,15 @@ def read_predictions(
 ) -> Predictions:
     """The table if the warehouse has it (source ``table``), else the headed CSV copy (``csv``).
 
-    Both come with the same column types. The copy's columns are found by name.
+    Both come with the same column types. The copy's columns are found by name. Unless ``csv_copy``
+    says otherwise it is looked for as ``predictions.csv`` in the warehouse folder.
     """
     spec = replace(tables.PREDICTIONS, name=table_name)
     if warehouse.has(spec):
         return Predictions("table", warehouse.read(spec))
 
+    if csv_copy is None and isinstance(warehouse, ParquetWarehouse):
+        csv_copy = str(warehouse.root / "predictions.csv")
     copy = StoragePath(warehouse.spark, csv_copy) if csv_copy else None
     if copy is None or not copy.exists():
         raise FileNotFoundError(f"table {table_name} cannot be reached and there is no CSV copy of it")

@@ -6,9 +6,11 @@ PySpark has no call to test, list or rename a path, so this module goes through
 
 from __future__ import annotations
 
+import copy
 import re
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -16,20 +18,16 @@ class StoragePath:
     """A fully qualified path, resolved with the session's own file system settings."""
 
     def __init__(self, spark: SparkSession, location: object):
-        self._spark = spark
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         path = self._hadoop_path(str(location))
         self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._fs.makeQualified(path)
-        self._text = self._path.toString()
-
-    def _hadoop_path(self, text: str):
-        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(text)
+        self._text = self._fs.makeQualified(path).toString()
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, child: str) -> StoragePath:
-        return StoragePath(self._spark, f"{self}/{child}")
+        return self._on_same_system(f"{self._text.rstrip('/')}/{child}")
 
     @property
     def name(self) -> str:
@@ -46,7 +44,7 @@ class StoragePath:
         return re.sub(r"([*?\[\]{}\\])", r"\\\1", self._text)
 
     def relative_to(self, folder: StoragePath) -> str:
-        return self._text.removeprefix(f"{folder}/")
+        return self._text.removeprefix(str(folder)).lstrip("/")
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -57,17 +55,18 @@ class StoragePath:
     def glob(self, pattern: str) -> list[StoragePath]:
         """The paths below this folder that match ``pattern``, sorted."""
         found = self._fs.globStatus(self._hadoop_path(f"{self.pattern}/{pattern}")) or []
-        return sorted((StoragePath(self._spark, item.getPath().toString()) for item in found), key=str)
+        return [self._on_same_system(text) for text in sorted(item.getPath().toString() for item in found)]
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
     def move_to(self, target: StoragePath) -> None:
         """Rename to ``target``, which must not exist."""
-        if target.exists():
+        destination = target._path
+        if self._fs.exists(destination):
             raise FileExistsError(str(target))
-        self._fs.mkdirs(target._path.getParent())
-        if not self._fs.rename(self._path, target._path):
+        self._fs.mkdirs(destination.getParent())
+        if not self._fs.rename(self._path, destination):
             raise OSError(f"could not move {self} to {target}")
 
     def read_text(self) -> str:
@@ -79,10 +78,19 @@ class StoragePath:
 
     def create_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all."""
-        draft = StoragePath(self._spark, f"{self}.{uuid.uuid4().hex}.draft")
+        draft = self._on_same_system(f"{self}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
         draft.move_to(self)
+
+    @property
+    def _path(self) -> JavaObject:
+        return self._hadoop_path(self._text)
+
+    def _on_same_system(self, text: str) -> StoragePath:
+        other = copy.copy(self)
+        other._text = text
+        return other

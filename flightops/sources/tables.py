@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from flightops import schemas
+from flightops.functions.aggregates import all_of
 from flightops.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, TEXT, TIME, struct
 
 
@@ -32,6 +34,20 @@ class Partitioning:
     def of_rows(self) -> Column:
         return F.coalesce(self.transform(F.col(self.column)), F.lit(0)).cast("long")
 
+    def rows_within(self, since: date | None, until: date | None) -> Column:
+        """True where ``column`` lies within the inclusive bounds; None leaves an end open."""
+        return _within(F.col(self.column), since, until, F.lit)
+
+    def folders_within(self, since: date | None, until: date | None) -> Column:
+        """True for the folders that can hold such rows, so that Spark does not open the others."""
+        return _within(F.col(self.name), since, until, lambda bound: self.transform(F.lit(bound)))
+
+
+def _within(value: Column, since: date | None, until: date | None, convert: Callable[[date], Column]) -> Column:
+    lower = [] if since is None else [value >= convert(since)]
+    upper = [] if until is None else [value <= convert(until)]
+    return all_of(lower + upper)
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -47,6 +63,16 @@ class TableSpec:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with exactly this table's columns and types."""
+        return rows.select(*self.columns).to(self.schema)
+
+    def bounded(self, rows: DataFrame, since: date | None, until: date | None) -> DataFrame:
+        """The ``rows`` within inclusive bounds on the date or time that partitions this table."""
+        if since is None and until is None:
+            return rows
+        return rows.where(self.partitioning.rows_within(since, until))
+
 
 def _yyyymm(day: Column) -> Column:
     return F.year(day).cast("long") * 100 + F.month(day)
@@ -77,7 +103,7 @@ def hashed(column: str, buckets: int) -> Partitioning:
     return Partitioning("bucket", column, lambda value: F.pmod(F.xxhash64(value), F.lit(buckets)))
 
 
-def _kpi_mart(name: str, **dimensions) -> TableSpec:
+def _kpi_mart(name: str, **dimensions: DataType) -> TableSpec:
     return TableSpec(name, struct(**dimensions, **schemas.KPIS), tuple(dimensions))
 
 
@@ -93,9 +119,7 @@ RAW_FLIGHTS = TableSpec(
         crsdeptime=TEXT,
     ),
 )
-FLIGHTS = TableSpec(
-    "flights", schemas.FLIGHT, ("flightdate", "origin", "reporting_airline"), monthly("flightdate")
-)
+FLIGHTS = TableSpec("flights", schemas.FLIGHT, ("flightdate", "origin", "reporting_airline"), monthly("flightdate"))
 AIRLINES = TableSpec("airlines", schemas.AIRLINE, ("airline",))
 
 AGG_AIRLINE = _kpi_mart("agg_airline", airline=TEXT)
@@ -139,7 +163,7 @@ AIRCRAFT_SKETCHES = TableSpec(
 
 # Live traffic
 
-FLIGHT_EVENTS = TableSpec("flight_events", schemas.RECORD, ("received_at",))
+FLIGHT_EVENTS = TableSpec("flight_events", schemas.RECORD, ("received_at",), daily("received_at"))
 FLIGHTS_LIVE = TableSpec("flights_live", schemas.LIVE_FLIGHT, ("event_time",), hourly("event_time"))
 LIVE_AIRLINE_STATS = TableSpec(
     "live_airline_stats",
@@ -241,3 +265,5 @@ BACKTEST_SCORES = TableSpec(
     ("flightdate",),
     monthly("quarter_start"),
 )
+
+ALL = {spec.name: spec for spec in tuple(globals().values()) if isinstance(spec, TableSpec)}

@@ -89,10 +89,7 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class ArchivedTopic:
-    """A Parquet file or folder of topic records, replayed with their own ids and arrival times.
-
-    The quarantine table has this layout too, so repaired records can be sent through again.
-    """
+    """A Parquet file or folder of topic records, replayed with their own ids and arrival times."""
 
     location: str
 
@@ -104,7 +101,8 @@ class ArchivedTopic:
         return _written_since(records, first_start)
 
 
-Topic = KafkaTopic | FolderTopic | ArchivedTopic
+WritableTopic = KafkaTopic | FolderTopic
+Topic = WritableTopic | ArchivedTopic
 
 
 def open_topic(address: str, kafka_options: Mapping[str, str] | None = None) -> Topic:

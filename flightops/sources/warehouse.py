@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,8 +35,12 @@ class ParquetWarehouse:
     def has(self, spec: TableSpec) -> bool:
         return bool(self.root.glob(f"{spec.name}{{,.parquet}}"))
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        return self.spark.read.schema(spec.schema).parquet(self.locate(spec).pattern).select(*spec.columns)
+    def read(self, spec: TableSpec, since: date | None = None, until: date | None = None) -> DataFrame:
+        table = self.table(spec)
+        if table.exists():
+            return table.read(since, until)
+        export = self.spark.read.schema(spec.schema).parquet(self.locate(spec).pattern)
+        return spec.bounded(export, since, until).select(*spec.columns)
 
 
 class JdbcWarehouse:
@@ -52,17 +57,18 @@ class JdbcWarehouse:
     def has(self, spec: TableSpec) -> bool:
         return self.table(spec).exists()
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        return self.table(spec).read()
+    def read(self, spec: TableSpec, since: date | None = None, until: date | None = None) -> DataFrame:
+        return self.table(spec).read(since, until)
 
 
 Warehouse = ParquetWarehouse | JdbcWarehouse
 Table = ParquetTable | JdbcTable
 
+# A warehouse, or the folder or ``jdbc:`` URL at which to open one.
+Source = str | Warehouse
 
-def open_warehouse(
-    spark: SparkSession, location: str | Warehouse, jdbc_options: Mapping[str, str] | None = None
-) -> Warehouse:
+
+def open_warehouse(spark: SparkSession, location: Source, jdbc_options: Mapping[str, str] | None = None) -> Warehouse:
     """The warehouse at a folder or a ``jdbc:`` URL. One that is open already is passed through."""
     if isinstance(location, Warehouse):
         return location
@@ -71,8 +77,9 @@ def open_warehouse(
     return ParquetWarehouse(spark, location)
 
 
-def read_table(spark: SparkSession, location: str | Warehouse, spec: TableSpec) -> DataFrame:
-    return open_warehouse(spark, location).read(spec)
+def read_table(spark: SparkSession, location: Source, spec: TableSpec, since: date | None = None) -> DataFrame:
+    """A table's rows. With ``since``, the partitions before that date or time are not opened."""
+    return open_warehouse(spark, location).read(spec, since)
 
 
 def scratch_warehouse(spark: SparkSession, purpose: str) -> ParquetWarehouse:

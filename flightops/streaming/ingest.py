@@ -1,4 +1,4 @@
-"""Jobs that take records in: the live job, its quarantine, deduplication and arriving monthly files."""
+"""Jobs that take records in: the live job, its archive and quarantine, deduplication and arriving monthly files."""
 
 from __future__ import annotations
 
@@ -55,6 +55,12 @@ def start_live_ingest(topic: Topic, warehouse: Warehouse, settings: StreamSettin
     return job.start(job.subscribe(topic), ingest)
 
 
+def start_archive(topic: Topic, warehouse: Warehouse, settings: StreamSettings) -> StreamingQuery:
+    """Keep every record as it came, so that audits and backfills do not depend on the topic's retention."""
+    job = StreamJob(warehouse.spark, settings)
+    return job.append_to(warehouse.table(tables.FLIGHT_EVENTS), job.subscribe(topic))
+
+
 def start_quarantine(topic: Topic, warehouse: Warehouse, settings: StreamSettings) -> StreamingQuery:
     """Keep the records that the live job rejects, with the reason, to be inspected and replayed."""
     job = StreamJob(warehouse.spark, settings)
