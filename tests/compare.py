@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -61,3 +63,15 @@ def assert_matches_sql(frame: DataFrame, folder: str, statement: str) -> None:
     columns, rows = sql_result(folder, statement)
     assert frame.columns == columns
     assert_same_rows(frame, rows)
+
+
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """The physical plan; once the frame has been collected, only the one that adaptive execution settled on."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue() if mode == "formatted" else printed.getvalue().split("\n+- == Initial Plan ==")[0]
+
+
+def data_files(folder: object) -> set[Path]:
+    """The Parquet parts below a local folder. Their names are unique, so a rewrite shows."""
+    return set(Path(str(folder).removeprefix("file:")).rglob("part-*"))
