@@ -31,7 +31,9 @@ def route_cause_shares(flights: DataFrame) -> DataFrame:
 def cluster_routes_by_cause(flights: DataFrame, clusters: int = 5, starts: int = 3) -> DataFrame:
     """``route_cause_shares`` with a ``cluster``: the tightest k-means result of several starts."""
     routes = checkpoint(route_cause_shares(flights))
-    if routes.isEmpty():
+    # MLlib fails when asked for more clusters than there are different points.
+    clusters = routes.select(*SHARE_OF.values()).distinct().limit(clusters).count()
+    if clusters < 2:
         return routes.withColumn("cluster", F.lit(0))
     points = VectorAssembler(inputCols=list(SHARE_OF.values()), outputCol="features").transform(routes)
     attempts = [KMeans(k=clusters, seed=seed, predictionCol="cluster") for seed in range(starts)]

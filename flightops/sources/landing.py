@@ -29,11 +29,11 @@ def land_missing_years(
     it is complete, so a stopped run never leaves half a year that later runs would skip.
     """
     source, zone = StoragePath(spark, delivery), StoragePath(spark, raw_zone)
-    if not source.is_folder():
-        raise FileNotFoundError(f"no delivery folder at {source}")
+    delivered = _year_folders(source)
     zone.make_folder()
-    offered = _year_folders(source) if years is None else sorted(set(years))
-    missing = [year for year in offered if not (zone / year).exists()]
+    missing = [year for year in sorted(delivered if years is None else set(years)) if not (zone / year).exists()]
+    if undelivered := sorted(set(missing) - delivered):
+        raise FileNotFoundError(f"{source} has no files for {', '.join(undelivered)}")
     if not missing:
         return []
 
@@ -52,8 +52,11 @@ def land_missing_years(
     return missing
 
 
-def _year_folders(delivery: StoragePath) -> list[str]:
-    return [path.name for path in delivery.glob("[^_.]*") if path.is_folder()]
+def _year_folders(delivery: StoragePath) -> set[str]:
+    """An empty folder is no delivery yet: landing it would shut out the files that are still to come."""
+    if not delivery.is_folder():
+        raise FileNotFoundError(f"no delivery folder at {delivery}")
+    return {path.relative_to(delivery).split("/")[0] for path in delivery.glob("[^_.]*/[^_.]*")}
 
 
 def _copier(source_uri: str, target_uri: str) -> Callable[[Iterator], Iterator]:

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from flightops.schemas import LONG
 from flightops.session import cached
 from flightops.sources.storage import StoragePath
-from flightops.sources.tables import BatchId, TableSpec
+from flightops.sources.tables import WHOLE, BatchId, TableSpec
 
 
 class Written(NamedTuple):
@@ -55,9 +55,7 @@ class ParquetTable:
 
     def read(self, since: date | None = None, until: date | None = None) -> DataFrame:
         """The rows, optionally within inclusive bounds on the date or time that partitions the table."""
-        rows = self._scan()
-        if self.spec.partitioning:
-            rows = rows.where(self.spec.partitioning.folders_within(since, until))
+        rows = self._scan().where(self.spec.partitioning.folders_within(since, until))
         return self.spec.bounded(rows, since, until).select(*self.spec.columns)
 
     def read_partitions(self, partitions: Collection[int]) -> DataFrame:
@@ -81,21 +79,18 @@ class ParquetTable:
         self.create_if_missing()
         staging = self._warehouse / f"_staging/{self.spec.name}/{batch.stream}"
         receipt = staging / f"_batch_{batch.number}"
-        if not receipt.exists():
+        if receipt.exists():
+            # A stream commits its state only when the batch is computed.
+            rows.write.format("noop").mode("append").save()
+        else:
             receipt.create_text(str(self._write(rows, staging, "overwrite").rows))
-        for file in staging.glob("*=*/part-*" if self.spec.partitioning else "part-*"):
+        for file in staging.glob("*=*/part-*"):
             file.move_to(self.folder / file.relative_to(staging))
         return int(receipt.read_text())
 
     def replace(self, rows: DataFrame) -> int:
-        """Make ``rows`` the table's whole content.
-
-        A partitioned table keeps its old rows until the new ones are completely written.
-        """
-        if self.spec.partitioning is None:
-            self.create_if_missing()
-            return self._write(rows, self.folder, "overwrite").rows
-        stored = {int(path.name.split("=")[1]) for path in self.folder.glob("*=*")}
+        """Make ``rows`` the table's whole content. The old rows stay until the new ones are completely written."""
+        stored = {int(path.name.split("=")[1]) for path in self.folder.glob(f"{self.spec.partitioning.name}=*")}
         return self.replace_partitions(rows, stored).rows
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[int] = ()) -> Written:
@@ -132,22 +127,20 @@ class ParquetTable:
             self.replace_partitions(winners.select(*key, "winner.*"))
 
     def _scan(self) -> DataFrame:
-        schema = StructType(list(self.spec.schema))
-        if self.spec.partitioning:
-            schema.add(self.spec.partitioning.name, LONG)
+        schema = StructType(list(self.spec.schema)).add(self.spec.partitioning.name, LONG)
         return self.spark.read.schema(schema).parquet(self.folder.pattern)
 
     def _write(self, rows: DataFrame, folder: StoragePath, mode: str, overwrite_scope: str = "static") -> Written:
-        rows, split = self.spec.conform(rows), self.spec.partitioning
-        folders, partition = [], F.lit(0)
-        if split:
+        split, seen = self.spec.partitioning, Observation()
+        rows = self.spec.conform(rows).withColumn(split.name, split.of_rows())
+        if split is not WHOLE:
             # Rebalancing splits a crowded partition among tasks and merges thin ones.
-            rows = rows.withColumn(split.name, split.of_rows()).hint("rebalance", split.name)
-            folders, partition = [split.name], F.col(split.name)
-        seen = Observation()
-        rows = rows.observe(seen, F.count("*").alias("rows"), F.collect_set(partition).alias("partitions"))
-        if self.spec.sort_by:
-            rows = rows.sortWithinPartitions(*folders, *self.spec.sort_by)
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", overwrite_scope)
-        writer.partitionBy(folders).parquet(str(folder))
-        return Written(seen.get["rows"], frozenset(seen.get["partitions"]))
+            rows = rows.hint("rebalance", split.name)
+        (
+            rows.observe(seen, F.count("*").alias("rows"), F.collect_set(split.name).alias("partitions"))
+            .sortWithinPartitions(split.name, *self.spec.sort_by)
+            .write.option("partitionOverwriteMode", overwrite_scope)
+            .parquet(str(folder), mode, partitionBy=split.name)
+        )
+        totals = seen.get
+        return Written(totals["rows"], frozenset(totals["partitions"]))

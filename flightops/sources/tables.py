@@ -49,6 +49,11 @@ def _within(value: Column, since: date | None, until: date | None, convert: Call
     return all_of(lower + upper)
 
 
+# Spark swaps a partition only once its new rows are written, but empties an unpartitioned table
+# before it starts. So a table that needs no splitting is kept as a single partition.
+WHOLE = Partitioning("whole", "*", lambda _: F.lit(0))
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """``key`` is set on tables that take upserts; it must decide a row's partition."""
@@ -56,7 +61,7 @@ class TableSpec:
     name: str
     schema: StructType
     sort_by: tuple[str, ...] = ()
-    partitioning: Partitioning | None = None
+    partitioning: Partitioning = WHOLE
     key: tuple[str, ...] = ()
 
     @property
