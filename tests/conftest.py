@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from flightops.session import CHECKPOINT_DIR, build_session
-from flightops.sources.warehouse import ParquetWarehouse
+from flightops.sources.warehouse import ParquetWarehouse, Warehouse, open_warehouse
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -60,6 +61,12 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> ParquetWarehouse:
     return ParquetWarehouse(spark, tmp_path / "warehouse")
 
 
+@pytest.fixture
+def database(spark: SparkSession) -> Warehouse:
+    """An empty Derby database inside Spark's own process."""
+    return open_warehouse(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The folder of sample tables, with some 25,000 flights."""

@@ -39,8 +39,8 @@ def test_a_mistyped_number_nulls_only_its_own_field():
 
 
 def test_fields_are_found_by_exact_name_and_the_last_of_two_counts():
-    (fields,) = decoded('{"extra": [1], "dest": 7, "Origin": "X", "airline": "A", "airline": "\\u00e9 ", "distance": 3}')
-    assert fields == dict.fromkeys(EVENT) | dict(dest="7", airline="é ", distance=3.0)
+    text = '{"extra": [1], "dest": 7, "Origin": "X", "airline": "A", "airline": "\\u00e9 ", "distance": 3}'
+    assert decoded(text) == [dict.fromkeys(EVENT) | dict(dest="7", airline="é ", distance=3.0)]
 
 
 def test_an_accepted_event_gets_defaults_a_route_and_a_status():

@@ -41,7 +41,8 @@ def test_centrality_agrees_with_the_exact_solution(routes):
 
 def test_connections_agree_with_floyd_warshall():
     pick = random.Random(4)
-    risk = {route: pick.choice([0.0, 1.0, *(pick.random() for _ in range(6))]) for route in random_routes(2, "ABCDE", 20)}
+    risks = [0.0, 1.0, *(pick.random() for _ in range(6))]
+    risk = {route: pick.choice(risks) for route in random_routes(2, "ABCDE", 20)}
     risk |= dict.fromkeys(pairwise("AFGHIJKLM"), 0.01) | {("A", "M"): 0.9, ("X", "Y"): 1.0}
     airports = [*sorted({airport for route in risk for airport in route}), "?"]
     best = {route: (1, 1 - p) for route, p in risk.items()} | {(airport, airport): (0, 1.0) for airport in airports}
