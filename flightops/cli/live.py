@@ -109,25 +109,26 @@ def stream_scores(run: Run) -> None:
 
 
 _PLACES = ("--topic", "--warehouse", "--checkpoint")
-_PACE = ("--start", "--trigger", "--once", "--max-records")
-_PACE_AND_LATENESS = (*_PACE, "--max-lateness")
+_BATCHING = ("--trigger", "--once", "--max-records")
+_READING = ("--start", *_BATCHING)
+_READING_WITH_STATE = (*_READING, "--max-lateness")
 
 COMMANDS = (
     Command("publish", publish, ("--files", "--topic"), ("--file", "--multiline")),
     Command("republish", republish, ("--warehouse", "--topic"), ("--received-since",)),
     Command("expire", expire, ("--warehouse",), ("--now", "--retention")),
     Command("compact", compact, ("--warehouse",), ("--target",)),
-    Command("stream-live", stream_live, _PLACES, _PACE),
-    Command("stream-archive", stream_archive, _PLACES, _PACE),
-    Command("stream-quarantine", stream_quarantine, _PLACES, _PACE),
-    Command("stream-distinct", stream_distinct, _PLACES, _PACE_AND_LATENESS),
-    Command("stream-files", stream_files, ("--files", "--warehouse", "--checkpoint"), (*_PACE, "--multiline")),
-    Command("stream-volume", stream_volume, _PLACES, _PACE_AND_LATENESS),
-    Command("stream-closed-volume", stream_closed_volume, _PLACES, _PACE_AND_LATENESS),
-    Command("stream-airline-rates", stream_airline_rates, _PLACES, _PACE_AND_LATENESS),
-    Command("stream-alert", stream_alert, _PLACES, _PACE_AND_LATENESS),
-    Command("stream-feeds", stream_feeds, _PLACES, _PACE_AND_LATENESS),
-    Command("stream-routes", stream_routes, _PLACES, _PACE),
-    Command("stream-outlook", stream_outlook, _PLACES, _PACE),
-    Command("stream-scores", stream_scores, (*_PLACES, "--models"), _PACE),
+    Command("stream-live", stream_live, _PLACES, _READING),
+    Command("stream-archive", stream_archive, _PLACES, _READING),
+    Command("stream-quarantine", stream_quarantine, _PLACES, _READING),
+    Command("stream-distinct", stream_distinct, _PLACES, _READING_WITH_STATE),
+    Command("stream-files", stream_files, ("--files", "--warehouse", "--checkpoint"), (*_BATCHING, "--multiline")),
+    Command("stream-volume", stream_volume, _PLACES, _READING_WITH_STATE),
+    Command("stream-closed-volume", stream_closed_volume, _PLACES, _READING_WITH_STATE),
+    Command("stream-airline-rates", stream_airline_rates, _PLACES, _READING_WITH_STATE),
+    Command("stream-alert", stream_alert, _PLACES, _READING_WITH_STATE),
+    Command("stream-feeds", stream_feeds, _PLACES, _READING_WITH_STATE),
+    Command("stream-routes", stream_routes, _PLACES, _READING),
+    Command("stream-outlook", stream_outlook, _PLACES, _READING),
+    Command("stream-scores", stream_scores, (*_PLACES, "--models"), _READING),
 )

@@ -127,7 +127,7 @@ class Run:
     def stream_settings(self) -> StreamSettings:
         options = self.options
         trigger = None if options.once else options.trigger
-        return StreamSettings(options.checkpoint, options.start, trigger, options.max_records)
+        return StreamSettings(options.checkpoint, getattr(options, "start", "earliest"), trigger, options.max_records)
 
 
 class Command(NamedTuple):

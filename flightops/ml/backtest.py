@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from flightops.ml.evaluation import outcome_counts, score_quality
 from flightops.ml.features import outcome_cells
-from flightops.ml.models import DEFAULT_RECIPE, Recipe, delay_predictions, fit
+from flightops.ml.models import delay_predictions, fit
+from flightops.ml.recipes import DEFAULT_RECIPE, Recipe
 from flightops.session import checkpoint
 
 

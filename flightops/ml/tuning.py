@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from flightops.functions.aggregates import row_sum
 from flightops.ml.evaluation import outcome_counts, score_quality
 from flightops.ml.features import FEATURES, INTERACTIONS, labelled, outcome_cells
-from flightops.ml.models import BoostedTrees, Forest, Logistic, Recipe, fit, score_features
+from flightops.ml.models import fit, score_features
+from flightops.ml.recipes import Bayes, BoostedTrees, Logistic, Recipe
 from flightops.session import checkpoint
 
 CANDIDATES: dict[str, Recipe] = {
@@ -23,7 +24,7 @@ CANDIDATES: dict[str, Recipe] = {
     "logistic": Logistic(),
     "logistic, strong shrinkage": Logistic(shrinkage=50),
     "logistic, interactions": Logistic(features=(*FEATURES, *INTERACTIONS), shrinkage=50, slots=1 << 17),
-    "random forest": Forest(),
+    "naive Bayes": Bayes(),
     "boosted trees": BoostedTrees(),
 }
 
@@ -55,23 +56,19 @@ def search_delay_model(
 
     def validation_scores(name: str, fold: int) -> DataFrame:
         model = fit(candidates[name], cells.where(F.col("period") < fold))
-        return score_features(model, cells.where(F.col("period") == fold), "delay_probability").select(
-            F.lit(name).alias("candidate"),
-            F.lit(repr(candidates[name])).alias("recipe"),
-            "delay_probability",
-            F.col("label").alias("actual_delayed"),
-            "weight",
-        )
+        scored = score_features(model, cells.where(F.col("period") == fold), "delay_probability")
+        # Stored trial by trial, or every task of the comparison would have to load all the models.
+        stored = checkpoint(scored.select("delay_probability", F.col("label").alias("actual_delayed"), "weight"))
+        return stored.withColumn("candidate", F.lit(name))
 
     with ThreadPoolExecutor(parallelism) as pool:
         trials = [pool.submit(validation_scores, *trial) for trial in product(candidates, range(1, folds + 1))]
     scores = reduce(DataFrame.unionByName, (trial.result() for trial in trials))
-    quality = checkpoint(
-        score_quality(outcome_counts(scores, "candidate", "recipe", weight="weight"), "candidate", "recipe")
-    )
+    quality = checkpoint(score_quality(outcome_counts(scores, "candidate", weight="weight"), "candidate"))
+    recipe = F.coalesce(*(F.when(F.col("candidate") == name, repr(each)) for name, each in candidates.items()))
     ranked = quality.withColumnRenamed("n", "validation_rows").orderBy("brier", "candidate")
     best = ranked.first()
     if best is None:
         raise ValueError("tuning needs labelled flights on enough different days to hold some out")
-    leaderboard = ranked.withColumn("selected", F.col("candidate") == best.candidate)
+    leaderboard = ranked.withColumns({"selected": F.col("candidate") == best.candidate, "recipe": recipe})
     return Tuned(fit(candidates[best.candidate], cells), leaderboard)

@@ -33,6 +33,9 @@ RAW_FIELD_OF = {
     "distance": "distance",
 }
 
+# What an event is taken to say when these fields are missing. Delays stay null.
+EVENT_DEFAULTS = {"cancelled": 0, "cancellation_code": ""}
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Other ways to write a time and a date whose meaning is certain: ISO 8601 in UTC, and US order.
@@ -82,30 +85,30 @@ def parse_events(records: DataFrame) -> DataFrame:
     return with_json_object(records).withColumns(fields).drop("event")
 
 
-def validate_events(events: DataFrame) -> DataFrame:
-    """Type ``event_time`` and ``flight_date``, and drop the events where either cannot be read."""
-    typed = F.struct(to_utc_time("event_time").alias("time"), to_date("flight_date").alias("day"))
-    return (
-        _evaluated_once(events, "typed", typed)
-        .withColumns({"event_time": F.col("typed.time"), "flight_date": F.col("typed.day")})
-        .drop("typed")
-        .where(all_present("event_time", "flight_date"))
-    )
-
+def classify_events(events: DataFrame) -> DataFrame:
+    """Give each event the layout of a live flight: a tidy airline code, defaults, its route and its status.
 
-def live_flights(events: DataFrame) -> DataFrame:
-    """The valid events with a tidy airline code, defaults, their route and their status."""
+    ``event_time`` and ``flight_date`` are typed, and null if they cannot be read.
+    """
+    typed = F.struct(to_utc_time("event_time").alias("time"), to_date("flight_date").alias("day"))
     derived = {
+        "event_time": F.col("typed.time"),
+        "flight_date": F.col("typed.day"),
         "airline": airline_code("airline"),
         "route": route(),
         "delay_category": delay_category("cancelled", "dep_delay"),
     }
-    return validate_events(events).fillna({"cancelled": 0, "cancellation_code": ""}).withColumns(derived)
+    return _evaluated_once(events, "typed", typed).fillna(EVENT_DEFAULTS).withColumns(derived).drop("typed")
+
+
+def drop_invalid(classified: DataFrame) -> DataFrame:
+    """Only an unreadable time or date makes an event invalid."""
+    return classified.where(all_present("event_time", "flight_date"))
 
 
 def accepted_events(records: DataFrame) -> DataFrame:
     """The live flights in a batch or a stream of topic records."""
-    return live_flights(parse_events(records))
+    return records.transform(parse_events).transform(classify_events).transform(drop_invalid)
 
 
 def rejected_records(records: DataFrame) -> DataFrame:

@@ -8,10 +8,10 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightops.functions.aggregates import percent, row_sum, rows_of, total
+from flightops.functions.aggregates import merged, percent, row_sum, rows_of, total
 from flightops.functions.flights import departure_hour, route, season
 from flightops.operators.kpis import delay_kpis, kpi_counters, kpi_figures, kpis_from_counters
-from flightops.schemas import DELAY_CAUSES, KPIS
+from flightops.schemas import DELAY_CAUSES, KPI_COUNTERS, KPIS
 
 MART_KEYS = {
     "agg_airline": ("airline",),
@@ -23,6 +23,9 @@ MART_KEYS = {
 }
 CAUSE_MART = "agg_delay_cause"
 
+# Marts whose keys, taken together, still make few groups.
+_COUNTED_TOGETHER = (("agg_airport", "agg_route"), ("agg_airline", "agg_hour"), ("agg_month", "agg_dayofweek"))
+
 
 def _with_mart_keys(flights: DataFrame) -> DataFrame:
     return flights.withColumns(
@@ -88,14 +91,21 @@ def cause_mart(flights: DataFrame) -> DataFrame:
 
 
 def mart_groups(flights: DataFrame) -> DataFrame:
-    """The KPIs and cause minutes of every group of every mart, from one scan and one shuffle."""
-    keys = [key for mart_keys in MART_KEYS.values() for key in mart_keys]
-    mart = F.coalesce(*(F.when(F.grouping(first) == 0, name) for name, (first, *_) in MART_KEYS.items()))
+    """The KPIs and cause minutes of every group of every mart, from one scan.
+
+    Each flight is counted once per pair of marts, and only those counts are divided between the two.
+    """
+    owner = {key: mart for mart, keys in MART_KEYS.items() for key in keys}
+    grains = [MART_KEYS[first] + MART_KEYS[second] for first, second in _COUNTED_TOGETHER]
+    served = F.array(*(F.when(F.grouping(keys[0]) == 0, mart) for mart, keys in MART_KEYS.items()))
     return (
         _with_mart_keys(flights)
-        .groupingSets(list(MART_KEYS.values()), *keys)
-        .agg(mart.alias("mart"), *kpi_counters(), *_cause_minutes())
-        .select("mart", *keys, *kpi_figures(), *DELAY_CAUSES.values())
+        .groupingSets(grains, *owner)
+        .agg(served.alias("marts"), *kpi_counters(), *_cause_minutes())
+        .withColumn("mart", F.explode(F.array_compact("marts")))
+        .groupBy("mart", *(F.when(F.col("mart") == mart, F.col(key)).alias(key) for key, mart in owner.items()))
+        .agg(*merged([*KPI_COUNTERS, *DELAY_CAUSES.values()]))
+        .select("mart", *owner, *kpi_figures(), *DELAY_CAUSES.values())
     )
 
 

@@ -186,7 +186,8 @@ def outlook_cards(outlook: DataFrame) -> DataFrame:
     )
     group = F.concat("label", F.when(F.col("dow").isNull(), "").otherwise(" on the same weekday"))
     widened = F.when(F.col("exact"), "").otherwise("; too few match every filter")
-    basis = F.concat(F.format_number("n", 0), F.lit(" flights for "), group, widened)
+    unit = F.when(F.col("n") == 1, " flight for ").otherwise(" flights for ")
+    basis = F.concat(F.format_number("n", 0), unit, group, widened)
     return outlook.select(
         "request_id",
         trip.alias("trip"),

@@ -62,7 +62,7 @@ SELECT request_id,
        format('{{}}: about {{}} in 100 arrive late, {{:.1f}} points {{}} average',
               risk, late_per_100, {half_even("abs(points_vs_average)", 1)}, direction) AS verdict,
        CASE WHEN n IS NULL THEN 'No flights from ' || origin
-            ELSE concat(format('{{:,}} flights for ', n), label,
+            ELSE concat(format('{{:,}} flight', n), CASE WHEN n > 1 THEN 's' END, ' for ', label,
                         CASE WHEN dow IS NOT NULL THEN ' on the same weekday' END,
                         CASE WHEN NOT exact THEN '; too few match every filter' END) END AS basis
 FROM outlook_requests JOIN ({ITINERARY_OUTLOOK}) USING (request_id)

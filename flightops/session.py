@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM never compiles a longer method, so Spark should fall back on shorter ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Spark's default, INT96, has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Keeps stream state on disk instead of the executors' heap.
@@ -26,7 +28,12 @@ RECOMMENDED_SETTINGS = {
 }
 
 # These cannot be changed once Spark is running.
-_STARTUP_SETTINGS = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true", "spark.ui.enabled": "false"}
+_STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording where each column was written doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
 
 
 def build_session(name: str = "flightops", settings: Mapping[str, str] | None = None) -> SparkSession:

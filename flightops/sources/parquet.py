@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from contextlib import suppress
 from datetime import date
 from typing import NamedTuple
 
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 from flightops.schemas import LONG
 from flightops.session import cached
 from flightops.sources.storage import StoragePath
-from flightops.sources.tables import WHOLE, BatchId, TableSpec
+from flightops.sources.tables import BatchId, TableSpec
 
 
 class Written(NamedTuple):
@@ -24,8 +25,9 @@ class Written(NamedTuple):
 class ParquetTable:
     """The folder ``<warehouse>/<table name>``.
 
-    Any number of stream jobs may append to a table at once; every other write expects to be the
-    only one touching its partitions.
+    Monthly files and topics deliver their rows nearly in the order of the partitions, so each task
+    sorts and writes what it has, without a shuffle. Any number of stream jobs may append to a table
+    at once; every other write expects to be the only one touching its partitions.
     """
 
     def __init__(self, spark: SparkSession, warehouse: StoragePath, spec: TableSpec):
@@ -48,8 +50,9 @@ class ParquetTable:
         if not self._schema_record.exists():
             if self.folder.glob("*"):
                 raise FileExistsError(f"{self.folder} holds files but is not a table of this warehouse")
-            self._schema_record.create_text(schema)
-        elif (recorded := self._schema_record.read_text()) != schema:
+            with suppress(FileExistsError):
+                self._schema_record.create_text(schema)
+        if (recorded := self._schema_record.read_text()) != schema:
             raise ValueError(f"{self.folder} was created as {recorded}, not as {schema}")
         self.folder.make_folder()
 
@@ -112,7 +115,7 @@ class ParquetTable:
         least), then the new one. Repeating an upsert therefore changes nothing.
         """
         self.create_if_missing()
-        key = self.spec.key
+        key, split = self.spec.key, self.spec.partitioning
         rest = [name for name in self.spec.columns if name not in (*key, *precedence)]
         with cached(self.spec.conform(rows)) as incoming:
             touched = self.partitions_of(incoming)
@@ -123,8 +126,10 @@ class ParquetTable:
                 stored.unionByName(incoming.withColumn("is_new", F.lit(True)))
                 .groupBy(*key)
                 .agg(F.max(F.struct(*precedence, "is_new", *rest)).alias("winner"))
+                .select(*key, "winner.*")
             )
-            self.replace_partitions(winners.select(*key, "winner.*"))
+            # Grouping has scattered the partitions. Rebalancing gathers thin ones and splits crowded ones.
+            self.replace_partitions(winners.withColumn(split.name, split.of_rows()).hint("rebalance", split.name))
 
     def _scan(self) -> DataFrame:
         schema = StructType(list(self.spec.schema)).add(self.spec.partitioning.name, LONG)
@@ -132,12 +137,10 @@ class ParquetTable:
 
     def _write(self, rows: DataFrame, folder: StoragePath, mode: str, overwrite_scope: str = "static") -> Written:
         split, seen = self.spec.partitioning, Observation()
-        rows = self.spec.conform(rows).withColumn(split.name, split.of_rows())
-        if split is not WHOLE:
-            # Rebalancing splits a crowded partition among tasks and merges thin ones.
-            rows = rows.hint("rebalance", split.name)
         (
-            rows.observe(seen, F.count("*").alias("rows"), F.collect_set(split.name).alias("partitions"))
+            self.spec.conform(rows)
+            .withColumn(split.name, split.of_rows())
+            .observe(seen, F.count("*").alias("rows"), F.collect_set(split.name).alias("partitions"))
             .sortWithinPartitions(split.name, *self.spec.sort_by)
             .write.option("partitionOverwriteMode", overwrite_scope)
             .parquet(str(folder), mode, partitionBy=split.name)

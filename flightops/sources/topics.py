@@ -19,6 +19,9 @@ from flightops.sources.storage import StoragePath
 # A Kafka record's id is its offset followed by this many bits of its partition number.
 _PARTITION_BITS = 16
 
+# A crowded Kafka partition is read by several tasks, of this many records each.
+RECORDS_PER_TASK = 250_000
+
 # Folders are cut into batches by size, at file boundaries. These are a record's usual bytes.
 _JSON_RECORD_BYTES = 256
 _ARCHIVED_RECORD_BYTES = 32
@@ -38,6 +41,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": "earliest" if first_start is None else "latest",
             "maxOffsetsPerTrigger": max_records,
+            "maxRecordsPerPartition": RECORDS_PER_TASK,
             **self.options,
         }
 

@@ -18,7 +18,8 @@ from flightops.operators.cleaning import clean_flights
 from flightops.operators.events import (
     accepted_events,
     airline_batch_stats,
-    live_flights,
+    classify_events,
+    drop_invalid,
     parse_events,
     rejected_records,
 )
@@ -42,17 +43,17 @@ def start_live_ingest(topic: Topic, warehouse: Warehouse, settings: StreamSettin
     detail.create_if_missing()
     counters.create_if_missing()
 
-    def ingest(records: DataFrame, batch: BatchId) -> None:
-        with cached(parse_events(records).drop("value")) as events:
+    def ingest(events: DataFrame, batch: BatchId) -> None:
+        with cached(events):
             received, valid, counter_rows = events.count(), 0, 0
             if received:
-                accepted = live_flights(events)
+                accepted = drop_invalid(events)
                 valid = detail.append_batch(accepted, batch)
                 counter_rows = counters.append_batch(airline_batch_stats(accepted), batch)
         log.info("batch %d: %d records, %d valid flights, %d counter rows", batch.number, received, valid, counter_rows)
 
     job = StreamJob(warehouse.spark, settings)
-    return job.start(job.subscribe(topic), ingest)
+    return job.start(classify_events(parse_events(job.subscribe(topic))).drop("record_id", "value"), ingest)
 
 
 def start_archive(topic: Topic, warehouse: Warehouse, settings: StreamSettings) -> StreamingQuery:

@@ -8,15 +8,13 @@ from flightops.jobs import training
 from flightops.ml.clustering import cluster_routes_by_cause
 from flightops.ml.explain import feature_group_contributions
 from flightops.ml.models import (
-    BoostedTrees,
-    Forest,
-    Logistic,
     predict_cancellations,
     predict_delay_minutes,
     score_flights,
     split_by_date,
     train_classifier,
 )
+from flightops.ml.recipes import Bayes, BoostedTrees, Logistic
 from flightops.ml.store import load_model, save_model
 from flightops.ml.tuning import search_delay_model
 from flightops.sources import tables
@@ -101,7 +99,7 @@ def test_the_backtest_reports_on_its_stored_scores_for_quarters_with_a_past(spar
 
 def test_tuning_prefers_every_family_that_can_see_the_airport(history):
     candidates = dict(
-        blind=Logistic(features=("f_block",)), logistic=Logistic(), forest=Forest(3, 3), boosted=BoostedTrees(2, 2)
+        blind=Logistic(features=("f_block",)), logistic=Logistic(), bayes=Bayes(), boosted=BoostedTrees(2, 2)
     )
     tuned = search_delay_model(build.flights(*history, BLANK), candidates)
     board = tuned.leaderboard.collect()

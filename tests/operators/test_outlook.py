@@ -130,7 +130,7 @@ def test_an_answer_in_words():
         (
             "CCC to BBB, 08:00 to 08:59, Monday",
             "High risk: about 38 in 100 arrive late, 25.0 points above average",
-            "1 flights for this airport on the same weekday; too few match every filter",
+            "1 flight for this airport on the same weekday; too few match every filter",
         ),
         ("ZZZ to BBB, 08:00 to 08:59", None, "No flights from ZZZ"),
     ]

@@ -4,9 +4,10 @@ import re
 
 import pytest
 
+from flightops.operators.cleaning import clean_flights
 from flightops.operators.marts import mart_groups
 from flightops.plans.catalog import REPORTS
-from flightops.sources.tables import FLIGHTS
+from flightops.sources.tables import FLIGHTS, RAW_FLIGHTS
 from flightops.sources.warehouse import read_table
 from tests.compare import plan_of
 
@@ -24,6 +25,11 @@ def test_a_mart_reads_only_its_columns_and_combines_before_its_one_shuffle(spark
     assert "partial_count" in before_shuffle
 
 
+def test_the_generated_cleaning_code_is_short_enough_for_the_jvm_to_compile(spark, sample):
+    flights = clean_flights(read_table(spark, sample, RAW_FLIGHTS)).select("*", FLIGHTS.partitioning.of_rows())
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(flights, "codegen")))) < 8_000
+
+
 def test_all_marts_together_take_one_scan(spark, sample):
     assert plan_of(mart_groups(read_table(spark, sample, FLIGHTS))).count("FileScan") == 1
 

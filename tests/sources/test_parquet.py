@@ -6,6 +6,7 @@ import pytest
 
 from flightops import schemas
 from flightops.sources import tables
+from flightops.sources.parquet import ParquetTable
 from flightops.sources.storage import StoragePath
 from flightops.sources.tables import BatchId
 from tests import build
@@ -75,9 +76,11 @@ def test_rows_are_stored_in_the_tables_order(warehouse, spec):
     assert [tuple(row.values()) for row in pq.read_table(file, columns=list(table.spec.sort_by)).to_pylist()] == keys
 
 
-def test_a_crowded_month_is_written_by_several_tasks(table, configure):
+@pytest.mark.parametrize("write", [ParquetTable.replace, ParquetTable.upsert])
+def test_a_crowded_partition_is_written_by_several_tasks(warehouse, configure, write):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k"})
-    table.replace(build.flights(*(dict(distance=miles) for miles in range(3_000))))
+    table = warehouse.table(tables.VOLUME)
+    write(table, build.frame(table.spec.schema, (dict(time=at(seconds=n), flights=n) for n in range(3_000))))
     assert len(data_files(table.folder)) > 1
 
 

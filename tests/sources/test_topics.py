@@ -17,7 +17,7 @@ def test_an_address_names_the_transport():
 def test_start_position_and_batch_limit_reach_the_kafka_connector():
     topic = KafkaTopic("a:9092", "flights", {"kafka.security.protocol": "SSL"})
     common = {"kafka.bootstrap.servers": "a:9092", "kafka.security.protocol": "SSL"}
-    reading = common | {"subscribe": "flights", "maxOffsetsPerTrigger": 7}
+    reading = common | {"subscribe": "flights", "maxOffsetsPerTrigger": 7, "maxRecordsPerPartition": 250_000}
     assert topic.reader_options(build.NOON, 7) == reading | {"startingOffsets": "latest"}
     assert topic.reader_options(None, 7) == reading | {"startingOffsets": "earliest"}
     assert topic.writer_options() == common | {"topic": "flights", "kafka.acks": "all"}
