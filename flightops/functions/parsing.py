@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import sys
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -18,14 +16,12 @@ _YEAR_MONTH_DAY = r"^ *(?!0000)\d{4}-\d\d?-\d\d?(?:[ T]|\z)"
 _WHOLE_SECOND = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
-def _is_finite(value: Column) -> Column:
-    return value.between(-sys.float_info.max, sys.float_info.max)
-
-
 def finite(value: ColumnOrName) -> Column:
     """The double itself, or null for NaN and the infinities."""
+    # x - x is NaN unless x is finite. Unlike a comparison, this lets Spark compute ``value`` in a
+    # method of its own; with all 17 numbers of a flight inline, the JVM would not compile the row's code.
     value = as_column(value)
-    return F.when(_is_finite(value), value)
+    return F.nanvl(value - (value - value), F.lit(None))
 
 
 def to_text(text: ColumnOrName) -> Column:
@@ -37,8 +33,7 @@ def to_text(text: ColumnOrName) -> Column:
 def to_number(text: ColumnOrName) -> Column:
     """A finite decimal with optional sign, exponent and surrounding spaces."""
     text = as_column(text)
-    value = text.try_cast("double")
-    return F.when(_is_finite(value) & ~text.rlike(_NOT_PART_OF_A_NUMBER), value)
+    return finite(F.when(~text.rlike(_NOT_PART_OF_A_NUMBER), text.try_cast("double")))
 
 
 def to_integer(text: ColumnOrName) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightops.functions.aggregates import all_present, row_sum, total
+from flightops.functions.aggregates import all_present, total
 from flightops.functions.clock import month_start
 
 # The customary limits of the population stability index.
@@ -29,13 +29,12 @@ def prediction_drift(predictions: DataFrame, bins: int = 10) -> DataFrame:
     def flights(condition: Column) -> Column:
         return total(F.when(condition, F.col("count")))
 
-    def divergence(index: int) -> Column:
-        now, before = (
-            (flights((age == months) & (F.col("bin") == index)) + 0.5) / (flights(age == months) + 0.5 * bins)
-            for months in (0, 1)
-        )
-        return (now - before) * F.log(now / before)
+    def shares(months_ago: int) -> Column:
+        histogram = F.array(*(flights((age == months_ago) & (F.col("bin") == index)) for index in range(bins)))
+        return F.transform(histogram, lambda count: (count + 0.5) / (flights(age == months_ago) + 0.5 * bins))
 
+    terms = F.zip_with(shares(0), shares(1), lambda now, before: (now - before) * F.log(now / before))
+    divergence = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
     psi = F.col("psi")
     shift = (
         F.when(psi >= MAJOR_SHIFT_FROM, "major")
@@ -47,7 +46,7 @@ def prediction_drift(predictions: DataFrame, bins: int = 10) -> DataFrame:
         .groupBy(F.add_months("month", age).alias("month_start"))
         .agg(
             flights(age == 0).alias("n"),
-            F.when(flights(age == 1) > 0, row_sum(map(divergence, range(bins)))).alias("psi"),
+            F.when(flights(age == 1) > 0, divergence).alias("psi"),
         )
         .where(F.col("n") > 0)
         .withColumn("shift", shift)

@@ -7,43 +7,49 @@ from pyspark.sql import functions as F
 
 from flightops.functions.aggregates import all_present, percent
 from flightops.operators.kpis import count_flights
-from flightops.session import checkpoint
+from flightops.session import cached, checkpoint
 
-_PASSES_PER_CHECKPOINT = 10
+_PASSES_PER_CHECKPOINT = 5
 
+BROADCAST_BYTES = 10 << 20
+_ROW_BYTES = 32
 
-def adjusted_airline_delay(flights: DataFrame, passes: int = 10) -> DataFrame:
+
+def adjusted_airline_delay(flights: DataFrame, passes: int = 10, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Each airline's mean arrival delay, as it is and with the effect of each airport-day taken out.
 
     Fits delay = airline level + airport-day effect by alternating means, every airline starting
     at the overall mean. The flights are read once: all passes work on one sum per airline, airport
-    and day, so an airport-day is never more rows than there are airlines.
+    and day, so an airport-day is never more rows than there are airlines. These sums stay where
+    they are while the airlines' levels fit in ``broadcast_bytes``, and are shuffled otherwise.
     """
     if passes < 1:
         raise ValueError("passes must be at least 1")
-    cells = checkpoint(
+    sums = checkpoint(
         flights.where(all_present("reporting_airline", "origin", "arrdelay"))
         .groupBy(F.col("reporting_airline").alias("airline"), "origin", "flightdate")
         .agg(F.count("*").alias("flights"), F.sum("arrdelay").alias("minutes"))
     )
     count, minutes = F.col("flights"), F.col("minutes")
+    mean_delay = F.sum(minutes) / F.sum(count)
     day = Window.partitionBy("origin", "flightdate")
-    day_effect = F.sum(minutes - count * F.col("adjusted_delay")).over(day) / F.sum(count).over(day)
+    day_effect = F.sum(minutes - count * F.col("adjusted_delay")).over(day) / F.col("day_flights")
+    figures = (
+        F.sum(count).alias("n"),
+        mean_delay.alias("raw_delay"),
+        (F.sum(minutes - count * F.col("day_effect")) / F.sum(count)).alias("adjusted_delay"),
+    )
+    levels_bytes = F.count_distinct("airline") * (F.max(F.octet_length("airline")) + _ROW_BYTES)
 
-    levelled = cells.withColumn("adjusted_delay", cells.agg(F.sum(minutes) / F.sum(count)).scalar())
-    for done in range(1, passes + 1):
-        airlines = (
-            levelled.withColumn("day_effect", day_effect)
-            .groupBy("airline")
-            .agg(
-                F.sum(count).alias("n"),
-                (F.sum(minutes) / F.sum(count)).alias("raw_delay"),
-                (F.sum(minutes - count * F.col("day_effect")) / F.sum(count)).alias("adjusted_delay"),
-            )
-        )
-        if done % _PASSES_PER_CHECKPOINT == 0 and done < passes:
-            airlines = checkpoint(airlines)
-        levelled = cells.join(airlines.select("airline", "adjusted_delay"), "airline")
+    with cached(sums.withColumn("day_flights", F.sum(count).over(day))) as cells:
+        overall, small = cells.agg(mean_delay, levels_bytes <= broadcast_bytes).first()
+        levelled = cells.withColumn("adjusted_delay", F.lit(overall))
+        for done in range(1, passes + 1):
+            airlines = levelled.withColumn("day_effect", day_effect).groupBy("airline").agg(*figures)
+            if done % _PASSES_PER_CHECKPOINT == 0 or done == passes:
+                airlines = checkpoint(airlines)
+            levels = airlines.select("airline", "adjusted_delay")
+            levelled = cells.join(F.broadcast(levels) if small else levels, "airline")
     return airlines
 
 

@@ -101,7 +101,8 @@ class ArchivedTopic:
         parent, name = StoragePath(spark, self.location).pattern.rsplit("/", 1)
         reader = _file_reader(spark, max_records * _ARCHIVED_RECORD_BYTES).schema(schemas.RECORD)
         # A file stream takes a folder or a pattern but no single file, so the name becomes a pattern.
-        records = reader.option("recursiveFileLookup", True).parquet(f"{parent}/{{{name}}}")
+        only_name = "{" + name.replace(",", "\\,") + "}"
+        records = reader.option("recursiveFileLookup", True).parquet(f"{parent}/{only_name}")
         return _written_since(records, first_start)
 
 

@@ -56,8 +56,8 @@ def test_a_live_route_without_history_is_kept():
     assert_same_rows(compared, [("AAA", "BBB", 1, 100.0, 1, 0.0, 100.0), ("AAA", "NEW", 1, 0.0, 0, None, None)])
 
 
-@pytest.mark.parametrize("passes", [1, 11])
-def test_adjusted_delays_agree_with_alternating_means_over_the_rows(passes):
+@pytest.mark.parametrize(("passes", "broadcast_bytes"), [(1, 1_000), (11, 1_000), (3, 0)])
+def test_adjusted_delays_agree_with_alternating_means_over_the_rows(passes, broadcast_bytes):
     pick = random.Random(2)
     rows = [(pick.choice("AABC"), (pick.choice("XYZ"), pick.randrange(9)), pick.gauss(5, 30)) for _ in range(80)]
     overall = fmean(delay for _, _, delay in rows)
@@ -67,7 +67,8 @@ def test_adjusted_delays_agree_with_alternating_means_over_the_rows(passes):
         effect = {of: fmean(d - overall - places[p] for a, p, d in rows if a == of) for of, _, _ in rows}
 
     usable = [dict(reporting_airline=a, origin=p[0], flightdate=day(p[1]), arrdelay=d) for a, p, d in rows]
-    adjusted = adjusted_airline_delay(build.flights(*usable, dict(arrdelay=None), dict(origin=None)), passes)
+    flights = build.flights(*usable, dict(arrdelay=None), dict(origin=None))
+    adjusted = adjusted_airline_delay(flights, passes, broadcast_bytes)
     assert_same_rows(adjusted.select("airline", "adjusted_delay"), [(a, overall + e) for a, e in effect.items()])
 
 

@@ -7,10 +7,14 @@ import pytest
 from flightops.operators.cleaning import clean_flights
 from flightops.operators.marts import mart_groups
 from flightops.plans.catalog import REPORTS
-from flightops.sources.tables import FLIGHTS, RAW_FLIGHTS
+from flightops.sources.raw_csv import read_year_folders
+from flightops.sources.tables import FLIGHTS
 from flightops.sources.warehouse import read_table
+from tests.build import csv_file
 from tests.compare import plan_of
 
+LONGEST_COMPILED_METHOD = 8_000
+
 
 def executed_plan(frame):
     frame.collect()
@@ -25,9 +29,11 @@ def test_a_mart_reads_only_its_columns_and_combines_before_its_one_shuffle(spark
     assert "partial_count" in before_shuffle
 
 
-def test_the_generated_cleaning_code_is_short_enough_for_the_jvm_to_compile(spark, sample):
-    flights = clean_flights(read_table(spark, sample, RAW_FLIGHTS)).select("*", FLIGHTS.partitioning.of_rows())
-    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(flights, "codegen")))) < 8_000
+def test_the_generated_cleaning_code_is_well_within_what_the_jvm_compiles(spark, tmp_path):
+    csv_file(tmp_path / "2024/2024_1.csv", {})
+    flights = FLIGHTS.conform(clean_flights(read_year_folders(spark, str(tmp_path))))
+    code = plan_of(flights.select("*", FLIGHTS.partitioning.of_rows()), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 0.8 * LONGEST_COMPILED_METHOD
 
 
 def test_all_marts_together_take_one_scan(spark, sample):

@@ -78,7 +78,8 @@ def test_rows_are_stored_in_the_tables_order(warehouse, spec):
 
 @pytest.mark.parametrize("write", [ParquetTable.replace, ParquetTable.upsert])
 def test_a_crowded_partition_is_written_by_several_tasks(warehouse, configure, write):
-    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k"})
+    for size in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize"):
+        configure({f"spark.sql.adaptive.{size}": "2k"})
     table = warehouse.table(tables.VOLUME)
     write(table, build.frame(table.spec.schema, (dict(time=at(seconds=n), flights=n) for n in range(3_000))))
     assert len(data_files(table.folder)) > 1

@@ -19,7 +19,7 @@ class Feed:
 
     def __init__(self, folder: Path, warehouse: Warehouse):
         self.warehouse = warehouse
-        self._topic = folder / "topic"
+        self._topic = folder / "topic, [live]"
         self._topic.mkdir()
         self._settings = StreamSettings.backfill(folder / "checkpoint")
         self._sent = 0
