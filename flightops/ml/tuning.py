@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from itertools import product
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -28,47 +28,71 @@ CANDIDATES: dict[str, Recipe] = {
     "boosted trees": BoostedTrees(),
 }
 
+_PARALLEL_FITS = 6
+
 
 class Tuned(NamedTuple):
     model: PipelineModel
     leaderboard: DataFrame
 
 
+def _cells_by_period(flights: DataFrame, periods: int, share: float) -> DataFrame:
+    """Outcome cells with a ``period``: 1 and up for the latest flights, ``share`` of all in each, else 0."""
+    day = F.unix_date("flightdate")
+    shares = [1 - share * (periods - number) for number in range(periods)]
+    cuts = labelled(flights, "arrdel15").agg(F.percentile(day, shares)).first()[0] or [0]
+    period = row_sum((day > cut).cast("int") for cut in set(cuts)).alias("period")
+    return checkpoint(outcome_cells(flights, "arrdel15", [period]))
+
+
+def _validate(candidates: Mapping[str, Recipe], cells: DataFrame, period: int) -> DataFrame:
+    """The quality of each candidate on ``period`` when trained on all periods before it."""
+    earlier, held_out = cells.where(F.col("period") < period), cells.where(F.col("period") == period)
+
+    def scores_of(name: str, recipe: Recipe) -> DataFrame:
+        scored = score_features(fit(recipe, earlier), held_out, "delay_probability")
+        # Stored one by one, or every task of the comparison would have to load all the models.
+        stored = checkpoint(scored.select("delay_probability", F.col("label").alias("actual_delayed"), "weight"))
+        return stored.withColumn("candidate", F.lit(name))
+
+    with ThreadPoolExecutor(_PARALLEL_FITS) as pool:
+        scores = reduce(DataFrame.unionByName, pool.map(scores_of, candidates, candidates.values()))
+    quality = score_quality(outcome_counts(scores, "candidate", weight="weight"), "candidate")
+    return checkpoint(quality.select(F.lit(period).alias("period"), "*"))
+
+
 def search_delay_model(
     flights: DataFrame,
     candidates: Mapping[str, Recipe] = CANDIDATES,
-    folds: int = 2,
-    fold_share: float = 0.2,
-    parallelism: int = 6,
+    periods: int = 2,
+    period_share: float = 0.2,
+    survivors: float = 1 / 3,
 ) -> Tuned:
-    """Validate every candidate, then train the one with the lowest Brier score on all flights.
+    """Narrow the candidates down by their Brier score on ever later flights, and train the winner on all.
 
-    The latest flights are cut by date into ``folds`` periods of ``fold_share`` each, and each is
-    scored by models that have seen only earlier days. The leaderboard pools these periods.
+    The latest flights are cut by date into ``periods``, each scored by models that have seen only
+    earlier days. The best share ``survivors`` of the candidates goes on to the next period. The
+    leaderboard has a row per period and candidate tried in it.
     """
-    if folds < 1 or not 0 < folds * fold_share < 1:
-        raise ValueError("the validation periods must leave flights to train on")
-    day = F.unix_date("flightdate")
-    shares = [1 - fold_share * (folds - fold) for fold in range(folds)]
-    cuts = labelled(flights, "arrdel15").agg(F.percentile(day, shares)).first()[0] or [0]
-    period = row_sum((day > cut).cast("int") for cut in cuts).alias("period")
-    cells = checkpoint(outcome_cells(flights, "arrdel15", [period]))
+    if periods < 1 or not 0 < periods * period_share < 1 or not 0 < survivors <= 1:
+        raise ValueError("the validation periods must leave flights to train on and candidates to choose from")
+    cells = _cells_by_period(flights, periods, period_share)
+    held_out = sorted(row.period for row in cells.where(F.col("period") > 0).select("period").distinct().collect())
+    if not held_out:
+        raise ValueError("tuning needs labelled flights on enough different days to hold some out")
 
-    def validation_scores(name: str, fold: int) -> DataFrame:
-        model = fit(candidates[name], cells.where(F.col("period") < fold))
-        scored = score_features(model, cells.where(F.col("period") == fold), "delay_probability")
-        # Stored trial by trial, or every task of the comparison would have to load all the models.
-        stored = checkpoint(scored.select("delay_probability", F.col("label").alias("actual_delayed"), "weight"))
-        return stored.withColumn("candidate", F.lit(name))
+    remaining, results = list(candidates), []
+    for period in held_out:
+        results.append(_validate({name: candidates[name] for name in remaining}, cells, period))
+        best = results[-1].orderBy("brier", "candidate").take(math.ceil(survivors * len(remaining)))
+        remaining = [row.candidate for row in best]
 
-    with ThreadPoolExecutor(parallelism) as pool:
-        trials = [pool.submit(validation_scores, *trial) for trial in product(candidates, range(1, folds + 1))]
-    scores = reduce(DataFrame.unionByName, (trial.result() for trial in trials))
-    quality = checkpoint(score_quality(outcome_counts(scores, "candidate", weight="weight"), "candidate"))
-    recipe = F.coalesce(*(F.when(F.col("candidate") == name, repr(each)) for name, each in candidates.items()))
-    ranked = quality.withColumnRenamed("n", "validation_rows").orderBy("brier", "candidate")
-    best = ranked.first()
-    if best is None:
-        raise ValueError("tuning needs labelled flights on enough different days to hold some out")
-    leaderboard = ranked.withColumns({"selected": F.col("candidate") == best.candidate, "recipe": recipe})
-    return Tuned(fit(candidates[best.candidate], cells), leaderboard)
+    winner, candidate = remaining[0], F.col("candidate")
+    recipe = F.coalesce(*(F.when(candidate == name, repr(each)) for name, each in candidates.items()))
+    leaderboard = (
+        reduce(DataFrame.unionByName, results)
+        .withColumnRenamed("n", "validation_rows")
+        .withColumns({"selected": candidate == winner, "recipe": recipe})
+        .orderBy("period", "brier", "candidate")
+    )
+    return Tuned(fit(candidates[winner], cells), leaderboard)

@@ -102,9 +102,11 @@ def test_tuning_prefers_every_family_that_can_see_the_airport(history):
         blind=Logistic(features=("f_block",)), logistic=Logistic(), bayes=Bayes(), boosted=BoostedTrees(2, 2)
     )
     tuned = search_delay_model(build.flights(*history, BLANK), candidates)
-    board = tuned.leaderboard.collect()
-    assert board[-1].candidate == "blind" and [row.selected for row in board] == [True, False, False, False]
-    assert all(row.validation_rows == pytest.approx(0.4 * len(history), rel=0.05) for row in board)
+    first, second = (tuned.leaderboard.where(F.col("period") == period).collect() for period in (1, 2))
+    assert len(first) == 4 and first[-1].candidate == "blind"
+    assert {row.candidate for row in second} == {row.candidate for row in first[:2]}
+    assert [row.selected for row in second] == [True, False]
+    assert all(row.validation_rows == pytest.approx(0.2 * len(history), rel=0.05) for row in first + second)
     good, bad, blank, unseen = scores(tuned.model, {}, dict(origin="BAD"), BLANK, UNSEEN)
     assert good < bad and 0 <= blank <= 1 and 0 <= unseen <= 1
 
