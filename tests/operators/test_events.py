@@ -43,6 +43,25 @@ def test_fields_are_found_by_exact_name_and_the_last_of_two_counts():
     assert decoded(text) == [dict.fromkeys(EVENT) | dict(dest="7", airline="é ", distance=3.0)]
 
 
+def plainly_decoded(text):
+    try:
+        sent = json.loads(text)
+    except ValueError:
+        sent = None
+    allowed = {schemas.TEXT: (str,), schemas.DOUBLE: (int, float), schemas.INT: (int,)}
+    values = {field: sent.get(field.name) if isinstance(sent, dict) else None for field in schemas.EVENT}
+    return {field.name: value if type(value) in allowed[field.dataType] else None for field, value in values.items()}
+
+
+def test_an_event_damaged_at_any_position_decodes_as_in_plain_python():
+    # Damage made up for the test: the text is cut off, loses a character or gains one.
+    whole = event(dep_delay=-12.5, extra={"list": [1, "}"]})
+    halves = [(whole[:cut], whole[cut:]) for cut in range(len(whole) + 1)]
+    texts = [head + tail for head, rest in halves for tail in ("", rest[1:], *(c + rest for c in '"{}[],:\\ 0e\n'))]
+    wrong = [text for text, fields in zip(texts, decoded(*texts)) if fields != plainly_decoded(text)]
+    assert not wrong
+
+
 def test_an_accepted_event_gets_defaults_a_route_and_a_status():
     records = build.records(event(airline="  ", origin=None, cancelled=None, dep_delay=60, flight_date="2024-1-1"))
     expected = dict(airline="UNKNOWN", origin=None, route="BBB", dep_delay=60, delay_category="Severe delay")
