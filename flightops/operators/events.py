@@ -5,11 +5,12 @@ The row-by-row steps work alike on batches and streams, and pass other columns t
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from flightops import schemas
 from flightops.functions.aggregates import all_present, merged, percent, total
@@ -36,6 +37,10 @@ RAW_FIELD_OF = {
 # What an event is taken to say when these fields are missing. Delays stay null.
 EVENT_DEFAULTS = {"cancelled": 0, "cancellation_code": ""}
 
+# The fields that make an event valid, and those behind each column that a live flight adds.
+_REQUIRED = ("event_time", "flight_date")
+_DERIVED_FROM = {"route": ("origin", "dest"), "delay_category": ("cancelled", "dep_delay")}
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Other ways to write a time and a date whose meaning is certain: ISO 8601 in UTC, and US order.
@@ -64,7 +69,7 @@ def _evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def with_json_object(records: DataFrame, name: str = "event", fields: StructType = schemas.EVENT) -> DataFrame:
+def with_json_object(records: DataFrame, name: str, fields: StructType) -> DataFrame:
     """Add the struct ``name``, which is null unless ``value`` is exactly one JSON object."""
     # The JSON reader stops after the first value, so text behind it would go unnoticed. As the
     # first of two array items, the whole text has to be well formed.
@@ -73,16 +78,24 @@ def with_json_object(records: DataFrame, name: str = "event", fields: StructType
     return parsed.withColumn(name, F.when(F.array_size(name) == 2, F.get(name, 0)))
 
 
-def parse_events(records: DataFrame) -> DataFrame:
-    """Add the eleven event fields to each record.
+def _event_fields(names: Collection[str]) -> StructType:
+    return StructType([field for field in schemas.EVENT if field.name in names])
+
+
+def parse_events(records: DataFrame, only: Collection[str] = tuple(schemas.EVENT.names)) -> DataFrame:
+    """Add the eleven event fields to each record. Those not in ``only`` are left null without being decoded.
 
     A broken record gives eleven nulls; a number of the wrong type nulls only its own field.
     """
-    fields = {
-        field.name: (finite if field.dataType == schemas.DOUBLE else F.col)(f"event.{field.name}")
-        for field in schemas.EVENT
-    }
-    return with_json_object(records).withColumns(fields).drop("event")
+
+    def value_of(field: StructField) -> Column:
+        if field.name not in only:
+            return F.lit(None).cast(field.dataType)
+        value = F.col(f"event.{field.name}")
+        return finite(value) if field.dataType == schemas.DOUBLE else value
+
+    decoded = with_json_object(records, "event", _event_fields(only))
+    return decoded.withColumns({field.name: value_of(field) for field in schemas.EVENT}).drop("event")
 
 
 def classify_events(events: DataFrame) -> DataFrame:
@@ -103,12 +116,18 @@ def classify_events(events: DataFrame) -> DataFrame:
 
 def drop_invalid(classified: DataFrame) -> DataFrame:
     """Only an unreadable time or date makes an event invalid."""
-    return classified.where(all_present("event_time", "flight_date"))
+    return classified.where(all_present(*_REQUIRED))
 
 
-def accepted_events(records: DataFrame) -> DataFrame:
-    """The live flights in a batch or a stream of topic records."""
-    return records.transform(parse_events).transform(classify_events).transform(drop_invalid)
+def accepted_events(records: DataFrame, columns: Collection[str] = tuple(schemas.LIVE_FLIGHT.names)) -> DataFrame:
+    """The live flights in a batch or a stream of topic records, with their time, date and ``columns``.
+
+    Spark cannot prune inside this JSON, so asking for fewer columns is what saves decoding the rest.
+    """
+    wanted = {*_REQUIRED, *columns}
+    fields = {field for column in wanted for field in _DERIVED_FROM.get(column, [column])}
+    flights = drop_invalid(classify_events(parse_events(records, fields)))
+    return flights.drop(*(column for column in schemas.LIVE_FLIGHT.names if column not in wanted))
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
@@ -118,7 +137,8 @@ def rejected_records(records: DataFrame) -> DataFrame:
         .when(to_utc_time("event.event_time").isNull(), "bad_event_time")
         .when(to_date("event.flight_date").isNull(), "bad_flight_date")
     )
-    return with_json_object(records).withColumn("reason", reason).drop("event").where(all_present("reason"))
+    decoded = with_json_object(records, "event", _event_fields(_REQUIRED))
+    return decoded.withColumn("reason", reason).drop("event").where(all_present("reason"))
 
 
 def repaired_events(rejected: DataFrame) -> DataFrame:
@@ -161,7 +181,7 @@ def batch_audit(records: DataFrame, interval: timedelta = BATCH_INTERVAL) -> Dat
     """Per slot of arrival: records in, valid flights, and counter rows that they give."""
     airline = F.col("airline")
     return (
-        parse_events(records)
+        parse_events(records, (*_REQUIRED, "airline"))
         .groupBy(_batch_time(interval), F.when(_is_valid(), airline_code("airline")).alias("airline"))
         .count()
         .groupBy("batch_time")

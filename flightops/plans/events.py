@@ -18,7 +18,8 @@ def parse_events(spark: SparkSession, source: Source) -> DataFrame:
 
 def airline_batch_stats(spark: SparkSession, source: Source) -> DataFrame:
     """The airline counters of every five-second batch, rebuilt from the topic."""
-    return events.airline_batch_stats(events.accepted_events(read_table(spark, source, FLIGHT_EVENTS)))
+    counted = ("airline", "dep_delay", "arr_delay", "cancelled")
+    return events.airline_batch_stats(events.accepted_events(read_table(spark, source, FLIGHT_EVENTS), counted))
 
 
 def batch_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -28,7 +29,7 @@ def batch_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 def approx_event_lag(spark: SparkSession, source: Source) -> DataFrame:
     """Hourly percentiles of how late events reach the topic, to choose a lateness limit by."""
-    return sketches.event_lag_percentiles(events.accepted_events(read_table(spark, source, FLIGHT_EVENTS)))
+    return sketches.event_lag_percentiles(events.accepted_events(read_table(spark, source, FLIGHT_EVENTS), ()))
 
 
 def compact_airline_counters(spark: SparkSession, source: Source) -> DataFrame:

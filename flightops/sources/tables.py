@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from pyspark.sql.types import DataType, StructType
 
 from flightops import schemas
 from flightops.functions.aggregates import all_of
+from flightops.functions.clock import utc_moment
 from flightops.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, TEXT, TIME, struct
 
 
@@ -36,11 +37,15 @@ class Partitioning:
 
     def rows_within(self, since: date | None, until: date | None) -> Column:
         """True where ``column`` lies within the inclusive bounds; None leaves an end open."""
-        return _within(F.col(self.column), since, until, F.lit)
+        return _within(F.col(self.column), since, until, _literal)
 
     def folders_within(self, since: date | None, until: date | None) -> Column:
         """True for the folders that can hold such rows, so that Spark does not open the others."""
-        return _within(F.col(self.name), since, until, lambda bound: self.transform(F.lit(bound)))
+        return _within(F.col(self.name), since, until, lambda bound: self.transform(_literal(bound)))
+
+
+def _literal(bound: date) -> Column:
+    return F.lit(utc_moment(bound) if isinstance(bound, datetime) else bound)
 
 
 def _within(value: Column, since: date | None, until: date | None, convert: Callable[[date], Column]) -> Column:

@@ -27,8 +27,8 @@ from flightops.streaming.runner import StreamJob, StreamSettings
 CLOSE_AFTER = 10 * MINUTE
 
 
-def _live_flights(job: StreamJob, topic: Topic, max_lateness: timedelta | None = None) -> DataFrame:
-    flights = accepted_events(job.subscribe(topic))
+def _live_flights(job: StreamJob, topic: Topic, max_lateness: timedelta | None, *columns: str) -> DataFrame:
+    flights = accepted_events(job.subscribe(topic), columns)
     return flights if max_lateness is None else flights.withWatermark("event_time", interval_text(max_lateness))
 
 
@@ -54,7 +54,8 @@ def start_airline_delay_rate(
 ) -> StreamingQuery:
     """Keep each airline's five-minute delay rate current, with a window ending at every minute."""
     job = StreamJob(warehouse.spark, settings)
-    windows = airline_delay_windows(_live_flights(job, topic, max_lateness), SHORT_SPAN, MINUTE)
+    flights = _live_flights(job, topic, max_lateness, "airline", "cancelled", "delay_category")
+    windows = airline_delay_windows(flights, SHORT_SPAN, MINUTE)
     return job.upsert_into(warehouse.table(tables.AIRLINE_DELAY_WINDOWS), windows)
 
 
@@ -70,7 +71,7 @@ def start_feed_spans(
     Sessions themselves are not stored, since one late event can join two of them.
     """
     job = StreamJob(warehouse.spark, settings)
-    spans = feed_spans(_live_flights(job, topic, max_lateness), silence)
+    spans = feed_spans(_live_flights(job, topic, max_lateness, "origin"), silence)
     return job.upsert_into(warehouse.table(tables.FEED_SPANS), spans)
 
 
@@ -95,7 +96,8 @@ def start_alert_episodes(
         episodes.replace(alert_episodes(counts.read(), rule))
 
     job = StreamJob(warehouse.spark, settings)
-    return job.start(slot_counts(_live_flights(job, topic, max_lateness), rule), revise, "update")
+    flights = _live_flights(job, topic, max_lateness, "cancelled", "delay_category")
+    return job.start(slot_counts(flights, rule), revise, "update")
 
 
 def start_route_status(topic: Topic, warehouse: ParquetWarehouse, settings: StreamSettings) -> StreamingQuery:
@@ -103,5 +105,6 @@ def start_route_status(topic: Topic, warehouse: ParquetWarehouse, settings: Stre
     board = warehouse.table(tables.ROUTE_STATUS)
     board.create_if_missing()
     job = StreamJob(warehouse.spark, settings)
-    routed = _live_flights(job, topic).where(all_present("origin", "dest")).select(*board.spec.columns)
+    columns = board.spec.columns
+    routed = accepted_events(job.subscribe(topic), columns).where(all_present("origin", "dest")).select(*columns)
     return job.start(routed, lambda events, _: board.upsert(events, precedence=("event_time", "record_id")))

@@ -34,7 +34,7 @@ def start_event_outlook(topic: Topic, warehouse: Warehouse, settings: StreamSett
             outlook.append_batch(outlook_lookup(events, groups).withColumn("risk", risk_band("p")), batch)
 
     job = StreamJob(warehouse.spark, settings)
-    events = accepted_events(job.subscribe(topic))
+    events = accepted_events(job.subscribe(topic), ("airline", "origin", "dest", "dep_time_blk"))
     trips = events.withColumns({"block": F.col("dep_time_blk"), "dow": F.lit(None).cast("int")})
     return job.start(trips.select("record_id", "event_time", *ITINERARY), attach)
 

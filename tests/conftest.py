@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import time
 import uuid
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -16,7 +17,9 @@ pytest.register_assert_rewrite("tests.compare")
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A local session that retries a failed task once. Its odd time zone exposes any reliance on UTC."""
+    """A local session that retries a failed task once. Odd time zones expose any reliance on UTC."""
+    os.environ["TZ"] = "ODD-05:45"
+    time.tzset()
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
         "tests",

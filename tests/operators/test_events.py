@@ -53,13 +53,23 @@ def plainly_decoded(text):
     return {field.name: value if type(value) in allowed[field.dataType] else None for field, value in values.items()}
 
 
-def test_an_event_damaged_at_any_position_decodes_as_in_plain_python():
-    # Damage made up for the test: the text is cut off, loses a character or gains one.
+def damaged_events():
+    """One event made up to be cut off, to lose a character or to gain one, at every position."""
     whole = event(dep_delay=-12.5, extra={"list": [1, "}"]})
     halves = [(whole[:cut], whole[cut:]) for cut in range(len(whole) + 1)]
-    texts = [head + tail for head, rest in halves for tail in ("", rest[1:], *(c + rest for c in '"{}[],:\\ 0e\n'))]
-    wrong = [text for text, fields in zip(texts, decoded(*texts)) if fields != plainly_decoded(text)]
-    assert not wrong
+    return [head + tail for head, rest in halves for tail in ("", rest[1:], *(c + rest for c in '"{}[],:\\ 0e\n'))]
+
+
+def test_damaged_events_decode_as_in_plain_python():
+    texts = damaged_events()
+    assert not [text for text, fields in zip(texts, decoded(*texts)) if fields != plainly_decoded(text)]
+
+
+def test_decoding_fewer_fields_accepts_the_same_events():
+    records = build.records(*damaged_events(), event(dep_delay=20), event(cancelled=1))
+    narrow = events.accepted_events(records, ["delay_category"])
+    assert narrow.columns == [*records.columns, "event_time", "flight_date", "delay_category"]
+    assert_same_rows(narrow, events.accepted_events(records).select(*narrow.columns))
 
 
 def test_an_accepted_event_gets_defaults_a_route_and_a_status():

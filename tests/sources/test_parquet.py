@@ -1,5 +1,5 @@
 from dataclasses import replace
-from datetime import date, datetime, timezone
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -92,8 +92,7 @@ def test_a_bounded_read_does_not_open_other_partitions(warehouse):
         if not file.parent.name.endswith("2026011612"):
             # Made-up content that fails any read of the file.
             file.write_text("not Parquet")
-    since, until = (at(minutes).replace(tzinfo=timezone.utc) for minutes in (10, 20))
-    assert rows_of(warehouse.read(table.spec, since, until).select("event_time")) == [(at(10),), (at(20),)]
+    assert rows_of(warehouse.read(table.spec, at(10), at(20)).select("event_time")) == [(at(10),), (at(20),)]
 
 
 def test_appending_adds_to_what_is_there(table):
