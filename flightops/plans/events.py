@@ -7,29 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 from flightops import schemas
 from flightops.jobs import retention
 from flightops.operators import events, sketches
-from flightops.sources.tables import AIRLINE_MINUTE_STATS, FLIGHT_EVENTS, LIVE_AIRLINE_STATS
+from flightops.sources.tables import AIRLINE_MINUTE_STATS, LIVE_AIRLINE_STATS
+from flightops.sources.topics import archived_records
 from flightops.sources.warehouse import Source, read_table, scratch_warehouse
 
 
 def parse_events(spark: SparkSession, source: Source) -> DataFrame:
     """Every record decoded into the eleven event fields; a broken one gives nulls."""
-    return events.parse_events(read_table(spark, source, FLIGHT_EVENTS)).select("record_id", *schemas.EVENT.names)
+    return events.parse_events(archived_records(spark, source)).select("record_id", *schemas.EVENT.names)
 
 
 def airline_batch_stats(spark: SparkSession, source: Source) -> DataFrame:
     """The airline counters of every five-second batch, rebuilt from the topic."""
     counted = ("airline", "dep_delay", "arr_delay", "cancelled")
-    return events.airline_batch_stats(events.accepted_events(read_table(spark, source, FLIGHT_EVENTS), counted))
+    return events.airline_batch_stats(events.accepted_events(archived_records(spark, source), counted))
 
 
 def batch_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Records in, valid flights and counter rows of every five-second batch."""
-    return events.batch_audit(read_table(spark, source, FLIGHT_EVENTS))
+    return events.batch_audit(archived_records(spark, source))
 
 
 def approx_event_lag(spark: SparkSession, source: Source) -> DataFrame:
     """Hourly percentiles of how late events reach the topic, to choose a lateness limit by."""
-    return sketches.event_lag_percentiles(events.accepted_events(read_table(spark, source, FLIGHT_EVENTS), ()))
+    return sketches.event_lag_percentiles(events.accepted_events(archived_records(spark, source), ()))
 
 
 def compact_airline_counters(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightops.jobs import publishing
 from flightops.operators import quality
-from flightops.sources.tables import FLIGHT_EVENTS, FLIGHTS, RAW_FLIGHTS
+from flightops.sources.tables import FLIGHTS, RAW_FLIGHTS
+from flightops.sources.topics import archived_records
 from flightops.sources.warehouse import Source, read_table
 
 
@@ -27,7 +28,7 @@ def report_timeliness(spark: SparkSession, source: Source) -> DataFrame:
 
 def event_field_quality(spark: SparkSession, source: Source) -> DataFrame:
     """How many values of each typed event field are missing, readable or junk, hour by hour."""
-    return quality.event_field_quality(read_table(spark, source, FLIGHT_EVENTS))
+    return quality.event_field_quality(archived_records(spark, source))
 
 
 def flight_consistency_audit(spark: SparkSession, source: Source) -> DataFrame:

@@ -13,17 +13,14 @@ from flightops.jobs.publishing import republish_quarantined
 from flightops.jobs.training import train_delay_model
 from flightops.operators.runs import feed_sessions
 from flightops.sources import tables
-from flightops.sources.topics import ArchivedTopic, FolderTopic
-from flightops.sources.warehouse import ParquetWarehouse, Source, open_warehouse, read_table, scratch_warehouse
+from flightops.sources.topics import FolderTopic, archived_topic
+from flightops.sources.warehouse import ParquetWarehouse, Source, read_table, scratch_warehouse
 from flightops.streaming import ingest, monitors, scoring
 from flightops.streaming.runner import StreamSettings
 
 
 def _backfill(warehouse: ParquetWarehouse, source: Source, start: Callable[..., StreamingQuery]) -> ParquetWarehouse:
-    archive = open_warehouse(warehouse.spark, source)
-    if not isinstance(archive, ParquetWarehouse):
-        raise ValueError("only a folder of archived records can be read as a stream")
-    topic = ArchivedTopic(str(archive.locate(tables.FLIGHT_EVENTS)))
+    topic = archived_topic(warehouse.spark, source)
     start(topic, warehouse, StreamSettings.backfill(warehouse.root / "checkpoint")).awaitTermination()
     return warehouse
 

@@ -52,6 +52,10 @@ class StoragePath:
     def is_folder(self) -> bool:
         return self._fs.isDirectory(self._path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def glob(self, pattern: str) -> list[StoragePath]:
         """The paths below this folder that match ``pattern``, sorted."""
         found = self._fs.globStatus(self._hadoop_path(f"{self.pattern}/{pattern}")) or []

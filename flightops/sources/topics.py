@@ -15,6 +15,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from flightops import schemas
 from flightops.sources.storage import StoragePath
+from flightops.sources.tables import FLIGHT_EVENTS
+from flightops.sources.warehouse import ParquetWarehouse, Source, open_warehouse
 
 # A Kafka record's id is its offset followed by this many bits of its partition number.
 _PARTITION_BITS = 16
@@ -26,6 +28,11 @@ RECORDS_PER_TASK = 250_000
 _JSON_RECORD_BYTES = 256
 _ARCHIVED_RECORD_BYTES = 32
 
+# Spark makes no split under 4 MB, and that much of an archive is seconds of decoding. So one with
+# less than the first size per core is dealt out again, in shares of at least the second.
+_IDLE_BELOW_BYTES = 1 << 20
+_SMALLEST_SHARE_BYTES = 1 << 19
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -93,17 +100,23 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class ArchivedTopic:
-    """A Parquet file or folder of topic records, replayed with their own ids and arrival times."""
+    """A Parquet file or folder of topic records, replayed with their own ids and arrival times.
+
+    ``complete`` says that it will not grow while it is read, so the tasks can be fitted to its size.
+    """
 
     location: str
+    complete: bool = False
 
     def subscribe(self, spark: SparkSession, first_start: datetime | None, max_records: int) -> DataFrame:
-        parent, name = StoragePath(spark, self.location).pattern.rsplit("/", 1)
+        archive = StoragePath(spark, self.location)
+        parent, name = archive.pattern.rsplit("/", 1)
         reader = _file_reader(spark, max_records * _ARCHIVED_RECORD_BYTES).schema(schemas.RECORD)
         # A file stream takes a folder or a pattern but no single file, so the name becomes a pattern.
         only_name = "{" + name.replace(",", "\\,") + "}"
         records = reader.option("recursiveFileLookup", True).parquet(f"{parent}/{only_name}")
-        return _written_since(records, first_start)
+        records = _written_since(records, first_start)
+        return _spread_if_small(records, archive) if self.complete else records
 
 
 WritableTopic = KafkaTopic | FolderTopic
@@ -122,6 +135,29 @@ def open_topic(address: str, kafka_options: Mapping[str, str] | None = None) ->
     return FolderTopic(address)
 
 
+def archived_topic(spark: SparkSession, source: Source) -> ArchivedTopic:
+    """The records that a warehouse has archived so far, as a topic."""
+    warehouse = open_warehouse(spark, source)
+    if not isinstance(warehouse, ParquetWarehouse):
+        raise ValueError("only a folder of archived records can be read as a stream")
+    return ArchivedTopic(str(warehouse.locate(FLIGHT_EVENTS)), complete=True)
+
+
+def archived_records(spark: SparkSession, source: Source) -> DataFrame:
+    """The same records as a batch."""
+    warehouse = open_warehouse(spark, source)
+    records = warehouse.read(FLIGHT_EVENTS)
+    if isinstance(warehouse, ParquetWarehouse):
+        return _spread_if_small(records, warehouse.locate(FLIGHT_EVENTS))
+    return records
+
+
+def _spread_if_small(records: DataFrame, archive: StoragePath) -> DataFrame:
+    cores, size = records.sparkSession.sparkContext.defaultParallelism, archive.size()
+    tasks = min(cores, size // _SMALLEST_SHARE_BYTES)
+    return records.repartition(tasks) if tasks > 1 and size < cores * _IDLE_BELOW_BYTES else records
+
+
 def _file_reader(spark: SparkSession, max_bytes: int) -> DataStreamReader:
     return spark.readStream.option("maxBytesPerTrigger", max_bytes)
 

@@ -20,7 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session that retries a failed task once. Odd time zones expose any reliance on UTC."""
     os.environ["TZ"] = "ODD-05:45"
     time.tzset()
-    scratch = tmp_path_factory.mktemp("spark")
+    scratch = tmp_path_factory.getbasetemp()
     session = build_session(
         "tests",
         {

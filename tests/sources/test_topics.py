@@ -1,7 +1,10 @@
 import pytest
+from pyspark import SparkContext
 
 from flightops import schemas
-from flightops.sources.topics import ArchivedTopic, FolderTopic, KafkaTopic, kafka_records, open_topic
+from flightops.sources.storage import StoragePath
+from flightops.sources.tables import FLIGHT_EVENTS
+from flightops.sources.topics import ArchivedTopic, FolderTopic, KafkaTopic, archived_records, kafka_records, open_topic
 from tests import build
 from tests.compare import rows_of
 
@@ -30,3 +33,11 @@ def test_kafka_messages_get_ids_that_are_distinct_and_rise_with_the_offset():
     ids, times, values = zip(*rows_of(kafka_records(messages)))
     assert list(ids) == sorted(set(ids))
     assert (set(times), set(values)) == ({build.NOON}, {"é"})
+
+
+@pytest.mark.parametrize(("megabytes", "tasks"), [(0, 1), (2, 4), (7, 8), (8, 1), (10**8, 1)])
+def test_only_an_archive_too_small_to_keep_the_cores_busy_is_shuffled(spark, warehouse, monkeypatch, megabytes, tasks):
+    warehouse.table(FLIGHT_EVENTS).replace(build.records("{}"))
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+    monkeypatch.setattr(StoragePath, "size", lambda _: megabytes << 20)
+    assert archived_records(spark, warehouse).rdd.getNumPartitions() == tasks
