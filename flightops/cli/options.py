@@ -72,6 +72,7 @@ OPTIONS: dict[str, dict] = {
     "--split": dict(type=date.fromisoformat, metavar="DATE", help="first day to score; earlier ones are learned from"),
     "--year": dict(type=int, help="year whose quarters are tested"),
     "--predictions-table": dict(default=tables.PREDICTIONS.name, metavar="NAME", help="(%(default)s)"),
+    "--stored-levels": dict(action="store_true", help="use the groups that outlook-levels has stored"),
     "--origin": dict(metavar="CODE"),
     "--dest": dict(metavar="CODE"),
     "--block": dict(help="scheduled departure hour, such as 1800-1859"),

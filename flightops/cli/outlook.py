@@ -54,7 +54,9 @@ def answer(run: Run) -> str:
     """Replace the table of answers with the delay risk of every requested itinerary."""
     given = run.options
     requests = run.spark.read.schema(schemas.REQUEST).parquet(given.requests)
-    answers = outlook.answer_requests(requests, run.warehouse, given.csv_copy, given.predictions_table)
+    answers = outlook.answer_requests(
+        requests, run.warehouse, given.csv_copy, given.predictions_table, stored_levels=given.stored_levels
+    )
     return f"answered {run.target.table(tables.OUTLOOK_ANSWERS).replace(answers)} requests"
 
 
@@ -76,7 +78,7 @@ COMMANDS = (
     Command("predict", predict, ("--warehouse", "--models", "--split"), ("--target",)),
     Command("rescore", rescore, ("--warehouse", "--models", "--split"), ("--target",)),
     Command("outlook-levels", outlook_levels, ("--warehouse",), ("--target", *_PREDICTION_SOURCE)),
-    Command("answer", answer, ("--requests", "--warehouse"), ("--target", *_PREDICTION_SOURCE)),
+    Command("answer", answer, ("--requests", "--warehouse"), ("--target", "--stored-levels", *_PREDICTION_SOURCE)),
     Command(
         "ask", ask, ("--origin", "--dest", "--block", "--warehouse"), ("--airline", "--weekday", *_PREDICTION_SOURCE)
     ),

@@ -21,7 +21,13 @@ def answer_requests(
     csv_copy: str | None = None,
     table_name: str = tables.PREDICTIONS.name,
     min_sample: int = MIN_SAMPLE,
+    stored_levels: bool = False,
 ) -> DataFrame:
-    """One answer per request, from the predictions table or else its CSV copy."""
+    """One answer per request, from the predictions table or else its CSV copy.
+
+    With ``stored_levels`` the groups are those of the last ``refresh_outlook_levels``, and only the
+    overall mean is taken from the predictions.
+    """
     predictions = read_predictions(warehouse, csv_copy, table_name).rows
-    return itinerary_outlook(predictions, requests, min_sample).select(*tables.OUTLOOK_ANSWERS.columns)
+    stats = warehouse.read(tables.OUTLOOK_LEVELS) if stored_levels else None
+    return itinerary_outlook(predictions, requests, min_sample, stats).select(*tables.OUTLOOK_ANSWERS.columns)
