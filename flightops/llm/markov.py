@@ -77,5 +77,10 @@ class RandomnessModel:
         return cls(np.log(random / ordinary).astype(np.float32).ravel())
 
     def scores(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The log-likelihood ratio of each token; positive if it looks random."""
-        return arrays.run_sums(self.log_ratios[_trigrams(data, offsets)], offsets)
+        """The log-likelihood ratio of each token; positive if it looks random.
+
+        A trigram counts once per token, or a ruled line or a held key would pass for random by its length alone.
+        """
+        distinct = np.sort(arrays.owners(offsets) * _SYMBOLS**3 + _trigrams(data, offsets))
+        tokens, trigrams = np.divmod(distinct[arrays.changes(distinct)], _SYMBOLS**3)
+        return np.bincount(tokens, self.log_ratios[trigrams], len(offsets) - 1)

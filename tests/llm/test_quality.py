@@ -10,7 +10,10 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, assert_clashes_kept, documents, prose, table, with_clashes
 
 LABELS = "doc_id long, quality int, toxic int"
-ONE_SITE = F.lit("host"), F.lit(None)
+
+
+def one_site():
+    return F.lit("host"), F.lit(None)
 
 
 def labelled_text(number):
@@ -39,7 +42,7 @@ def test_held_out_documents_are_told_apart(spark):
     labels = [*zip(range(400), quality, toxic), (1, None, None), (None, 0, 1), (2, 1, 0), (10**6, 0, 1)]
     classifier = fit_classifier(docs, table(spark, LABELS, labels), max_examples=300)
     assert sorted(classifier.markers.to_pylist()) == ["blockhead", "nitwit"]
-    held_out = score_quality(docs, classifier, *ONE_SITE).where("doc_id >= 400")
+    held_out = score_quality(docs, classifier, *one_site()).where("doc_id >= 400")
     verdicts = [(row.doc_id, row.junk_risk <= 0.5, row.toxic_risk > 0.5, row.keep) for row in held_out.collect()]
     assert sorted(verdicts) == [(n, quality[n], toxic[n], quality[n] and not toxic[n]) for n in range(400, 700)]
 
@@ -70,7 +73,7 @@ def test_sites_decide_doubtful_documents_and_sparse_ones_shrink_to_their_parents
 
 def test_without_labels_only_blank_texts_go(spark):
     docs = with_clashes(documents(spark, ODD_ROWS)).withColumn("keep", F.lit("mine"))
-    kept = keep_good(docs, fit_classifier(docs, table(spark, LABELS, [])), *ONE_SITE)
+    kept = keep_good(docs, fit_classifier(docs, table(spark, LABELS, [])), *one_site())
     rows = kept.collect()
     assert kept.columns == docs.columns
     assert_same_rows([(row.doc_id, row.text) for row in rows], [row for row in ODD_ROWS if (row[1] or "").strip()])
@@ -79,4 +82,4 @@ def test_without_labels_only_blank_texts_go(spark):
 
 def test_no_documents(spark):
     docs = documents(spark, [])
-    assert score_quality(docs, fit_classifier(docs, table(spark, LABELS, [(1, 1, 0)])), *ONE_SITE).collect() == []
+    assert score_quality(docs, fit_classifier(docs, table(spark, LABELS, [(1, 1, 0)])), *one_site()).collect() == []

@@ -55,7 +55,7 @@ def test_removal_agrees_with_looking_up_every_window(spark, configure, size, buc
 
 def test_a_string_counts_from_exactly_the_length_and_never_across_documents(spark):
     passage = prose(1, 60).encode("ascii", "ignore").decode()[:100]
-    rows = [(1, passage[:50]), (2, passage[50:]), (3, passage), (4, f"<{passage[:99]}>"), (5, f"<{passage}>")]
+    rows = [(1, passage[:50]), (2, passage[50:]), (3, passage), (4, f"[{passage[:99]}]"), (5, f"<{passage}>")]
     kept = {row.doc_id: row.kept.decode() for row in remove_repeats(documents(spark, rows)).collect()}
     assert kept == dict(rows) | {5: "<>"}
 
