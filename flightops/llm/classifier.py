@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from flightops.llm import arrays
 from flightops.llm.frames import broadcast_if_few, map_texts, sample_of, text_of
+from flightops.llm.minhash import shingle_sets
 from flightops.session import materialize
 
 MAX_EXAMPLES = 20_000
@@ -109,13 +110,22 @@ class DocumentClassifier:
         return map_texts(self._log_odds, "struct<junk: double, toxic: double>")
 
 
+def _least_shingle(texts: pa.Array) -> pa.Array:
+    """A one-coordinate MinHash, which near copies mostly share."""
+    return pa.array([each[0] if len(each) else None for each in shingle_sets(texts, width=3)], pa.int64())
+
+
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """A sample of the labelled texts, each once. Where labels disagree the fault counts."""
+    """A sample of the labelled texts. Where the labels of an id disagree, the fault counts.
+
+    Near copies give one example, or every rare word of a much-copied toxic text would become a marker.
+    """
     worst = [F.max(fault).alias(fault) for fault in FAULTS]
     faults = labels.select("doc_id", (F.col("quality") == 0).alias("junk"), (F.col("toxic") == 1).alias("toxic"))
     chosen = materialize(sample_of(faults, max_examples, "doc_id").groupBy("doc_id").agg(*worst), "labels")
     texts = docs.where(F.col("text").isNotNull()).select("doc_id", text_of().alias("text"))
-    return materialize(texts.join(broadcast_if_few(chosen), "doc_id").groupBy("text").agg(*worst), "examples")
+    sample = texts.join(broadcast_if_few(chosen), "doc_id").withColumn("family", map_texts(_least_shingle, "long"))
+    return materialize(sample.groupBy("family", *FAULTS).agg(F.min("text").alias("text")), "examples")
 
 
 def _marker_words(examples: DataFrame) -> pa.Array:
