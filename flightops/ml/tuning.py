@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -16,19 +15,20 @@ from flightops.functions.aggregates import row_sum
 from flightops.ml.evaluation import outcome_counts, score_quality
 from flightops.ml.features import FEATURES, INTERACTIONS, labelled, outcome_cells
 from flightops.ml.models import fit, score_features
-from flightops.ml.recipes import Bayes, BoostedTrees, Logistic, Recipe
+from flightops.ml.recipes import Bayes, BoostedTrees, Forest, Logistic, Recipe
 from flightops.session import checkpoint
 
 CANDIDATES: dict[str, Recipe] = {
     "logistic, time only": Logistic(features=("f_block", "f_weekday", "f_month")),
     "logistic": Logistic(),
     "logistic, strong shrinkage": Logistic(shrinkage=50),
-    "logistic, interactions": Logistic(features=(*FEATURES, *INTERACTIONS), shrinkage=50, slots=1 << 17),
+    "logistic, interactions": Logistic(features=(*FEATURES, *INTERACTIONS), shrinkage=50),
     "naive Bayes": Bayes(),
+    "random forest": Forest(),
     "boosted trees": BoostedTrees(),
 }
 
-_PARALLEL_FITS = 6
+_PARALLEL_FITS = 8
 
 
 class Tuned(NamedTuple):
@@ -66,32 +66,25 @@ def search_delay_model(
     candidates: Mapping[str, Recipe] = CANDIDATES,
     periods: int = 2,
     period_share: float = 0.2,
-    survivors: float = 1 / 3,
 ) -> Tuned:
-    """Narrow the candidates down by their Brier score on ever later flights, and train the winner on all.
+    """Compare all candidates on later flights, and train the one with the lowest Brier score on all.
 
     The latest flights are cut by date into ``periods``, each scored by models that have seen only
-    earlier days. The best share ``survivors`` of the candidates goes on to the next period. The
-    leaderboard has a row per period and candidate tried in it.
+    earlier days. The leaderboard has a row per period and candidate.
     """
-    if periods < 1 or not 0 < periods * period_share < 1 or not 0 < survivors <= 1:
-        raise ValueError("the validation periods must leave flights to train on and candidates to choose from")
+    if periods < 1 or not 0 < periods * period_share < 1:
+        raise ValueError("the validation periods must leave flights to train on")
     cells = _cells_by_period(flights, periods, period_share)
     held_out = sorted(row.period for row in cells.where(F.col("period") > 0).select("period").distinct().collect())
     if not held_out:
         raise ValueError("tuning needs labelled flights on enough different days to hold some out")
 
-    remaining, results = list(candidates), []
-    for period in held_out:
-        results.append(_validate({name: candidates[name] for name in remaining}, cells, period))
-        best = results[-1].orderBy("brier", "candidate").take(math.ceil(survivors * len(remaining)))
-        remaining = [row.candidate for row in best]
-
-    winner, candidate = remaining[0], F.col("candidate")
+    results = reduce(DataFrame.unionByName, (_validate(candidates, cells, period) for period in held_out))
+    errors = results.groupBy("candidate").agg(F.sum(F.col("n") * F.col("brier")).alias("error"))
+    winner, candidate = errors.orderBy("error", "candidate").first().candidate, F.col("candidate")
     recipe = F.coalesce(*(F.when(candidate == name, repr(each)) for name, each in candidates.items()))
     leaderboard = (
-        reduce(DataFrame.unionByName, results)
-        .withColumnRenamed("n", "validation_rows")
+        results.withColumnRenamed("n", "validation_rows")
         .withColumns({"selected": candidate == winner, "recipe": recipe})
         .orderBy("period", "brier", "candidate")
     )

@@ -14,7 +14,7 @@ from flightops.ml.models import (
     split_by_date,
     train_classifier,
 )
-from flightops.ml.recipes import Bayes, BoostedTrees, Logistic
+from flightops.ml.recipes import Bayes, BoostedTrees, Forest, Logistic
 from flightops.ml.store import load_model, save_model
 from flightops.ml.tuning import search_delay_model
 from flightops.sources import tables
@@ -58,6 +58,14 @@ def test_the_model_finds_the_bad_airport_and_stays_between_for_unknown_ones(mode
     assert good < blank < bad and good < unseen < bad
 
 
+@pytest.mark.parametrize("recipe", [Logistic(), Bayes(), BoostedTrees(2, 2), Forest(10, 3)], ids=repr)
+def test_every_family_tells_hundreds_of_airports_apart_also_once_stored(spark, recipe, tmp_path):
+    airports = [dict(origin=f"P{number}", arrdel15=number % 2) for number in range(600)]
+    save_model(spark, train_classifier(build.flights(*airports * 5), recipe=recipe), str(tmp_path))
+    found = scores(load_model(spark, str(tmp_path)), *airports)
+    assert max(found[::2]) < min(found[1::2])
+
+
 def test_a_score_does_not_depend_on_what_became_of_the_flight(model):
     outcome = dict(depdelay=300, depdel15=1, arrdelay=300, arrdel15=1, cancelled=1, diverted=1, weatherdelay=300)
     assert len(set(scores(model, {}, outcome))) == 1
@@ -98,14 +106,14 @@ def test_the_backtest_reports_on_its_stored_scores_for_quarters_with_a_past(spar
 
 
 def test_tuning_prefers_every_family_that_can_see_the_airport(history):
-    candidates = dict(
-        blind=Logistic(features=("f_block",)), logistic=Logistic(), bayes=Bayes(), boosted=BoostedTrees(2, 2)
-    )
+    candidates = dict(blind=Logistic(features=("f_block",)), logistic=Logistic(), bayes=Bayes())
+    candidates |= dict(boosted=BoostedTrees(2, 2), forest=Forest(5, 3))
     tuned = search_delay_model(build.flights(*history, BLANK), candidates)
     first, second = (tuned.leaderboard.where(F.col("period") == period).collect() for period in (1, 2))
-    assert len(first) == 4 and first[-1].candidate == "blind"
-    assert {row.candidate for row in second} == {row.candidate for row in first[:2]}
-    assert [row.selected for row in second] == [True, False]
+    assert first[-1].candidate == second[-1].candidate == "blind"
+    assert {row.candidate for row in first} == {row.candidate for row in second} == candidates.keys()
+    errors = {name: sum(r.brier * r.validation_rows for r in first + second if r.candidate == name) for name in candidates}
+    assert {row.candidate for row in first + second if row.selected} == {min(errors, key=errors.get)}
     assert all(row.validation_rows == pytest.approx(0.2 * len(history), rel=0.05) for row in first + second)
     good, bad, blank, unseen = scores(tuned.model, {}, dict(origin="BAD"), BLANK, UNSEEN)
     assert good < bad and 0 <= blank <= 1 and 0 <= unseen <= 1
