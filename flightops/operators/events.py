@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
 from flightops import schemas
 from flightops.functions.aggregates import all_present, merged, percent, total
@@ -42,6 +42,7 @@ _REQUIRED = ("event_time", "flight_date")
 _DERIVED_FROM = {"route": ("origin", "dest"), "delay_category": ("cancelled", "dep_delay")}
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = "end_of_record"
 
 # Other ways to write a time and a date whose meaning is certain: ISO 8601 in UTC, and US order.
 _ISO_TIME = r"^(\d{4}-\d\d-\d\d)[ T](\d\d:\d\d:\d\d)(?:\.\d+)?Z?\z"
@@ -72,14 +73,35 @@ def _evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def with_json_object(records: DataFrame, name: str, fields: StructType) -> DataFrame:
     """Add the struct ``name``, which is null unless ``value`` is exactly one JSON object."""
     # The JSON reader stops after the first value, so text behind it would go unnoticed. As the
-    # first of two array items, the whole text has to be well formed.
-    pair = F.concat(F.lit("["), "value", F.lit(",{}]"))
-    parsed = _evaluated_once(records, name, F.from_json(pair, ArrayType(fields), _STRICT_JSON))
-    return parsed.withColumn(name, F.when(F.array_size(name) == 2, F.get(name, 0)))
+    # first of two array items, the whole text has to be well formed. The second item is longer
+    # than the record, so a record that closes the array itself cannot supply it.
+    length = F.octet_length("value")
+    pair = F.concat(F.lit("["), "value", F.lit(f',{{"{_SEAL}":"'), F.repeat(F.lit(" "), length), F.lit('"}]'))
+    items = ArrayType(StructType([*fields, StructField(_SEAL, schemas.TEXT)]))
+    parsed = _evaluated_once(records, name, F.from_json(pair, items, _STRICT_JSON))
+    return parsed.withColumn(name, F.when(F.octet_length(F.get(name, 1)[_SEAL]) == length, F.get(name, 0)))
+
+
+def event_fields(names: Collection[str]) -> StructType:
+    """What to decode of the named fields. Numbers are taken as any JSON value, so the last of two always counts."""
+    return schemas.struct(
+        **{
+            field.name: field.dataType if field.dataType == schemas.TEXT else VariantType()
+            for field in schemas.EVENT
+            if field.name in names
+        }
+    )
 
 
-def _event_fields(names: Collection[str]) -> StructType:
-    return StructType([field for field in schemas.EVENT if field.name in names])
+def event_value(event: str, name: str) -> Column:
+    """A field of a struct of ``event_fields`` in its type; null if a number was sent as something else."""
+    sent, kind = F.col(event)[name], schemas.EVENT[name].dataType
+    if kind == schemas.TEXT:
+        return sent
+    sent_as = F.schema_of_variant(sent)
+    if kind == schemas.INT:
+        return F.when(sent_as == "BIGINT", sent.try_cast(kind))
+    return F.when(~sent_as.isin("STRING", "BOOLEAN"), finite(sent.try_cast(kind)))
 
 
 def parse_events(records: DataFrame, only: Collection[str] = tuple(schemas.EVENT.names)) -> DataFrame:
@@ -89,12 +111,9 @@ def parse_events(records: DataFrame, only: Collection[str] = tuple(schemas.EVENT
     """
 
     def value_of(field: StructField) -> Column:
-        if field.name not in only:
-            return F.lit(None).cast(field.dataType)
-        value = F.col(f"event.{field.name}")
-        return finite(value) if field.dataType == schemas.DOUBLE else value
+        return event_value("event", field.name) if field.name in only else F.lit(None).cast(field.dataType)
 
-    decoded = with_json_object(records, "event", _event_fields(only))
+    decoded = with_json_object(records, "event", event_fields(only))
     return decoded.withColumns({field.name: value_of(field) for field in schemas.EVENT}).drop("event")
 
 
@@ -137,7 +156,7 @@ def rejected_records(records: DataFrame) -> DataFrame:
         .when(to_utc_time("event.event_time").isNull(), "bad_event_time")
         .when(to_date("event.flight_date").isNull(), "bad_flight_date")
     )
-    decoded = with_json_object(records, "event", _event_fields(_REQUIRED))
+    decoded = with_json_object(records, "event", event_fields(_REQUIRED))
     return decoded.withColumn("reason", reason).drop("event").where(all_present("reason"))
 
 

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# Results do not depend on these settings; speed and housekeeping do.
 RECOMMENDED_SETTINGS = {
+    # Otherwise a number field that an event sends twice keeps its first value if the second is an object that
+    # itself repeats a key. No result depends on the other settings; speed and housekeeping do.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -21,6 +21,9 @@ MALFORMED = (
     event() + event(),
     f"{event()},{event()}",
     event().replace('"', "'"),
+    event() + ",{}] junk",
+    event() + ',{"end_of_record":"' + " " * 400 + '"}]',
+    event() + "]",
 )
 
 
@@ -43,6 +46,18 @@ def test_fields_are_found_by_exact_name_and_the_last_of_two_counts():
     assert decoded(text) == [dict.fromkeys(EVENT) | dict(dest="7", airline="é ", distance=3.0)]
 
 
+def test_the_last_of_two_numbers_counts_whatever_its_type():
+    values = ["7", "-0.1", "1.0", "1e2", "123456789012345678901234567890", '"7"', "true", "null", "[7]", '{"a":1,"a":2}']
+    texts = [
+        f'{{"{name}":{first},"origin":"A","{name}":{last},"dest":"B"}}'
+        for name in ("dep_delay", "cancelled")
+        for first in values
+        for last in values
+        if len(last) < 30
+    ]
+    assert not [text for text, fields in zip(texts, decoded(*texts)) if fields != plainly_decoded(text)]
+
+
 def plainly_decoded(text):
     try:
         sent = json.loads(text)
