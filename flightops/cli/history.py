@@ -19,9 +19,15 @@ def run_history(run: Run) -> None:
     )
 
 
+def monthly(run: Run) -> str:
+    """Merge new files, with their late and corrected reports, into the fact table and update the marts."""
+    months = incremental.run_monthly_update(run.options.files, run.folder_warehouse, run.options.multiline)
+    return f"updated {len(months)} months: {', '.join(map(str, sorted(months)))}"
+
+
 def land(run: Run) -> None:
     """Copy the delivered year folders that the raw zone lacks."""
-    land_missing_years(run.spark, run.options.delivery, run.options.raw_zone, run.options.years)
+    land_missing_years(run.spark, run.options.delivery, run.options.raw_zone, run.options.years, run.options.multiline)
 
 
 def profile(run: Run) -> DataFrame:
@@ -84,7 +90,8 @@ COMMANDS = (
         ("--delivery", "--raw-zone", "--warehouse", "--expected-rows"),
         ("--years", "--multiline"),
     ),
-    Command("land", land, ("--delivery", "--raw-zone"), ("--years",)),
+    Command("monthly", monthly, ("--files", "--warehouse"), ("--multiline",)),
+    Command("land", land, ("--delivery", "--raw-zone"), ("--years", "--multiline")),
     Command("profile", profile, ("--raw-zone",), ("--multiline",)),
     Command("load", load, ("--raw-zone", "--warehouse"), ("--multiline",)),
     Command("check-count", check_count, ("--warehouse", "--expected-rows")),

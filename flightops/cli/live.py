@@ -8,9 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from flightops.cli.options import Command, Run
-from flightops.jobs import publishing, retention
+from flightops.jobs import live, publishing, retention
 from flightops.sources import tables
-from flightops.streaming import ingest, monitors, scoring
+from flightops.streaming import alert_monitor, ingest, monitors, scoring
+from flightops.streaming.runner import StreamSettings
+
+
+def run_live(run: Run) -> DataFrame:
+    """Ingest what the topic holds, enforce the retention and refresh the operations dashboard for a range."""
+    given = run.options
+    settings = StreamSettings.backfill(given.checkpoint, given.max_records)
+    panels = live.run_live(run.topic, run.warehouse, settings, given.now, given.retention, given.since, given.until)
+    return panels.points.orderBy("panel", "label", "time")
 
 
 def publish(run: Run) -> None:
@@ -20,13 +29,13 @@ def publish(run: Run) -> None:
 
 
 def republish(run: Run) -> None:
-    """Repair what can be repaired of the quarantined records, and publish it."""
+    """Repair what can be repaired of the quarantined records, and publish what has not been sent yet."""
     publishing.republish_quarantined(run.warehouse, run.writable_topic, run.options.received_since)
 
 
 def expire(run: Run) -> DataFrame:
     """Enforce the retention of the live flights and the airline counters."""
-    report = retention.expire_live_tables(run.folder_warehouse, run.options.now, run.options.retention)
+    report = retention.expire_live_tables(run.warehouse, run.options.now, run.options.retention)
     return report.orderBy("table_name", "hour_start")
 
 
@@ -88,6 +97,16 @@ def stream_alert(run: Run) -> None:
     _monitor(run, monitors.start_alert_episodes)
 
 
+def monitor_alert(run: Run) -> None:
+    """Evaluate the high-delay alert every minute by the clock, whether or not events arrive."""
+    alert_monitor.run_alert_monitor(run.topic, run.folder_warehouse, run.stream_settings, run.options.now)
+
+
+def alert_state(run: Run) -> DataFrame:
+    """Show the state that monitor-alert stored last, and since when it has held."""
+    return alert_monitor.current_alert_state(run.folder_warehouse)
+
+
 def stream_feeds(run: Run) -> None:
     """Keep track of when each airport was reporting."""
     _monitor(run, monitors.start_feed_spans)
@@ -95,7 +114,8 @@ def stream_feeds(run: Run) -> None:
 
 def stream_routes(run: Run) -> None:
     """Keep a board of each airline's latest status on each route."""
-    monitors.start_route_status(run.topic, run.folder_warehouse, run.stream_settings).awaitTermination()
+    buckets = run.options.buckets
+    monitors.start_route_status(run.topic, run.folder_warehouse, run.stream_settings, buckets).awaitTermination()
 
 
 def stream_outlook(run: Run) -> None:
@@ -114,6 +134,7 @@ _READING = ("--start", *_BATCHING)
 _READING_WITH_STATE = (*_READING, "--max-lateness")
 
 COMMANDS = (
+    Command("live", run_live, _PLACES, ("--max-records", "--now", "--retention", "--since", "--until")),
     Command("publish", publish, ("--files", "--topic"), ("--file", "--multiline")),
     Command("republish", republish, ("--warehouse", "--topic"), ("--received-since",)),
     Command("expire", expire, ("--warehouse",), ("--now", "--retention")),
@@ -127,8 +148,10 @@ COMMANDS = (
     Command("stream-closed-volume", stream_closed_volume, _PLACES, _READING_WITH_STATE),
     Command("stream-airline-rates", stream_airline_rates, _PLACES, _READING_WITH_STATE),
     Command("stream-alert", stream_alert, _PLACES, _READING_WITH_STATE),
+    Command("monitor-alert", monitor_alert, _PLACES, (*_READING, "--now")),
+    Command("alert-state", alert_state, ("--warehouse",)),
     Command("stream-feeds", stream_feeds, _PLACES, _READING_WITH_STATE),
-    Command("stream-routes", stream_routes, _PLACES, _READING),
+    Command("stream-routes", stream_routes, _PLACES, (*_READING, "--buckets")),
     Command("stream-outlook", stream_outlook, _PLACES, _READING),
     Command("stream-scores", stream_scores, (*_PLACES, "--models"), _READING),
 )

@@ -60,6 +60,8 @@ OPTIONS: dict[str, dict] = {
     "--months": dict(type=int, nargs="+", metavar="YYYYMM", help="the months that the files hold in full"),
     "--period": dict(type=int, help="number of the period that the files make up, such as 202503"),
     "--now": dict(type=datetime.fromisoformat, metavar="TIME", help="UTC unless it has an offset (the current time)"),
+    "--since": dict(type=datetime.fromisoformat, metavar="TIME", help="start of the range (30 minutes before its end)"),
+    "--until": dict(type=datetime.fromisoformat, metavar="TIME", help="end of the range (--now)"),
     "--retention": dict(type=duration, default=RETENTION, metavar="SPAN", help="age at which rows expire (1d)"),
     "--received-since": dict(type=datetime.fromisoformat, metavar="TIME", help="leave out earlier records"),
     # Stream jobs
@@ -68,6 +70,7 @@ OPTIONS: dict[str, dict] = {
     "--once": dict(action="store_true", help="work through what has arrived, then stop"),
     "--max-records": dict(type=int, default=StreamSettings.max_records, metavar="N", help="per batch (%(default)s)"),
     "--max-lateness": dict(type=duration, metavar="SPAN", help="drop later events, which bounds the job's state"),
+    "--buckets": dict(type=int, default=tables.BOARD_BUCKETS, metavar="N", help="parts of a new board (%(default)s)"),
     # Models and lookups
     "--split": dict(type=date.fromisoformat, metavar="DATE", help="first day to score; earlier ones are learned from"),
     "--year": dict(type=int, help="year whose quarters are tested"),

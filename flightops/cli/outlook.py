@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flightops import schemas
 from flightops.cli.options import Command, Run
 from flightops.jobs import outlook, training
-from flightops.operators.outlook import itinerary_outlook, level_stats, outlook_cards
+from flightops.operators.outlook import day_curve, itinerary_outlook, outlook_cards, outlook_figures
+from flightops.session import checkpoint
 from flightops.sources import tables
 from flightops.sources.predictions import read_predictions
 
@@ -46,7 +46,7 @@ def _predictions(run: Run) -> DataFrame:
 
 
 def outlook_levels(run: Run) -> str:
-    """Store the figures of every comparison group."""
+    """Store the figures of every comparison group and the overall mean."""
     return f"stored {outlook.refresh_outlook_levels(_predictions(run), run.target)} groups"
 
 
@@ -61,12 +61,17 @@ def answer(run: Run) -> str:
 
 
 def ask(run: Run) -> DataFrame:
-    """Tell the delay risk of one itinerary."""
-    given, predictions = run.options, _predictions(run)
-    trip = (0, given.origin, given.dest, given.airline, given.block, given.weekday)
-    request = run.spark.createDataFrame([trip], schemas.REQUEST)
-    stats = level_stats(predictions.where(F.col("origin") == given.origin))
-    return outlook_cards(itinerary_outlook(predictions, request, stats=stats)).drop("request_id")
+    """Tell the delay risk of one itinerary, the late share observed, the average flight's risk and the day's curve."""
+    given = run.options
+    request = outlook.single_request(run.spark, given.origin, given.dest, given.block, given.airline, given.weekday)
+    if given.stored_levels:
+        figures = outlook.stored_figures(run.warehouse)
+    else:
+        figures = outlook_figures(_predictions(run), request)
+    answer = checkpoint(itinerary_outlook(figures, request))
+    shares = answer.select("request_id", "a", "average_p").withColumnRenamed("a", "observed_late_share")
+    outlook_cards(answer).join(shares, "request_id").drop("request_id").show(truncate=False, vertical=True)
+    return day_curve(figures.groups, request).drop("request_id").orderBy("block")
 
 
 _PREDICTION_SOURCE = ("--predictions-table", "--csv-copy")
@@ -80,6 +85,9 @@ COMMANDS = (
     Command("outlook-levels", outlook_levels, ("--warehouse",), ("--target", *_PREDICTION_SOURCE)),
     Command("answer", answer, ("--requests", "--warehouse"), ("--target", "--stored-levels", *_PREDICTION_SOURCE)),
     Command(
-        "ask", ask, ("--origin", "--dest", "--block", "--warehouse"), ("--airline", "--weekday", *_PREDICTION_SOURCE)
+        "ask",
+        ask,
+        ("--origin", "--dest", "--block", "--warehouse"),
+        ("--airline", "--weekday", "--stored-levels", *_PREDICTION_SOURCE),
     ),
 )

@@ -10,7 +10,7 @@ from flightops.cli.options import Command, Run, UsageError
 from flightops.functions.clock import utc_moment
 from flightops.plans.catalog import REPORTS
 
-_PARAMETERS = ("now", "split", "year")
+_PARAMETERS = ("now", "since", "split", "year", "target")
 
 
 def reports(_: Run) -> str:

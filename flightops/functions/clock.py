@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightops.functions import ColumnOrName, as_column
@@ -12,6 +12,7 @@ from flightops.functions import ColumnOrName, as_column
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
 def utc_moment(moment: datetime | None = None) -> datetime:
@@ -21,6 +22,17 @@ def utc_moment(moment: datetime | None = None) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
+def last_tick(moment: datetime | None, every: timedelta) -> datetime:
+    """The start of the epoch-aligned bucket that holds ``moment``, by default the current time."""
+    return EPOCH + (utc_moment(moment) - EPOCH) // every * every
+
+
+def moment_of(rows: DataFrame, time: Column) -> datetime | None:
+    """An aggregate ``time`` of ``rows``, such as their earliest, in UTC whatever the machine's zone."""
+    (epoch,) = rows.agg(F.unix_micros(time)).first()
+    return None if epoch is None else EPOCH + timedelta(microseconds=epoch)
+
+
 def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 

@@ -8,15 +8,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightops.functions.clock import month_start
-from flightops.operators.cleaning import REPORT_PRECEDENCE, clean_flights, flight_reports
+from flightops.jobs.history import store_marts
+from flightops.operators.cleaning import (
+    REPORT_PRECEDENCE,
+    clean_flights,
+    corrections,
+    flight_reports,
+    revisable_flights,
+    without_superseded,
+)
 from flightops.operators.kpis import count_flights
-from flightops.operators.marts import kpi_mart_from_counters
+from flightops.operators.marts import kpi_mart_from_counters, mart_counters, mart_groups_from_counters
 from flightops.operators.sketches import aircraft_sketches
-from flightops.session import checkpoint
+from flightops.session import checkpoint, materialize
 from flightops.sources import tables
+from flightops.sources.raw_csv import SOURCE_FILE, Multiline, read_csv_tree
 from flightops.sources.warehouse import ParquetWarehouse
 
 
+def run_monthly_update(delivery: str, warehouse: ParquetWarehouse, multiline: Multiline = False) -> set[int]:
+    """Merge the CSV files below ``delivery`` into the fact table and update the seven marts; return the months touched.
+
+    A later file's report of a flight replaces the earlier ones, a late report removes no other flight,
+    and a file that comes again replaces its own rows. So files may arrive in any order and grouping,
+    and a stopped run is simply repeated. Only the touched months are read and rewritten: the marts are
+    sums of counters that are stored per month.
+    """
+    facts, counters = warehouse.table(tables.REVISABLE_FLIGHTS), warehouse.table(tables.MART_COUNTERS)
+    facts.create_if_missing()
+    delivered = materialize(revisable_flights(read_csv_tree(warehouse.spark, delivery, None, multiline)), "delivery")
+    months = facts.partitions_of(delivered)
+    earlier = facts.read_partitions(months).join(delivered.select(SOURCE_FILE).distinct(), SOURCE_FILE, "anti")
+    reported = delivered.unionByName(earlier)
+    facts.replace_partitions(without_superseded(reported, materialize(corrections(reported), "corrections")))
+
+    revised = facts.read_partitions(months).withColumn("month_start", month_start("flightdate"))
+    counters.replace_partitions(mart_counters(revised, "month_start"))
+    store_marts(mart_groups_from_counters(counters.read()), warehouse)
+    return months
+
+
 def reload_months(raw: DataFrame, warehouse: ParquetWarehouse, months: Collection[int] | None = None) -> DataFrame:
     """Replace each calendar month of the fact table that ``raw`` has flights of, and report on every month.
 

@@ -2,17 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from flightops.operators.outlook import MIN_SAMPLE, itinerary_outlook, level_stats
+from flightops import schemas
+from flightops.operators.outlook import MIN_SAMPLE, Figures, itinerary_outlook, outlook_figures
 from flightops.sources import tables
 from flightops.sources.predictions import read_predictions
 from flightops.sources.warehouse import Warehouse
 
 
 def refresh_outlook_levels(predictions: DataFrame, warehouse: Warehouse, weekdays: bool = True) -> int:
-    """Replace the stored figures of all comparison groups, from which lookups can be answered alone."""
-    return warehouse.table(tables.OUTLOOK_LEVELS).replace(level_stats(predictions, weekdays=weekdays))
+    """Replace the stored figures of all comparison groups and the overall mean; return the number of groups."""
+    figures = outlook_figures(predictions, weekdays=weekdays)
+    groups = warehouse.table(tables.OUTLOOK_LEVELS).replace(figures.groups)
+    warehouse.table(tables.OUTLOOK_AVERAGE).replace(figures.average)
+    return groups
+
+
+def stored_figures(warehouse: Warehouse) -> Figures:
+    """Those of the last ``refresh_outlook_levels``. Answers and day curves need nothing else."""
+    return Figures(warehouse.read(tables.OUTLOOK_LEVELS), warehouse.read(tables.OUTLOOK_AVERAGE))
+
+
+def single_request(
+    spark: SparkSession, origin: str, dest: str, block: str, airline: str | None = None, weekday: int | None = None
+) -> DataFrame:
+    """One itinerary as a table of requests."""
+    return spark.createDataFrame([(0, origin, dest, airline, block, weekday)], schemas.REQUEST)
 
 
 def answer_requests(
@@ -25,9 +41,10 @@ def answer_requests(
 ) -> DataFrame:
     """One answer per request, from the predictions table or else its CSV copy.
 
-    With ``stored_levels`` the groups are those of the last ``refresh_outlook_levels``, and only the
-    overall mean is taken from the predictions.
+    With ``stored_levels`` they come from ``stored_figures`` instead, and no prediction is read.
     """
-    predictions = read_predictions(warehouse, csv_copy, table_name).rows
-    stats = warehouse.read(tables.OUTLOOK_LEVELS) if stored_levels else None
-    return itinerary_outlook(predictions, requests, min_sample, stats).select(*tables.OUTLOOK_ANSWERS.columns)
+    if stored_levels:
+        figures = stored_figures(warehouse)
+    else:
+        figures = outlook_figures(read_predictions(warehouse, csv_copy, table_name).rows, requests)
+    return itinerary_outlook(figures, requests, min_sample).select(*tables.OUTLOOK_ANSWERS.columns)

@@ -9,14 +9,25 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from flightops.functions.aggregates import merged, percent, rows_of
-from flightops.functions.clock import DAY, MINUTE, bucket_start, interval_text, micros, shifted, trailing, utc_moment
+from flightops.functions.aggregates import merged, percent, rows_of, total
+from flightops.functions.clock import (
+    DAY,
+    MINUTE,
+    bucket_start,
+    interval_text,
+    last_tick,
+    micros,
+    shifted,
+    trailing,
+    utc_moment,
+)
 from flightops.operators.live import live_counters, live_delay_rate
 from flightops.operators.runs import join_spans
 
 # The grid of ticks is laid out in pieces of this many, so that no row and no task holds the whole span.
 _TICKS_PER_PIECE = 10_000
 
+PENDING, ALERTING = "Pending", "Alerting"
 SWEPT_THRESHOLDS = (25.0, 30.0, 35.0, 40.0, 45.0, 50.0)
 
 
@@ -40,6 +51,15 @@ class AlertRule:
     def breached(self) -> Column:
         return (F.col("delay_rate") > self.threshold).eqNullSafe(True)
 
+    def state(self, has_lasted: Column) -> Column:
+        """NoData, Normal, Pending, or Alerting where a breach ``has_lasted`` for ``hold``."""
+        return (
+            F.when(F.col("delay_rate").isNull(), "NoData")
+            .when(~self.breached(), "Normal")
+            .when(has_lasted, ALERTING)
+            .otherwise(PENDING)
+        )
+
 
 HIGH_DELAY = AlertRule()
 
@@ -71,14 +91,12 @@ def tick_rates(slots: DataFrame, rule: AlertRule = HIGH_DELAY) -> DataFrame:
     )
 
 
-def _ticks(live: DataFrame, every: timedelta) -> DataFrame:
-    """Every tick from the first after the earliest event to the first after the latest."""
+def tick_grid(bounds: DataFrame, every: timedelta) -> DataFrame:
+    """The ``time`` of every tick between the two times in the one row of ``bounds``, both included."""
     step = micros(every)
     piece = step * _TICKS_PER_PIECE
-    first, last = (F.unix_micros(bucket_start(bound("event_time"), every)) + step for bound in (F.min, F.max))
-    pieces = live.agg(first.alias("first"), last.alias("last")).select(
-        F.explode(F.sequence("first", "last", F.lit(piece))).alias("start"), "last"
-    )
+    first, last = map(F.unix_micros, bounds.columns)
+    pieces = bounds.select(F.explode(F.sequence(first, last, F.lit(piece))).alias("start"), last.alias("last"))
     ticks = F.sequence("start", F.least(F.col("start") + (piece - step), "last"), F.lit(step))
     numbered = pieces.repartition("start").select(F.explode(ticks).alias("tick"))
     return numbered.select(F.timestamp_micros("tick").alias("time"))
@@ -105,19 +123,31 @@ def alert_states(live: DataFrame, rule: AlertRule = HIGH_DELAY) -> DataFrame:
         F.max(F.when(own, F.col("delay_rate"))).alias("delay_rate"),
         F.count_if(rule.breached()).alias("breaches"),
     )
-    state = (
-        F.when(F.col("delay_rate").isNull(), "NoData")
-        .when(~rule.breached(), "Normal")
-        .when(F.col("breaches") > held, "Alerting")
-        .otherwise("Pending")
+    first, last = (shifted(bucket_start(bound("event_time"), rule.every), rule.every) for bound in (F.min, F.max))
+    ticks = tick_grid(live.agg(first.alias("first"), last.alias("last")), rule.every)
+    series = ticks.join(verdicts, "time", "left").fillna({"flights": 0})
+    return series.select("time", "flights", "delay_rate", rule.state(F.col("breaches") > held).alias("state"))
+
+
+def alert_state_at(live: DataFrame, now: datetime | None = None, rule: AlertRule = HIGH_DELAY) -> DataFrame:
+    """The one row of ``alert_states`` for the last tick up to ``now``, also if the events ended before it."""
+    tick, held = last_tick(now, rule.every), rule.hold // rule.every
+    recent = live.where(trailing(rule.span + rule.hold, tick))
+    own = F.col("time") == tick
+    seen = tick_rates(slot_counts(recent, rule), rule).where(F.col("time").between(tick - rule.hold, tick))
+    verdict = seen.agg(
+        total(F.when(own, F.col("flights"))).alias("flights"),
+        F.max(F.when(own, F.col("delay_rate"))).alias("delay_rate"),
+        F.count_if(rule.breached()).alias("breaches"),
     )
-    series = _ticks(live, rule.every).join(verdicts, "time", "left").fillna({"flights": 0})
-    return series.select("time", "flights", "delay_rate", state.alias("state"))
+    state = rule.state(F.col("breaches") > held)
+    return verdict.select(F.lit(tick).alias("time"), "flights", "delay_rate", state.alias("state"))
 
 
-def alert_episodes(slots: DataFrame, rule: AlertRule = HIGH_DELAY) -> DataFrame:
+def alert_episodes(slots: DataFrame, rule: AlertRule = HIGH_DELAY, since: datetime | None = None) -> DataFrame:
     """When the rule fired and cleared, and the highest rate in between, from ``slot_counts``.
 
+    Ticks before ``since`` are not evaluated.
     Breaching ticks are joined into runs day by day. Only the runs that touch midnight, at most
     two a day, then meet in one group to be joined across days.
     """
@@ -125,7 +155,7 @@ def alert_episodes(slots: DataFrame, rule: AlertRule = HIGH_DELAY) -> DataFrame:
     peak = F.max("peak_rate").alias("peak_rate")
     breaches = (
         tick_rates(slots, rule)
-        .where(rule.breached())
+        .where(rule.breached() & (F.lit(True) if since is None else F.col("time") >= since))
         .withColumns({"day": bucket_start("time", DAY), "peak_rate": F.col("delay_rate")})
         .withColumns(dict.fromkeys(bounds, F.col("time")))
     )

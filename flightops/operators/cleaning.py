@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightops import schemas
@@ -19,9 +19,9 @@ REPORT_PRECEDENCE = ("file_month", "arrdelay", "depdelay")
 _YEAR_AND_MONTH = r"(\d{4})_(\d\d?)\.csv\z"
 
 
-def cast_flights(raw: DataFrame) -> DataFrame:
-    """The 27 fields of the fact table, typed. Junk and empty text become null."""
-    return raw.select(*(parse_as(field.name, field.dataType).alias(field.name) for field in schemas.FLIGHT))
+def cast_flights(raw: DataFrame, *more: Column | str) -> DataFrame:
+    """The 27 fields of the fact table, typed, and any ``more`` columns. Junk and empty text become null."""
+    return raw.select(*(parse_as(field.name, field.dataType).alias(field.name) for field in schemas.FLIGHT), *more)
 
 
 def fill_flight_defaults(flights: DataFrame) -> DataFrame:
@@ -32,20 +32,43 @@ def drop_undated(flights: DataFrame) -> DataFrame:
     return flights.where(all_present("flightdate"))
 
 
-def clean_flights(raw: DataFrame) -> DataFrame:
+def clean_flights(raw: DataFrame, *more: Column | str) -> DataFrame:
     """Fact rows from a batch or a stream of raw rows. Only an unreadable date drops a row; repeats stay."""
-    return raw.transform(cast_flights).transform(fill_flight_defaults).transform(drop_undated)
+    return cast_flights(raw, *more).transform(fill_flight_defaults).transform(drop_undated)
+
+
+def _file_month() -> Column:
+    year, month = (F.regexp_extract("source_file", _YEAR_AND_MONTH, part).try_cast("int") for part in (1, 2))
+    return year * 100 + month
+
+
+def revisable_flights(raw: DataFrame) -> DataFrame:
+    """``clean_flights`` with each row's flight number, file and ``file_rank``: the file's ``yyyymm``, or else 0."""
+    rank = F.coalesce(_file_month(), F.lit(0)).alias("file_rank")
+    return clean_flights(raw, to_text("flight_number").alias("flight_number"), "source_file", rank)
+
+
+def corrections(flights: DataFrame) -> DataFrame:
+    """The few ``revisable_flights`` that files of several ranks report, each with its ``last_rank``."""
+    ranks = F.min("file_rank").alias("first_rank"), F.max("file_rank").alias("last_rank")
+    reported = flights.where(all_present(*FLIGHT_IDENTITY)).groupBy(*FLIGHT_IDENTITY).agg(*ranks)
+    return reported.where(F.col("first_rank") < F.col("last_rank")).drop("first_rank")
+
+
+def without_superseded(flights: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Of a ``corrected`` flight only the rows of its last rank, repeats included; of all others every row."""
+    current = F.col("last_rank").isNull() | (F.col("file_rank") == F.col("last_rank"))
+    return flights.join(corrected, list(FLIGHT_IDENTITY), "left").where(current).select(*flights.columns)
 
 
 def flight_reports(raw: DataFrame) -> DataFrame:
     """The raw rows that identify their flight, with the ``yyyymm`` of the file that reported them."""
-    year, month = (F.regexp_extract("source_file", _YEAR_AND_MONTH, part).try_cast("int") for part in (1, 2))
     identity = {
         "flightdate": to_date("flightdate"),
         "reporting_airline": to_text("reporting_airline"),
         "flight_number": to_text("flight_number"),
         "origin": to_text("origin"),
-        "file_month": year * 100 + month,
+        "file_month": _file_month(),
     }
     delays = {name: to_number(name) for name in ("depdelay", "arrdelay")}
     return raw.withColumns(identity | delays).select(*identity, *delays).where(all_present(*identity))

@@ -128,7 +128,9 @@ def dashboard(live: DataFrame, panels: Sequence[Panel], scopes: Mapping[str, Col
     return points.where(all_present("point")).select("point.*")
 
 
-def recent_dashboard(live: DataFrame, stats: DataFrame, now: datetime | None = None) -> DataFrame:
+def recent_dashboard(
+    live: DataFrame, stats: DataFrame, now: datetime | None = None, start: datetime | None = None
+) -> DataFrame:
     """The last minutes of traffic: four panels over live flights and one over the airline counters."""
     now = utc_moment(now)
     by_airline = airline_counter_rates(stats, now).select(
@@ -136,7 +138,7 @@ def recent_dashboard(live: DataFrame, stats: DataFrame, now: datetime | None = N
         F.col("airline").alias("label"),
         F.col("delay_rate").alias("value"),
     )
-    return dashboard(live, RECENT_PANELS, time_scopes(now)).unionByName(by_airline, allowMissingColumns=True)
+    return dashboard(live, RECENT_PANELS, time_scopes(now, start)).unionByName(by_airline, allowMissingColumns=True)
 
 
 def totals_dashboard(live: DataFrame, start: datetime | None = None, end: datetime | None = None) -> TotalsDashboard:
@@ -145,9 +147,9 @@ def totals_dashboard(live: DataFrame, start: datetime | None = None, end: dateti
     return TotalsDashboard(dashboard(live, TOTALS_PANELS, scopes), live_latest_events(live, scopes[RANGE]))
 
 
-def headline_metrics(live: DataFrame, now: datetime | None = None) -> DataFrame:
+def headline_metrics(live: DataFrame, now: datetime | None = None, start: datetime | None = None) -> DataFrame:
     """The single-value figures and their colour bands, one row for each time scope."""
-    scopes = time_scopes(now)
+    scopes = time_scopes(now, start)
     sums = _with_every_scope(_scope_cells(live, scopes), scopes).groupBy("scope").agg(*_sums())
     return with_live_figures(sums).select(
         "scope",

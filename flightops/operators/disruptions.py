@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightops.functions.aggregates import all_present, merged, percent, rows_of
-from flightops.functions.flights import is_delayed
+from flightops.functions.flights import is_delayed, is_operated
 
 CONNECTION_SLACK_MINUTES = (0, 15, 30, 60, 90)
 
@@ -64,14 +64,16 @@ def airport_disruptions(flights: DataFrame, rule: DisruptionRule = DISRUPTED) ->
 
 
 def _delay_histograms(flights: DataFrame) -> DataFrame:
-    """Arrivals and departures per airport, airline, day and whole minute of delay."""
+    """Arrivals and departures per airport, airline, day and whole minute of delay; null for a cancelled departure."""
+    cancelled = F.col("cancelled") == 1
+    sides = (("dest", "arrdelay", is_operated(), True), ("origin", "depdelay", ~cancelled, False))
     movements = rows_of(
-        {"airport": F.col(airport), "minutes": F.floor(delay), "arrives": F.lit(arrives)}
-        for airport, delay, arrives in (("dest", "arrdelay", True), ("origin", "depdelay", False))
+        {"airport": F.col(airport), "minutes": F.when(happened, F.floor(delay)), "arrives": F.lit(arrives)}
+        for airport, delay, happened, arrives in sides
     )
     return (
-        flights.select("reporting_airline", "flightdate", movements)
-        .where(all_present("reporting_airline", "airport", "minutes"))
+        flights.select("reporting_airline", "flightdate", "cancelled", movements)
+        .where(all_present("reporting_airline", "airport") & (all_present("minutes") | cancelled & ~F.col("arrives")))
         .groupBy("airport", "reporting_airline", "flightdate", "minutes")
         .agg(F.count_if("arrives").alias("arrivals"), F.count_if(~F.col("arrives")).alias("departures"))
     )
@@ -81,11 +83,14 @@ def missed_connection_risk(flights: DataFrame, slacks: Sequence[int] = CONNECTIO
     """Per airport and minutes to spare, the percent chance of missing a connection there.
 
     A traveller arrives on any flight and goes on with any departure of the same airline and day;
-    the connection is missed if the arrival is later than the departure by more than the slack. So
-    a storm that holds up both flights costs no connection. The pairs are never formed: a running
-    sum over each day's histogram of delays counts the departures that an arrival would miss.
+    the connection is missed if that flight is cancelled, or the arrival is later than it by more than
+    the slack. So a storm that holds up both flights costs no connection. A cancelled or diverted
+    flight brings no traveller to the airport, and is no arrival.
+
+    The pairs are never formed: a running sum over each day's histogram of delays, which starts with
+    the cancellations, counts the departures that an arrival would miss.
     """
-    day = Window.partitionBy("airport", "reporting_airline", "flightdate").orderBy("minutes")
+    day = Window.partitionBy("airport", "reporting_airline", "flightdate").orderBy(F.asc_nulls_first("minutes"))
 
     def departures_until(end: int) -> Column:
         return F.coalesce(F.sum("departures").over(day.rangeBetween(Window.unboundedPreceding, end)), F.lit(0))

@@ -23,6 +23,9 @@ MART_KEYS = {
 }
 CAUSE_MART = "agg_delay_cause"
 
+_MART_OF_KEY = {key: mart for mart, keys in MART_KEYS.items() for key in keys}
+_COUNTERS = (*KPI_COUNTERS, *DELAY_CAUSES.values())
+
 # Marts whose keys, taken together, still make few groups.
 _COUNTED_TOGETHER = (("agg_airport", "agg_route"), ("agg_airline", "agg_hour"), ("agg_month", "agg_dayofweek"))
 
@@ -90,25 +93,38 @@ def cause_mart(flights: DataFrame) -> DataFrame:
     return delay_causes(flights).drop("affected_flights")
 
 
-def mart_groups(flights: DataFrame) -> DataFrame:
-    """The KPIs and cause minutes of every group of every mart, from one scan.
+def mart_counters(flights: DataFrame, *periods: str) -> DataFrame:
+    """The counters and cause minutes of every group of every mart, from one scan, kept apart by ``periods``.
 
     Each flight is counted once per pair of marts, and only those counts are divided between the two.
     """
-    owner = {key: mart for mart, keys in MART_KEYS.items() for key in keys}
-    grains = [MART_KEYS[first] + MART_KEYS[second] for first, second in _COUNTED_TOGETHER]
+    own_keys = (F.when(F.col("mart") == mart, F.col(key)).alias(key) for key, mart in _MART_OF_KEY.items())
+    grains = [periods + MART_KEYS[first] + MART_KEYS[second] for first, second in _COUNTED_TOGETHER]
     served = F.array(*(F.when(F.grouping(keys[0]) == 0, mart) for mart, keys in MART_KEYS.items()))
     return (
         _with_mart_keys(flights)
-        .groupingSets(grains, *owner)
+        .groupingSets(grains, *periods, *_MART_OF_KEY)
         .agg(served.alias("marts"), *kpi_counters(), *_cause_minutes())
         .withColumn("mart", F.explode(F.array_compact("marts")))
-        .groupBy("mart", *(F.when(F.col("mart") == mart, F.col(key)).alias(key) for key, mart in owner.items()))
-        .agg(*merged([*KPI_COUNTERS, *DELAY_CAUSES.values()]))
-        .select("mart", *owner, *kpi_figures(), *DELAY_CAUSES.values())
+        .groupBy(*periods, "mart", *own_keys)
+        .agg(*merged(_COUNTERS))
     )
 
 
+def _with_figures(counters: DataFrame) -> DataFrame:
+    return counters.select("mart", *_MART_OF_KEY, *kpi_figures(), *DELAY_CAUSES.values())
+
+
+def mart_groups(flights: DataFrame) -> DataFrame:
+    """The KPIs and cause minutes of every group of every mart, from one scan."""
+    return _with_figures(mart_counters(flights))
+
+
+def mart_groups_from_counters(counters: DataFrame) -> DataFrame:
+    """The same from the ``mart_counters`` of several periods."""
+    return _with_figures(counters.groupBy("mart", *_MART_OF_KEY).agg(*merged(_COUNTERS)))
+
+
 def split_marts(groups: DataFrame) -> dict[str, DataFrame]:
     """All seven marts, by name, from ``mart_groups``."""
     parts = {mart: groups.where(F.col("mart") == mart) for mart in MART_KEYS}

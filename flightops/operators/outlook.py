@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from flightops.functions.aggregates import all_of, all_present, rows_of
 from flightops.functions.clock import iso_weekday
 from flightops.functions.labels import block_range_label, risk_band, weekday_name
+from flightops.session import materialize
 
 MIN_SAMPLE = 30
 CURVE_MIN_SAMPLE = 10
@@ -41,6 +42,14 @@ LEVELS = (
     Level(5, ("origin",), "this airport"),
 )
 AIRLINE_ROUTE_BLOCK, ROUTE_BLOCK, ROUTE, AIRPORT_BLOCK, AIRPORT = LEVELS
+CURVE_LEVELS = (ROUTE_BLOCK, AIRPORT_BLOCK)
+
+
+class Figures(NamedTuple):
+    """All that answers need of the predictions: their ``level_stats``, and one row with ``average_p``."""
+
+    groups: DataFrame
+    average: DataFrame
 
 
 def with_itinerary(predictions: DataFrame) -> DataFrame:
@@ -80,16 +89,26 @@ def level_stats(predictions: DataFrame, levels: Sequence[Level] = LEVELS, weekda
 
     A flight is left out of the groups whose keys it lacks, so a null key always means any.
     """
-    sets = [level.keys for level in levels]
-    if weekdays:
-        sets += [(*keys, "dow") for keys in sets]
-    keys = [key for key in ITINERARY if any(key in keys for keys in sets)]
+    sets = _grouping_sets(levels, all_days=True, weekdays=weekdays)
+    return _rolled_up(score_sums(predictions, *_keys_of(sets)), levels, sets)
+
+
+def _grouping_sets(levels: Sequence[Level], all_days: bool, weekdays: bool) -> list[tuple[str, ...]]:
+    days = [()] * all_days + [("dow",)] * weekdays
+    return [(*level.keys, *day) for day in days for level in levels]
+
+
+def _keys_of(sets: Sequence[tuple[str, ...]]) -> list[str]:
+    return [key for key in ITINERARY if any(key in keys for keys in sets)]
+
+
+def _rolled_up(sums: DataFrame, levels: Sequence[Level], sets: Sequence[tuple[str, ...]]) -> DataFrame:
+    keys = _keys_of(sets)
     complete = all_of((F.grouping(key) == 1) | F.col(key).isNotNull() for key in keys)
     level = F.coalesce(*(F.when(all_present(*level.keys), level.number) for level in sorted(levels)))
     unused = {key: F.lit(None).cast("int" if key == "dow" else "string") for key in ITINERARY if key not in keys}
     return (
-        score_sums(predictions, *keys)
-        .groupingSets(sets, *keys)
+        sums.groupingSets(sets, *keys)
         .agg(complete.alias("complete"), *score_means())
         .where("complete")
         .withColumns({"level": level, **unused})
@@ -97,6 +116,14 @@ def level_stats(predictions: DataFrame, levels: Sequence[Level] = LEVELS, weekda
     )
 
 
+def outlook_figures(predictions: DataFrame, requests: DataFrame | None = None, weekdays: bool = True) -> Figures:
+    """The figures, from one scan. Given ``requests``, only the groups of their airports are worked out."""
+    sets = _grouping_sets(LEVELS, all_days=True, weekdays=weekdays)
+    sums = materialize(score_sums(predictions, *_keys_of(sets)), "score-sums")
+    wanted = sums if requests is None else sums.join(requests.select("origin").distinct(), "origin", "semi")
+    return Figures(_rolled_up(wanted, LEVELS, sets), sums.agg(*score_means()).select(F.col("p").alias("average_p")))
+
+
 def _join_on_equal(left: DataFrame, right: DataFrame, pairs: dict[str, str], how: str) -> DataFrame:
     """Join where each right column equals its left one, null equal to null, and drop the right ones."""
     renamed = {name: f"right_{name}" for name in pairs}
@@ -139,12 +166,11 @@ def outlook_lookup(rows: DataFrame, stats: DataFrame, min_sample: int = MIN_SAMP
     return _join_on_equal(rows, answers, _same(*ITINERARY), "left")
 
 
-def risk_vs_average(answers: DataFrame, predictions: DataFrame) -> DataFrame:
+def risk_vs_average(answers: DataFrame, average: DataFrame) -> DataFrame:
     """Put each answer's ``p`` in words: its band, its distance from the average flight, and per 100."""
-    average = predictions.agg(F.avg("delay_probability")).scalar()
     points = F.col("points_vs_average")
-    return answers.withColumns(
-        {"risk": risk_band("p"), "points_vs_average": (F.col("p") - average) * 100}
+    return answers.withColumn("average_p", average.scalar()).withColumns(
+        {"risk": risk_band("p"), "points_vs_average": (F.col("p") - F.col("average_p")) * 100}
     ).withColumns(
         {
             "direction": F.when(points >= 0, "above").when(points < 0, "below"),
@@ -153,14 +179,9 @@ def risk_vs_average(answers: DataFrame, predictions: DataFrame) -> DataFrame:
     )
 
 
-def itinerary_outlook(
-    predictions: DataFrame, requests: DataFrame, min_sample: int = MIN_SAMPLE, stats: DataFrame | None = None
-) -> DataFrame:
-    """Every request with its answer. ``exact`` says that the group did not have to be widened.
-
-    Pass stored ``level_stats`` as ``stats`` to avoid grouping the predictions again.
-    """
-    answers = outlook_lookup(requests, level_stats(predictions) if stats is None else stats, min_sample)
+def itinerary_outlook(figures: Figures, requests: DataFrame, min_sample: int = MIN_SAMPLE) -> DataFrame:
+    """Every request with its answer. ``exact`` says that the group did not have to be widened."""
+    answers = outlook_lookup(requests, figures.groups, min_sample)
     level = F.col("level")
     first_tried = F.when(F.col("airline").isNull(), ROUTE_BLOCK.number).otherwise(AIRLINE_ROUTE_BLOCK.number)
     described = answers.withColumns(
@@ -169,7 +190,7 @@ def itinerary_outlook(
             "exact": level == first_tried,
         }
     )
-    return risk_vs_average(described, predictions)
+    return risk_vs_average(described, figures.average)
 
 
 def outlook_cards(outlook: DataFrame) -> DataFrame:
@@ -204,7 +225,7 @@ def segment_stats(predictions: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def day_curve(
-    predictions: DataFrame,
+    stats: DataFrame,
     requests: DataFrame,
     min_sample: int = CURVE_MIN_SAMPLE,
     min_blocks: int = CURVE_MIN_BLOCKS,
@@ -212,11 +233,12 @@ def day_curve(
     """Per request, the risk of each block with ``min_sample`` flights, whatever the airline.
 
     The curve is the route's if it has ``min_blocks`` such blocks, else the departure airport's.
+    ``stats`` are ``level_stats`` that include ``CURVE_LEVELS``.
     """
-    levels = (ROUTE_BLOCK, AIRPORT_BLOCK)
     trip = ("origin", "dest", "dow")
-    points = level_stats(predictions, levels).where(F.col("n") >= min_sample).drop("airline", "a")
-    candidates = _candidates(requests.select(*trip).distinct(), levels, ["dest"])
+    of_curves = F.col("level").isin([level.number for level in CURVE_LEVELS])
+    points = stats.where(of_curves & (F.col("n") >= min_sample)).drop("airline", "a")
+    candidates = _candidates(requests.select(*trip).distinct(), CURVE_LEVELS, ["dest"])
     on_route = F.col("level") == ROUTE_BLOCK.number
     route_is_enough = F.count_if(on_route).over(Window.partitionBy(*trip)) >= min_blocks
     curves = (
@@ -231,6 +253,15 @@ def day_curve(
     )
 
 
+def full_answers(figures: Figures, requests: DataFrame) -> DataFrame:
+    """Each request's answer beside every point of its day curve; one row with a null block if it has no curve."""
+    answers = itinerary_outlook(figures, requests).select(
+        "request_id", "label", "exact", "n", "p", "a", "risk", "points_vs_average", "average_p"
+    )
+    curves = day_curve(figures.groups, requests).withColumnsRenamed({"n": "block_n", "p": "block_p"})
+    return answers.join(curves, "request_id", "left")
+
+
 def lookup_errors(history: DataFrame, tests: DataFrame, min_sample: int = MIN_SAMPLE) -> DataFrame:
     """Answer the flights in ``tests`` from ``history`` and measure the error of each level.
 
@@ -247,8 +278,10 @@ def lookup_errors(history: DataFrame, tests: DataFrame, min_sample: int = MIN_SA
     def mean(value: Column) -> Column:
         return F.try_divide(F.sum(copies * value), F.sum(F.when(value.isNotNull(), copies)))
 
+    # Every tested flight has a weekday, so no group over all days could answer it.
+    stats = _rolled_up(score_sums(history, *ITINERARY), LEVELS, _grouping_sets(LEVELS, all_days=False, weekdays=True))
     return (
-        best_groups(outcomes, level_stats(history), min_sample)
+        best_groups(outcomes, stats, min_sample)
         .fillna({"level": 0})
         .groupBy("level")
         .agg(

@@ -42,8 +42,8 @@ def _text(name: str) -> str:
     return f"nullif({name}, '')"
 
 
-CLEANED_FLIGHTS = f"""
-SELECT {_each(integer, "year quarter month dayofmonth dayofweek")},
+CLEANED_FIELDS = f"""
+       {_each(integer, "year quarter month dayofmonth dayofweek")},
        {day("flightdate")} AS flightdate,
        {_each(_text, "reporting_airline origin origincityname originstate")},
        {_each(_text, "dest destcityname deststate deptimeblk")},
@@ -51,10 +51,10 @@ SELECT {_each(integer, "year quarter month dayofmonth dayofweek")},
        coalesce({integer("cancelled")}, 0) AS cancelled,
        coalesce(cancellationcode, '') AS cancellationcode,
        coalesce({integer("diverted")}, 0) AS diverted,
-       {_each(number, "distance carrierdelay weatherdelay nasdelay securitydelay lateaircraftdelay")}
-FROM raw_flights
-WHERE {day("raw_flights.flightdate")} IS NOT NULL
-"""
+       {_each(number, "distance carrierdelay weatherdelay nasdelay securitydelay lateaircraftdelay")}"""
+
+DATED_RAW_FLIGHTS = f"raw_flights WHERE {day('raw_flights.flightdate')} IS NOT NULL"
+CLEANED_FLIGHTS = f"SELECT {CLEANED_FIELDS} FROM {DATED_RAW_FLIGHTS}"
 
 FLIGHT_REPORTS = f"""
 FROM (SELECT {day("flightdate")} AS flightdate, reporting_airline, flight_number, origin,

@@ -1,20 +1,22 @@
 """Dashboards, single panels and the alert over a snapshot of the live tables.
 
 A report has to be repeatable, so these are evaluated at a fixed moment unless ``now`` is given.
-The operators behind them default to the current time.
+The operators behind them default to the current time. The range of a panel ends at ``now``, and
+starts at ``since`` or else half an hour earlier.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from flightops.functions.clock import utc_moment
+from flightops.jobs.live import refresh_dashboard
 from flightops.operators import alerts, dashboards, live
 from flightops.operators.dashboards import LAST_5_MINUTES, RANGE, time_scopes
 from flightops.sources.tables import FLIGHTS_LIVE, LIVE_AIRLINE_STATS, TableSpec
-from flightops.sources.warehouse import Source, read_table
+from flightops.sources.warehouse import Source, open_warehouse, read_table, scratch_warehouse
 
 SNAPSHOT_TIME = datetime(2026, 1, 16, 12, tzinfo=timezone.utc)
 
@@ -23,25 +25,45 @@ def _recent(spark: SparkSession, source: Source, now: datetime, spec: TableSpec
     return read_table(spark, source, spec, since=utc_moment(now) - live.LONG_SPAN)
 
 
-def live_dashboard_recent(spark: SparkSession, source: Source, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def _in_range(spark: SparkSession, source: Source, now: datetime, since: datetime | None) -> tuple[DataFrame, Column]:
+    """The live flights of the range and of the last half hour, and the condition that picks the range."""
+    usual = utc_moment(now) - live.LONG_SPAN
+    flights = read_table(spark, source, FLIGHTS_LIVE, min(utc_moment(since or usual), usual))
+    return flights, time_scopes(now, since)[RANGE]
+
+
+def live_dashboard_recent(
+    spark: SparkSession, source: Source, now: datetime = SNAPSHOT_TIME, since: datetime | None = None
+) -> DataFrame:
     """The recent-traffic dashboard: flight count, delay rate, status mix, volume and delay rate by airline."""
-    flights, stats = _recent(spark, source, now), _recent(spark, source, now, LIVE_AIRLINE_STATS)
-    return dashboards.recent_dashboard(flights, stats, now)
+    flights, _ = _in_range(spark, source, now, since)
+    return dashboards.recent_dashboard(flights, _recent(spark, source, now, LIVE_AIRLINE_STATS), now, since)
 
 
-def live_dashboard_totals(spark: SparkSession, source: Source, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """The operations dashboard's eight charts; its ninth panel is ``live_latest_events``."""
-    return dashboards.totals_dashboard(read_table(spark, source, FLIGHTS_LIVE), end=now).points
+def live_dashboard_totals(
+    spark: SparkSession,
+    source: Source,
+    now: datetime = SNAPSHOT_TIME,
+    since: datetime | None = None,
+    target: Source | None = None,
+) -> DataFrame:
+    """The operations dashboard's eight charts. They are stored in ``target`` with the ninth panel, the latest events."""
+    warehouse = scratch_warehouse(spark, "dashboard") if target is None else open_warehouse(spark, target)
+    return refresh_dashboard(read_table(spark, source, FLIGHTS_LIVE), warehouse, since, now).points
 
 
-def live_latest_events(spark: SparkSession, source: Source, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """The 50 newest events of the half hour up to ``now``."""
-    return live.live_latest_events(_recent(spark, source, now), time_scopes(now)[RANGE])
+def live_latest_events(
+    spark: SparkSession, source: Source, now: datetime = SNAPSHOT_TIME, since: datetime | None = None
+) -> DataFrame:
+    """The 50 newest events of the range."""
+    return live.live_latest_events(*_in_range(spark, source, now, since))
 
 
-def live_headline_metrics(spark: SparkSession, source: Source, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def live_headline_metrics(
+    spark: SparkSession, source: Source, now: datetime = SNAPSHOT_TIME, since: datetime | None = None
+) -> DataFrame:
     """Counts, rates and their colour bands, side by side for each time scope."""
-    return dashboards.headline_metrics(read_table(spark, source, FLIGHTS_LIVE), now)
+    return dashboards.headline_metrics(read_table(spark, source, FLIGHTS_LIVE), now, since)
 
 
 def live_status_mix(spark: SparkSession, source: Source, now: datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -59,14 +81,18 @@ def live_delay_rate(spark: SparkSession, source: Source) -> DataFrame:
     return live.live_delay_rate(read_table(spark, source, FLIGHTS_LIVE))
 
 
-def live_delayed_count(spark: SparkSession, source: Source, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """The flights of the half hour up to ``now`` that arrived more than 15 minutes late."""
-    return live.live_delayed_count(_recent(spark, source, now), time_scopes(now)[RANGE])
+def live_delayed_count(
+    spark: SparkSession, source: Source, now: datetime = SNAPSHOT_TIME, since: datetime | None = None
+) -> DataFrame:
+    """The flights of the range that arrived more than 15 minutes late."""
+    return live.live_delayed_count(*_in_range(spark, source, now, since))
 
 
-def live_cancel_rate(spark: SparkSession, source: Source, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """The percent of the flights of the half hour up to ``now`` that were cancelled."""
-    return live.live_cancel_rate(_recent(spark, source, now), time_scopes(now)[RANGE])
+def live_cancel_rate(
+    spark: SparkSession, source: Source, now: datetime = SNAPSHOT_TIME, since: datetime | None = None
+) -> DataFrame:
+    """The percent of the flights of the range that were cancelled."""
+    return live.live_cancel_rate(*_in_range(spark, source, now, since))
 
 
 def live_volume(spark: SparkSession, source: Source) -> DataFrame:
@@ -84,9 +110,11 @@ def live_airline_avg_delay(spark: SparkSession, source: Source) -> DataFrame:
     return live.live_airline_avg_delay(read_table(spark, source, FLIGHTS_LIVE))
 
 
-def live_airline_cancel_rate(spark: SparkSession, source: Source, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Airlines ranked by their cancellation rate in the half hour up to ``now``."""
-    return live.live_airline_cancel_rate(_recent(spark, source, now), time_scopes(now)[RANGE])
+def live_airline_cancel_rate(
+    spark: SparkSession, source: Source, now: datetime = SNAPSHOT_TIME, since: datetime | None = None
+) -> DataFrame:
+    """Airlines ranked by their cancellation rate in the range."""
+    return live.live_airline_cancel_rate(*_in_range(spark, source, now, since))
 
 
 def delay_alert(spark: SparkSession, source: Source, now: datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -94,6 +122,11 @@ def delay_alert(spark: SparkSession, source: Source, now: datetime = SNAPSHOT_TI
     return alerts.delay_alert(_recent(spark, source, now), now)
 
 
+def alert_current_state(spark: SparkSession, source: Source, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """The high-delay alert's state at ``now``; NoData once the events have stopped."""
+    return alerts.alert_state_at(_recent(spark, source, now), now)
+
+
 def alert_states(spark: SparkSession, source: Source) -> DataFrame:
     """The high-delay alert's state for every minute of the live table."""
     return alerts.alert_states(read_table(spark, source, FLIGHTS_LIVE))

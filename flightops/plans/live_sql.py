@@ -4,6 +4,7 @@ from flightops.plans.inputs_sql import half_even, percent_of, utc
 from flightops.plans.live import SNAPSHOT_TIME
 
 NOW = f"TIMESTAMP '{SNAPSHOT_TIME:%Y-%m-%d %H:%M:%S}'"
+USUAL_RANGE = f"event_time BETWEEN {NOW} - INTERVAL 30 MINUTE AND {NOW}"
 
 _SCOPES = f"""
 live AS (SELECT * REPLACE ({utc("event_time")} AS event_time),
@@ -11,7 +12,7 @@ live AS (SELECT * REPLACE ({utc("event_time")} AS event_time),
          FROM flights_live),
 last_5_minutes AS (FROM live WHERE event_time >= {NOW} - INTERVAL 5 MINUTE),
 last_30_minutes AS (FROM live WHERE event_time >= {NOW} - INTERVAL 30 MINUTE),
-in_range AS (FROM last_30_minutes WHERE event_time <= {NOW})"""
+in_range AS (FROM live WHERE {USUAL_RANGE})"""
 
 _DELAY_RATE = half_even(percent_of("cancelled = 0 AND delay_category <> 'On time'", "cancelled = 0"), 1)
 _CANCELLATION_RATE = half_even(percent_of("cancelled = 1"), 2)
@@ -119,14 +120,26 @@ rates AS (
     FROM ticks LEFT JOIN live ON event_time >= time - INTERVAL 5 MINUTE AND event_time < time
     GROUP BY time)"""
 
+STATE_OF_RATES = """CASE WHEN delay_rate IS NULL THEN 'NoData' WHEN delay_rate <= 35 THEN 'Normal'
+                         WHEN lag(delay_rate) OVER (ORDER BY time) > 35 THEN 'Alerting' ELSE 'Pending' END"""
+
 ALERT_STATES = f"""
 WITH {_TICK_RATES}
-SELECT *, CASE WHEN delay_rate IS NULL THEN 'NoData' WHEN delay_rate <= 35 THEN 'Normal'
-               WHEN lag(delay_rate) OVER (ORDER BY time) > 35 THEN 'Alerting' ELSE 'Pending' END AS state
+SELECT *, {STATE_OF_RATES} AS state
 FROM rates
 WHERE time - INTERVAL 1 MINUTE <= (SELECT max(event_time) FROM live)
 """
 
+ALERT_CURRENT_STATE = f"""
+WITH {_SCOPES},
+rates AS (
+    SELECT time, count(*) FILTER (cancelled = 0) AS flights, {_DELAY_RATE} AS delay_rate
+    FROM (VALUES ({NOW}), ({NOW} - INTERVAL 1 MINUTE)) ticks(time)
+    LEFT JOIN live ON event_time >= time - INTERVAL 5 MINUTE AND event_time < time
+    GROUP BY time)
+SELECT *, {STATE_OF_RATES} AS state FROM rates QUALIFY time = {NOW}
+"""
+
 # Needs the relation ``rates`` (time, delay_rate).
 EPISODES_OF_RATES = """
 SELECT min(time) + INTERVAL 1 MINUTE AS fired_at, max(time) + INTERVAL 1 MINUTE AS resolved_at,

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightops.jobs.outlook import answer_requests, refresh_outlook_levels
+from flightops.jobs.outlook import answer_requests, refresh_outlook_levels, stored_figures
 from flightops.ml.models import split_by_date
 from flightops.operators import network, outlook, overview
 from flightops.sources.airlines import read_airlines
@@ -27,12 +27,22 @@ def itinerary_outlook(spark: SparkSession, source: Source) -> DataFrame:
 
 def outlook_cards(spark: SparkSession, source: Source) -> DataFrame:
     """Every request's answer as text for a traveller: the trip, the verdict and what it rests on."""
-    return outlook.outlook_cards(outlook.itinerary_outlook(*_scores_and_requests(spark, source)))
+    predictions, requests = _scores_and_requests(spark, source)
+    return outlook.outlook_cards(outlook.itinerary_outlook(outlook.outlook_figures(predictions, requests), requests))
+
+
+def itinerary_answers(spark: SparkSession, source: Source) -> DataFrame:
+    """Every request's risk, observed late share, the average flight's risk and day curve, from stored figures alone."""
+    predictions, requests = _scores_and_requests(spark, source)
+    warehouse = scratch_warehouse(spark, "answers")
+    refresh_outlook_levels(predictions, warehouse)
+    return outlook.full_answers(stored_figures(warehouse), requests)
 
 
 def day_curve(spark: SparkSession, source: Source) -> DataFrame:
     """Delay risk across the day for every requested route, or for its airport if the route is thin."""
-    return outlook.day_curve(*_scores_and_requests(spark, source))
+    predictions, requests = _scores_and_requests(spark, source)
+    return outlook.day_curve(outlook.level_stats(predictions, outlook.CURVE_LEVELS), requests)
 
 
 def segment_stats(spark: SparkSession, source: Source) -> DataFrame:

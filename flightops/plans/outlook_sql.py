@@ -93,6 +93,13 @@ FROM outlook_requests asked JOIN points USING (origin)
 WHERE level = 4 AND points.dow IS NOT DISTINCT FROM asked.dow AND request_id NOT IN (SELECT request_id FROM on_route)
 """
 
+ITINERARY_ANSWERS = f"""
+SELECT request_id, label, exact, answer.n, answer.p, a, risk, points_vs_average,
+       (SELECT avg(delay_probability) FROM predictions) AS average_p,
+       scope, block, curve.n AS block_n, curve.p AS block_p, selected
+FROM ({ITINERARY_OUTLOOK}) answer LEFT JOIN ({DAY_CURVE}) curve USING (request_id)
+"""
+
 OUTLOOK_LEVEL_STATS = f"""
 WITH scored AS ({SCORED}) SELECT level, airline, origin, dest, block, dow, n, p, a FROM ({_LEVEL_GROUPS})
 """

@@ -3,21 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from flightops.functions.clock import MINUTE
 from flightops.jobs.outlook import refresh_outlook_levels
 from flightops.jobs.publishing import republish_quarantined
 from flightops.jobs.training import train_delay_model
 from flightops.operators.runs import feed_sessions
+from flightops.plans.live import SNAPSHOT_TIME
 from flightops.sources import tables
 from flightops.sources.topics import FolderTopic, archived_topic
 from flightops.sources.warehouse import ParquetWarehouse, Source, read_table, scratch_warehouse
 from flightops.streaming import ingest, monitors, scoring
+from flightops.streaming.alert_monitor import run_alert_monitor
 from flightops.streaming.runner import StreamSettings
 
+MONITORED_UNTIL = SNAPSHOT_TIME + 30 * MINUTE
+
 
 def _backfill(warehouse: ParquetWarehouse, source: Source, start: Callable[..., StreamingQuery]) -> ParquetWarehouse:
     topic = archived_topic(warehouse.spark, source)
@@ -69,6 +75,14 @@ def stream_alert_episodes(spark: SparkSession, source: Source) -> DataFrame:
     return warehouse.read(tables.ALERT_EPISODES)
 
 
+def stream_alert_monitor(spark: SparkSession, source: Source, now: datetime = MONITORED_UNTIL) -> DataFrame:
+    """The high-delay alert's state, and since when, at every minute up to ``now``, from the records that had arrived."""
+    warehouse = scratch_warehouse(spark, "monitor")
+    settings = StreamSettings.backfill(warehouse.root / "checkpoint")
+    run_alert_monitor(archived_topic(spark, source), warehouse, settings, now)
+    return warehouse.read(tables.ALERT_TICKS)
+
+
 def stream_feed_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Each airport's unbroken stretches of reporting; the silences between them blind the alert."""
     warehouse = _backfill(scratch_warehouse(spark, "feed"), source, monitors.start_feed_spans)

@@ -1,7 +1,7 @@
 """The results of ``plans.streams`` in DuckDB's SQL, as far as they involve no training."""
 
 from flightops.plans.inputs_sql import DECODED_RECORDS, EVENT_TIME, VALID_EVENTS, day, half_even, percent_of
-from flightops.plans.live_sql import EPISODES_OF_RATES
+from flightops.plans.live_sql import EPISODES_OF_RATES, NOW, STATE_OF_RATES
 from flightops.plans.outlook_sql import SCORED, WIDENED_ANSWERS, risk
 
 LIVE_FLIGHTS = f"SELECT * EXCLUDE (record_id, received_at, value) FROM ({VALID_EVENTS})"
@@ -78,3 +78,19 @@ asked AS MATERIALIZED (
 {WIDENED_ANSWERS}
 SELECT id AS record_id, level, n, p, {risk("p")} AS risk FROM answers
 """
+
+MONITORED_TICKS = f"""
+WITH ticks AS (
+    SELECT unnest(generate_series(date_trunc('minute', min(received_at)) + INTERVAL 1 MINUTE,
+                                  {NOW} + INTERVAL 30 MINUTE, INTERVAL 1 MINUTE)) AS time
+    FROM ({DECODED_RECORDS})),
+rates AS (
+    SELECT time, count(event_time) AS flights,
+           {half_even(percent_of("dep_delay >= 15", "event_time IS NOT NULL"), 1)} AS delay_rate
+    FROM ticks LEFT JOIN (FROM ({VALID_EVENTS}) WHERE cancelled = 0)
+         ON received_at < time AND event_time >= time - INTERVAL 5 MINUTE
+    GROUP BY time),
+states AS (SELECT *, {STATE_OF_RATES} AS state FROM rates)
+SELECT * EXCLUDE (before), max(time) FILTER (state IS DISTINCT FROM before) OVER (ORDER BY time) AS state_since
+FROM (SELECT *, lag(state) OVER (ORDER BY time) AS before FROM states)
+"""

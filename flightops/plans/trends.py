@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flightops.jobs.incremental import update_aircraft_sketches
-from flightops.operators import adjustment, disruptions, network, propagation, sketches, trends
-from flightops.sources.tables import AIRCRAFT_SKETCHES, FLIGHTS, FLIGHTS_LIVE, RAW_FLIGHTS
+from flightops.operators import adjustment, disruptions, network, propagation, rebooking, sketches, trends
+from flightops.sources.tables import AIRCRAFT_SKETCHES, FLIGHTS, FLIGHTS_LIVE, RAW_FLIGHTS, TIMED_FLIGHTS
 from flightops.sources.warehouse import Source, read_table, scratch_warehouse
 
 
@@ -25,6 +25,11 @@ def rolling_airport_kpis(spark: SparkSession, source: Source) -> DataFrame:
     return trends.rolling_airport_kpis(read_table(spark, source, FLIGHTS))
 
 
+def cancellation_rebooking(spark: SparkSession, source: Source) -> DataFrame:
+    """For every cancelled flight, the replacement on its route that arrives first, and the minutes lost."""
+    return rebooking.cancellation_rebooking(read_table(spark, source, TIMED_FLIGHTS))
+
+
 def cancellation_reasons(spark: SparkSession, source: Source) -> DataFrame:
     """Why each airline cancels, month by month."""
     return trends.cancellation_reasons(read_table(spark, source, FLIGHTS))

@@ -163,15 +163,28 @@ GROUP BY origin, run
 MISSED_CONNECTION_RISK = """
 SELECT airport, count(*) AS arrivals, slack_minutes, 100 * avg(missed) AS missed_pct
 FROM (SELECT inbound.id, inbound.dest AS airport, slack_minutes,
-             avg((floor(inbound.arrdelay) - floor(onward.depdelay) > slack_minutes)::INTEGER) AS missed
+             avg((onward.cancelled = 1
+                  OR floor(inbound.arrdelay) - floor(onward.depdelay) > slack_minutes)::INTEGER) AS missed
       FROM (SELECT *, unnest([0, 15, 30, 60, 90]) AS slack_minutes
-            FROM (SELECT row_number() OVER () AS id, * FROM flights WHERE arrdelay IS NOT NULL)) inbound
+            FROM (SELECT row_number() OVER () AS id, *
+                  FROM flights WHERE arrdelay IS NOT NULL AND cancelled = 0 AND diverted = 0)) inbound
       JOIN flights onward USING (reporting_airline, flightdate)
-      WHERE onward.origin = inbound.dest AND onward.depdelay IS NOT NULL
+      WHERE onward.origin = inbound.dest AND (onward.depdelay IS NOT NULL OR onward.cancelled = 1)
       GROUP BY ALL)
 GROUP BY ALL
 """
 
+CANCELLATION_REBOOKING = """
+SELECT lost.flight_id, other.flight_id AS replacement_id,
+       (epoch_us(other.sched_arr) - epoch_us(lost.sched_arr)) / 6e7 + coalesce(other.arrdelay, 0) AS minutes_lost
+FROM timed_flights lost
+LEFT JOIN (FROM timed_flights WHERE cancelled = 0 AND diverted = 0 AND sched_arr > sched_dep) other
+       ON other.origin = lost.origin AND other.dest = lost.dest AND other.sched_dep >= lost.sched_dep
+      AND lost.sched_arr > lost.sched_dep
+WHERE lost.cancelled = 1
+QUALIFY row_number() OVER (PARTITION BY lost.flight_id ORDER BY minutes_lost, replacement_id) = 1
+"""
+
 TURNAROUND_RECOVERY = f"""
 WITH legs AS (
     SELECT tail_number, {day("flightdate")} AS flown_on, crsdeptime::INTEGER AS departure,

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, datetime
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightops.functions.clock import utc_moment
+from flightops.schemas import TEXT
 from flightops.session import cached
 from flightops.sources.tables import BatchId, TableSpec
 
@@ -30,6 +34,8 @@ class RangeSplit:
 
 MONTH_RANGES = RangeSplit("month", lower=1, upper=12, parts=4)
 
+_SORT_KEY = "{sort_key}"
+
 
 @dataclass(frozen=True)
 class JdbcConnection:
@@ -37,6 +43,10 @@ class JdbcConnection:
 
     ``writers`` limits the connections that insert at once, and ``batch_rows`` is the size of one
     insert. Stream jobs write little and often, so they have limits of their own.
+
+    A new table gets an index, whose text columns hold ``indexed_text_length`` characters. A database
+    that sorts its tables instead takes ``{sort_key}`` in createTableOptions, where each table's own
+    columns are filled in: ``ENGINE = MergeTree ORDER BY ({sort_key})``.
     """
 
     url: str = field(repr=False)
@@ -45,6 +55,7 @@ class JdbcConnection:
     writers: int = 2
     stream_batch_rows: int = 5_000
     stream_writers: int = 1
+    indexed_text_length: int = 700
 
 
 class JdbcTable:
@@ -62,6 +73,7 @@ class JdbcTable:
         self._connection = connection
         self._split = split
         self._options = {**connection.options, "url": connection.url, "dbtable": spec.name}
+        self._known_to_exist = False
 
     def exists(self) -> bool:
         """Whether the database can be reached and has the table."""
@@ -71,8 +83,10 @@ class JdbcTable:
             return False
 
     def create_if_missing(self) -> None:
-        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.spec.schema]
-        self._save(self.spark.range(0).select(*nulls), "ignore")
+        """Create the empty table with its sort key or index."""
+        if not (self._known_to_exist or self.exists()):
+            self._create()
+        self._known_to_exist = True
 
     def read(self, since: date | None = None, until: date | None = None) -> DataFrame:
         """The rows, optionally within inclusive bounds on the table's date or time column."""
@@ -98,7 +112,49 @@ class JdbcTable:
         """Empty the table, keeping its definition, and load ``rows``."""
         return self._insert(rows, "overwrite", self._connection.batch_rows, self._connection.writers)
 
+    def expire(self, cutoff: datetime) -> int:
+        """Have the database remove the rows whose time is at or before ``cutoff``, and return their number."""
+        moment = self._java("java.time.OffsetDateTime").parse(utc_moment(cutoff).isoformat()).toInstant()
+        statement = f"DELETE FROM {self.spec.name} WHERE {self._quoted(self.spec.partitioning.column)} <= ?"
+        return self._execute(statement, getattr(self._java("java.sql.Timestamp"), "from")(moment))
+
+    def _create(self) -> None:
+        spec, clause = self.spec, self._options.get("createTableOptions", "")
+        indexed = () if _SORT_KEY in clause else spec.indexed
+        options = {"createTableOptions": clause.replace(_SORT_KEY, self._quoted(*spec.sort_by))}
+        if texts := [name for name in indexed if spec.schema[name].dataType == TEXT]:
+            length = self._connection.indexed_text_length
+            options["createTableColumnTypes"] = ", ".join(f"{name} VARCHAR({length})" for name in texts)
+        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in spec.schema]
+        self._save(self.spark.range(0).select(*nulls), "ignore", **options)
+        if indexed:
+            self._execute(f"CREATE INDEX {spec.name}_order ON {spec.name} ({self._quoted(*indexed)})")
+
+    def _java(self, name: str) -> JavaObject:
+        return getattr(self.spark._jvm, name)
+
+    def _dialect(self) -> JavaObject:
+        return self._java("org.apache.spark.sql.jdbc.JdbcDialects").get(self._connection.url)
+
+    def _quoted(self, *columns: str) -> str:
+        return ", ".join(map(self._dialect().quoteIdentifier, columns))
+
+    def _execute(self, statement: str, *values: JavaObject) -> int:
+        """Run a statement that Spark's JDBC source has no call for, on a connection opened the way it opens its own."""
+        settings = self._java("org.apache.spark.api.python.PythonUtils").toScalaMap(
+            {key: str(value) for key, value in self._options.items()}
+        )
+        options = self._java("org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions")(settings)
+        with (
+            closing(self._dialect().createConnectionFactory(options).apply(-1)) as connection,
+            closing(connection.prepareStatement(statement)) as prepared,
+        ):
+            for place, value in enumerate(values, 1):
+                prepared.setObject(place, value)
+            return prepared.executeUpdate()
+
     def _insert(self, rows: DataFrame, mode: str, batch_rows: int, writers: int) -> int:
+        self.create_if_missing()
         rows = self.spec.conform(rows)
         if self.spec.sort_by:
             rows = rows.sortWithinPartitions(*self.spec.sort_by)

@@ -2,31 +2,43 @@
 
 from __future__ import annotations
 
+import io
 import logging
-import shutil
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightops.session import checkpoint
+from flightops.sources.raw_csv import Multiline
 from flightops.sources.storage import StoragePath
 
 log = logging.getLogger(__name__)
 
+PART_BYTES = 128 << 20
 _COPY_BUFFER_BYTES = 8 << 20
 
 
 def land_missing_years(
-    spark: SparkSession, delivery: str, raw_zone: str, years: Iterable[str] | None = None
+    spark: SparkSession,
+    delivery: str,
+    raw_zone: str,
+    years: Iterable[str] | None = None,
+    multiline: Multiline = False,
+    part_bytes: int = PART_BYTES,
 ) -> list[str]:
-    """Copy the year folders that ``raw_zone`` lacks, byte for byte, and return their names.
+    """Copy the year folders that ``raw_zone`` lacks, every line byte for byte, and return their names.
 
-    ``years`` narrows what is offered; by default it is every folder of ``delivery``. Executors
-    copy the files side by side into a hidden folder, and a year is renamed into place only once
-    it is complete, so a stopped run never leaves half a year that later runs would skip.
+    ``years`` narrows what is offered; by default it is every folder of ``delivery``. Each task
+    copies the lines that start in one range of ``part_bytes``, so a larger CSV file lands as a
+    folder of headed parts, which the readers take as one file. Files that are ``multiline`` or not
+    CSV cannot be cut at a line end, and stay whole.
+
+    The copies go into a hidden folder, and a year is renamed into place only once it is complete,
+    so a stopped run never leaves half a year that later runs would skip.
     """
     source, zone = StoragePath(spark, delivery), StoragePath(spark, raw_zone)
     delivered = _year_folders(source)
@@ -38,17 +50,14 @@ def land_missing_years(
         return []
 
     staging = zone / f"_landing/{uuid.uuid4().hex}"
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .load([(source / year).pattern for year in missing])
-        .select(F.substr("path", F.lit(len(f"{source}/") + 1)).alias("file"))
-    )
-    copied = files.mapInArrow(_copier(source.uri, staging.uri), files.schema).count()
+    ranges = checkpoint(_byte_ranges(spark, source, missing, multiline, part_bytes))
+    total_bytes = ranges.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
+    tasks = total_bytes // part_bytes + 1
+    copied = ranges.repartition(tasks).mapInArrow(_copier(source.uri, staging.uri), ranges.schema).count()
     for year in missing:
         (staging / year).make_folder()
         (staging / year).move_to(zone / year)
-    log.info("landed %s (%d files) in %s", ", ".join(missing), copied, zone)
+    log.info("landed %s (%d parts) in %s", ", ".join(missing), copied, zone)
     return missing
 
 
@@ -59,25 +68,54 @@ def _year_folders(delivery: StoragePath) -> set[str]:
     return {path.relative_to(delivery).split("/")[0] for path in delivery.glob("[^_.]*/[^_.]*")}
 
 
+def _byte_ranges(
+    spark: SparkSession, delivery: StoragePath, years: list[str], multiline: Multiline, part_bytes: int
+) -> DataFrame:
+    """``file``, ``start`` and ``end`` of every range to copy, and the ``target`` that it becomes."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    listed = reader.load([(delivery / year).pattern for year in years])
+    files = listed.select(F.substr("path", F.lit(len(f"{delivery}/") + 1)).alias("file"), "length")
+    file, start, length = F.col("file"), F.col("start"), F.col("length")
+    name = F.regexp_replace(file, r"(?<=\.csv)/part-[^/]*$", "")
+    quoted_breaks = F.lit(multiline) if isinstance(multiline, bool) else name.isin(list(multiline))
+    step = F.when(file.endswith(".csv") & ~quoted_breaks, part_bytes).otherwise(length + 1)
+    part = F.format_string("%s%s%020d.csv", file, F.when(name == file, "/part-").otherwise("-"), start)
+    return files.withColumn("start", F.explode(F.sequence(F.lit(0), F.greatest(length - 1, F.lit(0)), step))).select(
+        file, start, F.least(start + step, length).alias("end"), F.when(length > step, part).otherwise(file).alias("target")
+    )
+
+
 def _copier(source_uri: str, target_uri: str) -> Callable[[Iterator], Iterator]:
-    """A task that streams the files it is handed from one folder to another.
+    """A task that copies the ranges it is handed from one folder to another.
 
     It is a closure so that executors need not have this package installed.
     """
     uris = [uri.replace("s3a://", "s3://", 1) for uri in (source_uri, target_uri)]
 
+    def next_line_start(reader: io.BufferedReader, offset: int) -> int:
+        reader.seek(max(offset - 1, 0))
+        reader.readline()
+        return reader.tell()
+
+    def copy_lines(reader: io.BufferedReader, writer: pa.NativeFile, start: int, end: int) -> None:
+        header_end, first, last = (next_line_start(reader, offset) for offset in (0, start, end))
+        for low, high in ((0, header_end), (first, last)):
+            reader.seek(low)
+            for offset in range(low, high, _COPY_BUFFER_BYTES):
+                writer.write(reader.read(min(_COPY_BUFFER_BYTES, high - offset)))
+
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (source_fs, source), (target_fs, target) = map(FileSystem.from_uri, uris)
         for batch in batches:
-            for name in batch.column(0).to_pylist():
+            for part in batch.to_pylist():
                 # Each attempt has a draft of its own, so a retried task cannot mix two copies.
-                draft, final = f"{target}/{uuid.uuid4().hex}", f"{target}/{name}"
+                draft, final = f"{target}/{uuid.uuid4().hex}", f"{target}/{part['target']}"
                 target_fs.create_dir(final.rsplit("/", 1)[0])
                 with (
-                    source_fs.open_input_stream(f"{source}/{name}", compression=None) as reader,
+                    io.BufferedReader(source_fs.open_input_file(f"{source}/{part['file']}")) as reader,
                     target_fs.open_output_stream(draft, compression=None) as writer,
                 ):
-                    shutil.copyfileobj(reader, writer, _COPY_BUFFER_BYTES)
+                    copy_lines(reader, writer, part["start"], part["end"])
                 target_fs.move(draft, final)
             yield batch
 

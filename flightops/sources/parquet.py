@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from contextlib import suppress
-from datetime import date
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, ExitStack, suppress
+from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from flightops.schemas import LONG
 from flightops.session import cached
+from flightops.sources.leases import lease
 from flightops.sources.storage import StoragePath
-from flightops.sources.tables import BatchId, TableSpec
+from flightops.sources.tables import WHOLE, BatchId, TableSpec
+
+# A partition is worth compacting if it has more files than one per this many bytes, plus one.
+SMALL_FILE_BYTES = 8 << 20
+
+_MOVE_LEASE, _REWRITE_LEASE = timedelta(minutes=2), timedelta(hours=2)
+_PARALLEL_JOBS = 16
 
 
 class Written(NamedTuple):
@@ -25,9 +31,9 @@ class Written(NamedTuple):
 class ParquetTable:
     """The folder ``<warehouse>/<table name>``.
 
-    Monthly files and topics deliver their rows nearly in the order of the partitions, so each task
-    sorts and writes what it has, without a shuffle. Any number of stream jobs may append to a table
-    at once; every other write expects to be the only one touching its partitions.
+    A write is rebalanced by partition, so a thin partition gets one file and a crowded one several
+    writers. Any number of stream jobs may append to a table while it is expired or compacted;
+    every other write expects to be the only one touching its partitions.
     """
 
     def __init__(self, spark: SparkSession, warehouse: StoragePath, spec: TableSpec):
@@ -46,7 +52,7 @@ class ParquetTable:
         A folder with another schema, or with files that were not written as this table, is
         refused: a mistyped location must not get its contents replaced.
         """
-        schema = self.spec.schema.simpleString()
+        schema = f"{self.spec.schema.simpleString()} by {self.spec.partitioning.name}"
         if not self._schema_record.exists():
             if self.folder.glob("*"):
                 raise FileExistsError(f"{self.folder} holds files but is not a table of this warehouse")
@@ -58,12 +64,19 @@ class ParquetTable:
 
     def read(self, since: date | None = None, until: date | None = None) -> DataFrame:
         """The rows, optionally within inclusive bounds on the date or time that partitions the table."""
-        rows = self._scan().where(self.spec.partitioning.folders_within(since, until))
-        return self.spec.bounded(rows, since, until).select(*self.spec.columns)
+        if since is None and until is None:
+            return self._scan([self.folder])
+        return self.spec.bounded(self.read_partitions(self.stored_partitions(since, until)), since, until)
+
+    def stored_partitions(self, since: date | None = None, until: date | None = None) -> set[int]:
+        """The partitions that have a folder, optionally only those that can hold rows within the bounds."""
+        split = self.spec.partitioning
+        numbers = (int(path.name.split("=")[1]) for path in self.folder.glob(f"{split.name}=*"))
+        return {number for number in numbers if split.can_hold(number, since, until)}
 
     def read_partitions(self, partitions: Collection[int]) -> DataFrame:
-        rows = self._scan().where(F.col(self.spec.partitioning.name).isin(list(partitions)))
-        return rows.select(*self.spec.columns)
+        """Only the files of these partitions are listed."""
+        return self._scan([folder for folder in map(self._partition, sorted(partitions)) if folder.exists()])
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that ``rows`` belong to: one number per month, day, hour or bucket."""
@@ -87,14 +100,15 @@ class ParquetTable:
             rows.write.format("noop").mode("append").save()
         else:
             receipt.create_text(str(self._write(rows, staging, "overwrite").rows))
-        for file in staging.glob("*=*/part-*"):
-            file.move_to(self.folder / file.relative_to(staging))
+        for partition in staging.glob("*=*"):
+            with self._turn_at(partition, _MOVE_LEASE):
+                for file in partition.glob("part-*"):
+                    file.move_to(self.folder / file.relative_to(staging))
         return int(receipt.read_text())
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the table's whole content. The old rows stay until the new ones are completely written."""
-        stored = {int(path.name.split("=")[1]) for path in self.folder.glob(f"{self.spec.partitioning.name}=*")}
-        return self.replace_partitions(rows, stored).rows
+        return self.replace_partitions(rows, self.stored_partitions()).rows
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[int] = ()) -> Written:
         """Replace the partitions that ``rows`` fall in, and ``partitions`` even if none does.
@@ -103,43 +117,80 @@ class ParquetTable:
         """
         self.create_if_missing()
         written = self._write(rows, self.folder, "overwrite", overwrite_scope="dynamic")
-        for number in set(partitions) - written.partitions:
-            folder = self.folder / f"{self.spec.partitioning.name}={number}"
-            self.spec.conform(rows).limit(0).write.mode("overwrite").parquet(str(folder))
+        nothing = self.read_partitions([])
+        obsolete = [number for number in set(partitions) - written.partitions if self._files(number)]
+        with ThreadPoolExecutor(_PARALLEL_JOBS) as pool:
+            list(pool.map(lambda number: self._empty(number, nothing), obsolete))
         return written
 
+    def keep_only(self, condition: Column, partitions: Collection[int]) -> None:
+        """Rewrite ``partitions`` with the rows that meet ``condition``. A stream that appends to one of them waits."""
+        with ExitStack() as turns:
+            for number in sorted(partitions):
+                turns.enter_context(self._turn_at(self._partition(number), _REWRITE_LEASE))
+            if partitions:
+                self.replace_partitions(self.read_partitions(partitions).where(condition), partitions)
+
+    def compact(self) -> set[int]:
+        """Rewrite the partitions that consist of many small files, and return them."""
+        scattered = {
+            number
+            for number in self.stored_partitions()
+            if len(self._files(number)) > self._partition(number).size() // SMALL_FILE_BYTES + 1
+        }
+        self.keep_only(F.lit(True), scattered)
+        return scattered
+
     def upsert(self, rows: DataFrame, precedence: Sequence[str] = ()) -> None:
-        """Insert or update by the table's key, rewriting only the partitions that ``rows`` touch.
+        """Insert or update by the table's key, rewriting only the partitions in which a row changes.
 
         Of the stored and the new rows of a key, the greatest by ``precedence`` wins (null is
-        least), then the new one. Repeating an upsert therefore changes nothing.
+        least), then the new one. Repeating an upsert therefore writes nothing.
         """
         self.create_if_missing()
-        key, split = self.spec.key, self.spec.partitioning
+        key = self.spec.key
         rest = [name for name in self.spec.columns if name not in (*key, *precedence)]
-        with cached(self.spec.conform(rows)) as incoming:
-            touched = self.partitions_of(incoming)
-            if not touched:
-                return
-            stored = self.read_partitions(touched).withColumn("is_new", F.lit(False))
-            winners = (
+        values, is_new = F.struct(*precedence, *rest), F.col("is_new")
+        reduced = self.spec.conform(rows).groupBy(*key).agg(F.max(values).alias("winner")).select(*key, "winner.*")
+        with cached(reduced) as incoming:
+            stored = self.read_partitions(self.partitions_of(incoming)).withColumn("is_new", F.lit(False))
+            contests = (
                 stored.unionByName(incoming.withColumn("is_new", F.lit(True)))
                 .groupBy(*key)
-                .agg(F.max(F.struct(*precedence, "is_new", *rest)).alias("winner"))
-                .select(*key, "winner.*")
+                .agg(
+                    F.max_by(values, F.struct(*precedence, is_new)).alias("winner"),
+                    F.max(F.when(~is_new, values)).alias("before"),
+                )
+                .select(*key, "winner.*", F.col("winner").eqNullSafe(F.col("before")).alias("unchanged"))
             )
-            # Grouping has scattered the partitions. Rebalancing gathers thin ones and splits crowded ones.
-            self.replace_partitions(winners.withColumn(split.name, split.of_rows()).hint("rebalance", split.name))
+            with cached(contests) as winners:
+                if changed := self.partitions_of(winners.where(~F.col("unchanged"))):
+                    self.replace_partitions(winners.where(self.spec.partitioning.of_rows().isin(list(changed))))
+
+    def _scan(self, folders: Sequence[StoragePath]) -> DataFrame:
+        reader = self.spark.read.schema(self.spec.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(folder.pattern for folder in folders))
+
+    def _partition(self, number: int) -> StoragePath:
+        return self.folder / f"{self.spec.partitioning.name}={number}"
+
+    def _files(self, number: int) -> list[StoragePath]:
+        return self._partition(number).glob("part-*")
+
+    def _turn_at(self, partition: StoragePath, length: timedelta) -> AbstractContextManager[None]:
+        return lease(self._warehouse / f"_leases/{self.spec.name}/{partition.name}", length)
 
-    def _scan(self) -> DataFrame:
-        schema = StructType(list(self.spec.schema)).add(self.spec.partitioning.name, LONG)
-        return self.spark.read.schema(schema).parquet(self.folder.pattern)
+    def _empty(self, number: int, nothing: DataFrame) -> None:
+        """A partitioned write of no rows leaves no file, where a plain one would leave an empty one."""
+        name = self.spec.partitioning.name
+        writer = nothing.withColumn(name, F.lit(number)).write.option("partitionOverwriteMode", "static")
+        writer.parquet(str(self._partition(number)), "overwrite", partitionBy=name)
 
     def _write(self, rows: DataFrame, folder: StoragePath, mode: str, overwrite_scope: str = "static") -> Written:
         split, seen = self.spec.partitioning, Observation()
+        numbered = self.spec.conform(rows).withColumn(split.name, split.of_rows())
         (
-            self.spec.conform(rows)
-            .withColumn(split.name, split.of_rows())
+            (numbered if split == WHOLE else numbered.hint("rebalance", split.name))
             .observe(seen, F.count("*").alias("rows"), F.collect_set(split.name).alias("partitions"))
             .sortWithinPartitions(split.name, *self.spec.sort_by)
             .write.option("partitionOverwriteMode", overwrite_scope)

@@ -6,9 +6,11 @@ import logging
 from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from flightops.functions.parsing import parse_as
+from flightops.schemas import TEXT
 from flightops.sources import tables
 from flightops.sources.raw_csv import csv_options
 from flightops.sources.storage import StoragePath
@@ -48,6 +50,10 @@ def read_predictions(
     return Predictions("csv", text.select(*typed))
 
 
-def write_csv_copy(predictions: DataFrame, location: str) -> None:
-    """Export predictions as headed CSV parts to a ``location`` that does not exist yet."""
-    predictions.select(*tables.PREDICTIONS.columns).write.options(**csv_options()).csv(location)
+def write_csv_copy(predictions: DataFrame, location: str) -> bool:
+    """Export predictions as headed CSV parts to a new ``location``; return whether they must be read as multiline."""
+    columns, seen = tables.PREDICTIONS.columns, Observation()
+    texts = [column.name for column in tables.PREDICTIONS.schema if column.dataType == TEXT]
+    line_breaks = F.count_if(F.concat_ws("", *texts).rlike("[\r\n]")).alias("line_breaks")
+    predictions.select(*columns).observe(seen, line_breaks).write.options(**csv_options()).csv(location)
+    return seen.get["line_breaks"] > 0

@@ -13,6 +13,9 @@ import uuid
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Files keep their age when copied, and by default a stream skips those a week older than the newest.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 class StoragePath:
     """A fully qualified path, resolved with the session's own file system settings."""
@@ -43,6 +46,9 @@ class StoragePath:
         """The path as a glob pattern that matches only itself, which is what Spark's readers take."""
         return re.sub(r"([*?\[\]{}\\])", r"\\\1", self._text)
 
+    def beside(self, name: str) -> StoragePath:
+        return self._on_same_system(f"{self._text.rsplit('/', 1)[0]}/{name}")
+
     def relative_to(self, folder: StoragePath) -> str:
         return self._text.removeprefix(str(folder)).lstrip("/")
 

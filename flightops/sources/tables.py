@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
-from datetime import date, datetime
+from dataclasses import dataclass, replace
+from datetime import date, datetime, timezone
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -26,34 +26,38 @@ class BatchId(NamedTuple):
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Splits a Parquet table into ``<name>=<number>`` folders, numbered by ``transform(column)``."""
+    """Splits a Parquet table into ``<name>=<number>`` folders, numbered by ``transform(column)``.
+
+    If the column is a date or a time, ``clock`` is the format that gives the same number.
+    """
 
     name: str
     column: str
     transform: Callable[[Column], Column]
+    clock: str | None = None
 
     def of_rows(self) -> Column:
         return F.coalesce(self.transform(F.col(self.column)), F.lit(0)).cast("long")
 
+    def of_moment(self, moment: date) -> int:
+        in_utc = utc_moment(moment).astimezone(timezone.utc) if isinstance(moment, datetime) else moment
+        return int(in_utc.strftime(self.clock))
+
     def rows_within(self, since: date | None, until: date | None) -> Column:
         """True where ``column`` lies within the inclusive bounds; None leaves an end open."""
-        return _within(F.col(self.column), since, until, _literal)
+        lower = [] if since is None else [F.col(self.column) >= _literal(since)]
+        upper = [] if until is None else [F.col(self.column) <= _literal(until)]
+        return all_of(lower + upper)
 
-    def folders_within(self, since: date | None, until: date | None) -> Column:
-        """True for the folders that can hold such rows, so that Spark does not open the others."""
-        return _within(F.col(self.name), since, until, lambda bound: self.transform(_literal(bound)))
+    def can_hold(self, number: int, since: date | None, until: date | None) -> bool:
+        """Whether that folder can hold such rows."""
+        return (since is None or number >= self.of_moment(since)) and (until is None or number <= self.of_moment(until))
 
 
 def _literal(bound: date) -> Column:
     return F.lit(utc_moment(bound) if isinstance(bound, datetime) else bound)
 
 
-def _within(value: Column, since: date | None, until: date | None, convert: Callable[[date], Column]) -> Column:
-    lower = [] if since is None else [value >= convert(since)]
-    upper = [] if until is None else [value <= convert(until)]
-    return all_of(lower + upper)
-
-
 # Spark swaps a partition only once its new rows are written, but empties an unpartitioned table
 # before it starts. So a table that needs no splitting is kept as a single partition.
 WHOLE = Partitioning("whole", "*", lambda _: F.lit(0))
@@ -61,13 +65,17 @@ WHOLE = Partitioning("whole", "*", lambda _: F.lit(0))
 
 @dataclass(frozen=True)
 class TableSpec:
-    """``key`` is set on tables that take upserts; it must decide a row's partition."""
+    """``key`` is set on tables that take upserts; it must decide a row's partition.
+
+    In a database, the columns in ``indexed`` get an index. They are never null.
+    """
 
     name: str
     schema: StructType
     sort_by: tuple[str, ...] = ()
     partitioning: Partitioning = WHOLE
     key: tuple[str, ...] = ()
+    indexed: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -98,19 +106,19 @@ def _yyyymmddhh(time: Column) -> Column:
 
 
 def monthly(column: str) -> Partitioning:
-    return Partitioning("yyyymm", column, _yyyymm)
+    return Partitioning("yyyymm", column, _yyyymm, "%Y%m")
 
 
 def daily(column: str) -> Partitioning:
-    return Partitioning("yyyymmdd", column, _yyyymmdd)
+    return Partitioning("yyyymmdd", column, _yyyymmdd, "%Y%m%d")
 
 
 def hourly(column: str) -> Partitioning:
-    return Partitioning("yyyymmddhh", column, _yyyymmddhh)
+    return Partitioning("yyyymmddhh", column, _yyyymmddhh, "%Y%m%d%H")
 
 
 def hashed(column: str, buckets: int) -> Partitioning:
-    return Partitioning("bucket", column, lambda value: F.pmod(F.xxhash64(value), F.lit(buckets)))
+    return Partitioning(f"bucket_of_{buckets}", column, lambda value: F.pmod(F.xxhash64(value), F.lit(buckets)))
 
 
 def _kpi_mart(name: str, **dimensions: DataType) -> TableSpec:
@@ -129,7 +137,30 @@ RAW_FLIGHTS = TableSpec(
         crsdeptime=TEXT,
     ),
 )
-FLIGHTS = TableSpec("flights", schemas.FLIGHT, ("flightdate", "origin", "reporting_airline"), monthly("flightdate"))
+FLIGHTS = TableSpec(
+    "flights",
+    schemas.FLIGHT,
+    ("flightdate", "origin", "reporting_airline"),
+    monthly("flightdate"),
+    indexed=("flightdate",),
+)
+TIMED_FLIGHTS = TableSpec(
+    "timed_flights",
+    struct(
+        flight_id=LONG,
+        reporting_airline=TEXT,
+        origin=TEXT,
+        dest=TEXT,
+        sched_dep=TIME,
+        sched_arr=TIME,
+        depdelay=DOUBLE,
+        arrdelay=DOUBLE,
+        cancelled=INT,
+        diverted=INT,
+    ),
+    ("origin", "dest", "sched_dep"),
+    daily("sched_dep"),
+)
 AIRLINES = TableSpec("airlines", schemas.AIRLINE, ("airline",))
 
 AGG_AIRLINE = _kpi_mart("agg_airline", airline=TEXT)
@@ -148,6 +179,18 @@ ROUTE_COUNTERS = TableSpec(
     struct(period=LONG, origin=TEXT, dest=TEXT, **schemas.KPI_COUNTERS),
     partitioning=Partitioning("increment", "period", lambda period: period),
 )
+MART_COUNTERS = TableSpec(
+    "mart_counters",
+    struct(
+        month_start=DATE,
+        **dict.fromkeys(("mart", "airline", "airport", "city", "state", "origin", "dest"), TEXT),
+        **dict.fromkeys(("dep_hour", "year", "month", "day_of_week"), INT),
+        **schemas.KPI_COUNTERS,
+        **dict.fromkeys(schemas.DELAY_CAUSES.values(), DOUBLE),
+    ),
+    ("mart",),
+    monthly("month_start"),
+)
 FLIGHT_REPORTS = TableSpec(
     "flight_reports",
     struct(
@@ -174,14 +217,31 @@ AIRCRAFT_SKETCHES = TableSpec(
 # Live traffic
 
 FLIGHT_EVENTS = TableSpec("flight_events", schemas.RECORD, ("received_at",), daily("received_at"))
-FLIGHTS_LIVE = TableSpec("flights_live", schemas.LIVE_FLIGHT, ("event_time",), hourly("event_time"))
+FLIGHTS_LIVE = TableSpec(
+    "flights_live", schemas.LIVE_FLIGHT, ("event_time",), hourly("event_time"), indexed=("event_time",)
+)
 LIVE_AIRLINE_STATS = TableSpec(
     "live_airline_stats",
     struct(batch_time=TIME, airline=TEXT, **schemas.AIRLINE_COUNTERS),
     ("batch_time", "airline"),
     hourly("batch_time"),
+    indexed=("batch_time", "airline"),
 )
 LIVE_TABLES = (FLIGHTS_LIVE, LIVE_AIRLINE_STATS)
+DASHBOARD_POINTS = TableSpec("dashboard_points", struct(panel=TEXT, label=TEXT, time=TIME, value=DOUBLE))
+DASHBOARD_EVENTS = TableSpec(
+    "dashboard_events",
+    struct(
+        event_time=TIME,
+        airline=TEXT,
+        origin=TEXT,
+        dest=TEXT,
+        dep_delay=DOUBLE,
+        arr_delay=DOUBLE,
+        cancelled=INT,
+        delay_category=TEXT,
+    ),
+)
 AIRLINE_MINUTE_STATS = TableSpec(
     "airline_minute_stats",
     struct(minute_start=TIME, airline=TEXT, **schemas.AIRLINE_COUNTERS, delay_rate=DOUBLE),
@@ -193,6 +253,9 @@ QUARANTINED_EVENTS = TableSpec(
     ("received_at",),
     daily("received_at"),
 )
+REPUBLISHED_RECORDS = TableSpec(
+    "republished_records", struct(record_id=LONG, received_at=TIME), ("received_at",), daily("received_at")
+)
 DISTINCT_EVENTS = TableSpec("distinct_events", schemas.LIVE_FLIGHT, ("event_time",), daily("event_time"))
 VOLUME = TableSpec("volume", struct(time=TIME, flights=LONG), ("time",), daily("time"), key=("time",))
 CLOSED_VOLUME = TableSpec("closed_volume", VOLUME.schema, ("time",), daily("time"))
@@ -207,7 +270,20 @@ ALERT_COUNTS = TableSpec(
     "alert_counts", struct(slot=TIME, flights=LONG, delayed=LONG), ("slot",), daily("slot"), key=("slot",)
 )
 ALERT_EPISODES = TableSpec(
-    "alert_episodes", struct(fired_at=TIME, resolved_at=TIME, peak_rate=DOUBLE), ("fired_at",)
+    "alert_episodes", struct(fired_at=TIME, resolved_at=TIME, peak_rate=DOUBLE), ("fired_at",), daily("resolved_at")
+)
+ALERT_SIGHTINGS = TableSpec(
+    "alert_sightings",
+    struct(first_tick=TIME, last_tick=TIME, flights=LONG, delayed=LONG),
+    ("last_tick",),
+    hourly("last_tick"),
+)
+ALERT_TICKS = TableSpec(
+    "alert_ticks",
+    struct(time=TIME, flights=LONG, delay_rate=DOUBLE, state=TEXT, state_since=TIME),
+    ("time",),
+    daily("time"),
+    key=("time",),
 )
 FEED_SPANS = TableSpec(
     "feed_spans",
@@ -216,6 +292,7 @@ FEED_SPANS = TableSpec(
     daily("slot"),
     key=("origin", "slot"),
 )
+BOARD_BUCKETS = 32
 ROUTE_STATUS = TableSpec(
     "route_status",
     struct(
@@ -228,7 +305,7 @@ ROUTE_STATUS = TableSpec(
         delay_category=TEXT,
     ),
     ("origin", "dest", "airline"),
-    hashed("origin", 4),
+    hashed("origin", BOARD_BUCKETS),
     key=("airline", "origin", "dest"),
 )
 
@@ -241,6 +318,7 @@ OUTLOOK_LEVELS = TableSpec(
     struct(level=INT, airline=TEXT, origin=TEXT, dest=TEXT, block=TEXT, dow=INT, n=LONG, p=DOUBLE, a=DOUBLE),
     ("origin",),
 )
+OUTLOOK_AVERAGE = TableSpec("outlook_average", struct(average_p=DOUBLE))
 OUTLOOK_ANSWERS = TableSpec(
     "outlook_answers",
     struct(
@@ -277,3 +355,9 @@ BACKTEST_SCORES = TableSpec(
 )
 
 ALL = {spec.name: spec for spec in tuple(globals().values()) if isinstance(spec, TableSpec)}
+
+# The fact table as monthly updates keep it: with what it takes to tell a correction from a new flight.
+# Whatever reads ``FLIGHTS`` can read this too.
+REVISABLE_FLIGHTS = replace(
+    FLIGHTS, schema=StructType([*schemas.FLIGHT, *struct(flight_number=TEXT, source_file=TEXT, file_rank=INT)])
+)

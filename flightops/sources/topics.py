@@ -5,16 +5,18 @@ Subscribing gives a stream of ``record_id``, ``received_at`` and ``value``, what
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from flightops import schemas
-from flightops.sources.storage import StoragePath
+from flightops.sources.storage import ANY_FILE_AGE, StoragePath
 from flightops.sources.tables import FLIGHT_EVENTS
 from flightops.sources.warehouse import ParquetWarehouse, Source, open_warehouse
 
@@ -24,14 +26,12 @@ _PARTITION_BITS = 16
 # A crowded Kafka partition is read by several tasks, of this many records each.
 RECORDS_PER_TASK = 250_000
 
-# Folders are cut into batches by size, at file boundaries. These are a record's usual bytes.
-_JSON_RECORD_BYTES = 256
-_ARCHIVED_RECORD_BYTES = 32
+BATCH_RECORDS = 5_000
 
-# Spark makes no split under 4 MB, and that much of an archive is seconds of decoding. So one with
-# less than the first size per core is dealt out again, in shares of at least the second.
-_IDLE_BELOW_BYTES = 1 << 20
-_SMALLEST_SHARE_BYTES = 1 << 19
+# Folders are cut into batches by size, at file boundaries. No published event is shorter than its field names
+# with their punctuation and a character each; the size of an archived record is a usual one.
+_SHORTEST_EVENT_BYTES = sum(len(f'"{name}":0,') for name in schemas.EVENT.names)
+_ARCHIVED_RECORD_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -78,35 +78,33 @@ def kafka_records(messages: DataFrame) -> DataFrame:
 class FolderTopic:
     """A folder of text files with one event per line.
 
-    Lines have no address, so ``record_id`` is a hash of the file and the text: equal lines of one
-    file share it. ``received_at`` is the time the file was written.
+    ``record_id`` is a hash of the file and the line's position, and ``received_at`` is the time the
+    file was written. A batch takes whole files, so ``publish`` puts at most ``records_per_file`` in one.
     """
 
     location: str
+    records_per_file: int = BATCH_RECORDS
 
     def subscribe(self, spark: SparkSession, first_start: datetime | None, max_records: int) -> DataFrame:
         folder = StoragePath(spark, self.location)
         folder.make_folder()
-        lines = _file_reader(spark, max_records * _JSON_RECORD_BYTES).text(folder.pattern)
+        lines = _file_reader(spark, max_records * _SHORTEST_EVENT_BYTES).text(folder.pattern)
+        split = F.xxhash64("_metadata.file_name", "_metadata.file_block_start")
         return _written_since(lines, first_start).select(
-            F.xxhash64("_metadata.file_name", "value").alias("record_id"),
+            F.xxhash64(split, _line_number(split)).alias("record_id"),
             F.col("_metadata.file_modification_time").alias("received_at"),
             "value",
         )
 
     def publish(self, values: DataFrame) -> None:
-        values.write.mode("append").text(self.location)
+        values.write.mode("append").option("maxRecordsPerFile", self.records_per_file).text(self.location)
 
 
 @dataclass(frozen=True)
 class ArchivedTopic:
-    """A Parquet file or folder of topic records, replayed with their own ids and arrival times.
-
-    ``complete`` says that it will not grow while it is read, so the tasks can be fitted to its size.
-    """
+    """A Parquet file or folder of topic records, replayed with their own ids and arrival times."""
 
     location: str
-    complete: bool = False
 
     def subscribe(self, spark: SparkSession, first_start: datetime | None, max_records: int) -> DataFrame:
         archive = StoragePath(spark, self.location)
@@ -115,8 +113,7 @@ class ArchivedTopic:
         # A file stream takes a folder or a pattern but no single file, so the name becomes a pattern.
         only_name = "{" + name.replace(",", "\\,") + "}"
         records = reader.option("recursiveFileLookup", True).parquet(f"{parent}/{only_name}")
-        records = _written_since(records, first_start)
-        return _spread_if_small(records, archive) if self.complete else records
+        return _written_since(records, first_start)
 
 
 WritableTopic = KafkaTopic | FolderTopic
@@ -140,26 +137,26 @@ def archived_topic(spark: SparkSession, source: Source) -> ArchivedTopic:
     warehouse = open_warehouse(spark, source)
     if not isinstance(warehouse, ParquetWarehouse):
         raise ValueError("only a folder of archived records can be read as a stream")
-    return ArchivedTopic(str(warehouse.locate(FLIGHT_EVENTS)), complete=True)
+    return ArchivedTopic(str(warehouse.locate(FLIGHT_EVENTS)))
 
 
-def archived_records(spark: SparkSession, source: Source) -> DataFrame:
-    """The same records as a batch."""
-    warehouse = open_warehouse(spark, source)
-    records = warehouse.read(FLIGHT_EVENTS)
-    if isinstance(warehouse, ParquetWarehouse):
-        return _spread_if_small(records, warehouse.locate(FLIGHT_EVENTS))
-    return records
+def _file_reader(spark: SparkSession, max_bytes: int) -> DataStreamReader:
+    return spark.readStream.options(maxBytesPerTrigger=max_bytes, **ANY_FILE_AGE)
 
 
-def _spread_if_small(records: DataFrame, archive: StoragePath) -> DataFrame:
-    cores, size = records.sparkSession.sparkContext.defaultParallelism, archive.size()
-    tasks = min(cores, size // _SMALLEST_SHARE_BYTES)
-    return records.repartition(tasks) if tasks > 1 and size < cores * _IDLE_BELOW_BYTES else records
+def _line_number(split: Column) -> Column:
+    """Counts the lines of each split of a file. Text files have no row index, and streams no running id."""
 
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        seen: Counter[int] = Counter()
+        for splits in batches:
+            numbers = []
+            for number in splits.to_pylist():
+                numbers.append(seen[number])
+                seen[number] += 1
+            yield pa.array(numbers, pa.int64())
 
-def _file_reader(spark: SparkSession, max_bytes: int) -> DataStreamReader:
-    return spark.readStream.option("maxBytesPerTrigger", max_bytes)
+    return F.arrow_udf(count, "long")(split)
 
 
 def _written_since(rows: DataFrame, moment: datetime | None) -> DataFrame:

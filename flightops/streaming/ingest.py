@@ -25,7 +25,7 @@ from flightops.operators.events import (
 )
 from flightops.session import cached
 from flightops.sources import tables
-from flightops.sources.raw_csv import watch_csv_tree
+from flightops.sources.raw_csv import Multiline, watch_csv_tree
 from flightops.sources.tables import BatchId
 from flightops.sources.topics import Topic
 from flightops.sources.warehouse import Warehouse
@@ -53,7 +53,8 @@ def start_live_ingest(topic: Topic, warehouse: Warehouse, settings: StreamSettin
         log.info("batch %d: %d records, %d valid flights, %d counter rows", batch.number, received, valid, counter_rows)
 
     job = StreamJob(warehouse.spark, settings)
-    return job.start(classify_events(parse_events(job.subscribe(topic))).drop("record_id", "value"), ingest)
+    events = classify_events(parse_events(job.subscribe(topic))).drop("record_id", "value")
+    return job.start(events, ingest, appends_to=[detail, counters])
 
 
 def start_archive(topic: Topic, warehouse: Warehouse, settings: StreamSettings) -> StreamingQuery:
@@ -98,7 +99,7 @@ def start_deduplicated_ingest(
 
 
 def start_monthly_file_load(
-    landing: str, warehouse: Warehouse, settings: StreamSettings, multiline: bool = False
+    landing: str, warehouse: Warehouse, settings: StreamSettings, multiline: Multiline = False
 ) -> StreamingQuery:
     """Append every CSV file below ``landing`` to the fact table once, those already there included."""
     files = watch_csv_tree(warehouse.spark, landing, settings.max_records * _REPORT_BYTES, multiline)

@@ -7,17 +7,20 @@ of dropping events that arrive later than that.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightops.functions.aggregates import all_present
-from flightops.functions.clock import MINUTE, interval_text
+from flightops.functions.clock import DAY, EPOCH, MINUTE, interval_text, last_tick, moment_of
 from flightops.operators.alerts import HIGH_DELAY, AlertRule, alert_episodes, slot_counts
 from flightops.operators.events import accepted_events
 from flightops.operators.live import SHORT_SPAN, airline_delay_windows, volume_buckets
 from flightops.operators.runs import FEED_SILENCE, feed_spans
+from flightops.session import cached
 from flightops.sources import tables
 from flightops.sources.tables import BatchId
 from flightops.sources.topics import Topic
@@ -84,25 +87,40 @@ def start_alert_episodes(
 ) -> StreamingQuery:
     """Keep the table of when the alert fired and cleared.
 
-    After each batch the episodes are derived afresh from two counts per minute, so a late event
-    can lengthen, split or withdraw an earlier one.
+    A late event can lengthen, split or withdraw an earlier episode. So each batch derives the episodes
+    afresh, from two counts per minute, but only those that reach into the first day it touches or a later one.
     """
     counts, episodes = warehouse.table(tables.ALERT_COUNTS), warehouse.table(tables.ALERT_EPISODES)
     counts.create_if_missing()
     episodes.create_if_missing()
 
     def revise(changed: DataFrame, _: BatchId) -> None:
-        counts.upsert(changed)
-        episodes.replace(alert_episodes(counts.read(), rule))
+        with cached(changed):
+            counts.upsert(changed)
+            earliest = moment_of(changed, F.min(F.greatest("slot", F.lit(EPOCH))))
+        if earliest == EPOCH:
+            # An event from a broken clock may lie too far back to count days from.
+            episodes.replace(alert_episodes(counts.read(), rule))
+        elif earliest is not None:
+            day = last_tick(earliest - rule.hold, DAY)
+            fired = moment_of(episodes.read(since=day), F.min(F.greatest("fired_at", F.lit(EPOCH)))) or day
+            since = min(fired, day) - rule.hold
+            revised = alert_episodes(counts.read(since - rule.span), rule, since).where(F.col("resolved_at") >= day)
+            episodes.replace_partitions(revised, episodes.stored_partitions(since=day))
 
     job = StreamJob(warehouse.spark, settings)
     flights = _live_flights(job, topic, max_lateness, "cancelled", "delay_category")
     return job.start(slot_counts(flights, rule), revise, "update")
 
 
-def start_route_status(topic: Topic, warehouse: ParquetWarehouse, settings: StreamSettings) -> StreamingQuery:
-    """Keep a board of each airline's latest event on each route. A late event never displaces a newer one."""
-    board = warehouse.table(tables.ROUTE_STATUS)
+def start_route_status(
+    topic: Topic, warehouse: ParquetWarehouse, settings: StreamSettings, buckets: int = tables.BOARD_BUCKETS
+) -> StreamingQuery:
+    """Keep a board of each airline's latest event on each route. A late event never displaces a newer one.
+
+    A new board is divided into ``buckets`` by airport, and a batch rewrites only those in which a row changes.
+    """
+    board = warehouse.table(replace(tables.ROUTE_STATUS, partitioning=tables.hashed("origin", buckets)))
     board.create_if_missing()
     job = StreamJob(warehouse.spark, settings)
     columns = board.spec.columns

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import Literal
@@ -17,7 +17,7 @@ from flightops.operators.events import BATCH_INTERVAL
 from flightops.sources.parquet import ParquetTable
 from flightops.sources.storage import StoragePath
 from flightops.sources.tables import BatchId
-from flightops.sources.topics import Topic
+from flightops.sources.topics import BATCH_RECORDS, Topic
 from flightops.sources.warehouse import Table
 
 BACKFILL_RECORDS = 200_000_000
@@ -29,18 +29,23 @@ class StreamSettings:
 
     ``checkpoint`` is a shared folder that belongs to this one job. ``start`` matters only the first
     time. A ``trigger`` of None works through what has arrived and then stops. ``max_records`` limits
-    a batch; the rest waits for the next.
+    a batch; the rest waits for the next. After every ``compact_every`` batches the job merges the
+    small files that its appends have left.
     """
 
     checkpoint: str
     start: Literal["latest", "earliest"] = "latest"
     trigger: timedelta | None = BATCH_INTERVAL
-    max_records: int = 5_000
+    max_records: int = BATCH_RECORDS
+    compact_every: int = 240
 
     def __post_init__(self) -> None:
         if self.start not in ("latest", "earliest"):
             raise ValueError(f"start must be latest or earliest, not {self.start}")
 
+    def compacts_after(self, batch: BatchId) -> bool:
+        return (batch.number + 1) % self.compact_every == 0
+
     @classmethod
     def backfill(cls, checkpoint: object, max_records: int = BACKFILL_RECORDS) -> StreamSettings:
         """Read everything there is, in large batches, and stop."""
@@ -58,28 +63,43 @@ class StreamJob:
         if not record.exists():
             record.create_text(json.dumps({"id": uuid.uuid4().hex, "first_start": utc_moment().isoformat()}))
         self._identity = json.loads(record.read_text())
+        self._skips_backlog = False
 
     def subscribe(self, topic: Topic) -> DataFrame:
         from_start = self._settings.start == "earliest"
         first_start = None if from_start else datetime.fromisoformat(self._identity["first_start"])
+        self._skips_backlog = not from_start and not (self._folder / "caught-up").exists()
         return topic.subscribe(self._spark, first_start, self._settings.max_records)
 
     def start(
-        self, stream: DataFrame, handle: Callable[[DataFrame, BatchId], object], mode: str = "append"
+        self,
+        stream: DataFrame,
+        handle: Callable[[DataFrame, BatchId], object],
+        mode: str = "append",
+        appends_to: Collection[Table] = (),
     ) -> StreamingQuery:
         """Call ``handle`` with each micro-batch. After a stop it gets the last batch again."""
         interval = self._settings.trigger
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval_text(interval)}
 
         def on_batch(rows: DataFrame, number: int) -> None:
-            handle(rows, BatchId(self._identity["id"], number))
-
-        writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
-        return writer.option("checkpointLocation", str(self._folder / "progress")).start()
+            batch = BatchId(self._identity["id"], number)
+            handle(rows, batch)
+            for table in appends_to:
+                if isinstance(table, ParquetTable) and self._settings.compacts_after(batch):
+                    table.compact()
+
+        writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
+        writer = writer.option("checkpointLocation", str(self._folder / "progress"))
+        if self._skips_backlog:
+            # This trigger ignores the batch limit, so all files from before the first start are passed over at once.
+            writer.trigger(once=True).start().awaitTermination()
+            (self._folder / "caught-up").create_text("")
+        return writer.trigger(**trigger).start()
 
     def append_to(self, table: Table, stream: DataFrame) -> StreamingQuery:
         table.create_if_missing()
-        return self.start(stream, table.append_batch)
+        return self.start(stream, table.append_batch, appends_to=[table])
 
     def upsert_into(self, table: ParquetTable, aggregate: DataFrame) -> StreamingQuery:
         """Keep ``table`` equal to a streaming aggregate by writing the groups that each batch changes."""

@@ -1,3 +1,5 @@
+import re
+
 from flightops.jobs.outlook import answer_requests, refresh_outlook_levels
 from flightops.sources import tables
 from flightops.sources.predictions import write_csv_copy
@@ -18,5 +20,5 @@ def test_the_csv_copy_the_table_and_the_stored_groups_give_the_same_answers(ware
     for predictions in (build.predictions(dict(flightdate=build.day(1))), scored):
         refresh_outlook_levels(predictions, warehouse)
     from_groups = answer_requests(asked, warehouse, stored_levels=True)
-    assert "Expand" not in plan_of(from_groups)
+    assert not re.search("Expand|delay_probability", plan_of(from_groups))
     assert_same_rows(from_groups, expected)

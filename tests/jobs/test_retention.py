@@ -1,10 +1,12 @@
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import timedelta
 
 import pytest
 
 from flightops.functions.clock import DAY, HOUR
-from flightops.jobs.retention import compact_airline_counters, expire_live_tables
+from flightops.jobs.retention import compact_airline_counters, expire_live_tables, expire_rows
 from flightops.sources import tables
+from flightops.sources.leases import lease
 from tests import build
 from tests.build import NOON, at
 from tests.compare import assert_same_rows, data_files, rows_of
@@ -14,7 +16,10 @@ EXPIRED = (NOW - 3 * DAY, NOW - DAY)
 KEPT = (NOW - DAY + timedelta(seconds=1), NOW + HOUR, NOW + HOUR)
 
 
-def test_rows_expire_at_one_day_and_a_second_run_writes_nothing(warehouse):
+@pytest.mark.parametrize("place", ["warehouse", "database"])
+def test_rows_expire_at_one_day_and_a_second_run_writes_nothing(request, place, tmp_path):
+    warehouse = request.getfixturevalue(place)
+
     def contents(times):
         return {
             tables.FLIGHTS_LIVE: build.live(*(dict(event_time=time) for time in times)),
@@ -30,9 +35,29 @@ def test_rows_expire_at_one_day_and_a_second_run_writes_nothing(warehouse):
     for spec, rows in contents(KEPT).items():
         assert_same_rows(warehouse.read(spec), rows)
 
-    files = data_files(warehouse.root)
+    files = data_files(tmp_path)
     expire_live_tables(warehouse, NOW)
-    assert data_files(warehouse.root) == files
+    assert data_files(tmp_path) == files
+
+
+def test_an_event_that_arrives_while_its_hour_is_rewritten_is_kept(warehouse, monkeypatch):
+    expiring, appending = (warehouse.table(tables.FLIGHTS_LIVE) for _ in range(2))
+    expiring.replace(build.live(dict(event_time=at(10)), dict(event_time=at(40))))
+    late, rewrite = build.live(dict(event_time=at(50))), expiring.replace_partitions
+    with ThreadPoolExecutor(1) as pool:
+
+        def append_first(*arguments):
+            wait([pool.submit(appending.append_batch, late, tables.BatchId("stream", 0))], timeout=3)
+            rewrite(*arguments)
+
+        monkeypatch.setattr(expiring, "replace_partitions", append_first)
+        expire_rows(expiring, at(30))
+    assert_same_rows(expiring.read().select("event_time"), [(at(40),), (at(50),)])
+
+
+def test_the_lease_of_a_job_that_never_returns_lapses(warehouse):
+    with lease(warehouse.root / "lease", timedelta(seconds=1)), lease(warehouse.root / "lease", HOUR):
+        assert len((warehouse.root / "lease").glob("until-*")) == 1
 
 
 def test_a_retention_that_would_keep_nothing_is_refused(warehouse):

@@ -84,7 +84,7 @@ def test_the_outlook_agrees_with_a_search_per_request(world):
     flights, asked = world
     expected = [(number, *plain_answer(flights, request)) for number, request in enumerate(asked)]
     assert {row[4] for row in expected} == {None, *(level.label for level in outlook.LEVELS)}
-    answers = outlook.itinerary_outlook(build.predictions(*flights), build.requests(*asked))
+    answers = outlook.itinerary_outlook(outlook.outlook_figures(build.predictions(*flights)), build.requests(*asked))
     assert_same_rows(answers.select("request_id", "n", "p", "a", "label", "exact"), expected)
 
 
@@ -92,7 +92,7 @@ def test_day_curves_agree_with_a_search_per_request(world):
     flights, asked = world
     expected = [(number, *point) for number, request in enumerate(asked) for point in plain_curve(flights, request)]
     assert {row[1] for row in expected} == {"route", "origin"}
-    assert_same_rows(outlook.day_curve(build.predictions(*flights), build.requests(*asked)), expected)
+    assert_same_rows(outlook.day_curve(outlook.level_stats(build.predictions(*flights)), build.requests(*asked)), expected)
 
 
 def test_segments_agree_with_a_search_per_request(world):
@@ -114,13 +114,14 @@ def test_any_choice_of_filters_can_be_summed_up(world, filters):
 @pytest.mark.parametrize(("on_route", "label"), [(30, "this route"), (29, "this airport at this time")])
 def test_the_order_of_the_levels_decides_and_not_their_size(on_route, label):
     flights = build.predictions(*[dict(deptimeblk=EVENING)] * on_route, *[dict(dest="CCC")] * 100)
-    assert outlook.itinerary_outlook(flights, build.requests({})).first().label == label
+    assert outlook.itinerary_outlook(outlook.outlook_figures(flights), build.requests({})).first().label == label
 
 
 def test_an_answer_in_words():
     flights = build.predictions(*[dict(delay_probability=0.125)] * 1_000, dict(origin="CCC", delay_probability=0.375))
     asked = build.requests({}, dict(origin="CCC", dow=1), dict(origin="ZZZ"))
-    cards = outlook.outlook_cards(outlook.itinerary_outlook(flights, asked)).orderBy("request_id").drop("request_id")
+    answers = outlook.itinerary_outlook(outlook.outlook_figures(flights, asked), asked)
+    cards = outlook.outlook_cards(answers).orderBy("request_id").drop("request_id")
     assert rows_of(cards) == [
         (
             "AAA to BBB, 08:00 to 08:59",

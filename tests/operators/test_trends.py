@@ -102,14 +102,23 @@ def test_missed_connections_agree_with_trying_every_pair():
         *(dict(origin="HUB", depdelay=delay) for delay in [*departures, None]),
         dict(origin="HUB", flightdate=day(1)),
         dict(dest="HUB", reporting_airline="BB"),
+        *(dict(origin="HUB", cancelled=1, depdelay=delay) for delay in (None, None, 500)),
+        dict(dest="HUB", cancelled=1),
+        dict(dest="HUB", diverted=1),
     )
+    departures += [None] * 3
     expected = [
-        ("HUB", 30, slack, 100 * fmean(came - left > slack for came in arrivals for left in departures))
+        ("HUB", 30, slack, 100 * fmean(left is None or came - left > slack for came in arrivals for left in departures))
         for slack in (0, 30)
     ]
     assert_same_rows(missed_connection_risk(flights, (0, 30)), expected)
 
 
+def test_with_only_cancelled_onward_flights_every_connection_is_missed():
+    flights = build.flights(dict(dest="HUB"), *(dict(origin="HUB", cancelled=1, depdelay=late) for late in (None, 200)))
+    assert_same_rows(missed_connection_risk(flights, (0, 90)), [("HUB", 1, 0, 100.0), ("HUB", 1, 90, 100.0)])
+
+
 def leg(departure, arrdelay, inherited=None, **fields):
     return dict(crsdeptime=departure, arrdelay=arrdelay, lateaircraftdelay=inherited, **fields)
 

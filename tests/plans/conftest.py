@@ -19,8 +19,9 @@ ALWAYS_FILLED = {
     "live_airline_stats": set(tables.LIVE_AIRLINE_STATS.columns),
     "predictions": set(),
     "outlook_requests": {"request_id", "origin", "dest", "block"},
+    "timed_flights": {"flight_id", "cancelled", "diverted"},
 }
-IDS = {"record_id", "request_id"}
+IDS = {"record_id", "request_id", "flight_id"}
 
 
 def _roughened(table: pa.Table, filled: set[str]) -> pa.Table:

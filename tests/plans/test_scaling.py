@@ -5,10 +5,11 @@ import re
 import pytest
 
 from flightops.operators.cleaning import clean_flights
+from flightops.operators.dashboards import totals_dashboard
 from flightops.operators.marts import mart_groups
 from flightops.plans.catalog import REPORTS
 from flightops.sources.raw_csv import read_year_folders
-from flightops.sources.tables import FLIGHTS
+from flightops.sources.tables import FLIGHTS, FLIGHTS_LIVE
 from flightops.sources.warehouse import read_table
 from tests.build import csv_file
 from tests.compare import plan_of
@@ -40,10 +41,22 @@ def test_all_marts_together_take_one_scan(spark, sample):
     assert plan_of(mart_groups(read_table(spark, sample, FLIGHTS))).count("FileScan") == 1
 
 
+def test_the_charts_of_the_operations_dashboard_take_one_scan(spark, sample):
+    assert executed_plan(totals_dashboard(read_table(spark, sample, FLIGHTS_LIVE)).points).count("FileScan") == 1
+
+
+def test_answers_scan_the_predictions_only_for_their_sums(spark, sample):
+    assert "delay_probability" not in executed_plan(REPORTS["itinerary_outlook"](spark, sample))
+
+
+def test_the_audit_shuffles_a_digest_and_no_field(spark, sample):
+    (keys,) = re.findall(r"hashpartitioning\((.*?)\)", plan_of(REPORTS["flight_consistency_audit"](spark, sample)))
+    assert keys.count("#") == 2 and "origin" not in keys
+
+
 @pytest.mark.parametrize(
     ("name", "tables"),
     [
-        ("live_dashboard_totals", 1),
         ("live_dashboard_recent", 2),
         ("live_headline_metrics", 1),
         ("outlook_overview", 2),

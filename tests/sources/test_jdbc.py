@@ -1,9 +1,10 @@
 from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 
 from flightops.sources import tables
-from flightops.sources.jdbc import JdbcConnection
+from flightops.sources.jdbc import JdbcConnection, JdbcTable
 from tests import build
 from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.faults import STOP, failing, failing_once
@@ -48,6 +49,21 @@ def test_bad_input_fails_before_the_table_is_emptied(database):
     assert table.read().count() == 1
 
 
+def test_each_live_table_gets_its_own_index(spark, database):
+    for spec in tables.LIVE_TABLES * 2:
+        database.table(spec).create_if_missing()
+    query = "SELECT conglomeratename FROM sys.sysconglomerates WHERE isindex AND conglomeratename LIKE '%_ORDER'"
+    indexes = spark.read.format("jdbc").options(url=database.connection.url, query=query).load()
+    assert_same_rows(indexes, [("FLIGHTS_LIVE_ORDER",), ("LIVE_AIRLINE_STATS_ORDER",)])
+
+
+def test_a_database_that_sorts_its_tables_gets_each_tables_key(spark, database):
+    connection = replace(database.connection, options={"createTableOptions": "ORDER BY ({sort_key})"})
+    with patch.object(JdbcTable, "_save") as save:
+        JdbcTable(spark, connection, tables.LIVE_AIRLINE_STATS).create_if_missing()
+    assert save.call_args.kwargs == {"createTableOptions": 'ORDER BY ("batch_time", "airline")'}
+
+
 def test_a_connection_does_not_show_its_secrets():
     # Credentials made up for the test.
     connection = JdbcConnection("jdbc:example://host?password=made-up", {"password": "made-up"})

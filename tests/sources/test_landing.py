@@ -4,6 +4,7 @@ from flightops.sources.landing import land_missing_years
 from flightops.sources.raw_csv import read_csv_tree, read_year_folders
 from flightops.sources.storage import StoragePath
 from tests.build import csv_file
+from tests.compare import assert_same_rows
 from tests.faults import stopped_after
 
 NAMES = ("2024/2024_1.csv", "2024/2024 2 (100%).csv", "2025/2025_1.csv")
@@ -48,3 +49,21 @@ def test_a_missing_delivery_or_year_is_an_error(spark, folders):
         land_missing_years(spark, str(delivery / "elsewhere"), str(zone))
     with pytest.raises(FileNotFoundError):
         land_missing_years(spark, str(delivery), str(zone), ["1999"])
+
+
+@pytest.mark.parametrize("part_bytes", [97, 1_000])
+def test_a_large_file_lands_in_parts_with_its_lines_unchanged(spark, tmp_path, part_bytes):
+    delivery, zone = tmp_path / "delivery", tmp_path / "zone"
+    large = csv_file(delivery / "2024/2024_1.csv", *(dict(flight_number="é" * number) for number in range(30)))
+    quoted = csv_file(delivery / "2024/2024_2.csv", *[dict(origincityname="two\nlines")] * 30)
+    multiline = ["2024/2024_2.csv"]
+    land_missing_years(spark, str(delivery), str(zone), None, multiline, part_bytes)
+
+    header, *lines = large.read_bytes().splitlines(keepends=True)
+    parts = [part.read_bytes().splitlines(keepends=True) for part in sorted((zone / "2024/2024_1.csv").iterdir())]
+    assert len(parts) > 4 and {part[0] for part in parts} == {header}
+    assert [line for part in parts for line in part[1:]] == lines
+    assert (zone / "2024/2024_2.csv").read_bytes() == quoted.read_bytes()
+    landed, delivered = (read_year_folders(spark, str(root), multiline).collect() for root in (zone, delivery))
+    assert len(landed) == 60
+    assert_same_rows(landed, delivered)

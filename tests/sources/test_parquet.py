@@ -85,6 +85,11 @@ def test_a_crowded_partition_is_written_by_several_tasks(warehouse, configure, w
     assert len(data_files(table.folder)) > 1
 
 
+def test_unordered_tasks_leave_one_file_per_thin_month(table):
+    table.replace(build.flights(*(dict(flightdate=day(number)) for number in range(360))).repartition(16))
+    assert len(data_files(table.folder)) == 12
+
+
 def test_a_bounded_read_does_not_open_other_partitions(warehouse):
     table = warehouse.table(tables.FLIGHTS_LIVE)
     table.replace(build.live(*(dict(event_time=at(minutes)) for minutes in (-120, 0, 10, 20, 30, 120))))
@@ -129,7 +134,10 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(warehouse):
     upsert({at(1): 2, at(2): 3})
     upsert({})
     assert dict(rows_of(table.read())) == {earlier: 1, at(0): 5, at(1): 2, at(2): 3}
-    assert untouched <= data_files(table.folder)
+    files = data_files(table.folder)
+    assert untouched <= files
+    upsert({earlier: 1, at(1): 2})
+    assert data_files(table.folder) == files
 
 
 def test_reading_a_missing_table_names_it(warehouse):

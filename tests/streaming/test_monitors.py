@@ -3,7 +3,7 @@ from flightops.sources import tables
 from flightops.sources.parquet import ParquetTable
 from flightops.streaming import monitors
 from tests.build import NOON, at, event
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, data_files, rows_of
 from tests.faults import stopped_after
 
 
@@ -48,6 +48,17 @@ def test_late_events_shorten_and_withdraw_an_episode(feed, warehouse):
     assert episodes_after(*events_at(NOON, NOON)) == []
 
 
+def test_an_episode_grows_across_midnight_and_earlier_days_are_left_alone(feed, warehouse):
+    midnight, folder = 720, warehouse.table(tables.ALERT_EPISODES).folder
+    feed.run(monitors.start_alert_episodes, *events_at(at(-5_000), dep_delay=15))
+    untouched = data_files(folder)
+    for minutes in (midnight - 7, midnight + 3, midnight - 2, midnight + 8):
+        feed.run(monitors.start_alert_episodes, *events_at(at(minutes), dep_delay=15))
+    expected = [(at(-4_998), at(-4_994), 100.0), (at(midnight - 5), at(midnight + 14), 100.0)]
+    assert_same_rows(warehouse.read(tables.ALERT_EPISODES), expected)
+    assert untouched < data_files(folder)
+
+
 def test_a_late_event_joins_two_sessions(feed, warehouse):
     def sessions_after(*times):
         feed.run(monitors.start_feed_spans, *events_at(*times))
@@ -61,6 +72,8 @@ def test_the_board_shows_the_newest_event_and_of_equals_the_last_record(feed, wa
     feed.run(monitors.start_route_status, event(dep_delay=90), event(dep_delay=20), event(dest=None))
     with stopped_after(ParquetTable, "upsert"):
         feed.run(monitors.start_route_status, event(event_time=at(-1), cancelled=1), event(airline=" "))
-    feed.run(monitors.start_route_status)
+    files = data_files(warehouse.root)
+    feed.run(monitors.start_route_status, event(event_time=at(-2)))
+    assert data_files(warehouse.root) == files
     board = warehouse.read(tables.ROUTE_STATUS).select("airline", "record_id", "delay_category")
     assert_same_rows(board, [("AA", 1, "Delayed"), ("UNKNOWN", 4, "On time")])
