@@ -169,13 +169,11 @@ def outlook_lookup(rows: DataFrame, stats: DataFrame, min_sample: int = MIN_SAMP
 def risk_vs_average(answers: DataFrame, average: DataFrame) -> DataFrame:
     """Put each answer's ``p`` in words: its band, its distance from the average flight, and per 100."""
     points = F.col("points_vs_average")
-    return answers.withColumn("average_p", average.scalar()).withColumns(
-        {"risk": risk_band("p"), "points_vs_average": (F.col("p") - F.col("average_p")) * 100}
-    ).withColumns(
-        {
-            "direction": F.when(points >= 0, "above").when(points < 0, "below"),
-            "late_per_100": F.rint(F.col("p") * 100).try_cast("int"),
-        }
+    return (
+        answers.withColumns({"risk": risk_band("p"), "average_p": average.scalar()})
+        .withColumn("points_vs_average", (F.col("p") - F.col("average_p")) * 100)
+        .withColumn("direction", F.when(points >= 0, "above").when(points < 0, "below"))
+        .withColumn("late_per_100", F.rint(F.col("p") * 100).try_cast("int"))
     )
 
 

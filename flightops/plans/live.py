@@ -47,7 +47,7 @@ def live_dashboard_totals(
     since: datetime | None = None,
     target: Source | None = None,
 ) -> DataFrame:
-    """The operations dashboard's eight charts. They are stored in ``target`` with the ninth panel, the latest events."""
+    """The operations dashboard's eight charts, stored in ``target`` with the ninth panel, the latest events."""
     warehouse = scratch_warehouse(spark, "dashboard") if target is None else open_warehouse(spark, target)
     return refresh_dashboard(read_table(spark, source, FLIGHTS_LIVE), warehouse, since, now).points
 

@@ -76,7 +76,7 @@ def stream_alert_episodes(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def stream_alert_monitor(spark: SparkSession, source: Source, now: datetime = MONITORED_UNTIL) -> DataFrame:
-    """The high-delay alert's state, and since when, at every minute up to ``now``, from the records that had arrived."""
+    """The high-delay alert's state at every minute up to ``now``, from the records that had arrived by then."""
     warehouse = scratch_warehouse(spark, "monitor")
     settings = StreamSettings.backfill(warehouse.root / "checkpoint")
     run_alert_monitor(archived_topic(spark, source), warehouse, settings, now)

@@ -80,9 +80,9 @@ def _byte_ranges(
     quoted_breaks = F.lit(multiline) if isinstance(multiline, bool) else name.isin(list(multiline))
     step = F.when(file.endswith(".csv") & ~quoted_breaks, part_bytes).otherwise(length + 1)
     part = F.format_string("%s%s%020d.csv", file, F.when(name == file, "/part-").otherwise("-"), start)
-    return files.withColumn("start", F.explode(F.sequence(F.lit(0), F.greatest(length - 1, F.lit(0)), step))).select(
-        file, start, F.least(start + step, length).alias("end"), F.when(length > step, part).otherwise(file).alias("target")
-    )
+    ranges = files.withColumn("start", F.explode(F.sequence(F.lit(0), F.greatest(length - 1, F.lit(0)), step)))
+    target = F.when(length > step, part).otherwise(file)
+    return ranges.select(file, start, F.least(start + step, length).alias("end"), target.alias("target"))
 
 
 def _copier(source_uri: str, target_uri: str) -> Callable[[Iterator], Iterator]:

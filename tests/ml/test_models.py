@@ -112,7 +112,9 @@ def test_tuning_prefers_every_family_that_can_see_the_airport(history):
     first, second = (tuned.leaderboard.where(F.col("period") == period).collect() for period in (1, 2))
     assert first[-1].candidate == second[-1].candidate == "blind"
     assert {row.candidate for row in first} == {row.candidate for row in second} == candidates.keys()
-    errors = {name: sum(r.brier * r.validation_rows for r in first + second if r.candidate == name) for name in candidates}
+    errors = dict.fromkeys(candidates, 0.0)
+    for row in first + second:
+        errors[row.candidate] += row.brier * row.validation_rows
     assert {row.candidate for row in first + second if row.selected} == {min(errors, key=errors.get)}
     assert all(row.validation_rows == pytest.approx(0.2 * len(history), rel=0.05) for row in first + second)
     good, bad, blank, unseen = scores(tuned.model, {}, dict(origin="BAD"), BLANK, UNSEEN)

@@ -47,13 +47,12 @@ def test_fields_are_found_by_exact_name_and_the_last_of_two_counts():
 
 
 def test_the_last_of_two_numbers_counts_whatever_its_type():
-    values = ["7", "-0.1", "1.0", "1e2", "123456789012345678901234567890", '"7"', "true", "null", "[7]", '{"a":1,"a":2}']
+    values = ["7", "-0.1", "1.0", "1e2", str(2**100), '"7"', "true", "null", "[7]", '{"a":1,"a":2}']
     texts = [
         f'{{"{name}":{first},"origin":"A","{name}":{last},"dest":"B"}}'
         for name in ("dep_delay", "cancelled")
         for first in values
         for last in values
-        if len(last) < 30
     ]
     assert not [text for text, fields in zip(texts, decoded(*texts)) if fields != plainly_decoded(text)]
 

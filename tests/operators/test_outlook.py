@@ -92,7 +92,8 @@ def test_day_curves_agree_with_a_search_per_request(world):
     flights, asked = world
     expected = [(number, *point) for number, request in enumerate(asked) for point in plain_curve(flights, request)]
     assert {row[1] for row in expected} == {"route", "origin"}
-    assert_same_rows(outlook.day_curve(outlook.level_stats(build.predictions(*flights)), build.requests(*asked)), expected)
+    stats = outlook.level_stats(build.predictions(*flights))
+    assert_same_rows(outlook.day_curve(stats, build.requests(*asked)), expected)
 
 
 def test_segments_agree_with_a_search_per_request(world):

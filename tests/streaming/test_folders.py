@@ -98,7 +98,8 @@ def test_repeated_fields_and_a_forged_ending_reach_the_right_table(warehouse, fo
 
 
 def test_the_whole_live_path_survives_a_stop_and_shows_a_two_hour_range(warehouse, folder, settings):
-    as_lines(folder / "events", *(event(event_time=at(minutes), arr_delay=30) for minutes in (-1440, -136, -135, -15, 5)))
+    times = map(at, (-1440, -136, -135, -15, 5))
+    as_lines(folder / "events", *(event(event_time=time, arr_delay=30) for time in times))
     arguments = FolderTopic(str(folder)), warehouse, settings, NOON, timedelta(days=1), at(-135), at(-15)
     with stopped_after(ParquetTable, "keep_only"):
         run_live(*arguments)
