@@ -72,4 +72,6 @@ def database(spark: SparkSession) -> Warehouse:
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The folder of sample tables, with some 25,000 flights."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
