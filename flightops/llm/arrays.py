@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 # An odd multiplier with well-spread bits (2^64 over the golden ratio), for polynomial hashes.
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)

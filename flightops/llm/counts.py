@@ -16,7 +16,7 @@ from flightops.llm import arrays
 from flightops.llm.frames import map_texts, text_of
 from flightops.session import materialize
 
-FREQUENT_ITEMS = 500_000
+FREQUENT_ITEMS = 250_000
 _PENDING_COUNTS = 1_000_000
 
 # From texts to all their items and the offsets of each text's.

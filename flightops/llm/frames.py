@@ -5,13 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightops.llm.arrays import CHUNK_BYTES, text_chunks
 
 BROADCAST_ROWS = 1_000_000
 
+# Spark holds several copies of a batch outside the heap, and by default a batch of texts is tens of megabytes.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 
 def text_of(column: str = "text") -> Column:
     """The column as a string, with null as empty."""
@@ -19,10 +22,18 @@ def text_of(column: str = "text") -> Column:
 
 
 def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str, chunk_bytes: int = CHUNK_BYTES) -> Column:
-    """``function`` over the ``text`` column, a chunk at a time. It sees valid UTF-8 and no null."""
+    """``function`` over the ``text`` column, a chunk at a time. It sees valid UTF-8 and no null.
+
+    A session that sets no limit on the bytes of an Arrow batch is given one.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(chunk) for chunk in text_chunks(texts, chunk_bytes)])
+        results = pa.concat_arrays([function(chunk) for chunk in text_chunks(texts, chunk_bytes)])
+        pa.default_memory_pool().release_unused()
+        return results
 
     # Otherwise the optimizer would run the function once more for each filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(F.make_valid_utf8(text_of()))

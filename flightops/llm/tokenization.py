@@ -23,7 +23,7 @@ from flightops.llm.viterbi import NO_PIECE, Segmenter
 # How a model file writes a space.
 SPACE_MARK = "▁"
 
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 4 << 20
 _CHUNK_TOKENS = 2 << 20
 
 
