@@ -48,7 +48,7 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 def _with_least(links: DataFrame) -> DataFrame:
     least = links.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("least"))
-    return links.join(least, "node")
+    return links.join(materialize(least, "least"), "node")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -5,6 +5,9 @@ is never expanded into pairs: each member is compared with the bucket's first, w
 copies of any size. Where a bucket still holds several components afterwards, as when its members only share
 boilerplate, an exact prefix filter finds the links that are missing between them. Every link is confirmed on the
 full sets, of 64-bit shingle hashes.
+
+Totals per bucket, shingle or group are stored before they are joined back. Spark splits a hot key of a join only
+if no aggregate shares the join's partitioning.
 """
 
 from __future__ import annotations
@@ -55,7 +58,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     """The nodes of every bucket that has several, each with the bucket's ``leader`` and ``size``."""
     entries = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
-    return entries.join(shared.where(F.col("size") > 1), "bucket")
+    return entries.join(materialize(shared.where(F.col("size") > 1), "leaders"), "bucket")
 
 
 def _sets_of(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
@@ -69,9 +72,10 @@ def _sets_of(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
     """The ``left, right`` pairs that are alike. The right set is shuffled once per pair, the left only once."""
-    both = pairs.distinct().join(sets.toDF("right", "right_set"), "right").join(sets.toDF("left", "left_set"), "left")
+    pairs = materialize(pairs.distinct(), "pairs")
+    both = pairs.join(sets.toDF("right", "right_set"), "right").join(sets.toDF("left", "left_set"), "left")
     sizes = [F.size(each).cast("long") for each in (F.array_intersect("left_set", "right_set"), "left_set", "right_set")]
-    return both.where(likeness.holds(*sizes)).select("left", "right")
+    return materialize(both.where(likeness.holds(*sizes)).select("left", "right"), "links")
 
 
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -82,7 +86,7 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The ``node, root`` of buckets with members in different components that have not been compared."""
     placed = _with_root(members.where(F.col("size") > 2), roots)
     mixed = placed.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("mixed")).where("mixed")
-    return placed.join(mixed, "bucket", "semi").select("node", "root").distinct()
+    return placed.join(materialize(mixed, "mixed"), "bucket", "semi").select("node", "root").distinct()
 
 
 def _prefixes(sets: DataFrame, likeness: Likeness) -> DataFrame:
@@ -91,7 +95,7 @@ def _prefixes(sets: DataFrame, likeness: Likeness) -> DataFrame:
     ``rest`` counts a shingle and all more common ones, so it bounds the overlap of sets that first meet there.
     """
     entries = sets.select("node", "root", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("key"))
-    shared = entries.groupBy("key").count().where(F.col("count") > 1)
+    shared = materialize(entries.groupBy("key").count().where(F.col("count") > 1), "shared")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "key")
     ranked = entries.join(shared, "key").withColumn("rest", F.row_number().over(commonest_first).cast("long"))
     return ranked.where(100 * F.col("rest") >= likeness.percent * F.col("n")).drop("count")
@@ -120,7 +124,7 @@ def _roots(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
     roots = connected_components(_confirmed(spokes, sets, likeness))
 
     prefixes = materialize(_prefixes(sets.join(_unsettled(members, roots), "node"), likeness), "prefixes")
-    missing = materialize(_confirmed(_pairs_across(prefixes, likeness), sets, likeness), "links")
+    missing = _confirmed(_pairs_across(prefixes, likeness), sets, likeness)
     return roots if missing.isEmpty() else connected_components(roots.union(missing))
 
 
@@ -132,7 +136,7 @@ def _grouped_rows(docs: DataFrame, likeness: Likeness) -> DataFrame:
     nodes = worded.withColumnRenamed("row", "node").join(classes, "node", "semi")
     rows = _with_root(worded.join(classes, "digest"), _roots(docs, nodes, likeness))
     firsts = rows.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), *_row_key())).alias("first"))
-    grouped = rows.join(firsts, "root").select(*_row_key(), "n_shingles", "first")
+    grouped = rows.join(materialize(firsts, "firsts"), "root").select(*_row_key(), "n_shingles", "first")
     return grouped.union(sketches.where(F.col("n_shingles") == 0).select(*_row_key(), "n_shingles", F.lit(None)))
 
 
