@@ -28,6 +28,9 @@ IS_TOKEN_BYTE = _SYMBOL_OF_BYTE != _OUTSIDE
 _PSEUDO_COUNTS = 20.0
 _BACK_OFF_SHARE = 0.5
 
+# Any kind of character may follow any other this often, so that no single step can decide a token.
+_RAREST_KIND_SHARE = 0.02
+
 
 def _trigrams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Each character of each token together with the two before it, as one number."""
@@ -53,6 +56,7 @@ def _probabilities(counts: np.ndarray) -> np.ndarray:
     """P(character | two before), mixed with P(character | one before) and P(kind | kind before)."""
     kinds = np.eye(len(_KINDS) + 1)[_KIND_OF_SYMBOL]
     between_kinds = kinds.T @ counts.sum(axis=0) @ kinds + 1
+    between_kinds += _RAREST_KIND_SHARE * between_kinds.sum(axis=1, keepdims=True)
     estimate = kinds @ (between_kinds / between_kinds.sum(axis=1, keepdims=True) / kinds.sum(axis=0)) @ kinds.T
     for seen in (counts.sum(axis=0), counts):
         own = (seen + _PSEUDO_COUNTS * estimate) / (seen.sum(axis=-1, keepdims=True) + _PSEUDO_COUNTS)
