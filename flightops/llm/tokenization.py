@@ -42,7 +42,7 @@ def _require_lossless(model: model_format.ModelProto) -> None:
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """``spellings`` holds the bytes of each id, and ``joinable`` the pairs of bytes that a word must not end between."""
+    """``spellings`` holds the bytes of each id, and ``joinable`` the byte pairs that no word may end between."""
 
     segmenter: Segmenter
     spellings: pa.Array
@@ -109,8 +109,8 @@ class Tokenizer:
         starts, stops = ends[offsets[:-1]], ends[offsets[1:]]
         filled = starts < stops
         starts[filled] += self.starts_word[ids[np.searchsorted(ends, starts[filled], "right") - 1]]
-        spelled = memoryview(data)
-        return pa.array([str(spelled[start:stop], "utf-8", "replace") for start, stop in zip(starts, stops)], pa.string())
+        texts = [str(data[start:stop], "utf-8", "replace") for start, stop in zip(starts, stops)]
+        return pa.array(texts, pa.string())
 
     def _encode_checked(self, texts: pa.Array) -> pa.Array:
         tokens = self._encode(texts)
@@ -135,7 +135,8 @@ class Tokenizer:
         """
 
         def spell(tokens: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self._decode(tokens[rows]) for rows in arrays.chunks(_lengths(tokens), _CHUNK_TOKENS)])
+            chunks = arrays.chunks(_lengths(tokens), _CHUNK_TOKENS)
+            return pa.concat_arrays([self._decode(tokens[rows]) for rows in chunks])
 
         return encoded.withColumn("text", F.arrow_udf(spell, "string")("tokens"))
 

@@ -8,9 +8,9 @@ step that is allowed between such neighbours and impossible between others.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 
@@ -19,6 +19,7 @@ from flightops.llm import arrays
 NO_PIECE = -1
 
 _CELLS_AT_ONCE = 1 << 17
+_LONGEST_BATCHED_WORD = 256
 _REMEMBERED_PAIR_BITS = 20
 _UNKNOWN_PENALTY = 10.0
 
@@ -92,7 +93,8 @@ class MergeHistory:
             joined = (across > inner_left) & (across >= inner_right)
             apart[open_pairs[joined]] = False
             going = ~joined & (np.maximum(inner_left, inner_right) > -np.inf)
-            state = open_pairs, left, right, left_step + (inner_left >= inner_right), right_step + (inner_left < inner_right)
+            on_left = inner_left >= inner_right
+            state = open_pairs, left, right, left_step + on_left, right_step + ~on_left
             open_pairs, left, right, left_step, right_step = (each[going] for each in state)
         return apart
 
@@ -165,12 +167,37 @@ class Segmenter:
             ends = back[ends, columns]
         return chosen[1:]
 
+    def _steps(self, word: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+        """Start, end, id and score of every piece in a long word, by end."""
+        for low in range(0, len(word), _CELLS_AT_ONCE):
+            context = min(low, self.longest)
+            lattice = self._lattice(word[low - context : low + _CELLS_AT_ONCE, None])[context:, :, 0]
+            rows, slots = np.nonzero(self.scores[lattice] > -np.inf)
+            ends, pieces = low + rows + 1, lattice[rows, slots]
+            yield from zip(*map(memoryview, (ends + slots - lattice.shape[1], ends, pieces, self.scores[pieces])))
+
+    def _best_path(self, word: np.ndarray) -> np.ndarray:
+        """The same search for a word too long to have company, where a step of arrays would hold one number."""
+        best = memoryview(np.append(0.0, np.full(len(word), -np.inf)))
+        last_piece, back = map(memoryview, np.zeros((2, len(word) + 1), np.int32))
+        allowed = cache(lambda *pair: self.merges is None or self.merges.stay_apart(*np.array(pair)[:, None]).item())
+        for start, end, piece, score in self._steps(word):
+            if best[start] + score > best[end] and (not start or allowed(last_piece[start], piece)):
+                best[end], last_piece[end], back[end] = best[start] + score, piece, start
+        chosen, end = np.full(len(word), NO_PIECE, np.int32), len(word)
+        while end:
+            chosen[end - 1], end = last_piece[end], back[end]
+        return chosen
+
     def segment(self, characters: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each code point of the words, the id of the piece that ends with it, or ``NO_PIECE``."""
         chosen, lengths = np.empty(len(characters), np.int32), np.diff(offsets)
-        for length in np.unique(lengths).tolist():
-            starts, at_once = offsets[:-1][lengths == length], max(_CELLS_AT_ONCE // length, 1)
+        batched = lengths <= _LONGEST_BATCHED_WORD
+        for length in np.unique(lengths[batched]).tolist():
+            starts, at_once = offsets[:-1][lengths == length], _CELLS_AT_ONCE // length
             for first in range(0, len(starts), at_once):
                 places = starts[first : first + at_once] + np.arange(length)[:, None]
                 chosen[places] = self._best_paths(characters[places])
+        for word in map(slice, offsets[:-1][~batched], offsets[1:][~batched]):
+            chosen[word] = self._best_path(characters[word])
         return chosen
