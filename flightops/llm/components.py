@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from flightops.session import materialize
 
+LINK_SCHEMA = "node long, root long"
+
 _LINKS_AT_ONCE = 1_000_000
 
 
-def _as_stars(links: pa.RecordBatch) -> pa.RecordBatch:
-    """Links that connect the same nodes, each from a node to the smallest that it reaches."""
-    nodes, ends = np.unique(np.array([column.to_numpy() for column in links.columns]), return_inverse=True)
+def as_stars(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+    """Links that connect the same nodes as the given ones, each from a node to the smallest that it reaches."""
+    nodes, ends = np.unique(np.array([left, right]), return_inverse=True)
     roots = np.arange(len(nodes))
     while not np.array_equal(*(tops := roots[ends])):
         np.minimum.at(roots, tops.max(axis=0), tops.min(axis=0))
@@ -36,10 +38,10 @@ def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         held.append(batch)
         if sum(map(len, held)) >= _LINKS_AT_ONCE:
-            yield _as_stars(pa.concat_batches(held))
+            yield as_stars(*map(np.asarray, pa.concat_batches(held).columns))
             held = []
     if held:
-        yield _as_stars(pa.concat_batches(held))
+        yield as_stars(*map(np.asarray, pa.concat_batches(held).columns))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -73,7 +75,7 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     """From two columns of node numbers to ``node, root`` for each node that is not the least of its component."""
     links = pairs.toDF("node", "root").distinct()
     while True:
-        links = materialize(links.mapInArrow(_contract, "node long, root long").hint("rebalance"), "components")
+        links = materialize(links.mapInArrow(_contract, LINK_SCHEMA).hint("rebalance"), "components")
         if _settled(links):
             return links
         links = _small_star(_large_star(links))

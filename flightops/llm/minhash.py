@@ -1,4 +1,4 @@
-"""Shingle sets and their circulant MinHash bands, inside tasks."""
+"""Shingle sets, when two are alike, and their circulant MinHash bands."""
 
 from __future__ import annotations
 
@@ -6,20 +6,43 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column
 
 from flightops.llm import arrays
 
 SKETCH_TYPE = "struct<n_shingles: long, digest: binary, bands: array<long>>"
 
+Sizes = TypeVar("Sizes", Column, np.ndarray)
+
 _UNIVERSE = 1 << 20
 _SHINGLES_AT_ONCE = 512
 
 
+@dataclass(frozen=True)
+class Likeness:
+    """Link texts whose sets of ``words``-word shingles have a Jaccard similarity of ``percent`` or more.
+
+    Banding overlooks a pair right at that limit with probability ``miss_rate``, and closer ones far more rarely.
+    """
+
+    words: int = 5
+    percent: int = 80
+    miss_rate: float = 1e-6
+
+    def __post_init__(self) -> None:
+        if self.words < 1 or not 50 <= self.percent <= 100 or not 0 < self.miss_rate < 1:
+            raise ValueError("words must be positive, percent from 50 to 100 and miss_rate between 0 and 1")
+
+    def holds(self, overlap: Sizes, left_size: Sizes, right_size: Sizes) -> Sizes:
+        return 100 * overlap >= self.percent * (left_size + right_size - overlap)
+
+
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """For each text, the sorted 64-bit hashes of its distinct runs of ``width`` words.
 
@@ -56,10 +79,10 @@ class CirculantMinHash:
     seed: int = 0
 
     @classmethod
-    def reaching(cls, width: int, similarity: float, miss_rate: float, rows: int = 6) -> CirculantMinHash:
-        """With enough bands that a pair of just ``similarity`` shares none with probability ``miss_rate``."""
-        bands = math.ceil(math.log(miss_rate) / math.log1p(-(similarity**rows))) if similarity < 1 else 1
-        return cls(width, bands, rows)
+    def reaching(cls, likeness: Likeness, rows: int = 6) -> CirculantMinHash:
+        """With enough bands that a pair right at the limit shares none with the probability ``miss_rate``."""
+        band_misses = 1 - (likeness.percent / 100) ** rows
+        return cls(likeness.words, math.ceil(math.log(likeness.miss_rate, band_misses)) if band_misses else 1, rows)
 
     @cached_property
     def _permutations(self) -> tuple[np.ndarray, np.ndarray]:

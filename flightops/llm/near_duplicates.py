@@ -3,7 +3,7 @@
 Documents with equal shingle sets become one node. Nodes that share a band's bucket are candidates, but a bucket
 is never expanded into pairs: each member is compared with the bucket's first, which connects a group of near
 copies of any size. Where a bucket still holds several components afterwards, as when its members only share
-boilerplate, an exact prefix filter finds the links that are missing between them. Every link is confirmed on the
+boilerplate, ``prefix_filter`` finds exactly the links that are missing between them. Every link is confirmed on the
 full sets, of 64-bit shingle hashes.
 
 Totals per bucket, shingle or group are stored before they are joined back. Spark splits a hot key of a join only
@@ -12,44 +12,26 @@ if no aggregate shares the join's partitioning.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightops.llm import minhash
 from flightops.llm.components import connected_components
 from flightops.llm.frames import broadcast_if_few, join_record, map_texts, spare_name, text_of
+from flightops.llm.minhash import Likeness
+from flightops.llm.prefix_filter import missing_links
 from flightops.session import materialize
 
 
-@dataclass(frozen=True)
-class Likeness:
-    """Link texts whose sets of ``words``-word shingles have a Jaccard similarity of ``percent`` or more.
-
-    Banding overlooks a pair right at that limit with probability ``miss_rate``, and closer ones far more rarely.
-    """
-
-    words: int = 5
-    percent: int = 80
-    miss_rate: float = 1e-6
-
-    def __post_init__(self) -> None:
-        if self.words < 1 or not 50 <= self.percent <= 100 or not 0 < self.miss_rate < 1:
-            raise ValueError("words must be positive, percent from 50 to 100 and miss_rate between 0 and 1")
-
-    def holds(self, overlap: Column, left_size: Column, right_size: Column) -> Column:
-        return 100 * overlap >= self.percent * (left_size + right_size - overlap)
-
-
 def _row_key() -> dict[str, Column]:
     """What tells rows apart even where ids are null or repeated."""
     return {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64(text_of())}
 
 
 def _sketches(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    hasher = minhash.CirculantMinHash.reaching(likeness.words, likeness.percent / 100, likeness.miss_rate)
+    hasher = minhash.CirculantMinHash.reaching(likeness)
     sketched = docs.withColumns({**_row_key(), "sketch": map_texts(hasher.sketch, minhash.SKETCH_TYPE)})
     return sketched.select(*_row_key(), "sketch.*", F.monotonically_increasing_id().alias("row"))
 
@@ -83,38 +65,11 @@ def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The ``node, root`` of buckets with members in different components that have not been compared."""
+    """The nodes of buckets that hold different components not yet compared. Their least leader is their ``family``."""
     placed = _with_root(members.where(F.col("size") > 2), roots)
     mixed = placed.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("mixed")).where("mixed")
-    return placed.join(materialize(mixed, "mixed"), "bucket", "semi").select("node", "root").distinct()
-
-
-def _prefixes(sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """The rarest shingles of each set, one of which any set that is alike must have too.
-
-    ``rest`` counts a shingle and all more common ones, so it bounds the overlap of sets that first meet there.
-    """
-    entries = sets.select("node", "root", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("key"))
-    shared = materialize(entries.groupBy("key").count().where(F.col("count") > 1), "shared")
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "key")
-    ranked = entries.join(shared, "key").withColumn("rest", F.row_number().over(commonest_first).cast("long"))
-    return ranked.where(100 * F.col("rest") >= likeness.percent * F.col("n")).drop("count")
-
-
-def _pairs_across(prefixes: DataFrame, likeness: Likeness) -> DataFrame:
-    """Nodes of different components that could be alike; ``right`` is the one with the smaller set.
-
-    A node meets the other components of a shingle before their members, so it never meets its own.
-    """
-    n, rest = F.col("n"), F.col("rest")
-    smaller = prefixes.where(likeness.holds(rest, n, n)).select("key", "root", "node", "n", "rest")
-    smaller = smaller.toDF("key", "other", "right", "right_n", "right_rest")
-    others = smaller.groupBy("key", "other").agg(F.min("right_n").alias("least_n"))
-    within_reach = (F.col("least_n") <= n) & likeness.holds(rest, n, F.col("least_n"))
-    met = prefixes.join(others, "key").where((F.col("root") != F.col("other")) & within_reach)
-    in_order = (F.col("right_n") < n) | ((F.col("right_n") == n) & (F.col("right") < F.col("node")))
-    possible = in_order & likeness.holds(F.least(rest, F.col("right_rest")), n, F.col("right_n"))
-    return met.join(smaller, ["key", "other"]).where(possible).select(F.col("node").alias("left"), "right")
+    unsettled = placed.join(materialize(mixed, "mixed"), "bucket", "semi")
+    return unsettled.groupBy("node", "root").agg(F.min("leader").alias("family"))
 
 
 def _roots(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
@@ -123,8 +78,8 @@ def _roots(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
     spokes = members.where(F.col("leader") != F.col("node")).select("leader", "node").toDF("left", "right")
     roots = connected_components(_confirmed(spokes, sets, likeness))
 
-    prefixes = materialize(_prefixes(sets.join(_unsettled(members, roots), "node"), likeness), "prefixes")
-    missing = _confirmed(_pairs_across(prefixes, likeness), sets, likeness)
+    unsettled = broadcast_if_few(materialize(_unsettled(members, roots), "unsettled"))
+    missing = materialize(missing_links(sets.join(unsettled, "node"), likeness), "missing-links")
     return roots if missing.isEmpty() else connected_components(roots.union(missing))
 
 

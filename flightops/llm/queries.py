@@ -12,7 +12,8 @@ from flightops.llm import stages
 from flightops.llm.classifier import fit_classifier
 from flightops.llm.decontamination import find_quotes
 from flightops.llm.lm_scoring import score_texts
-from flightops.llm.near_duplicates import Likeness, near_duplicate_groups
+from flightops.llm.minhash import Likeness
+from flightops.llm.near_duplicates import near_duplicate_groups
 from flightops.llm.neighbours import PermutationIndex
 from flightops.llm.quality import score_quality
 from flightops.llm.repeats import remove_repeats

@@ -1,33 +1,17 @@
 import random
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from flightops.llm import frames
+from flightops.llm import frames, prefix_filter
 from flightops.llm.components import connected_components
-from flightops.llm.minhash import CirculantMinHash, shingle_sets
-from flightops.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_groups
+from flightops.llm.minhash import CirculantMinHash, Likeness, shingle_sets
+from flightops.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.compare import assert_same_rows
 from tests.faults import failing_once
-from tests.llm.corpus import ODD_ROWS, assert_clashes_kept, documents, prose, table, with_clashes, words_of
-
-
-def by_every_pair(rows, likeness):
-    def shingles(words):
-        return {tuple(words[at : at + likeness.words]) for at in range(max(len(words) - likeness.words, 0) + 1)} - {()}
-
-    sets = [shingles(words_of(text)) for _, text in rows]
-    groups = [{row} for row in range(len(rows))]
-    for left, right in combinations(range(len(rows)), 2):
-        shared = len(sets[left] & sets[right])
-        if shared and 100 * shared >= likeness.percent * (len(sets[left]) + len(sets[right]) - shared):
-            joined = groups[left] | groups[right]
-            for row in joined:
-                groups[row] = joined
-    ids = [{rows[row][0] for row in group} - {None} for group in groups]
-    return [(row[0], len(own), min(reached, default=None)) for row, own, reached in zip(rows, sets, ids)]
+from tests.llm.brute_force import by_every_pair
+from tests.llm.corpus import ODD_ROWS, assert_clashes_kept, documents, prose, table, with_clashes
 
 
 def families():
@@ -44,17 +28,29 @@ def families():
     return list(zip(draw.sample(range(10**6), len(texts)), texts))
 
 
-@pytest.mark.parametrize("likeness", [Likeness(), Likeness(words=3, percent=85)])
-def test_groups_agree_with_comparing_every_pair(spark, likeness):
+@pytest.mark.parametrize("likeness, block", [(Likeness(), 100_000), (Likeness(words=3, percent=85), 1_000)])
+def test_groups_agree_with_comparing_every_pair(spark, monkeypatch, likeness, block):
+    monkeypatch.setattr(prefix_filter, "BLOCK_SHINGLES", block)
     rows = families()
     expected = by_every_pair(rows, likeness)
     assert 50 < len({row[2] for row in expected}) < 250
     assert_same_rows(near_duplicate_groups(documents(spark, rows), likeness), expected)
 
 
+def test_the_few_links_within_a_crowd_of_near_misses_are_found(spark):
+    draw, base, likeness = random.Random(6), prose(70, 100).split(), Likeness(words=3, percent=85)
+    rows = []
+    for row in range(700):
+        edited = draw.sample(range(5, 100, 5), 5)
+        rows.append((row, " ".join("changed" if place in edited else word for place, word in enumerate(base))))
+    expected = by_every_pair(rows, likeness)
+    assert 10 < len({row[2] for row in expected}) < 600
+    assert_same_rows(near_duplicate_groups(documents(spark, rows), likeness), expected)
+
+
 def test_the_limit_itself_links_and_odd_rows_have_a_result(spark):
     words = [f"w{number}" for number in range(60)]
-    rows = [(1, " ".join(words[:22])), (2, " ".join(words[:19])), (3, " ".join(words[30:53])), (4, " ".join(words[30:49]))]
+    rows = list(enumerate(map(" ".join, (words[:22], words[:19], words[30:53], words[30:49])), 1))
     rows += [(5, "a b"), (6, "A\tb\n"), (7, "b a"), (8, "a"), (9, prose(1, 40)), *ODD_ROWS]
     likeness = Likeness(words=3, percent=85)
     found = near_duplicate_groups(with_clashes(failing_once(documents(spark, rows))), likeness).collect()
@@ -89,4 +85,5 @@ def test_components_of_a_long_path_and_a_hub_over_many_tasks(spark, configure):
     path = random.Random(2).sample(range(300), 300)
     links = [*zip(path, path[1:]), *((999, spoke) for spoke in range(500, 700)), (800, 800)]
     roots = connected_components(table(spark, "a long, b long", links))
-    assert_same_rows(roots, [*((node, 0) for node in range(1, 300)), *((node, 500) for node in [*range(501, 700), 999])])
+    expected = dict.fromkeys(range(1, 300), 0) | dict.fromkeys([*range(501, 700), 999], 500)
+    assert_same_rows(roots, expected.items())

@@ -5,6 +5,7 @@ import pytest
 
 from flightops.llm.neighbours import InvertedFiles, PermutationIndex
 from tests.compare import assert_same_rows
+from tests.llm.brute_force import by_every_product
 from tests.llm.corpus import table, with_clashes
 
 
@@ -12,13 +13,6 @@ def embeddings(spark, rows):
     return with_clashes(table(spark, "vec_id long, embedding array<double>", rows))
 
 
-def by_every_product(vectors, query_ids, k):
-    for query in query_ids:
-        scores = (vectors * vectors[query]).sum(axis=1)
-        nearest = [row for row in np.argsort(-scores, kind="stable").tolist() if row != query][:k]
-        yield from ((query, rank, row, float(scores[row])) for rank, row in enumerate(nearest, 1))
-
-
 def test_inverted_files_give_the_footrule_distance():
     random, pivots, prefix = np.random.default_rng(1), 30, 8
     orders = np.array([random.permutation(pivots)[:prefix] for _ in range(50)])
