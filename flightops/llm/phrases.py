@@ -16,6 +16,7 @@ import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 
 from flightops.llm import arrays
+from flightops.llm.suffix_arrays import rolling_hashes, sort_suffixes
 
 PARSE_SCHEMA = "role int, variant long, anchor long, phrase long, doc long, start int, size int"
 ENTRY_SCHEMA = "bucket long, doc long, variant long, start int, phrase binary, suffixes array<short>"
@@ -30,15 +31,6 @@ _PHRASES_AT_ONCE = 1 << 19
 _START_BITS = 32
 
 
-def _rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
-    """The Karp-Rabin hash of every ``width`` bytes, a power of two, by doubling."""
-    hashes, covered = (data + np.uint64(1)) * arrays.HASH_BASE, 1
-    while covered < width:
-        hashes = hashes[:-covered] * np.uint64(pow(int(arrays.HASH_BASE), covered, 1 << 64)) + hashes[covered:]
-        covered *= 2
-    return hashes
-
-
 def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:
@@ -59,7 +51,7 @@ def _phrases(data: np.ndarray, offsets: np.ndarray, window: int) -> Iterator[lis
     found, count = [], 0
     for low in range(0, windows, _STEP_BYTES):
         high = min(low + _STEP_BYTES, windows)
-        hashes = _rolling_hashes(data[low : high + window - 1], width)
+        hashes = rolling_hashes(data[low : high + window - 1], width)
         anchors = _sliding_minima(hashes, window - width + 1)
         fires = np.ones(high - low, bool)
         fires[1:] = (hashes[: high - low - 1] <= anchors[1:]) | (anchors[1:] < anchors[:-1])
@@ -105,13 +97,14 @@ def parse(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordB
             digests = (xxhash.xxh3_64_intdigest(text[start:end]) for start, end in zip(starts.tolist(), ends.tolist()))
             phrases = np.fromiter(digests, np.uint64, len(starts))
             places = corpus.of(rows, starts - offsets[rows])
-            order = np.lexsort((places, phrases, anchors))
-            anchors, phrases, places, ends = (each[order] for each in (anchors, phrases, places, places + ends - starts))
+            order, ends = np.lexsort((places, phrases, anchors)), places + ends - starts
+            anchors, phrases, places, ends = anchors[order], phrases[order], places[order], ends[order]
             earliest = arrays.changes(anchors, phrases)
 
             later = places > places[earliest][np.cumsum(earliest) - 1]
             repeats = corpus.spans(*arrays.merge_spans(places[later], ends[later]))
-            anywhere = arrays.scramble(arrays.scramble(repeats["doc"] ^ repeats["variant"]).view(np.int64) + repeats["start"])
+            # Settled spans only pass through the shuffle, under a made-up anchor that spreads them.
+            anywhere = arrays.scramble(repeats["doc"] ^ repeats["variant"]) + repeats["start"].astype(np.uint64)
             yield _parse_rows(np.full(len(anywhere), REPEAT), anywhere, np.zeros_like(anywhere), repeats)
 
             leads = arrays.changes(anchors[earliest])
@@ -151,20 +144,16 @@ def dictionary_entries(batches: Iterable[pa.RecordBatch], window: int) -> Iterat
 
 
 def repeated_suffixes(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Build the suffix array of whole buckets to the depth of a window, and report all but the first of equals.
-
-    Each bucket arrives in corpus order and the sort is stable, so the first is the earliest.
-    """
+    """Sort the suffixes of whole buckets. Of neighbours that agree for a window, report all but the earliest."""
     for batch in arrays.whole_groups(batches, "bucket"):
         data, offsets = arrays.to_bytes(batch["phrase"])
         rows = arrays.owners(arrays.offsets_of(batch["suffixes"].value_lengths().to_numpy()))
         within = batch["suffixes"].flatten().to_numpy()
-        corpus = _Places(batch)
-        heads = sliding_window_view(data, window)[offsets[rows] + within].view(f"S{window}").ravel()
-        suffix_array = np.argsort(heads, kind="stable")
-        places = corpus.of(rows, batch["start"].to_numpy()[rows] + within)[suffix_array]
-        earliest = arrays.changes(heads[suffix_array])
-        later = places[places > places[earliest][np.cumsum(earliest) - 1]]
+        order = sort_suffixes(data, offsets, offsets[rows] + within)
+        rows, within, corpus = rows[order], within[order], _Places(batch)
+        opens_run = arrays.changes(sliding_window_view(data, window)[offsets[rows] + within].view(f"S{window}").ravel())
+        places = corpus.of(rows, batch["start"].to_numpy()[rows] + within)
+        later = places[places > np.minimum.reduceat(places, np.flatnonzero(opens_run))[np.cumsum(opens_run) - 1]]
         yield pa.record_batch(corpus.spans(*arrays.merge_spans(later, later + window)))
 
 

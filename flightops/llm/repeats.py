@@ -7,7 +7,9 @@ occurs in the parse:
 
 1. The parse is sorted by phrase and position. Every occurrence of a phrase but its first is a repeat as a whole.
 2. The suffixes of the dictionary are sorted, in buckets by anchor, since only those can be equal. A phrase that
-   has its anchor to itself is skipped. All but the earliest of equal suffixes are repeats.
+   has its anchor to itself is skipped. A bucket holds variants of one passage, so it is parsed again with short
+   triggers, and the suffix arrays of that dictionary and that parse give its order (see ``suffix_arrays``). All
+   but the earliest of equal suffixes are repeats.
 
 The more repetitive the text, the more is settled by the first step, which compares phrases by anchor and 64-bit
 digest and shuffles no text. The second compares bytes.
@@ -69,7 +71,7 @@ def _sort_dictionary(texts: DataFrame, shared: DataFrame, min_bytes: int, bucket
     wanted = F.collect_list(F.struct("anchor", "parts", "start", "size")).alias("wanted")
     sources = texts.join(dealt.groupBy("doc", "variant").agg(wanted), ["doc", "variant"])
     entries = sources.mapInArrow(partial(phrases.dictionary_entries, window=min_bytes), phrases.ENTRY_SCHEMA)
-    buckets = entries.repartition("bucket").sortWithinPartitions("bucket", "doc", "variant", "start")
+    buckets = entries.repartition("bucket").sortWithinPartitions("bucket")
     return buckets.mapInArrow(partial(phrases.repeated_suffixes, window=min_bytes), phrases.SPAN_SCHEMA)
 
 

@@ -1,27 +1,21 @@
 import random
-import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from flightops.llm.arrays import to_bytes
 from flightops.llm.repeats import remove_repeats
+from flightops.llm.suffix_arrays import sort_suffixes
 from tests.compare import assert_same_rows
 from tests.faults import failing_once
+from tests.llm.brute_force import by_every_window
 from tests.llm.corpus import ODD_ROWS, assert_clashes_kept, documents, prose, with_clashes
 
-
-def by_every_window(texts, size):
-    """The removed runs and kept bytes of texts in corpus order."""
-    seen = set()
-    for text in texts:
-        data = (text or "").encode()
-        covered = bytearray(len(data))
-        for start in range(len(data) - size + 1):
-            if data[start : start + size] in seen:
-                covered[start : start + size] = b"\1" * size
-            seen.add(data[start : start + size])
-        kept = bytes(byte for byte, gone in zip(data, covered) if not gone)
-        yield [run.span() for run in re.finditer(b"\1+", covered)], kept
+PARTS = ["a", "ab", "\0", *(prose(seed, seed) for seed in range(1, 9))]
 
 
 def assert_exact(docs, size, **options):
@@ -41,11 +35,20 @@ def patchwork(count):
     def part():
         start = draw.randrange(300)
         shared = draw.choice(passages)[start : start + draw.choice([60, 98, 99, 100, 101, 250])]
-        return draw.choice([shared, shared, prose(draw.random(), 9), draw.choice(["a", "ab", "é\0 "]) * draw.randrange(140)])
+        fresh, periodic = prose(draw.random(), 9), draw.choice(["a", "ab", "é\0 "]) * draw.randrange(140)
+        return draw.choice([shared, shared, fresh, periodic])
 
     return [(draw.randrange(10**12), "".join(part() for _ in range(draw.randrange(6)))) for _ in range(count)]
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from(PARTS)).map("".join)))
+def test_the_parse_gives_the_order_of_sorting_all_suffixes(texts):
+    suffixes = [text[start:] for text in map(str.encode, [*texts, "b"]) for start in range(len(text))]
+    order = sort_suffixes(*to_bytes(pa.array([*texts, "b"])), np.arange(len(suffixes)))
+    assert [suffixes[place] for place in order] == sorted(suffixes)
+
+
 @pytest.mark.parametrize("size, bucket_phrases", [(100, 4096), (100, 3), (17, 50), (1, 4096)])
 def test_removal_agrees_with_looking_up_every_window(spark, configure, size, bucket_phrases):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
@@ -61,9 +64,9 @@ def test_a_string_counts_from_exactly_the_length_and_never_across_documents(spar
 
 
 def test_odd_rows_from_tasks_that_fail_once(spark):
-    given = [*ODD_ROWS, (907, ODD_ROWS[-1][1][500:]), (908, "a" * 300_000), (None, prose(3, 50)), (904, prose(4, 50))]
-    rows = assert_exact(with_clashes(failing_once(documents(spark, given))), 100)
-    assert_same_rows([(row.doc_id, row.text) for row in rows], given)
+    odd = [*ODD_ROWS, (907, ODD_ROWS[-1][1][500:]), (908, "a" * 300_000), (None, prose(3, 50)), (904, prose(4, 50))]
+    rows = assert_exact(with_clashes(failing_once(documents(spark, odd))), 100)
+    assert_same_rows([(row.doc_id, row.text) for row in rows], odd)
     assert_clashes_kept(rows)
 
 
