@@ -23,7 +23,7 @@ _TRIALS = 300
 
 @dataclass(frozen=True)
 class WalkFamily:
-    """Walks over sequences of one length: the ``coins`` of each step and walk, and the ``sampled`` steps of each key."""
+    """Walks over sequences of one length: their ``coins`` for each step, and the ``sampled`` steps of each key."""
 
     coins: np.ndarray
     sampled: np.ndarray

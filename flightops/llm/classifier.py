@@ -39,12 +39,15 @@ _KIND_OF_BYTE = np.array(
 
 @dataclass(frozen=True)
 class Logistic:
-    """``weights`` and ``intercept`` give log-odds. ``prior`` is those of the examples, before any text is seen."""
+    """A linear model of log-odds. ``prior`` is the log-odds among its examples, before any text is seen."""
 
     weights: np.ndarray
     intercept: float
     prior: float
 
+    def log_odds(self, features: np.ndarray) -> np.ndarray:
+        return features @ self.weights + self.intercept
+
     @classmethod
     def fit(cls, features: np.ndarray, labels: np.ndarray) -> Logistic:
         """Ridge regression on standardised features by Newton's method. One class alone teaches no fault."""
@@ -103,7 +106,7 @@ class DocumentClassifier:
 
     def _log_odds(self, texts: pa.Array) -> pa.Array:
         features = _features(texts, self.markers)
-        return arrays.records(**{name: features[name] @ fit.weights + fit.intercept for name, fit in self.models.items()})
+        return arrays.records(**{fault: model.log_odds(features[fault]) for fault, model in self.models.items()})
 
     def log_odds(self) -> Column:
         """A struct with the log-odds of each fault, from the ``text`` column."""

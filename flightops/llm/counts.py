@@ -95,7 +95,8 @@ def sum_per_document(
     for name, table in tables.items():
         item_type = table.rows.schema["item"].dataType.simpleString()
         add = partial(_add_frequent, itemize=table.itemize, frequent=_most_used(table.rows, frequent_items))
-        sums.append(map_texts(add, f"struct<items:long, known:long, log10_p:double, rare:array<{item_type}>>").alias(name))
+        sum_type = f"struct<items: long, known: long, log10_p: double, rare: array<{item_type}>>"
+        sums.append(map_texts(add, sum_type).alias(name))
     numbered = docs.select(carried.alias("carried"), *sums).withColumn("row", F.monotonically_increasing_id())
     result = begun = materialize(numbered, "sums")
 

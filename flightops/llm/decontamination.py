@@ -101,7 +101,7 @@ class _SameLength:
             found.append(np.unique(items << 32 | np.repeat(origins[hits], counts)))
         return np.concatenate(found)
 
-    def quotes(self, words: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int | None, int]]:
+    def quotes(self, words: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> Iterator[tuple]:
         """Row, item id and edits of each confirmed collision. Overlapping ones are confirmed together."""
         found = self.collisions(words, starts)
         lows, highs = arrays.merge_spans(found - 2 * self.edits, found + self.words.shape[1] + 2 * self.edits)
@@ -167,12 +167,14 @@ def _blocks(benchmark: DataFrame, rule: QuoteRule, block_bytes: int) -> Iterator
     count = (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // block_bytes + 1
     families: dict[int, WalkFamily] = {}
     for number in range(count):
-        yield _Block.of(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number).toArrow(), rule, families)
+        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number)
+        yield _Block.of(block.toArrow(), rule, families)
 
 
 def _closest_per_item(quotes: Column) -> Column:
-    """From a sorted array."""
-    return F.filter(quotes, lambda quote, at: (at == 0) | ~quote["item_id"].eqNullSafe(F.get(quotes, at - 1)["item_id"]))
+    """The first quote of each item in a sorted array."""
+    ids = quotes["item_id"]
+    return F.filter(quotes, lambda quote, place: (place == 0) | ~quote["item_id"].eqNullSafe(F.get(ids, place - 1)))
 
 
 def find_quotes(

@@ -143,8 +143,8 @@ def _assess(
     for fault in FAULTS:
         log_odds, assumed = own["log_odds"][fault], float(classifier.models[fault].prior)
         prior = _site_prior(F.col(site), _probability(log_odds), fault, _estimate_shrinkage(sites, fault))
-        effect = F.greatest(F.least(_log_odds(prior) - assumed, F.lit(_LARGEST_SITE_EFFECT)), F.lit(-_LARGEST_SITE_EFFECT))
-        risk = _probability(log_odds + effect)
+        largest = F.lit(_LARGEST_SITE_EFFECT)
+        risk = _probability(log_odds + F.greatest(F.least(_log_odds(prior) - assumed, largest), -largest))
         verdicts |= {f"{fault}_prior": prior, f"{fault}_risk": risk}
         keep &= risk <= max_risk
     return scored, verdicts | {"keep": keep}

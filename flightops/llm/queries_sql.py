@@ -32,6 +32,7 @@ UNIGRAM_SCORES = r"""
     counts AS (SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token)
     SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known,
            (SELECT coalesce(sum(seen), 0)::BIGINT FROM counts) AS train_tokens,
-           sum(log10((coalesce(seen, 0) + 1) / (SELECT coalesce(sum(seen), 0) + count(*) + 1 FROM counts))) AS base_score
+           sum(log10((coalesce(seen, 0) + 1)
+                     / (SELECT coalesce(sum(seen), 0) + count(*) + 1 FROM counts))) AS base_score
     FROM tokens LEFT JOIN counts USING (token)
     GROUP BY document, doc_id, held_out"""

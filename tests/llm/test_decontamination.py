@@ -50,7 +50,8 @@ def test_edited_quotes_are_found_at_the_target_recall_and_nothing_else_is(spark)
         for _ in range(draw.randint(0, rule.edits(len(item)) + 2)):
             place, kind = draw.randrange(len(quote)), draw.randrange(3)
             quote[place : place + (kind > 0)] = ["changed"] * (kind < 2)
-        words = [*prose(doc_id, draw.choice([0, 20])).split(), *quote, *prose(-doc_id - 0.5, draw.choice([0, 20])).split()]
+        before, after = (prose(seed, draw.choice([0, 20])).split() for seed in (doc_id, -doc_id - 0.5))
+        words = [*before, *quote, *after]
         texts.append(" ".join(words))
         for item_id, other in enumerate(map(str.split, ITEMS)):
             if len(set(other) & set(words)) > len(other) / 2:

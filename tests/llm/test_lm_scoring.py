@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from flightops.llm.context_tree import END, START
 from flightops.llm.lm_scoring import score_texts
 from tests.compare import assert_same_rows
-from tests.llm.corpus import CLASHING, ODD_ROWS, ascii_lower, assert_clashes_kept, documents, prose, with_clashes, words_of
+from tests.llm.corpus import (
+    CLASHING,
+    ODD_ROWS,
+    ascii_lower,
+    assert_clashes_kept,
+    documents,
+    prose,
+    with_clashes,
+    words_of,
+)
 
 
 def decisions(text, depth):
@@ -55,7 +64,8 @@ def test_scores_follow_the_definition_whichever_items_are_joined(spark, configur
     docs = documents(spark, enumerate(texts))
     scores = score_texts(docs, F.col("doc_id") < 4, depth=depth, frequent_items=frequent_items)
     base = unigram_rows(list(enumerate(texts)), lambda doc_id: doc_id < 4)
-    assert_same_rows(scores.drop("bits_per_byte"), [(*row, defined_score(texts[row[0]], texts[:4], depth)) for row in base])
+    expected = [(*row, defined_score(texts[row[0]], texts[:4], depth)) for row in base]
+    assert_same_rows(scores.drop("bits_per_byte"), expected)
 
 
 def test_odd_rows_are_each_scored_and_unseen_prose_beats_noise(spark):

@@ -21,7 +21,8 @@ def labelled_text(number):
     words = prose(number, 30 + number % 90).split()
     junk, toxic = number % 5 == 0, number % 7 == 0
     if junk:
-        words = random.Random(number).choice([[f"{word}$$$" for word in words], [*map(str.upper, words)], words[:2] * 40])
+        garbled = [[f"{word}$$$" for word in words], [*map(str.upper, words)], words[:2] * 40]
+        words = random.Random(number).choice(garbled)
     if toxic:
         words.insert(9, ["Blockhead,", "nitwit"][number % 2])
     return " ".join(words), int(not junk), int(toxic)
