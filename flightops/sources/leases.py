@@ -7,16 +7,18 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from datetime import timedelta
+from threading import Event, Thread
 
 from py4j.protocol import Py4JJavaError
 
 from flightops.sources.storage import StoragePath
 
+LEASE = timedelta(minutes=1)
 _PAUSE_SECONDS = 0.2
 
 
 def _marker(folder: StoragePath, until: float) -> StoragePath:
-    return folder / f"until-{until:.0f}-{uuid.uuid4().hex}"
+    return folder / f"until-{until:.1f}-{uuid.uuid4().hex}"
 
 
 def _moved(path: StoragePath, target: StoragePath) -> bool:
@@ -27,20 +29,37 @@ def _moved(path: StoragePath, target: StoragePath) -> bool:
     return False
 
 
-@contextmanager
-def lease(folder: StoragePath, length: timedelta) -> Iterator[None]:
-    """Wait until no one else holds ``folder``'s lease, and hold it. That of a killed job lapses after ``length``."""
+def _acquire(folder: StoragePath, seconds: float) -> StoragePath:
     if not folder.exists():
         draft = folder.beside(f"_{uuid.uuid4().hex}")
         _marker(draft, 0).create_text("")
         _moved(draft, folder)
     while True:
-        mine = _marker(folder, time.time() + length.total_seconds())
-        lapsed = (marker for marker in folder.glob("until-*") if int(marker.name.split("-")[1]) < time.time())
+        mine = _marker(folder, time.time() + seconds)
+        lapsed = (marker for marker in folder.glob("until-*") if float(marker.name.split("-")[1]) < time.time())
         if any(_moved(marker, mine) for marker in lapsed):
-            break
+            return mine
         time.sleep(_PAUSE_SECONDS)
+
+
+@contextmanager
+def lease(folder: StoragePath, length: timedelta = LEASE) -> Iterator[None]:
+    """Wait until no one else holds ``folder``'s lease, and hold it.
+
+    It is renewed for as long as the block runs, so only that of a killed job lapses, within ``length``.
+    """
+    seconds, done = length.total_seconds(), Event()
+
+    def hold(marker: StoragePath) -> None:
+        while not done.wait(seconds / 3):
+            renewed = _marker(folder, time.time() + seconds)
+            marker = renewed if _moved(marker, renewed) else marker
+        _moved(marker, _marker(folder, 0))
+
+    holder = Thread(target=hold, args=[_acquire(folder, seconds)], daemon=True)
+    holder.start()
     try:
         yield
     finally:
-        _moved(mine, _marker(folder, 0))
+        done.set()
+        holder.join()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, ExitStack, suppress
-from datetime import date, timedelta
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,9 +17,8 @@ from flightops.sources.storage import StoragePath
 from flightops.sources.tables import WHOLE, BatchId, TableSpec
 
 # A partition is worth compacting if it has more files than one per this many bytes, plus one.
-SMALL_FILE_BYTES = 8 << 20
+SMALL_FILE_BYTES = 4 << 20
 
-_MOVE_LEASE, _REWRITE_LEASE = timedelta(minutes=2), timedelta(hours=2)
 _PARALLEL_JOBS = 16
 
 
@@ -101,7 +100,7 @@ class ParquetTable:
         else:
             receipt.create_text(str(self._write(rows, staging, "overwrite").rows))
         for partition in staging.glob("*=*"):
-            with self._turn_at(partition, _MOVE_LEASE):
+            with self._turn_at(partition):
                 for file in partition.glob("part-*"):
                     file.move_to(self.folder / file.relative_to(staging))
         return int(receipt.read_text())
@@ -127,7 +126,7 @@ class ParquetTable:
         """Rewrite ``partitions`` with the rows that meet ``condition``. A stream that appends to one of them waits."""
         with ExitStack() as turns:
             for number in sorted(partitions):
-                turns.enter_context(self._turn_at(self._partition(number), _REWRITE_LEASE))
+                turns.enter_context(self._turn_at(self._partition(number)))
             if partitions:
                 self.replace_partitions(self.read_partitions(partitions).where(condition), partitions)
 
@@ -177,8 +176,8 @@ class ParquetTable:
     def _files(self, number: int) -> list[StoragePath]:
         return self._partition(number).glob("part-*")
 
-    def _turn_at(self, partition: StoragePath, length: timedelta) -> AbstractContextManager[None]:
-        return lease(self._warehouse / f"_leases/{self.spec.name}/{partition.name}", length)
+    def _turn_at(self, partition: StoragePath) -> AbstractContextManager[None]:
+        return lease(self._warehouse / f"_leases/{self.spec.name}/{partition.name}")
 
     def _empty(self, number: int, nothing: DataFrame) -> None:
         """A partitioned write of no rows leaves no file, where a plain one would leave an empty one."""

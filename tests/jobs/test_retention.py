@@ -1,3 +1,4 @@
+import time
 from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import timedelta
 
@@ -55,9 +56,18 @@ def test_an_event_that_arrives_while_its_hour_is_rewritten_is_kept(warehouse, mo
     assert_same_rows(expiring.read().select("event_time"), [(at(40),), (at(50),)])
 
 
-def test_the_lease_of_a_job_that_never_returns_lapses(warehouse):
-    with lease(warehouse.root / "lease", timedelta(seconds=1)), lease(warehouse.root / "lease", HOUR):
-        assert len((warehouse.root / "lease").glob("until-*")) == 1
+def test_a_lease_lapses_only_if_its_holder_is_gone(warehouse):
+    folder, turns = warehouse.root / "lease", []
+    (folder / f"until-{time.time() + 1}-killed").create_text("")
+
+    def take_turn():
+        with lease(folder):
+            turns.append("second")
+
+    with ThreadPoolExecutor(1) as pool, lease(folder, timedelta(seconds=3)):
+        wait([pool.submit(take_turn)], timeout=5)
+        turns.append("first")
+    assert turns == ["first", "second"]
 
 
 def test_a_retention_that_would_keep_nothing_is_refused(warehouse):
