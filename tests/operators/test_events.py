@@ -64,7 +64,8 @@ def plainly_decoded(text):
         sent = None
     allowed = {schemas.TEXT: (str,), schemas.DOUBLE: (int, float), schemas.INT: (int,)}
     values = {field: sent.get(field.name) if isinstance(sent, dict) else None for field in schemas.EVENT}
-    return {field.name: value if type(value) in allowed[field.dataType] else None for field, value in values.items()}
+    typed = {field.name: value if type(value) in allowed[field.dataType] else None for field, value in values.items()}
+    return typed if -(2**31) <= (typed["cancelled"] or 0) < 2**31 else typed | dict(cancelled=None)
 
 
 def damaged_events():
