@@ -67,7 +67,8 @@ def _sort_parse(parse: DataFrame) -> DataFrame:
 def _sort_dictionary(texts: DataFrame, shared: DataFrame, min_bytes: int, bucket_phrases: int) -> DataFrame:
     """Repeats among phrases that differ. The suffixes of a large bucket are dealt by content into several."""
     sizes = shared.groupBy("anchor").agg(F.ceil(F.count("*") / bucket_phrases).alias("parts"))
-    dealt = shared.join(sizes.where(F.col("parts") > 1), "anchor", "left").fillna(1, "parts")
+    crowded = materialize(sizes.where(F.col("parts") > 1), "crowded")
+    dealt = shared.join(crowded, "anchor", "left").fillna(1, "parts")
     wanted = F.collect_list(F.struct("anchor", "parts", "start", "size")).alias("wanted")
     sources = texts.join(dealt.groupBy("doc", "variant").agg(wanted), ["doc", "variant"])
     entries = sources.mapInArrow(partial(phrases.dictionary_entries, window=min_bytes), phrases.ENTRY_SCHEMA)
