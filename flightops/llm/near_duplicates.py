@@ -56,7 +56,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFra
     """The ``left, right`` pairs that are alike. The right set is shuffled once per pair, the left only once."""
     pairs = materialize(pairs.distinct(), "pairs")
     both = pairs.join(sets.toDF("right", "right_set"), "right").join(sets.toDF("left", "left_set"), "left")
-    sizes = [F.size(each).cast("long") for each in (F.array_intersect("left_set", "right_set"), "left_set", "right_set")]
+    sides = "left_set", "right_set"
+    sizes = [F.size(each).cast("long") for each in (F.array_intersect(*sides), *sides)]
     return materialize(both.where(likeness.holds(*sizes)).select("left", "right"), "links")
 
 
