@@ -111,6 +111,13 @@ def assign_shards(docs: DataFrame, directory: Directory) -> DataFrame:
     return placed.drop(hashed, bucket)
 
 
+def _task_of_shard(bits: int) -> Column:
+    """Shards are even slices of the hash space, so their first ``bits`` deal them out as evenly as can be."""
+    depth = F.least(F.col("depth"), F.lit(bits))
+    place = F.call_function("shiftleft", _prefix(document_hash(), depth), bits - depth).cast("int")
+    return F.when(F.col("shard").contains("-"), F.hash("shard")).otherwise(place)
+
+
 def write_shards(docs: DataFrame, location: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
     """Write one Parquet file per shard into a new folder, in hash order, and return the written rows.
 
@@ -118,6 +125,7 @@ def write_shards(docs: DataFrame, location: str, max_bytes: int = SHARD_BYTES) -
     """
     directory = build_directory(docs, max_bytes)
     placed = assign_shards(docs, directory)
-    ordered = placed.repartition(max(directory.buckets, 1), "shard").sortWithinPartitions("shard", document_hash())
+    bits = max(directory.buckets - 1, 0).bit_length()
+    ordered = placed.repartitionById(1 << bits, _task_of_shard(bits)).sortWithinPartitions("shard", document_hash())
     ordered.write.partitionBy("shard").parquet(location, compression="zstd")
     return docs.sparkSession.read.schema(placed.schema).parquet(location)
