@@ -98,10 +98,10 @@ def event_value(event: str, name: str) -> Column:
     sent, kind = F.col(event)[name], schemas.EVENT[name].dataType
     if kind == schemas.TEXT:
         return sent
-    sent_as = F.schema_of_variant(sent)
     if kind == schemas.INT:
-        return F.when(sent_as == "BIGINT", sent.try_cast(kind))
-    return F.when(~sent_as.isin("STRING", "BOOLEAN"), finite(sent.try_cast(kind)))
+        return F.when(F.schema_of_variant(sent) == "BIGINT", sent.try_cast("long").try_cast(kind))
+    # Of all JSON texts only a number reads as one; a string keeps its quotes.
+    return finite(F.to_json(sent).try_cast(kind))
 
 
 def parse_events(records: DataFrame, only: Collection[str] = tuple(schemas.EVENT.names)) -> DataFrame:
