@@ -32,8 +32,7 @@ def as_stars(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch(dict(node=nodes[below], root=nodes[roots[below]]))
 
 
-def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Settle what a task's own links show, which saves most rounds."""
+def _stars_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
     for batch in batches:
         held.append(batch)
@@ -44,6 +43,15 @@ def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield as_stars(*map(np.asarray, pa.concat_batches(held).columns))
 
 
+def contract(links: DataFrame) -> DataFrame:
+    """Settle what each task's own links show, which saves most rounds.
+
+    The stars depend on which links are held together, and a shuffle delivers them in any order. Unsorted, a task
+    that is run again could give other stars than some of its readers already have, and links would be lost.
+    """
+    return links.sortWithinPartitions("root", "node").mapInArrow(_stars_of, LINK_SCHEMA)
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.union(links.select("root", "node"))
 
@@ -75,7 +83,7 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     """From two columns of node numbers to ``node, root`` for each node that is not the least of its component."""
     links = pairs.toDF("node", "root").distinct()
     while True:
-        links = materialize(links.mapInArrow(_contract, LINK_SCHEMA).hint("rebalance"), "components")
+        links = materialize(contract(links).hint("rebalance"), "components")
         if _settled(links):
             return links
         links = _small_star(_large_star(links))

@@ -4,8 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from flightops.llm import frames, prefix_filter
-from flightops.llm.components import connected_components
+from flightops.llm import components, frames, prefix_filter
+from flightops.llm.components import connected_components, contract
 from flightops.llm.minhash import CirculantMinHash, Likeness, shingle_sets
 from flightops.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.compare import assert_same_rows
@@ -87,3 +87,12 @@ def test_components_of_a_long_path_and_a_hub_over_many_tasks(spark, configure):
     roots = connected_components(table(spark, "a long, b long", links))
     expected = dict.fromkeys(range(1, 300), 0) | dict.fromkeys([*range(501, 700), 999], 500)
     assert_same_rows(roots, expected.items())
+
+
+def test_a_retried_task_contracts_its_links_alike_in_whatever_order_they_arrive(spark, monkeypatch, configure):
+    monkeypatch.setattr(components, "_LINKS_AT_ONCE", 20)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
+    path = [(node + 1, node) for node in range(100)]
+    arrivals = path, random.Random(3).sample(path, len(path))
+    first, retried = (contract(table(spark, components.LINK_SCHEMA, links).coalesce(1)).collect() for links in arrivals)
+    assert first == retried and len({link.root for link in first}) > 1
