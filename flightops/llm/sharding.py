@@ -81,9 +81,12 @@ def build_directory(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> Directory:
 
 
 def _chain_overflow(copies: DataFrame, max_bytes: int) -> DataFrame:
-    """Deal identical rows into overflow shards. Each input partition fills its own, so no task sees them all."""
-    origin = spare_name(copies)
-    place = F.row_number().over(Window.partitionBy("shard", origin).orderBy("n_bytes")) - 1
+    """Deal rows of equal id and text into overflow shards. Each partition fills its own, so no task sees them all.
+
+    Their other columns give them an order, or a task that is run again could deal them differently.
+    """
+    origin, content = spare_name(copies), F.xxhash64(F.struct(copies["*"]).cast("string"))
+    place = F.row_number().over(Window.partitionBy("shard", origin).orderBy(content)) - 1
     page = F.floor(place / F.greatest(F.floor(max_bytes / F.col("n_bytes")), F.lit(1)))
     numbered = copies.withColumn(origin, F.spark_partition_id())
     return numbered.withColumn("shard", F.concat_ws("-", "shard", origin, page)).drop(origin)

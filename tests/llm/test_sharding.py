@@ -5,7 +5,7 @@ import pytest
 from flightops.llm import frames
 from flightops.llm.sharding import HASH_BITS, assign_shards, build_directory, document_hash, write_shards
 from tests.compare import assert_same_rows, data_files
-from tests.llm.corpus import ODD_ROWS, assert_clashes_kept, documents, prose, with_clashes
+from tests.llm.corpus import ODD_ROWS, assert_clashes_kept, documents, prose, table, with_clashes
 
 ROWS = [(number, prose(number, 5 + number % 60)) for number in range(400)]
 
@@ -58,6 +58,13 @@ def test_odd_rows_and_a_flood_of_one_row_all_land_within_the_limit(spark):
     assert all(sum(shard) <= 1_000 or len(shard) == 1 for shard in sizes.values())
 
 
+def test_a_retried_task_fills_the_same_overflow_shards_in_whatever_order_its_rows_arrive(spark):
+    rows = [(7, "x" * 300, [("crawl", number)]) for number in range(20)]
+    arrivals = (table(spark, "doc_id long, text string, tags map<string, int>", each) for each in (rows, rows[::-1]))
+    first, retried = ({row.tags["crawl"]: row.shard for row in sharded(docs.coalesce(1), 1_000)} for docs in arrivals)
+    assert first == retried and len(set(first.values())) == 7
+
+
 def test_each_shard_is_one_file(spark, tmp_path):
     written = write_shards(documents(spark, ROWS), str(tmp_path / "shards"), 20_000).collect()
     assert_same_rows([(row.doc_id, row.text) for row in written], ROWS)
