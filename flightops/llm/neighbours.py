@@ -24,12 +24,15 @@ from flightops.session import materialize
 
 PIVOTS = 2048
 PREFIX = 96
-BLOCK_ROWS = 4096
+BLOCK_BYTES = 32 << 20
 RERANK_SHARE = 0.15
 
 _LEAST_RERANKED_PER_NEIGHBOUR = 10
 _ROWS_AT_ONCE = 1024
 
+# To share out the work, a side is cut into up to this many blocks of this many rows before its blocks grow.
+_SMALL_BLOCKS, _SMALL_BLOCK_ROWS = 16, 4096
+
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id, embedding`` in double precision, of the rows with an id and a finite vector that is not zero."""
@@ -110,6 +113,11 @@ def _one_per_id(vectors: DataFrame, dimensions: int) -> DataFrame:
     return vectors.where(F.size("embedding") == dimensions).groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
 
 
+def block_count(rows: int, row_bytes: int, block_bytes: int = BLOCK_BYTES) -> int:
+    """As few blocks as fit in a task, since each of them receives a copy of the whole other side."""
+    return max(min(rows // _SMALL_BLOCK_ROWS + 1, _SMALL_BLOCKS), math.ceil(rows * row_bytes / block_bytes))
+
+
 def _tiled(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
     """Deal rows into their ``own`` blocks, and copy them to each of the ``other`` side's."""
     dealt = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int"))
@@ -141,16 +149,19 @@ class PermutationIndex:
         return cls(materialize(rows.select("*", _permutation(chosen, prefix)), "permutations"), chosen, prefix)
 
     def search(
-        self, queries: DataFrame, k: int, rerank_share: float = RERANK_SHARE, block_rows: int = BLOCK_ROWS
+        self, queries: DataFrame, k: int, rerank_share: float = RERANK_SHARE, block_bytes: int = BLOCK_BYTES
     ) -> DataFrame:
         """``query_id, rank, vec_id, score`` of the ``k`` largest inner products found, or all if there are fewer.
 
         Queries take part by the rules of ``build``, and never find their own id. Ties go to the smaller id, and
-        scores are exact. A larger ``rerank_share`` raises the recall; at 1 the search is exhaustive.
+        scores are exact. A larger ``rerank_share`` raises the recall; at 1 the search is exhaustive. A task
+        holds about ``block_bytes`` of the index and as much of the queries.
         """
         asked = _one_per_id(usable_vectors(queries), self.pivots.shape[1])
         asked = materialize(asked.select("*", _permutation(self.pivots, self.prefix)), "queries")
-        query_blocks, index_blocks = (rows.count() // block_rows + 1 for rows in (asked, self.entries))
+        row_bytes = 8 * self.pivots.shape[1] + 2 * self.prefix
+        query_blocks = block_count(asked.count(), row_bytes, block_bytes)
+        index_blocks = block_count(self.entries.count(), row_bytes, block_bytes)
         left = _tiled(asked, "query_block", query_blocks, "index_block", index_blocks)
         right = _tiled(self.entries, "index_block", index_blocks, "query_block", query_blocks)
         pivots = len(self.pivots)

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from flightops.llm.neighbours import InvertedFiles, PermutationIndex
+from flightops.llm.neighbours import BLOCK_BYTES, InvertedFiles, PermutationIndex, block_count
 from tests.compare import assert_same_rows
 from tests.llm.brute_force import by_every_product
 from tests.llm.corpus import table, with_clashes
@@ -41,10 +41,15 @@ def test_ties_among_many_copies_go_to_the_smaller_id_across_blocks(spark):
     vectors = np.random.default_rng(3).standard_normal((240, 8))
     vectors[::3] = 3 * vectors[0]
     rows = embeddings(spark, enumerate(vectors.tolist()))
-    found = PermutationIndex.build(rows, pivots=64, prefix=16).search(rows, 5, block_rows=50)
+    found = PermutationIndex.build(rows, pivots=64, prefix=16).search(rows, 5, block_bytes=4_800)
     assert_same_rows(found, by_every_product(vectors, range(240), 5))
 
 
+def test_blocks_grow_up_to_their_byte_limit_before_they_multiply():
+    assert [block_count(rows, 1_024) for rows in (0, 10_000, 100_000, 500_000)] == [1, 3, 16, 16]
+    assert block_count(1 << 30, 1_024) * BLOCK_BYTES == 1 << 40
+
+
 def test_unusable_vectors_take_no_part_and_a_repeated_id_counts_once(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 1.0, 1.0]]
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-2.0, 1.0]), (3, [3.0, 1.0]), (3, [1.0, 9.0])]
