@@ -4,7 +4,8 @@ Texts are compared as sequences of words: runs of letters and digits in lower ca
 that is as long as an item is hashed with the walks of ``cgk``, and each collision is confirmed by the exact edit
 distance. Windows with too few of the items' word pairs to be within the allowed edits are not embedded.
 
-The benchmark is the query set. It goes to the tasks in blocks of bounded size, and the documents are not shuffled.
+The benchmark is the query set, and goes to the tasks in blocks of bounded size. The first is searched for as the
+documents pass by. Of any further block only the quotes are stored, and those of all such blocks are joined back once.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from flightops.llm import arrays
 from flightops.llm.cgk import WalkFamily, fewest_edits
-from flightops.llm.frames import map_texts, spare_name, text_of
+from flightops.llm.frames import join_record, map_texts, spare_name, text_of
 from flightops.session import materialize
 
 BLOCK_BYTES = 4 << 20
@@ -171,6 +172,19 @@ def _blocks(benchmark: DataFrame, rule: QuoteRule, block_bytes: int) -> Iterator
         yield _Block.of(block.toArrow(), rule, families)
 
 
+def _with_further_quotes(marked: DataFrame, column: str, texts: DataFrame, blocks: Iterator[_Block]) -> DataFrame:
+    """Extend ``column`` by what ``blocks`` find. Quotes depend on the text alone, so its digest is their key."""
+    digest, stored = F.unhex(F.sha2(text_of(), 256)), []
+    for block in blocks:
+        found = texts.withColumn("quotes", map_texts(block.search, _QUOTES_TYPE))
+        stored.append(materialize(found.select(digest.alias("digest"), F.explode("quotes").alias("quote")), "quotes"))
+    if not stored:
+        return marked
+    per_text = reduce(DataFrame.union, stored).groupBy("digest").agg(F.collect_set("quote").alias("quotes"))
+    joined, further = join_record(marked, materialize(per_text, "quotes"), {"digest": digest}, "left")
+    return joined.withColumn(column, F.coalesce(F.concat(column, F.col(further)["quotes"]), column)).drop(further)
+
+
 def _closest_per_item(quotes: Column) -> Column:
     """The first quote of each item in a sorted array."""
     ids = quotes["item_id"]
@@ -192,11 +206,10 @@ def find_quotes(
     """
     if not 0 <= rule.edit_rate <= 0.3 or rule.min_words < 2:
         raise ValueError("edit_rate must be between 0 and 0.3, and min_words at least 2")
-    marked = docs.withColumn(column, F.array().cast(_QUOTES_TYPE))
-    for number, block in enumerate(_blocks(benchmark, rule, block_bytes)):
-        marked = materialize(marked, "quotes") if number else marked
-        marked = marked.withColumn(column, F.sort_array(F.array_union(column, map_texts(block.search, _QUOTES_TYPE))))
-    return marked.withColumn(column, _closest_per_item(F.col(column)))
+    blocks = _blocks(benchmark, rule, block_bytes)
+    marked = docs.withColumn(column, map_texts(next(blocks).search, _QUOTES_TYPE))
+    marked = _with_further_quotes(marked, column, docs.select("text"), blocks)
+    return marked.withColumn(column, F.sort_array(column)).withColumn(column, _closest_per_item(F.col(column)))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: QuoteRule = QuoteRule()) -> DataFrame:

@@ -82,6 +82,13 @@ def test_odd_items_and_documents(spark, block_bytes):
     assert_clashes_kept(rows)
 
 
+def test_a_benchmark_of_several_blocks_stores_quotes_and_no_text(spark):
+    docs = documents(spark, [(number, f"{prose(number, 20)} {item}") for number, item in enumerate(ITEMS)] * 2)
+    found = find_quotes(docs, benchmark(spark, enumerate(ITEMS)), block_bytes=600)
+    assert [list(map(tuple, row.quotes)) == [(row.doc_id, 0)] for row in found.collect()] == [True] * 2 * len(ITEMS)
+    assert spark.read.parquet(*found.inputFiles()).columns == ["digest", "quotes"]
+
+
 def test_dropping_keeps_the_clean_rows_as_they_are(spark):
     docs = documents(spark, [*ODD_ROWS, (1, ITEMS[4]), (903, ITEMS[5])]).withColumn("quotes", F.lit(7))
     assert_same_rows(drop_contaminated(docs, benchmark(spark, enumerate(ITEMS))), [(*row, 7) for row in ODD_ROWS])
