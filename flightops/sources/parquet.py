@@ -88,8 +88,8 @@ class ParquetTable:
     def append_batch(self, rows: DataFrame, batch: BatchId) -> int:
         """Append a micro-batch exactly once, however often a restart replays it.
 
-        The batch is written beside the table and gets a receipt; then its files are moved in. A
-        replay that finds the receipt only moves what is left.
+        The batch is written beside the table and gets a receipt; then its files are moved in,
+        several at a time. A replay that finds the receipt only moves what is left.
         """
         self.create_if_missing()
         staging = self._warehouse / f"_staging/{self.spec.name}/{batch.stream}"
@@ -100,9 +100,9 @@ class ParquetTable:
         else:
             receipt.create_text(str(self._write(rows, staging, "overwrite").rows))
         for partition in staging.glob("*=*"):
-            with self._turn_at(partition):
-                for file in partition.glob("part-*"):
-                    file.move_to(self.folder / file.relative_to(staging))
+            files = partition.glob("part-*")
+            with self._turn_at(partition), ThreadPoolExecutor(_PARALLEL_JOBS) as pool:
+                list(pool.map(lambda file: file.move_to(self.folder / file.relative_to(staging)), files))
         return int(receipt.read_text())
 
     def replace(self, rows: DataFrame) -> int:

@@ -112,6 +112,13 @@ def test_a_batch_is_appended_once_per_stream_and_number(table):
     assert table.read().count() == 6
 
 
+def test_all_files_of_a_large_batch_are_moved_in(table, configure):
+    configure({"spark.sql.files.maxRecordsPerFile": "1"})
+    rows = build.flights(*[JANUARY] * 40, MARCH)
+    assert table.append_batch(rows, BatchId("a", 0)) == len(data_files(table.folder)) == 41
+    assert_same_rows(table.read(), rows)
+
+
 def test_a_batch_that_was_stopped_half_way_in_is_completed_by_its_replay(table):
     rows, batch = build.flights(JANUARY, FEBRUARY, MARCH), BatchId("a", 0)
     with stopped_after(StoragePath, "move_to", lambda file, _: file.name.startswith("part-")):
