@@ -131,7 +131,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return materialize(sample.groupBy("family", *FAULTS).agg(F.min("text").alias("text")), "examples")
 
 
-def _marker_words(examples: DataFrame) -> pa.Array:
+def _marker_words(examples: DataFrame, max_markers: int) -> pa.Array:
     """The words whose documents are toxic far more often than chance explains."""
     labelled = examples.where(F.col("toxic").isNotNull()).withColumn("toxic", F.col("toxic").cast("double"))
     usual = labelled.agg(F.avg("toxic")).first()[0]
@@ -143,20 +143,23 @@ def _marker_words(examples: DataFrame) -> pa.Array:
     share = F.least(F.col("share"), F.lit(1 - 1e-9))
     evidence = F.col("documents") * (share * F.log(share / usual) + (1 - share) * F.log((1 - share) / (1 - usual)))
     markers = rates.where((share >= max(_MARKER_SHARE, usual)) & (evidence >= _MARKER_EVIDENCE))
-    return markers.orderBy(evidence.desc(), "word").limit(MAX_MARKERS).toArrow()["word"].combine_chunks()
+    return markers.orderBy(evidence.desc(), "word").limit(max_markers).toArrow()["word"].combine_chunks()
 
 
 def _feature_lists(texts: pa.Array, markers: pa.Array) -> pa.Array:
     return arrays.records(**{name: pa.array(rows.tolist()) for name, rows in _features(texts, markers).items()})
 
 
-def fit_classifier(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DocumentClassifier:
+def fit_classifier(
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_markers: int = MAX_MARKERS
+) -> DocumentClassifier:
     """Fit on at most ``max_examples`` documents that have ``labels`` (``doc_id, quality, toxic``, each 0 or 1).
 
+    The model goes to every task, so it holds at most ``max_markers`` marker words: those with the most evidence.
     A null label, id or text gives no example. A fault without examples of both kinds is never predicted.
     """
     examples = _examples(docs, labels, max_examples)
-    markers = _marker_words(examples)
+    markers = _marker_words(examples, max_markers)
     features = map_texts(partial(_feature_lists, markers=markers), "struct<junk: array<double>, toxic: array<double>>")
     rows = examples.select(*FAULTS, features.alias("features"), F.xxhash64("text").alias("order"))
     table = rows.orderBy("order").limit(max_examples).toArrow().flatten()

@@ -86,6 +86,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_phrases:
     A null text is empty, and a shorter text than ``min_bytes`` is kept whole. Rows that repeat id and text are
     one document, and each gets its result. Different texts under one id are ordered by their hash, and rows
     without an id come last.
+
+    ``docs`` should be a stored table: it is read three times, and a task that is run again must get its rows in
+    the same order.
     """
     if not 1 <= min_bytes <= _LONGEST_WINDOW:
         raise ValueError(f"min_bytes must be between 1 and {_LONGEST_WINDOW}")
