@@ -1,11 +1,13 @@
 """SentencePiece encoding and decoding with a given model, unigram or byte-pair.
 
-Texts are cut into words wherever no piece could span the cut. Each distinct word of a chunk is segmented once,
-by ``viterbi``. Nothing is shuffled.
+Texts are normalised as the model asks, and cut into words wherever no piece could span the cut. Each distinct word
+of a chunk is segmented once, by ``viterbi``. Nothing is shuffled.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -14,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from flightops.llm import arrays
@@ -27,23 +30,76 @@ _CHUNK_BYTES = 4 << 20
 _CHUNK_TOKENS = 2 << 20
 
 
-def _require_lossless(model: model_format.ModelProto) -> None:
+def _require_supported(model: model_format.ModelProto) -> None:
     trainer, normalizer = model.trainer_spec, model.normalizer_spec
+    unused = any(entry.type == entry.UNUSED for entry in model.pieces)
     needs = {
         "be a unigram or byte-pair model": trainer.model_type in (trainer.UNIGRAM, trainer.BPE),
-        "fall back on bytes": trainer.byte_fallback,
-        "not normalise texts": not (normalizer.precompiled_charsmap or normalizer.remove_extra_whitespaces),
-        "put a space before a text": normalizer.add_dummy_prefix and not trainer.treat_whitespace_as_suffix,
-        "have no user-defined or unused pieces": all(p.type not in (p.USER_DEFINED, p.UNUSED) for p in model.pieces),
+        "mark spaces at the start of words": normalizer.escape_whitespaces and not trainer.treat_whitespace_as_suffix,
+        "have no merges into unused pieces": not (unused and trainer.model_type == trainer.BPE),
+        "have no rules that rewrite decoded text": not model.denormalizer_spec.precompiled_charsmap,
     }
     if unmet := [need for need, met in needs.items() if not met]:
         raise ValueError(f"the model must {' and '.join(unmet)}")
 
 
+@dataclass(frozen=True)
+class Normalizer:
+    """What a model does to a text before it is segmented.
+
+    Many models only put a space in front. Others have ``rules``, such as NFKC, which their file holds in a compiled
+    form that the sentencepiece library applies.
+    """
+
+    leading_space: bool
+    rules: Callable[[list[str]], list[str]] | None
+
+    @classmethod
+    def of(cls, model: model_format.ModelProto) -> Normalizer:
+        spec = model.normalizer_spec
+        if not (spec.precompiled_charsmap or spec.remove_extra_whitespaces):
+            return cls(spec.add_dummy_prefix, None)
+        return cls(spec.add_dummy_prefix, SentencePieceProcessor(model_proto=model.SerializeToString()).Normalize)
+
+    def to_bytes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The normalised texts end to end, with plain spaces, and their offsets. An empty text stays empty."""
+        if self.rules:
+            texts = pa.array(self.rules(texts.to_pylist()), pa.string())
+        data, offsets = arrays.to_bytes(pc.replace_substring(texts, SPACE_MARK, " "))
+        if self.rules or not self.leading_space:
+            return data, offsets
+        filled = np.diff(offsets) > 0
+        return np.insert(data, offsets[:-1][filled], ord(" ")), offsets + arrays.offsets_of(filled)
+
+
+@dataclass(frozen=True)
+class ReservedPieces:
+    """A model's user-defined pieces, such as ``<mask>``. Each is a word of its own and is never segmented."""
+
+    ids: dict[str, int]
+
+    def spans(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Where they stand in the bytes of each text: the leftmost first, and there the longest."""
+        if self.ids:
+            pattern = re.compile("|".join(map(re.escape, sorted(self.ids, key=len, reverse=True))).encode())
+            for start, end in zip(offsets.tolist(), offsets[1:].tolist()):
+                yield from (match.span() for match in pattern.finditer(data.data, start, end))
+
+    def overrule(self, words: pa.Array, segmented: pa.Array) -> pa.Array:
+        """``segmented``, the ids of each word, with just its own id for a reserved word."""
+        own = pa.array([*([number] for number in self.ids.values()), None], segmented.type)
+        return pc.coalesce(own.take(arrays.positions_in(words, pa.array(list(self.ids), pa.string()))), segmented)
+
+
 @dataclass(frozen=True)
 class Tokenizer:
-    """``spellings`` holds the bytes of each id, and ``joinable`` the byte pairs that no word may end between."""
+    """``spellings`` holds the bytes of each id, and ``joinable`` the byte pairs that no word may end between.
+
+    ``byte_ids`` has the unknown id for every byte if the model does not fall back on bytes.
+    """
 
+    normalizer: Normalizer
+    reserved: ReservedPieces
     segmenter: Segmenter
     spellings: pa.Array
     starts_word: np.ndarray
@@ -52,36 +108,45 @@ class Tokenizer:
 
     @classmethod
     def load(cls, model_file: str | Path) -> Tokenizer:
-        """Read a model that loses nothing of a text. Only the submitting machine needs the file."""
+        """Read a model file. Only the submitting machine needs it."""
         model = model_format.ModelProto.FromString(Path(model_file).read_bytes())
-        _require_lossless(model)
+        _require_supported(model)
         trainer = model.trainer_spec
-        ids, spellings, byte_ids = {}, [], np.zeros(256, np.int32)
+        ids, reserved, spellings, byte_ids = {}, {}, [], np.full(256, trainer.unk_id, np.int32)
         joinable = np.zeros((256, 256), bool)
         joinable[:, 0x80:0xC0] = True
         for number, entry in enumerate(model.pieces):
-            spelling = trainer.unk_surface.encode() if entry.type == entry.UNKNOWN else b""
+            piece = entry.piece.replace(SPACE_MARK, " ")
+            spelling = {entry.UNKNOWN: trainer.unk_surface, entry.CONTROL: ""}.get(entry.type, piece).encode()
             if entry.type == entry.BYTE:
-                spelling = bytes.fromhex(entry.piece[3:5])
+                spelling = bytes.fromhex(piece[3:5])
                 byte_ids[spelling[0]] = number
+            elif entry.type == entry.USER_DEFINED:
+                reserved[piece] = number
             elif entry.type == entry.NORMAL:
-                piece = entry.piece.replace(SPACE_MARK, " ")
-                ids[piece], spelling = number, piece.encode()
+                ids[piece] = number
                 for pair in zip(spelling, spelling[1:]):
                     joinable[pair] = True
             spellings.append(spelling)
         scores = np.array([entry.score for entry in model.pieces])
-        segmenter = Segmenter.of(ids, scores, trainer.unk_id, by_merges=trainer.model_type == trainer.BPE)
-        starts_word = np.array([entry.piece.startswith(SPACE_MARK) for entry in model.pieces])
-        return cls(segmenter, pa.array(spellings, pa.binary()), starts_word, byte_ids, joinable.ravel())
+        return cls(
+            normalizer=Normalizer.of(model),
+            reserved=ReservedPieces(reserved),
+            segmenter=Segmenter.of(ids, scores, trainer.unk_id, by_merges=trainer.model_type == trainer.BPE),
+            spellings=pa.array(spellings, pa.binary()),
+            starts_word=np.array([entry.piece.startswith(SPACE_MARK) for entry in model.pieces]),
+            byte_ids=byte_ids,
+            joinable=joinable.ravel(),
+        )
 
     def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The words of the texts, after a space has been put before each text, and the offsets of each text's."""
-        data, offsets = arrays.to_bytes(pc.replace_substring(texts, SPACE_MARK, " "))
-        filled = np.diff(offsets) > 0
-        data, offsets = np.insert(data, offsets[:-1][filled], ord(" ")), offsets + arrays.offsets_of(filled)
+        """The words of the normalised texts, and the offsets of each text's."""
+        data, offsets = self.normalizer.to_bytes(texts)
         cuts = np.ones(len(data) + 1, bool)
         cuts[1:-1] = ~self.joinable[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        for start, end in self.reserved.spans(data, offsets):
+            cuts[start:end] = False
+            cuts[[start, end]] = True
         cuts[offsets] = True
         bounds = np.flatnonzero(cuts)
         return arrays.from_bytes(data, bounds), np.searchsorted(bounds, offsets)
@@ -94,21 +159,27 @@ class Tokenizer:
         characters = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
         pieces = self.segmenter.segment(characters, characters_before[offsets])[characters_before[1:] - 1]
         ids = np.where(pieces == self.segmenter.unknown, self.byte_ids[data], np.where(leads, pieces, NO_PIECE))
-        return arrays.lists(ids[ids != NO_PIECE], arrays.offsets_of(ids != NO_PIECE)[offsets])
+        segmented = arrays.lists(ids[ids != NO_PIECE], arrays.offsets_of(ids != NO_PIECE)[offsets])
+        return self.reserved.overrule(words, segmented)
 
     def _encode(self, texts: pa.Array) -> pa.Array:
-        words, offsets = self._words(texts)
+        """The ids of each text, with one unknown id for a run of them."""
+        words, word_offsets = self._words(texts)
         coded = words.dictionary_encode()
         per_word = self._encode_words(coded.dictionary).take(coded.indices)
-        return arrays.lists(per_word.values, per_word.offsets.to_numpy()[offsets])
+        ids, offsets = per_word.values.to_numpy(), per_word.offsets.to_numpy()[word_offsets]
+        unknown = np.flatnonzero(ids == self.segmenter.unknown)
+        surplus = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], offsets)
+        return arrays.lists(np.delete(ids, surplus), offsets - np.searchsorted(surplus, offsets))
 
     def _decode(self, tokens: pa.Array) -> pa.Array:
         ids, offsets = pc.fill_null(tokens.flatten(), -1).to_numpy(), arrays.offsets_of(_lengths(tokens))
         ids = np.where((ids >= 0) & (ids < len(self.spellings)), ids, self.segmenter.unknown)
         data, ends = arrays.to_bytes(self.spellings.take(ids))
         starts, stops = ends[offsets[:-1]], ends[offsets[1:]]
-        filled = starts < stops
-        starts[filled] += self.starts_word[ids[np.searchsorted(ends, starts[filled], "right") - 1]]
+        if self.normalizer.leading_space:
+            filled = starts < stops
+            starts[filled] += self.starts_word[ids[np.searchsorted(ends, starts[filled], "right") - 1]]
         texts = [str(data[start:stop], "utf-8", "replace") for start, stop in zip(starts, stops)]
         return pa.array(texts, pa.string())
 
@@ -119,8 +190,9 @@ class Tokenizer:
     def encode(self, docs: DataFrame, check: bool = False) -> DataFrame:
         """Add ``tokens``, the ids of ``text``, and with ``check`` also ``round_trip``: whether they decode to it.
 
-        No start or end id is added, and a null or empty text has no tokens. Every text comes back exactly, but
-        for ``SPACE_MARK``, which the format reads as a space. Rows are encoded one by one, whatever their ids.
+        No start or end id is added, and a null or empty text has no tokens. Rows are encoded one by one, whatever
+        their ids. A text comes back exactly unless the model's rules change it, it has a character that the model
+        cannot spell, or it has ``SPACE_MARK``, which the format reads as a space.
         """
         if not check:
             return docs.withColumn("tokens", map_texts(self._encode, "array<int>", _CHUNK_BYTES))

@@ -1,7 +1,7 @@
 import random
 
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from flightops.llm.stages import default_model_file
@@ -70,9 +70,49 @@ def test_any_ids_decode_as_in_sentencepiece(spark, tokenizer, library):
     assert_same_rows(tokenizer.decode(table(spark, "tokens array<int>", [row[:1] for row in expected])), expected)
 
 
-def test_a_model_that_loses_text_is_refused(tmp_path):
-    with pytest.raises(ValueError, match="fall back on bytes"):
-        Tokenizer.load(changed_model(tmp_path, lambda model: setattr(model.trainer_spec, "byte_fallback", False)))
+def with_nfkc(model):
+    rules = ModelProto.FromString(SentencePieceNormalizer(rule_name="nmt_nfkc_cf").serialized_model_proto())
+    model.normalizer_spec.precompiled_charsmap = rules.normalizer_spec.precompiled_charsmap
+    model.normalizer_spec.remove_extra_whitespaces = True
+
+
+def without_byte_fallback(model):
+    model.trainer_spec.byte_fallback = False
+    del model.pieces[3:259]
+
+
+def without_leading_space(model):
+    model.normalizer_spec.add_dummy_prefix = False
+
+
+def with_reserved_pieces(model):
+    for piece in ["<Mask>", "<Mask>ed", f"{SPACE_MARK}[sep]", "aba|", "🛫"]:
+        model.pieces.add(piece=piece, type=ModelProto.SentencePiece.USER_DEFINED)
+
+
+VARIANTS = [with_nfkc, without_byte_fallback, without_leading_space, with_reserved_pieces]
+
+
+def with_all_of_them(model):
+    for change in VARIANTS:
+        change(model)
+
+
+@pytest.mark.parametrize("change", [*VARIANTS, with_all_of_them])
+def test_other_kinds_of_model_encode_and_decode_as_in_sentencepiece(spark, library, tmp_path, change):
+    file = changed_model(tmp_path, change)
+    ours, theirs = Tokenizer.load(file), SentencePieceProcessor(model_file=file)
+    texts = [None, "", "  ", " Ｆｕｌｌ  ﬁ ①\t", "𓀀𓀁", "𓀂 x𓀀", "<Ma", "sk>", "a<Mask>ed<Mask>🛫 [sep]ababa|"]
+    texts += hard_texts(library)[:700:5]
+    encoded = ours.encode(documents(spark, enumerate(texts)))
+    expected = [(number, ids := theirs.encode(text or ""), theirs.decode(ids)) for number, text in enumerate(texts)]
+    assert_same_rows(ours.decode(encoded).select("doc_id", "tokens", "text"), expected)
+
+
+def test_a_model_that_would_be_misread_is_refused(tmp_path):
+    file = changed_model(tmp_path, lambda model: setattr(model.trainer_spec, "treat_whitespace_as_suffix", True))
+    with pytest.raises(ValueError, match="mark spaces at the start of words"):
+        Tokenizer.load(file)
 
 
 def test_empty_tables_and_texts(spark, tokenizer):
