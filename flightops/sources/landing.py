@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import io
 import logging
+import math
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 
@@ -21,6 +23,10 @@ log = logging.getLogger(__name__)
 PART_BYTES = 128 << 20
 _COPY_BUFFER_BYTES = 8 << 20
 
+# A line that leaves no field open. A quote opens a field only at its start, and is doubled inside it.
+_FIELD = rb'(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+|)'
+_CLOSED_LINE = re.compile(_FIELD + rb"(?:," + _FIELD + rb")*+")
+
 
 def land_missing_years(
     spark: SparkSession,
@@ -33,9 +39,10 @@ def land_missing_years(
     """Copy the year folders that ``raw_zone`` lacks, every line byte for byte, and return their names.
 
     ``years`` narrows what is offered; by default it is every folder of ``delivery``. Each task
-    copies the lines that start in one range of ``part_bytes``, so a larger CSV file lands as a
-    folder of headed parts, which the readers take as one file. Files that are ``multiline`` or not
-    CSV cannot be cut at a line end, and stay whole.
+    copies the records of one range of about ``part_bytes``, so a larger CSV file lands as a folder
+    of headed parts, which the readers take as one file. A ``multiline`` file is cut only at line
+    ends that are certain to be outside quotes, and so can be read by many tasks once it has
+    landed. Files that are not CSV stay whole.
 
     The copies go into a hidden folder, and a year is renamed into place only once it is complete,
     so a stopped run never leaves half a year that later runs would skip.
@@ -71,18 +78,18 @@ def _year_folders(delivery: StoragePath) -> set[str]:
 def _byte_ranges(
     spark: SparkSession, delivery: StoragePath, years: list[str], multiline: Multiline, part_bytes: int
 ) -> DataFrame:
-    """``file``, ``start`` and ``end`` of every range to copy, and the ``target`` that it becomes."""
+    """``file``, ``multiline``, ``start`` and ``end`` of every range to copy, and the ``target`` that it becomes."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     listed = reader.load([(delivery / year).pattern for year in years])
     files = listed.select(F.substr("path", F.lit(len(f"{delivery}/") + 1)).alias("file"), "length")
     file, start, length = F.col("file"), F.col("start"), F.col("length")
     name = F.regexp_replace(file, r"(?<=\.csv)/part-[^/]*$", "")
     quoted_breaks = F.lit(multiline) if isinstance(multiline, bool) else name.isin(list(multiline))
-    step = F.when(file.endswith(".csv") & ~quoted_breaks, part_bytes).otherwise(length + 1)
+    step = F.when(file.endswith(".csv"), part_bytes).otherwise(length + 1)
     part = F.format_string("%s%s%020d.csv", file, F.when(name == file, "/part-").otherwise("-"), start)
     ranges = files.withColumn("start", F.explode(F.sequence(F.lit(0), F.greatest(length - 1, F.lit(0)), step)))
-    target = F.when(length > step, part).otherwise(file)
-    return ranges.select(file, start, F.least(start + step, length).alias("end"), target.alias("target"))
+    end, target = F.least(start + step, length), F.when(length > step, part).otherwise(file)
+    return ranges.select(file, quoted_breaks.alias("multiline"), start, end.alias("end"), target.alias("target"))
 
 
 def _copier(source_uri: str, target_uri: str) -> Callable[[Iterator], Iterator]:
@@ -92,14 +99,29 @@ def _copier(source_uri: str, target_uri: str) -> Callable[[Iterator], Iterator]:
     """
     uris = [uri.replace("s3a://", "s3://", 1) for uri in (source_uri, target_uri)]
 
-    def next_line_start(reader: io.BufferedReader, offset: int) -> int:
+    def next_record(reader: io.BufferedReader, offset: int, multiline: bool, limit: float = math.inf) -> int | None:
+        """The first sure start of a record from ``offset`` on, after the header.
+
+        Whether a line begins inside quotes is unknown, so both readings are followed until they
+        agree, usually at the first quoted field. None if they still differ at ``limit``.
+        """
         reader.seek(max(offset - 1, 0))
-        reader.readline()
+        line, inside = reader.readline(), {False}
+        if multiline:
+            inside = {False, True} if offset else {not _CLOSED_LINE.fullmatch(line)}
+        while any(inside):
+            if not all(inside) and reader.tell() >= limit:
+                return None
+            line = reader.readline()
+            inside = {not _CLOSED_LINE.fullmatch(b'"' * quoted + line) for quoted in inside if line}
         return reader.tell()
 
-    def copy_lines(reader: io.BufferedReader, writer: pa.NativeFile, start: int, end: int) -> None:
-        header_end, first, last = (next_line_start(reader, offset) for offset in (0, start, end))
-        for low, high in ((0, header_end), (first, last)):
+    def copy_records(reader: io.BufferedReader, writer: pa.NativeFile, start: int, end: int, multiline: bool) -> None:
+        """A range without a sure start gives just the header. The range before it reads on in its place."""
+        spans = [(0, next_record(reader, 0, multiline))]
+        if (first := next_record(reader, start, multiline, end)) is not None:
+            spans.append((first, next_record(reader, end, multiline)))
+        for low, high in spans:
             reader.seek(low)
             for offset in range(low, high, _COPY_BUFFER_BYTES):
                 writer.write(reader.read(min(_COPY_BUFFER_BYTES, high - offset)))
@@ -115,7 +137,7 @@ def _copier(source_uri: str, target_uri: str) -> Callable[[Iterator], Iterator]:
                     io.BufferedReader(source_fs.open_input_file(f"{source}/{part['file']}")) as reader,
                     target_fs.open_output_stream(draft, compression=None) as writer,
                 ):
-                    copy_lines(reader, writer, part["start"], part["end"])
+                    copy_records(reader, writer, part["start"], part["end"], part["multiline"])
                 target_fs.move(draft, final)
             yield batch
 

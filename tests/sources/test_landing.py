@@ -1,3 +1,8 @@
+import csv
+import io
+import math
+import random
+
 import pytest
 
 from flightops.sources.landing import land_missing_years
@@ -63,7 +68,28 @@ def test_a_large_file_lands_in_parts_with_its_lines_unchanged(spark, tmp_path, p
     parts = [part.read_bytes().splitlines(keepends=True) for part in sorted((zone / "2024/2024_1.csv").iterdir())]
     assert len(parts) > 4 and {part[0] for part in parts} == {header}
     assert [line for part in parts for line in part[1:]] == lines
-    assert (zone / "2024/2024_2.csv").read_bytes() == quoted.read_bytes()
+    assert len(list((zone / "2024/2024_2.csv").iterdir())) == math.ceil(quoted.stat().st_size / part_bytes) > 1
     landed, delivered = (read_year_folders(spark, str(root), multiline).collect() for root in (zone, delivery))
     assert len(landed) == 60
     assert_same_rows(landed, delivered)
+
+
+@pytest.mark.parametrize("part_bytes", [23, 150])
+def test_no_cut_falls_inside_quotes(spark, tmp_path, part_bytes):
+    # Made up to mislead: quoted text that looks like records, stray and doubled quotes, and stretches without any.
+    fields = ["x", "", '5" tall', '""', '"a,""b"""', '"\n"', '"1,2\n3,4\r\n5,6\n"', '",\n"",""\n,"']
+    draw, header = random.Random(1), '"first\nfield",second\n'
+    records = [",".join(draw.choices(fields, k=2)) + "\n" for _ in range(40)]
+    records[20:20] = ["1,2\n" * 50, '"' + "1,2\n" * 50 + '",x\n']
+    body = "".join(records).removesuffix("\n")
+    (tmp_path / "delivery/2024").mkdir(parents=True)
+    (tmp_path / "delivery/2024/2024_1.csv").write_bytes((header + body).encode())
+    land_missing_years(spark, str(tmp_path / "delivery"), str(tmp_path / "zone"), None, True, part_bytes)
+
+    def parsed(text):
+        return list(csv.reader(io.StringIO(text, newline="")))
+
+    files = sorted((tmp_path / "zone/2024/2024_1.csv").iterdir())
+    parts = [file.read_bytes().decode().removeprefix(header) for file in files]
+    assert "".join(parts) == body and sum(map(bool, parts)) > 4
+    assert [record for part in parts for record in parsed(part)] == parsed(body)
