@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightops.llm import arrays
@@ -148,6 +148,34 @@ class PermutationIndex:
         chosen = _choose_pivots(rows, dimensions, pivots)
         return cls(materialize(rows.select("*", _permutation(chosen, prefix)), "permutations"), chosen, prefix)
 
+    def save(self, location: str) -> None:
+        """Write the index into a new folder, for ``load``."""
+        directions = arrays.lists(self.pivots.ravel(), np.arange(len(self.pivots) + 1) * self.pivots.shape[1])
+        pivots = pa.table(dict(number=np.arange(len(directions)), direction=directions))
+        self.entries.write.parquet(f"{location}/entries")
+        stored = self.entries.sparkSession.createDataFrame(pivots).withColumn("prefix", F.lit(self.prefix))
+        stored.write.parquet(f"{location}/pivots")
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> PermutationIndex:
+        pivots = spark.read.parquet(f"{location}/pivots").toArrow().sort_by("number")
+        return cls(spark.read.parquet(f"{location}/entries"), _matrix(pivots["direction"]), pivots["prefix"][0].as_py())
+
+    def updated(self, vectors: DataFrame) -> PermutationIndex:
+        """An index with ``vectors`` as well, by the rules of ``build``. They replace the entries with their ids.
+
+        The pivots stay, so only the new vectors are compared with them. An empty index is built anew.
+        """
+        if self.entries.isEmpty():
+            return self.build(vectors, len(self.pivots), self.prefix)
+        new = self._encoded(vectors, "additions")
+        entries = self.entries.join(new, "vec_id", "anti").union(new)
+        return PermutationIndex(materialize(entries, "permutations"), self.pivots, self.prefix)
+
+    def _encoded(self, vectors: DataFrame, purpose: str) -> DataFrame:
+        rows = _one_per_id(usable_vectors(vectors), self.pivots.shape[1])
+        return materialize(rows.select("*", _permutation(self.pivots, self.prefix)), purpose)
+
     def search(
         self, queries: DataFrame, k: int, rerank_share: float = RERANK_SHARE, block_bytes: int = BLOCK_BYTES
     ) -> DataFrame:
@@ -157,8 +185,7 @@ class PermutationIndex:
         scores are exact. A larger ``rerank_share`` raises the recall; at 1 the search is exhaustive. A task
         holds about ``block_bytes`` of the index and as much of the queries.
         """
-        asked = _one_per_id(usable_vectors(queries), self.pivots.shape[1])
-        asked = materialize(asked.select("*", _permutation(self.pivots, self.prefix)), "queries")
+        asked = self._encoded(queries, "queries")
         row_bytes = 8 * self.pivots.shape[1] + 2 * self.prefix
         query_blocks = block_count(asked.count(), row_bytes, block_bytes)
         index_blocks = block_count(self.entries.count(), row_bytes, block_bytes)

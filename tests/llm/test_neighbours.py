@@ -45,6 +45,17 @@ def test_ties_among_many_copies_go_to_the_smaller_id_across_blocks(spark):
     assert_same_rows(found, by_every_product(vectors, range(240), 5))
 
 
+def test_a_saved_index_takes_new_and_changed_vectors(spark, tmp_path):
+    vectors = np.random.default_rng(4).standard_normal((90, 8))
+    rows = list(enumerate(vectors.tolist()))
+    built = PermutationIndex.build(embeddings(spark, [*rows[:60], (60, [9.0] * 8)]), pivots=64, prefix=16)
+    built.save(str(tmp_path / "index"))
+    loaded = PermutationIndex.load(spark, str(tmp_path / "index"))
+    assert loaded.prefix == built.prefix and np.array_equal(loaded.pivots, built.pivots)
+    found = loaded.updated(embeddings(spark, rows[60:])).search(embeddings(spark, rows), 5)
+    assert_same_rows(found, by_every_product(vectors, range(90), 5))
+
+
 def test_blocks_grow_up_to_their_byte_limit_before_they_multiply():
     assert [block_count(rows, 1_024) for rows in (0, 10_000, 100_000, 500_000)] == [1, 3, 16, 16]
     assert block_count(1 << 30, 1_024) * BLOCK_BYTES == 1 << 40
@@ -61,3 +72,4 @@ def test_unusable_vectors_take_no_part_and_a_repeated_id_counts_once(spark):
 def test_no_vectors(spark):
     index = PermutationIndex.build(embeddings(spark, []))
     assert index.search(embeddings(spark, [(1, [1.0])]), 20).collect() == []
+    assert index.updated(embeddings(spark, [(1, [1.0, 2.0])])).entries.count() == 1
