@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from flightops.llm.classifier import FAULTS, DocumentClassifier
 from flightops.llm.frames import broadcast_if_few, join_record, spare_name, text_of
+from flightops.llm.url_filter import url_host, url_path
 from flightops.session import materialize
 
 # The fewest and most pseudo-documents of a prior, and the most that a site can add to a document's log-odds.
@@ -33,6 +34,11 @@ class Shrinkage:
     path_strength: float
 
 
+def site_of_url(url: Column) -> tuple[Column, Column]:
+    """The host of a URL and the first folder of its path, which is empty for a page at the top."""
+    return url_host(url), F.regexp_extract(url_path(url), "^/([^/]*)/", 1)
+
+
 def _probability(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
@@ -105,7 +111,7 @@ def score_quality(
 ) -> DataFrame:
     """``columns`` of every row, with ``junk_prior``, ``junk_risk``, ``toxic_prior``, ``toxic_risk`` and ``keep``.
 
-    ``host`` and ``path`` name a document's site, for example the host and first folder of its URL. A document is
+    ``host`` and ``path`` name a document's site, as ``site_of_url`` gives it for a crawled page. A document is
     kept unless a risk is above ``max_risk`` or its text is null or blank. A null host or path is a site like any
     other. Ids play no part, and repeated rows each count and get the same result.
 

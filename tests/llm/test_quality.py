@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightops.llm.classifier import FAULTS, Logistic, fit_classifier
-from flightops.llm.quality import keep_good, score_quality
+from flightops.llm.quality import keep_good, score_quality, site_of_url
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, assert_clashes_kept, documents, prose, table, with_clashes
 
@@ -72,6 +72,17 @@ def test_sites_decide_doubtful_documents_and_sparse_ones_shrink_to_their_parents
     assert all(row.keep == (row.text == good) for row in scored if row.text != doubtful)
 
 
+def test_the_site_of_a_url_is_its_host_and_first_folder(spark):
+    expected = [
+        ("https://News.Example.org/forum/a/1?x=/y/", "news.example.org", "forum"),
+        ("http://example.org/about#/top/", "example.org", ""),
+        ("no address", "", ""),
+        (None, None, None),
+    ]
+    urls = table(spark, "url string", [row[:1] for row in expected])
+    assert_same_rows(urls.select("url", *site_of_url(F.col("url"))), expected)
+
+
 def test_without_labels_only_blank_texts_go(spark):
     docs = with_clashes(documents(spark, ODD_ROWS)).withColumn("keep", F.lit("mine"))
     kept = keep_good(docs, fit_classifier(docs, table(spark, LABELS, [])), *one_site())
