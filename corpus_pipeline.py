@@ -1,15 +1,23 @@
 """From raw documents to the token ids of a clean training corpus.
 
-Each stage works on all that the one before it kept. Its result is written as Parquet to the cluster's shared
-folder and read back, so a lost executor never repeats an earlier stage.
+Each stage works on all that the one before it kept. Its result is written as Parquet to a shared folder and read
+back, so a lost executor never repeats an earlier stage, and a stopped run can be resumed.
 """
 
 from __future__ import annotations
 
+import argparse
+import logging
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flightops.llm import stages
-from flightops.session import materialize
+from flightops.session import build_session, new_work_folder
+from flightops.sources.storage import StoragePath
+
+log = logging.getLogger(__name__)
 
 STAGES = [
     ("quality_classifier", stages.filter_quality),
@@ -20,9 +28,45 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The token ids of the documents in ``sf_dir`` that pass every stage, with their secrets masked."""
+def run(spark: SparkSession, sf_dir: str, work: str | None = None) -> DataFrame:
+    """The token ids of the documents in ``sf_dir`` that pass every stage, with their secrets masked.
+
+    The stages' results go to ``work``, by default a new folder in ``spark.checkpoint.dir``. A run with the same
+    ``work`` as an earlier one starts after the last stage which that one finished.
+    """
+    folder = StoragePath(spark, work or new_work_folder(spark, "corpus"))
+    _claim(folder, StoragePath(spark, sf_dir))
     docs = stages.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        receipt = folder / f"{name}.done"
+        if not receipt.exists():
+            # Each attempt has a folder of its own, so what a stopped one left is never read.
+            attempt = folder / f"{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(str(attempt))
+            receipt.create_text(attempt.name)
+        docs = spark.read.parquet((folder / receipt.read_text()).pattern)
+        log.info("%s kept %d documents", name, docs.count())
     return docs
+
+
+def _claim(work: StoragePath, tables: StoragePath) -> None:
+    """Tie a work folder to one corpus, so that it never answers for another."""
+    record = work / "corpus.txt"
+    if not record.exists():
+        record.create_text(str(tables))
+    if (owner := record.read_text()) != str(tables):
+        raise ValueError(f"{work} holds a run over {owner}, not over {tables}")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--tables", required=True, metavar="FOLDER", help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, metavar="FOLDER", help="a new folder for the token ids")
+    parser.add_argument("--work", metavar="FOLDER", help="for the stages' results; name it again to resume a run")
+    given = parser.parse_args(arguments)
+    run(build_session("corpus pipeline"), given.tables, given.work).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    logging.basicConfig(level=logging.INFO)
+    main()
