@@ -19,6 +19,7 @@ from flightops.llm import arrays
 NO_PIECE = -1
 
 _CELLS_AT_ONCE = 1 << 17
+_LEADING_BITS = 18
 _LONGEST_BATCHED_WORD = 256
 _REMEMBERED_PAIR_BITS = 20
 _UNKNOWN_PENALTY = 10.0
@@ -33,19 +34,29 @@ def _hash(text: str) -> int:
 
 @dataclass(frozen=True)
 class PieceKeys:
-    """The sorted polynomial hashes of the pieces, and their ids."""
+    """The sorted keys of the pieces, and their ids. A key is a polynomial hash, multiplied to spread its top bits."""
 
     keys: np.ndarray
     ids: np.ndarray
 
     @classmethod
     def of(cls, ids: Mapping[str, int]) -> PieceKeys:
-        keys, numbers = zip(*sorted((_hash(piece), number) for piece, number in ids.items()))
-        return cls(np.array(keys, np.uint64), np.array(numbers, np.int32))
+        keys = np.array([_hash(piece) for piece in ids], np.uint64) * arrays.HASH_BASE
+        order = np.argsort(keys)
+        return cls(keys[order], np.array(list(ids.values()), np.int32)[order])
+
+    @cached_property
+    def _firsts(self) -> np.ndarray:
+        """For each value of the leading bits, where its keys begin. That settles most probes without a search."""
+        bounds = np.arange(1 << _LEADING_BITS, dtype=np.uint64) << 64 - _LEADING_BITS
+        return np.searchsorted(self.keys[:-1], bounds).astype(np.int32)
 
     def probe(self, hashes: np.ndarray) -> np.ndarray:
-        places = np.searchsorted(self.keys[:-1], hashes)
-        return np.where(self.keys[places] == hashes, self.ids[places], NO_PIECE)
+        wanted = hashes.ravel() * arrays.HASH_BASE
+        places = self._firsts.take((wanted >> 64 - _LEADING_BITS).view(np.int64))
+        further = np.flatnonzero(self.keys.take(places) < wanted)
+        places[further] = np.searchsorted(self.keys[:-1], wanted[further])
+        return np.where(self.keys.take(places) == wanted, self.ids.take(places), NO_PIECE).reshape(hashes.shape)
 
 
 @dataclass(frozen=True)
