@@ -1,7 +1,9 @@
 import random
 from datetime import date
+from unittest.mock import patch
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from flightops.jobs import training
@@ -19,7 +21,7 @@ from flightops.ml.store import load_model, save_model
 from flightops.ml.tuning import search_delay_model
 from flightops.sources import tables
 from tests import build
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.ml.scores import auc, squared_error
 
 SPLIT = date(2024, 4, 1)
@@ -66,6 +68,14 @@ def test_every_family_tells_hundreds_of_airports_apart_also_once_stored(spark, r
     assert max(found[::2]) < min(found[1::2])
 
 
+def test_the_optimiser_gets_every_flight_but_neither_encoders_nor_category_names(history):
+    with patch.object(LogisticRegression, "fit", autospec=True, side_effect=LogisticRegression.fit) as fit:
+        train_classifier(build.flights(*history))
+    _, rows = fit.call_args.args
+    assert "UDF" not in plan_of(rows) and not any(field.metadata for field in rows.schema)
+    assert rows.agg(F.sum("weight")).first()[0] == len(history) + 1
+
+
 def test_a_score_does_not_depend_on_what_became_of_the_flight(model):
     outcome = dict(depdelay=300, depdel15=1, arrdelay=300, arrdel15=1, cancelled=1, diverted=1, weatherdelay=300)
     assert len(set(scores(model, {}, outcome))) == 1
