@@ -20,7 +20,7 @@ from flightops.operators.cleaning import (
 from flightops.operators.kpis import count_flights
 from flightops.operators.marts import kpi_mart_from_counters, mart_counters, mart_groups_from_counters
 from flightops.operators.sketches import aircraft_sketches
-from flightops.session import checkpoint, materialize
+from flightops.session import SHORT_SCANS, checkpoint, configured, materialize
 from flightops.sources import tables
 from flightops.sources.raw_csv import SOURCE_FILE, Multiline, read_csv_tree
 from flightops.sources.warehouse import ParquetWarehouse
@@ -40,7 +40,9 @@ def run_monthly_update(delivery: str, warehouse: ParquetWarehouse, multiline: Mu
     months = facts.partitions_of(delivered)
     earlier = facts.read_partitions(months).join(delivered.select(SOURCE_FILE).distinct(), SOURCE_FILE, "anti")
     reported = delivered.unionByName(earlier)
-    facts.replace_partitions(without_superseded(reported, materialize(corrections(reported), "corrections")))
+    # A task holds the identity of every flight it reads, and its rows of a month are all sorted by one writer.
+    with configured(warehouse.spark, SHORT_SCANS):
+        facts.replace_partitions(without_superseded(reported, materialize(corrections(reported), "corrections")))
 
     revised = facts.read_partitions(months).withColumn("month_start", month_start("flightdate"))
     counters.replace_partitions(mart_counters(revised, "month_start"))

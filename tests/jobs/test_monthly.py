@@ -37,3 +37,18 @@ def test_corrections_win_whatever_the_order_and_a_stopped_run_is_repeated(delive
     rebuilt = split_marts(mart_groups(flights))
     for spec in MARTS:
         assert_same_rows(warehouse.read(spec), rebuilt[spec.name])
+
+
+def test_a_crowded_month_is_not_sorted_by_one_task(warehouse, configure, tmp_path):
+    # Each stored file counts as 4 MB at least, so these twenty stand for a month of 80 MB.
+    configure({"spark.sql.files.maxRecordsPerFile": 100, "spark.sql.files.minPartitionNum": 1})
+    for size in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize"):
+        configure({f"spark.sql.adaptive.{size}": "2k"})
+    csv_file(tmp_path / "new/2024_1.csv", *(dict(flight_number=number, depdelay=number) for number in range(2_000)))
+
+    assert run_monthly_update(str(tmp_path / "new"), warehouse) == {202401}
+
+    facts = warehouse.table(tables.FLIGHTS)
+    assert len({file.name.split("-")[1] for file in data_files(facts.folder)}) > 1
+    assert_same_rows(facts.read().select("depdelay"), [(float(number),) for number in range(2_000)])
+    assert warehouse.spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
