@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import csv
 import json
+import random
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -149,3 +150,13 @@ def csv_file(path: Path, *rows: dict, header: Sequence[str] = RAW_HEADER) -> Pat
         writer.writeheader()
         writer.writerows(RAW | row for row in rows)
     return path
+
+
+def crowded_month(path: Path) -> int:
+    """A 50 MB file of one month's flights, whose delays count up from 0; returns their number.
+
+    The city names are made up of random digits, so that a shuffle cannot compress them.
+    """
+    rows = [dict(depdelay=n, origincityname=random.Random(n).randbytes(5_000).hex()) for n in range(5_000)]
+    csv_file(path, *rows)
+    return len(rows)

@@ -1,8 +1,11 @@
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
 
-from flightops.session import CHECKPOINT_DIR, build_session, checkpoint, materialize, shared_folder
+from flightops.session import CHECKPOINT_DIR, build_session, checkpoint, materialize, shared_folder, short_tasks
+
+TASK_SIZES = ["spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
 
 
 def test_intermediate_results_go_to_the_clusters_shared_folder(spark):
@@ -22,3 +25,24 @@ def test_recommended_settings_yield_to_the_clusters_own(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     assert build_session().conf.get("spark.sql.session.timeZone") == zone != "UTC"
     assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "TIMESTAMP_MICROS"
+
+
+@pytest.mark.parametrize(
+    ("own", "within"),
+    [("2k", ["2k", "2k"]), ("16MB", ["8m", "16MB"]), ("1g", ["8m", "24m"]), ("99000000", ["8m", "24m"])],
+)
+def test_short_tasks_only_ever_lower_a_size(spark, configure, own, within):
+    configure(dict.fromkeys(TASK_SIZES, own))
+    with short_tasks(spark):
+        assert list(map(spark.conf.get, TASK_SIZES)) == within
+    assert list(map(spark.conf.get, TASK_SIZES)) == [own, own]
+
+
+def test_tasks_stay_short_until_the_last_of_overlapping_blocks_ends_even_by_an_error(spark):
+    settings, earlier = spark.conf.getAll, ExitStack()
+    earlier.enter_context(short_tasks(spark))
+    with pytest.raises(InterruptedError), short_tasks(spark):
+        earlier.close()
+        assert list(map(spark.conf.get, TASK_SIZES)) == ["8m", "24m"]
+        raise InterruptedError
+    assert spark.conf.getAll == settings
