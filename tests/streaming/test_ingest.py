@@ -3,6 +3,8 @@ import os
 from datetime import timedelta
 from functools import partial
 
+import pyarrow.parquet as pq
+
 from flightops.operators.cleaning import clean_flights
 from flightops.operators.quality import reconcile_live_tables
 from flightops.sources import tables
@@ -116,3 +118,14 @@ def test_monthly_files_are_loaded_once_each_however_old_they_look(spark, warehou
     load()
     load()
     assert_same_rows(warehouse.read(tables.FLIGHTS), clean_flights(read_csv_tree(spark, str(landing))))
+
+
+def test_a_batch_shares_the_sort_of_a_crowded_month_among_writers(warehouse, tmp_path):
+    landing, settings = tmp_path / "landing", StreamSettings.backfill(tmp_path / "checkpoint")
+    rows = build.crowded_month(landing / "2024/2024_1.csv")
+
+    ingest.start_monthly_file_load(str(landing), warehouse, settings).awaitTermination()
+
+    facts = warehouse.table(tables.FLIGHTS)
+    assert max(pq.read_metadata(file).num_rows for file in data_files(facts.folder)) < 0.6 * rows
+    assert_same_rows(facts.read().select("depdelay"), [(float(number),) for number in range(rows)])
