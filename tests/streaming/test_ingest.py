@@ -1,16 +1,18 @@
 import logging
 import os
+import random
 from datetime import timedelta
 from functools import partial
 
 import pyarrow.parquet as pq
 
+from flightops import schemas
 from flightops.operators.cleaning import clean_flights
 from flightops.operators.quality import reconcile_live_tables
 from flightops.sources import tables
 from flightops.sources.parquet import ParquetTable
 from flightops.sources.raw_csv import read_csv_tree
-from flightops.sources.topics import FolderTopic
+from flightops.sources.topics import ArchivedTopic, FolderTopic
 from flightops.streaming import ingest
 from flightops.streaming.runner import StreamSettings
 from tests import build
@@ -129,3 +131,31 @@ def test_a_batch_shares_the_sort_of_a_crowded_month_among_writers(warehouse, tmp
     facts = warehouse.table(tables.FLIGHTS)
     assert max(pq.read_metadata(file).num_rows for file in data_files(facts.folder)) < 0.6 * rows
     assert_same_rows(facts.read().select("depdelay"), [(float(number),) for number in range(rows)])
+
+
+def test_a_writer_sorts_a_small_share_of_a_large_file_however_few_the_cores(spark, warehouse, configure, tmp_path):
+    configure({"spark.sql.files.minPartitionNum": 1})
+    landing, settings = tmp_path / "landing", StreamSettings.backfill(tmp_path / "checkpoint")
+    rows, own_settings = build.crowded_month(landing / "2024/2024_1.csv"), spark.conf.getAll
+
+    query = ingest.start_monthly_file_load(str(landing), warehouse, settings)
+    assert spark.conf.getAll == own_settings
+    query.awaitTermination()
+
+    facts = warehouse.table(tables.FLIGHTS)
+    assert max(pq.read_metadata(file).num_rows for file in data_files(facts.folder)) < 0.2 * rows
+    assert_same_rows(facts.read().select("depdelay"), [(float(number),) for number in range(rows)])
+
+
+def test_a_writer_sorts_a_small_share_of_a_crowded_archive(warehouse, configure, tmp_path):
+    configure({"spark.sql.files.minPartitionNum": 1})
+    archive, settings = tmp_path / "archive.parquet", StreamSettings.backfill(tmp_path / "checkpoint")
+    # Made up for the test: 40 MB of random digits, which a shuffle cannot compress.
+    records = build.record_rows(random.Random(number).randbytes(5_000).hex() for number in range(4_000))
+    pq.write_table(build.arrow_table(schemas.RECORD, records), archive, row_group_size=100, compression="none")
+
+    ingest.start_archive(ArchivedTopic(str(archive)), warehouse, settings).awaitTermination()
+
+    kept = warehouse.table(tables.FLIGHT_EVENTS)
+    assert max(pq.read_metadata(file).num_rows for file in data_files(kept.folder)) <= 1_000
+    assert_same_rows(kept.read().select("record_id"), [(number,) for number in range(4_000)])

@@ -3,7 +3,15 @@ from types import SimpleNamespace
 
 import pytest
 
-from flightops.session import CHECKPOINT_DIR, build_session, checkpoint, materialize, shared_folder, short_tasks
+from flightops.session import (
+    CHECKPOINT_DIR,
+    build_session,
+    checkpoint,
+    materialize,
+    shared_folder,
+    short_tasks,
+    stream_in_short_scans,
+)
 
 TASK_SIZES = ["spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
 
@@ -46,3 +54,20 @@ def test_tasks_stay_short_until_the_last_of_overlapping_blocks_ends_even_by_an_e
         assert list(map(spark.conf.get, TASK_SIZES)) == ["8m", "24m"]
         raise InterruptedError
     assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize(("own", "scanned"), [("2k", "2k"), ("1g", "8m")])
+def test_a_stream_in_short_scans_keeps_the_callers_settings_and_session(spark, configure, tmp_path, own, scanned):
+    configure({TASK_SIZES[0]: own, "spark.sql.files.ignoreMissingFiles": "true", "fs.example.endpoint": "nearby"})
+
+    def read(session):
+        assert session.conf.getAll == spark.conf.getAll | {TASK_SIZES[0]: scanned}
+        return session.readStream.text(str(tmp_path))
+
+    query = stream_in_short_scans(spark, read).writeStream.format("noop").start()
+    try:
+        assert query.id in [running.id for running in spark.streams.active]
+    finally:
+        query.stop()
+    assert spark.conf.get(TASK_SIZES[0]) == own
+    assert not spark.catalog.listTables("global_temp", "stream_*")
